@@ -1,0 +1,58 @@
+"""The upsert, as a join. A present null overwrites a value; an absent row leaves it alone."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from macroloom.functions.sql import listed, named
+from macroloom.schemas import SERIES_KEY, KeyedTable
+
+BATCH_NO = "_batch_no"
+
+# Surrogate ids are handed out in this many interleaved sequences, which count in parallel.
+_ID_SEQUENCES = 1 << 20
+
+
+def merge(stored: DataFrame, changes: DataFrame, table: KeyedTable) -> DataFrame:
+    """The table after upserting ``changes``, one row per key, by the table's rules."""
+    replaces = "change._present"
+    if table.precedence:
+        incoming, held = (
+            listed(f"{side}.{column}" for column in table.precedence)
+            for side in ("change", "stored")
+        )
+        replaces += f" AND struct({incoming}) >= struct({held})"
+
+    def resolved(column: str) -> str:
+        if column in table.key:
+            return column
+        if column in table.insert_only:
+            return f"coalesce(stored.{column}, change.{column}) AS {column}"
+        return f"IF({replaces}, change.{column}, stored.{column}) AS {column}"
+
+    marked = changes.selectExpr("*", "true AS _present").alias("change")
+    both = stored.alias("stored").join(marked, table.key, "full")
+    return both.selectExpr(*map(resolved, table.columns))
+
+
+def collapse_batches(changes: DataFrame, table: KeyedTable) -> DataFrame:
+    """One row per key that has the effect of several numbered batches applied in order."""
+    rank = listed([*table.precedence, BATCH_NO])
+    updated = [name for name in table.columns if name not in (*table.key, *table.insert_only)]
+    first_values = {name: f"min_by({name}, {BATCH_NO})" for name in table.insert_only}
+    return (
+        changes.groupBy(*table.key)
+        .agg(*named(**first_values, winner=f"max_by(struct({listed(updated)}), struct({rank}))"))
+        .select(*table.key, *table.insert_only, "winner.*")
+    )
+
+
+def with_surrogate_ids(rows: DataFrame, table: KeyedTable, last_id: Column) -> DataFrame:
+    """Give every row its own id above ``last_id``. Ids have gaps, and a retry repeats them."""
+    place = f"row_number() OVER (PARTITION BY _sequence ORDER BY {listed(table.key)})"
+    offset = F.expr(f"({place} - 1L) * {_ID_SEQUENCES} + _sequence + 1")
+    return (
+        rows.selectExpr("*", f"pmod(xxhash64({listed(SERIES_KEY)}), {_ID_SEQUENCES}) AS _sequence")
+        .withColumn(table.surrogate_id, offset)
+        .withColumn(table.surrogate_id, F.col(table.surrogate_id) + last_id)
+        .drop("_sequence")
+    )
