@@ -1,7 +1,6 @@
 """What the store holds, how fresh it is, and whether it keeps its constraints."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from macroloom.functions.numeric import finite
 from macroloom.functions.sql import literal, named
@@ -21,20 +20,22 @@ _SKETCH_BITS = 14
 QUANTILE_ACCURACY = 1000
 
 
-def coverage_report(catalog: DataFrame, observations: DataFrame) -> DataFrame:
-    """The rows and date range of every observed series, in id order, with both table sizes."""
-    sizes = {
-        "catalog_rows": catalog.agg(F.expr("count(*)")).scalar(),
-        "observation_rows": observations.agg(F.expr("count(*)")).scalar(),
-    }
+def series_coverage(observations: DataFrame) -> DataFrame:
+    """The rows and date range of every observed series, in id order. Null values count."""
     return (
         observations.groupBy(*SERIES_KEY)
         .agg(*named(n_rows="count(*)", first_date="min(obs_date)", last_date="max(obs_date)"))
         .orderBy(*SERIES_KEY)
-        .withColumns(sizes)
     )
 
 
+def coverage_report(catalog: DataFrame, observations: DataFrame) -> DataFrame:
+    """`series_coverage` with the sizes of both tables in every row."""
+    tables = {"catalog_rows": catalog, "observation_rows": observations}
+    sizes = {name: table.selectExpr("count(*)").scalar() for name, table in tables.items()}
+    return series_coverage(observations).withColumns(sizes)
+
+
 def latest_values(catalog: DataFrame, observations: DataFrame) -> DataFrame:
     """Every catalogued series' latest known value, and by how many days it trails its panel."""
     known_on = f"IF({finite('obs_value')} IS NULL, NULL, obs_date)"

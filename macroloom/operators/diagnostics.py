@@ -21,9 +21,9 @@ from macroloom.schemas import SERIES_KEY
 CRITICAL_VALUE = -2.86
 
 # A column depends on the earlier ones if they leave at most this share of its variance, or if what
-# they leave is rounding noise for its magnitude.
+# they leave is no more than the rounding of the series' level.
 _DEPENDENT_SHARE = 1e-13
-_NOISE_SHARE = 1e-19
+_LEVEL_ROUNDING = 1e-14
 
 
 def stationarity_test(monthly: DataFrame, min_months: int = 30) -> DataFrame:
@@ -39,13 +39,14 @@ def stationarity_test(monthly: DataFrame, min_months: int = 30) -> DataFrame:
     )
     equations = lagged.selectExpr(
         *SERIES_KEY,
+        "abs(x1) AS level",
         """stack(2, 'level', x0 - x1, x1, x1 - x2,
                     'difference', (x0 - x1) - (x1 - x2), x1 - x2, (x1 - x2) - (x2 - x3))
            AS (form, d, y, e)""",
     ).where("d IS NOT NULL AND e IS NOT NULL")
 
     def noise(column: str) -> str:
-        return f"{_DEPENDENT_SHARE} * var_pop({column}) + {_NOISE_SHARE} * pow(avg({column}), 2)"
+        return f"{_DEPENDENT_SHARE} * var_pop({column}) + pow({_LEVEL_ROUNDING} * avg(level), 2)"
 
     moments = equations.groupBy(*SERIES_KEY, "form").agg(
         *named(
@@ -67,7 +68,8 @@ def stationarity_test(monthly: DataFrame, min_months: int = 30) -> DataFrame:
             *SERIES_KEY,
             "form",
             "n_obs",
-            """IF(ee > noise_e AND y_variance > noise_y AND residual > noise_d,
+            """IF(ee > noise_e AND y_variance > noise_y
+                  AND residual > noise_d + slope * slope * noise_y,
                   slope / sqrt(residual / (n_obs - 3) / y_variance), NULL) AS t_stat""",
             f"t_stat < {CRITICAL_VALUE} AS stationary",
         )

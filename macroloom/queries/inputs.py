@@ -17,7 +17,7 @@ from macroloom.schemas import (
     STATEMENT_STATS,
     KeyedTable,
 )
-from macroloom.settings import DateRange
+from macroloom.settings import RESEARCH_DATABASE, DateRange
 from macroloom.sources.files import read_table
 from macroloom.sources.scratch import scratch_folder
 from macroloom.sources.store import Store
@@ -56,6 +56,10 @@ def read_judged_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return judge_feed(read_feed(spark, data_dir), read_catalog(spark, data_dir), RUN_DATES)
 
 
-def read_statements(spark: SparkSession, data_dir: str) -> DataFrame:
-    tables = (STATEMENT_STATS, DB_ROLES, DB_DATABASES)
-    return attributed_statements(*(read_table(spark, data_dir, table) for table in tables))
+def read_statements(
+    spark: SparkSession, data_dir: str, database: str = RESEARCH_DATABASE
+) -> DataFrame:
+    stats, roles, databases = (
+        read_table(spark, data_dir, table) for table in (STATEMENT_STATS, DB_ROLES, DB_DATABASES)
+    )
+    return attributed_statements(stats, roles, databases, database)

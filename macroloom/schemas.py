@@ -70,9 +70,8 @@ CATALOG = KeyedTable(
     surrogate_id="catalog_id",
 )
 
-# fetched_at and delivery_id name the response or feed row that gave the value, so that a late
-# arrival never overwrites a newer one. Both are null for rows that were loaded some other way.
-OBSERVATIONS = KeyedTable(
+# Observations as other systems hold them.
+LONG_TABLE = Table(
     "observations",
     {
         "obs_id": "bigint",
@@ -81,9 +80,14 @@ OBSERVATIONS = KeyedTable(
         "obs_date": "date",
         "obs_value": "double",
         "created_at": "timestamp",
-        "fetched_at": "timestamp",
-        "delivery_id": "bigint",
     },
+)
+
+# fetched_at and delivery_id name the response or feed row that gave the value, so that a late
+# arrival never overwrites a newer one. Both are null for rows that were loaded some other way.
+OBSERVATIONS = KeyedTable(
+    LONG_TABLE.name,
+    {**LONG_TABLE.columns, "fetched_at": "timestamp", "delivery_id": "bigint"},
     key=OBSERVATION_KEY,
     required=("obs_id", "created_at"),
     insert_only=("obs_id", "created_at"),
