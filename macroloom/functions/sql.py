@@ -12,6 +12,11 @@ def named(**expressions: str) -> list[Column]:
     return [F.expr(f"{text} AS {quoted(name)}") for name, text in expressions.items()]
 
 
+def once(costly: str, name: str) -> str:
+    """Name an expression through a generator, so the optimizer can't copy it into later filters."""
+    return f"explode_outer(array({costly})) AS {name}"
+
+
 def quoted(name: str) -> str:
     """A column name as an identifier, whatever characters it holds."""
     return "`" + name.replace("`", "``") + "`"

@@ -73,20 +73,20 @@ def standardized(rows: DataFrame, means: Sequence[float], deviations: Sequence[f
 
 def nearest(centres: Centres) -> str:
     """SQL for the index of the centre that is nearest to a point."""
-    distances = _distances(centres)
-    return f"int(array_position({distances}, array_min({distances})) - 1)"
+    return f"{_closest(centres)}.id"
 
 
 def _each(template: str) -> str:
     return f"array({listed(template.format(name) for name in CLUSTER_INPUTS)})"
 
 
-def _distances(centres: Centres) -> str:
-    def squared(centre: Sequence[float]) -> str:
-        gaps = (f"({name} - {at}D)" for name, at in zip(CLUSTER_INPUTS, centre, strict=True))
-        return " + ".join(f"{gap} * {gap}" for gap in gaps)
-
-    return f"array({listed(map(squared, centres))})"
+def _closest(centres: Centres) -> str:
+    """SQL for the squared ``distance`` and the ``id`` of the nearest centre."""
+    choices = []
+    for index, centre in enumerate(centres):
+        squares = (f"pow({name} - {at}D, 2)" for name, at in zip(CLUSTER_INPUTS, centre, strict=True))
+        choices.append(f"struct({' + '.join(squares)} AS distance, {index} AS id)")
+    return f"least({listed(choices)})" if len(choices) > 1 else choices[0]
 
 
 def _cluster_summary() -> dict[str, str]:
@@ -136,7 +136,7 @@ def _lloyd(points: DataFrame, n_clusters: int) -> tuple[Centres, float]:
 def _topped_up(points: DataFrame, centres: Centres, n_clusters: int) -> Centres:
     """Add the farthest points as centres until there are enough, or no point stands apart."""
     while len(centres) < n_clusters:
-        farthest = f"max(struct(array_min({_distances(centres)}), {_each('{}')}))"
+        farthest = f"max(struct({_closest(centres)}.distance, {_each('{}')}))"
         distance, point = points.selectExpr(farthest).first()[0]
         if distance <= FLAT**2:
             break

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from macroloom.functions.dates import month_no, month_start
 from macroloom.functions.numeric import finite
 from macroloom.functions.sql import literal, named, quoted
+from macroloom.operators.catalog import current_entries
 from macroloom.operators.skew import with_group_totals
 from macroloom.schemas import SERIES_KEY
 from macroloom.settings import CARRY_MONTHS, LISTED_SERIES
@@ -80,7 +81,7 @@ def carry_by_frequency(
     )
     series = (
         _series_calendars(observations)
-        .join(catalog.select(*SERIES_KEY, "frequency"), SERIES_KEY, "left")
+        .join(current_entries(catalog).select(*SERIES_KEY, "frequency"), SERIES_KEY, "left")
         .selectExpr("*", f"{_reach(carry, f'CASE {by_frequency} ELSE 1 END')} AS reach")
     )
     return _align(observations, series)
@@ -90,11 +91,15 @@ def monthly_wide(
     observations: DataFrame,
     series_ids: Sequence[str] = LISTED_SERIES,
     carry: Mapping[str, int] = CARRY_MONTHS,
+    revisions: DataFrame | None = None,
 ) -> DataFrame:
     """One row per panel and calendar month, with a column per series, named in lower case.
 
     Other series give no column but still extend the calendar. The pivot is a partial aggregate, so
     however many series a panel has, each task sends at most one row per month.
+
+    ``revisions``, one per key, count as if they had been upserted, which saves the shuffle of all
+    observations that merging them would take.
     """
     if len({series_id.lower() for series_id in series_ids}) != len(series_ids) or not series_ids:
         raise ValueError(f"series must give distinct column names: {list(series_ids)}")
@@ -102,7 +107,7 @@ def monthly_wide(
     slots = " ".join(f"WHEN {literal(name)} THEN {slot}" for slot, name in enumerate(series_ids))
     closing, releases, columns = {}, [], []
     for slot, series_id in enumerate(series_ids):
-        closing[f"value_{slot}"] = f"max_by(obs_value, IF(slot = {slot}, obs_date, NULL))"
+        closing[f"value_{slot}"] = f"max_by(obs_value, IF(slot = {slot}, recency, NULL))"
         value = f"IF(month_no = observed, value_{slot}, NULL)"
         if series_id in carry:
             closing[f"seen_{slot}"] = f"max(slot = {slot})"
@@ -112,15 +117,20 @@ def monthly_wide(
             value = f"IF({age} < {carry[series_id]}, release_{slot}.value, NULL)"
         columns.append(f"{value} AS {quoted(series_id.lower())}")
 
-    return (
-        observations.selectExpr(
+    def candidates(rows: DataFrame, tie_break: int) -> DataFrame:
+        return rows.selectExpr(
             "panel_id",
-            "obs_date",
+            f"2L * unix_date(obs_date) + {tie_break} AS recency",
             f"{month_no('obs_date')} AS observed",
             f"CASE series_id {slots} END AS slot",
             f"{finite('obs_value')} AS obs_value",
         )
-        .groupBy("panel_id", "observed")
+
+    rows = candidates(observations, 0)
+    if revisions is not None:
+        rows = rows.union(candidates(revisions, 1))
+    return (
+        rows.groupBy("panel_id", "observed")
         .agg(*named(**closing))
         .selectExpr("*", f"lead(observed) {_ALONG_OBSERVED} AS next_observed", *releases)
         .selectExpr(
@@ -154,7 +164,7 @@ def _align(observations: DataFrame, series: DataFrame) -> DataFrame:
     next_date = "lead(obs_date) OVER (PARTITION BY panel_id, series_id ORDER BY obs_date)"
     months = (
         "sequence(IF(observed = series_first, panel_first, observed),"
-        " coalesce(next_observed - 1, panel_last))"
+        " IF(observed = series_last, panel_last, next_observed - 1))"
     )
     holds = "month_no - observed BETWEEN 0 AND reach - 1"
     return (

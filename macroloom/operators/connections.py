@@ -4,15 +4,14 @@ from pyspark.sql import DataFrame
 
 from macroloom.functions.dates import time_slot
 from macroloom.functions.parsing import ISO_DATE
-from macroloom.functions.sql import named
+from macroloom.functions.sql import named, once
 from macroloom.operators.skew import with_neighbours
 
 # The servers' line format. The application may hold spaces and ends at the first " client=".
 _LOG_LINE = (
-    rf"(?s)^({ISO_DATE} \d\d:\d\d:\d\d\.\d\d\d) UTC \[(\d{{1,9}})\]"
-    r" user=([^ ]*) db=([^ ]*) app=(?>(.*?) client=)([^ ]*) ([A-Z]+):  (.*)"
+    rf"(?s)^{ISO_DATE} \d\d:\d\d:\d\d\.\d\d\d UTC \[\d{{1,9}}\]"
+    r" user=[^ ]* db=[^ ]* app=(?>.*? client=)[^ ]* [A-Z]+:  "
 )
-_FIELDS = ("time", "pid", "user", "db", "app", "client", "level", "message")
 
 #: How the servers write a field that they don't know yet.
 UNKNOWN = "[unknown]"
@@ -25,32 +24,35 @@ _SLOT_SECONDS = 3600
 
 def parse_log(lines: DataFrame) -> DataFrame:
     """Add the typed fields to every log line. ``logged_at`` is null if it doesn't parse."""
-    field = {
-        name: f"regexp_extract(log_line, r'{_LOG_LINE}', {group})"
-        for group, name in enumerate(_FIELDS, start=1)
-    }
+    # One match settles the form. The fields are then cut out, far more cheaply than by matching.
+    cut = lines.selectExpr(
+        "*", once(f"IF(log_line RLIKE r'{_LOG_LINE}', split(log_line, ' ', 7), NULL)", "words")
+    ).selectExpr(
+        "*",
+        "substring_index(words[6], ' client=', 1) AS app",
+        "split(substring(words[6], length(app) + 2), ' ', 3) AS rest",
+    )
 
-    def known(name: str) -> str:
-        return f"nullif(nullif({field[name]}, ''), '{UNKNOWN}')"
+    def known(setting: str) -> str:
+        value = f"substring({setting}, instr({setting}, '=') + 1)"
+        return f"IF({value} IN ('', '{UNKNOWN}'), NULL, {value})"
 
-    return lines.select(
-        "*",
+    level, message = "rest[1]", "substring(rest[2], 2)"
+    return cut.select(
+        *lines.columns,
         *named(
-            logged_at=f"try_cast(concat({field['time']}, 'Z') AS timestamp)",
-            pid=f"try_cast({field['pid']} AS int)",
-            username=known("user"),
-            database_name=known("db"),
+            logged_at="try_cast(concat(words[0], ' ', words[1], 'Z') AS timestamp)",
+            pid="int(btrim(words[3], '[]'))",
+            username=known("words[4]"),
+            database_name=known("words[5]"),
             application=known("app"),
-            client=known("client"),
-            level=field["level"],
-            message=field["message"],
+            client=known("rest[0]"),
+            event_type=f"""CASE WHEN {level} IN ('ERROR:', 'FATAL:') THEN 'error'
+                                WHEN {level} != 'LOG:' THEN 'other'
+                                WHEN startswith({message}, 'connection authorized') THEN 'connect'
+                                WHEN startswith({message}, 'disconnection') THEN 'disconnect'
+                                ELSE 'other' END""",
         ),
-    ).selectExpr(
-        "* EXCEPT (level, message)",
-        """CASE WHEN level = 'LOG' AND startswith(message, 'connection authorized') THEN 'connect'
-                WHEN level = 'LOG' AND startswith(message, 'disconnection') THEN 'disconnect'
-                WHEN level IN ('ERROR', 'FATAL') THEN 'error'
-                ELSE 'other' END AS event_type""",
     )
 
 

@@ -4,16 +4,18 @@ All of them are sums over a series' months, so they stay in the partitioning by
 monthly alignment has made.
 """
 
+from functools import partial
+
+import numpy as np
 from pyspark.sql import DataFrame
 
 from macroloom.functions.dates import month_no
-from macroloom.functions.numeric import FLAT, log_change
-from macroloom.functions.sql import listed, named
-from macroloom.operators.alignment import ALONG_PANEL, ALONG_SERIES, monthly_long, monthly_wide
-from macroloom.operators.extracts import only_series
+from macroloom.functions.numeric import FLAT
+from macroloom.functions.sql import listed, literal, named, once
+from macroloom.operators.alignment import ALONG_SERIES, monthly_long
 from macroloom.operators.ordering import top_rows
-from macroloom.operators.packed import pack
-from macroloom.operators.series import series_changes
+from macroloom.operators.packed import Ragged, map_chunks, pack
+from macroloom.operators.series import OUTPUT_SERIES, output_growth
 from macroloom.operators.skew import salted_join
 from macroloom.schemas import SERIES_KEY
 
@@ -25,6 +27,9 @@ CRITICAL_VALUE = -2.86
 _DEPENDENT_SHARE = 1e-13
 _LEVEL_ROUNDING = 1e-14
 
+# Correlations that agree to this many places are equally strong.
+_STRENGTH_PLACES = 9
+
 
 def stationarity_test(monthly: DataFrame, min_months: int = 30) -> DataFrame:
     """The augmented Dickey-Fuller test, with a constant and one lag, on levels and differences.
@@ -78,23 +83,22 @@ def stationarity_test(monthly: DataFrame, min_months: int = 30) -> DataFrame:
 
 def autocorrelation(monthly: DataFrame, max_lag: int = 12, min_changes: int = 24) -> DataFrame:
     """The autocorrelations of each series' monthly changes. Lags go by calendar months."""
-    lags = range(1, max_lag + 1)
-    centred = series_changes(monthly).selectExpr(
-        *SERIES_KEY,
-        "month_start",
-        "first_difference - avg(first_difference) OVER (PARTITION BY panel_id, series_id) AS e",
-    )
-    products = centred.selectExpr(
-        *SERIES_KEY, "e", *(f"e * lag(e, {lag}) {ALONG_SERIES} AS product_{lag}" for lag in lags)
-    )
-    by_lag = listed(
-        f"""struct({lag} AS lag_no, count(product_{lag}) AS n_pairs,
-                   try_divide(coalesce(sum(product_{lag}), 0), sum(e * e)) AS autocorrelation)"""
-        for lag in lags
-    )
+    by_lag = []
+    for lag in range(1, max_lag + 1):
+        product = f"e * (get(changes, place - {lag}) - mean)"
+        by_lag.append(
+            f"""struct({lag} AS lag_no, count({product}) AS n_pairs,
+                       try_divide(coalesce(sum({product}), 0), sum(e * e)) AS autocorrelation)"""
+        )
+    mean = "try_divide(reduce(known, 0D, (total, change) -> total + change), size(known))"
     return (
-        products.groupBy(*SERIES_KEY)
-        .agg(*named(n_changes="count(e)", deviation="stddev(e)", by_lag=f"array({by_lag})"))
+        _packed_changes(monthly)
+        .selectExpr("*", "array_compact(changes) AS known")
+        .selectExpr(*SERIES_KEY, "changes", once(mean, "mean"))
+        .selectExpr("*", "posexplode_outer(changes) AS (place, change)")
+        .selectExpr("*", "change - mean AS e")
+        .groupBy(*SERIES_KEY)
+        .agg(*named(n_changes="count(e)", deviation="stddev(e)", by_lag=f"array({listed(by_lag)})"))
         .where(f"n_changes >= {min_changes} AND deviation > {FLAT}")
         .selectExpr(*SERIES_KEY, "inline(by_lag)")
     )
@@ -104,37 +108,75 @@ def leading_indicators(
     observations: DataFrame, max_lead: int = 12, min_pairs: int = 60, n_best: int = 5
 ) -> DataFrame:
     """Each panel's series whose changes correlate most strongly with later output growth."""
-    others = "series_id != 'INDPRO'"
-    growth = monthly_wide(only_series(observations, ["INDPRO"]), ["INDPRO"]).selectExpr(
-        "*", f"{log_change('indpro', f'lag(indpro) {ALONG_PANEL}')} AS growth"
-    )
-    targets = (
-        pack(growth, ["panel_id"], month=month_no("month_start"), growth="growth")
-        .where(f"size(growth) >= {min_pairs}")
-        .selectExpr("panel_id", "month[0] AS first_month", "growth")
-    )
-    # Every candidate gets its own copy of the target, so the monthly rows stay where they are.
-    candidates = observations.where(others).select(*SERIES_KEY).distinct()
-    candidates = salted_join(candidates, targets, ["panel_id"], spread_by="series_id")
-
-    pairs = (
-        series_changes(monthly_long(observations))
-        .where(f"{others} AND first_difference IS NOT NULL")
-        .join(candidates, SERIES_KEY)
-        .selectExpr("*", f"{month_no('month_start')} - first_month AS place")
-        .selectExpr("*", f"explode(sequence(1, {max_lead})) AS lead_months")
-        .selectExpr("*", "first_difference AS x", "get(growth, place + lead_months) AS y")
-        .where("y IS NOT NULL")
-    )
-    strength = "round(abs(correlation), 9)"
-    best_leads = (
-        pairs.groupBy(*SERIES_KEY, "lead_months")
-        .agg(*named(n_pairs="count(*)", sx="stddev(x)", sy="stddev(y)", sxy="covar_samp(x, y)"))
-        .where(f"n_pairs >= {min_pairs} AND sx > {FLAT} AND sy > {FLAT}")
-        .selectExpr("*", "sxy / (sx * sy) AS correlation")
-        .transform(top_rows, SERIES_KEY, f"{strength} DESC, lead_months", 1, "_choice")
-    )
-    ranked = top_rows(best_leads, ["panel_id"], f"{strength} DESC, series_id", n_best, "rank_no")
+    targets = pack(
+        output_growth(observations), ["panel_id"], month=month_no("month_start"), growth="change"
+    ).where(f"size(growth) >= {min_pairs}")
+    # Every candidate gets its own copy of the target, so the series stay where they are.
+    others = observations.where(f"series_id != {literal(OUTPUT_SERIES)}")
+    copies = salted_join(others.select(*SERIES_KEY).distinct(), targets, ["panel_id"], "series_id")
+    candidates = _packed_changes(monthly_long(observations)).join(copies, SERIES_KEY)
+
+    best_leads = map_chunks(
+        candidates,
+        partial(_strongest_leads, max_lead=max_lead, min_pairs=min_pairs),
+        ["first_month", "changes", "month", "growth"],
+        "strength double, lead_months int, n_pairs bigint, correlation double",
+    ).where("strength >= 0")
+    ranked = top_rows(best_leads, ["panel_id"], "strength DESC, series_id", n_best, "rank_no")
     return ranked.select(
         "panel_id", "rank_no", "series_id", "lead_months", "n_pairs", "correlation"
     )
+
+
+def _packed_changes(monthly: DataFrame) -> DataFrame:
+    """One row per series, with its monthly ``changes`` from the calendar's ``first_month`` on.
+
+    Looking lags up in this array is much cheaper than a window frame for each of them.
+    """
+    series = pack(monthly, SERIES_KEY, months="month_start", levels="obs_value")
+    changes = "transform(levels, (level, place) -> level - get(levels, place - 1))"
+    first_month = f"{month_no('months[0]')} AS first_month"
+    return series.selectExpr(*SERIES_KEY, first_month, once(changes, "changes"))
+
+
+def _strongest_leads(
+    first_month: np.ndarray,
+    changes: Ragged,
+    month: Ragged,
+    growth: Ragged,
+    max_lead: int,
+    min_pairs: int,
+) -> dict[str, np.ndarray]:
+    """Each candidate's best lead. Its strength is negative if no lead can be used."""
+    target = np.full_like(changes.values, np.nan)
+    target[(changes.offsets[:-1] - first_month)[month.cells()[1]] + month.values] = growth.values
+    place, candidate = changes.cells()
+
+    counts, correlations = [], []
+    for lead in range(1, max_lead + 1):
+        x, y = changes.values[:-lead], target[lead:]
+        paired = (place[lead:] >= lead) & ~np.isnan(x + y)
+        n, correlation = _correlate(x[paired], y[paired], candidate[lead:][paired], len(first_month))
+        counts.append(n)
+        correlations.append(np.where(n >= min_pairs, correlation, np.nan))
+
+    strengths = np.nan_to_num(np.abs(correlations).round(_STRENGTH_PLACES), nan=-1)
+    best = strengths.argmax(axis=0), np.arange(len(first_month))
+    return {
+        "strength": strengths[best],
+        "lead_months": best[0] + 1,
+        "n_pairs": np.array(counts)[best],
+        "correlation": np.array(correlations)[best],
+    }
+
+
+def _correlate(
+    x: np.ndarray, y: np.ndarray, group: np.ndarray, n_groups: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each group's size and Pearson correlation, which is NaN where either side is flat."""
+    total = partial(np.bincount, group, minlength=n_groups)
+    n = total()
+    x, y = (values - (total(values) / np.maximum(n, 1))[group] for values in (x, y))
+    squares_x, squares_y = total(x * x), total(y * y)
+    varies = np.minimum(squares_x, squares_y) > FLAT**2 * np.maximum(n - 1, 0)
+    return n, total(x * y) / np.sqrt(np.where(varies, squares_x * squares_y, np.nan))

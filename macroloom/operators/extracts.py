@@ -6,6 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from macroloom.functions.sql import listed, literal, named
+from macroloom.operators.catalog import current_entries
 from macroloom.operators.ordering import top_rows, with_position
 from macroloom.schemas import SERIES_KEY
 from macroloom.settings import HISTORY_START, RESEARCH_SERIES
@@ -52,6 +53,6 @@ def preview(pivot: DataFrame, n_dates: int = 5) -> DataFrame:
 
 def with_metadata(observations: DataFrame, catalog: DataFrame) -> DataFrame:
     """The catalogued observations, each with its series' description."""
-    return observations.join(catalog, SERIES_KEY).select(
+    return observations.join(current_entries(catalog), SERIES_KEY).select(
         *SERIES_KEY, "obs_date", "obs_value", "title", "frequency", "units", "source_name"
     )

@@ -14,9 +14,12 @@ FEATURE_INPUTS = ("DGS10", "DGS2", "TB3MS", "FEDFUNDS", "CPIAUCSL", "CPILFESL",
 LOOKBACK_MONTHS = 12
 
 
-def macro_features(observations: DataFrame) -> DataFrame:
-    """The eight features for every month of every panel's calendar. Nulls propagate."""
-    return derive_features(monthly_wide(observations, FEATURE_INPUTS))
+def macro_features(observations: DataFrame, revisions: DataFrame | None = None) -> DataFrame:
+    """The eight features for every month of every panel's calendar. Nulls propagate.
+
+    ``revisions`` replace or add observations, as in `monthly_wide`.
+    """
+    return derive_features(monthly_wide(observations, FEATURE_INPUTS, revisions=revisions))
 
 
 def derive_features(wide: DataFrame, *kept: str) -> DataFrame:
@@ -38,6 +41,16 @@ def derive_features(wide: DataFrame, *kept: str) -> DataFrame:
     )
 
 
+def months_reached(observations: DataFrame) -> DataFrame:
+    """The feature months that depend on some observations: their own, and those a year later."""
+    month = "trunc(obs_date, 'month')"
+    return (
+        only_series(observations, FEATURE_INPUTS)
+        .selectExpr("panel_id", f"explode(array({month}, add_months({month}, 12))) AS month_start")
+        .distinct()
+    )
+
+
 def stored_as_doubles(stored: DataFrame, *kept: str) -> DataFrame:
     """The stored features with their decimals read as doubles, and the columns in ``kept``."""
     doubles = {name: f"double({name})" for name in NUMERIC_FEATURES}

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from macroloom.functions.parsing import parse_date, parse_number
 from macroloom.functions.sql import literal, named
-from macroloom.operators.ordering import top_rows
+from macroloom.operators.catalog import with_catalogued
+from macroloom.operators.ordering import first_rows
 from macroloom.schemas import MAX_LENGTH, OBSERVATION_KEY, SERIES_KEY
 from macroloom.settings import DateRange
 
@@ -37,12 +38,8 @@ def parse_feed(feed: DataFrame, dates: DateRange) -> DataFrame:
 
 def check_catalogued(parsed: DataFrame, catalog: DataFrame) -> DataFrame:
     """Turn the verdict of otherwise accepted rows into 'unknown_series' without a catalog row."""
-    verdict = f"IF({ACCEPTED} AND _catalogued IS NULL, 'unknown_series', verdict)"
-    return (
-        parsed.join(catalog.selectExpr(*SERIES_KEY, "true AS _catalogued"), SERIES_KEY, "left")
-        .withColumn("verdict", F.expr(verdict))
-        .drop("_catalogued")
-    )
+    verdict = F.expr(f"IF({ACCEPTED} AND NOT catalogued, 'unknown_series', verdict)")
+    return with_catalogued(parsed, catalog).withColumn("verdict", verdict).drop("catalogued")
 
 
 def judge_feed(feed: DataFrame, catalog: DataFrame, dates: DateRange) -> DataFrame:
@@ -55,8 +52,7 @@ def winning_rows(rows: DataFrame, id_column: str) -> DataFrame:
     candidates = rows.selectExpr(
         *OBSERVATION_KEY, "obs_value", "fetched_at", f"{id_column} AS delivery_id"
     )
-    order = "fetched_at DESC, delivery_id DESC"
-    return top_rows(candidates, OBSERVATION_KEY, order, 1, "_age").drop("_age")
+    return first_rows(candidates, OBSERVATION_KEY, "fetched_at DESC, delivery_id DESC")
 
 
 def feed_winners(judged: DataFrame) -> DataFrame:

@@ -14,13 +14,7 @@ _ID_SEQUENCES = 1 << 20
 
 def merge(stored: DataFrame, changes: DataFrame, table: KeyedTable) -> DataFrame:
     """The table after upserting ``changes``, one row per key, by the table's rules."""
-    replaces = "change._present"
-    if table.precedence:
-        incoming, held = (
-            listed(f"{side}.{column}" for column in table.precedence)
-            for side in ("change", "stored")
-        )
-        replaces += f" AND struct({incoming}) >= struct({held})"
+    replaces = f"change._present AND {_takes_precedence(table)}"
 
     def resolved(column: str) -> str:
         if column in table.key:
@@ -34,6 +28,26 @@ def merge(stored: DataFrame, changes: DataFrame, table: KeyedTable) -> DataFrame
     return both.selectExpr(*map(resolved, table.columns))
 
 
+def merge_few(stored: DataFrame, changes: DataFrame, table: KeyedTable) -> DataFrame:
+    """`merge` without shuffling the stored rows. The caller must know the changes to be few."""
+    keys = F.broadcast(changes.select(*table.key))
+    merged = merge(stored.join(keys, table.key, "left_semi"), changes, table)
+    return merged.unionByName(stored.join(keys, table.key, "left_anti"))
+
+
+def prevailing_changes(stored: DataFrame, changes: DataFrame, table: KeyedTable) -> DataFrame:
+    """The changes that `merge` would apply, for readers that can lay them over the stored rows."""
+    if not table.precedence:
+        return changes
+    # Only a stored row at least as recent as the oldest change can outrank one, and few are.
+    lead = table.precedence[0]
+    oldest = changes.selectExpr(f"min(struct({lead}))").scalar()
+    rivals = stored.where(F.struct(lead) >= oldest).alias("stored")
+    same_key = " AND ".join(f"change.{name} = stored.{name}" for name in table.key)
+    outranked = F.expr(f"{same_key} AND NOT {_takes_precedence(table)}")
+    return changes.alias("change").join(rivals, outranked, "left_anti")
+
+
 def collapse_batches(changes: DataFrame, table: KeyedTable) -> DataFrame:
     """One row per key that has the effect of several numbered batches applied in order."""
     rank = listed([*table.precedence, BATCH_NO])
@@ -56,3 +70,11 @@ def with_surrogate_ids(rows: DataFrame, table: KeyedTable, last_id: Column) -> D
         .withColumn(table.surrogate_id, F.col(table.surrogate_id) + last_id)
         .drop("_sequence")
     )
+
+
+def _takes_precedence(table: KeyedTable) -> str:
+    """Whether the row ``change`` may replace the row ``stored``. Null ranks lowest."""
+    incoming, held = (
+        listed(f"{side}.{name}" for name in table.precedence) for side in ("change", "stored")
+    )
+    return f"(struct({incoming}) >= struct({held}))" if table.precedence else "true"

@@ -46,3 +46,8 @@ def top_rows(rows: DataFrame, key: Sequence[str], order: str, n: int, name: str)
     """
     place = f"row_number() OVER (PARTITION BY {listed(key)} ORDER BY {order})"
     return rows.selectExpr("*", f"{place} AS {name}").where(f"{name} <= {n}")
+
+
+def first_rows(rows: DataFrame, key: Sequence[str], order: str) -> DataFrame:
+    """The first row of each group."""
+    return top_rows(rows, key, order, 1, "_place").drop("_place")

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from macroloom.functions.parsing import parse_date, parse_number
-from macroloom.functions.sql import literal
-from macroloom.operators.ordering import top_rows
+from macroloom.functions.sql import literal, once
+from macroloom.operators.catalog import with_catalogued
+from macroloom.operators.ordering import first_rows
 from macroloom.operators.skew import splittable
 from macroloom.schemas import MAX_LENGTH, SERIES_KEY
 from macroloom.settings import METADATA_ENDPOINT, OBSERVATIONS_ENDPOINT, DateRange
@@ -20,6 +21,7 @@ OBSERVATIONS_PAYLOAD = "observations: array<struct<date:string, value:string>>"
 
 SOURCE_NAME = "API"
 HTTP_FAILED = "(http_status IS NULL OR http_status >= 400)"
+NEWEST_FIRST = "fetched_at DESC, response_id DESC"
 
 
 def of_endpoint(responses: DataFrame, endpoint: str) -> DataFrame:
@@ -28,8 +30,7 @@ def of_endpoint(responses: DataFrame, endpoint: str) -> DataFrame:
 
 def newest_responses(responses: DataFrame, endpoint: str) -> DataFrame:
     """Each series' newest response of one endpoint. Older ones are no fallback."""
-    order = "fetched_at DESC, response_id DESC"
-    return top_rows(of_endpoint(responses, endpoint), SERIES_KEY, order, 1, "_age").drop("_age")
+    return first_rows(of_endpoint(responses, endpoint), SERIES_KEY, NEWEST_FIRST)
 
 
 def decode_metadata(responses: DataFrame) -> DataFrame:
@@ -73,7 +74,7 @@ def decode_observations(responses: DataFrame, dates: DateRange) -> DataFrame:
     in_range = f"x.obs_date >= {literal(dates.start)} AND x.obs_date <= {literal(dates.end)}"
     return (
         _with_body(responses, OBSERVATIONS_PAYLOAD)
-        .selectExpr("*", _once(f"transform(body.observations, x -> {typed})", "typed"))
+        .selectExpr("*", once(f"transform(body.observations, x -> {typed})", "typed"))
         .selectExpr(
             "* EXCEPT (body, typed)",
             f"""CASE WHEN {HTTP_FAILED} THEN 'http_error'
@@ -115,18 +116,17 @@ def judge_series(
         *SERIES_KEY, "status AS metadata_status", "metadata"
     )
     observed = reject_repeated_dates(decode_observations(answers(OBSERVATIONS_ENDPOINT), dates))
-    catalogued = catalog.selectExpr(*SERIES_KEY, "true AS catalogued")
     return (
         observed.withColumnRenamed("status", "points_status")
         .join(described, SERIES_KEY)
-        .join(catalogued, SERIES_KEY, "left")
+        .transform(with_catalogued, catalog)
         .selectExpr(
             *SERIES_KEY,
             """CASE WHEN metadata_status != 'ok' THEN 'metadata_failed'
                     WHEN points_status = 'repeated_date' THEN 'repeated_date'
                     WHEN points_status != 'ok' THEN 'observations_failed'
                     WHEN size(points) > 0 AND metadata.series_id != series_id
-                         AND catalogued IS NULL THEN 'unknown_series'
+                         AND NOT catalogued THEN 'unknown_series'
                     ELSE 'ok' END AS status""",
             """CASE status WHEN 'ok' THEN NULL
                            WHEN 'metadata_failed' THEN metadata_status
@@ -160,11 +160,6 @@ def _with_body(responses: DataFrame, members: str) -> DataFrame:
         'bodies array<struct<{members}>>, closed boolean, unreadable string',
         map('allowSingleQuotes', 'false', 'columnNameOfCorruptRecord', 'unreadable'))"""
     intact = "envelope.unreadable IS NULL AND envelope.closed AND size(envelope.bodies) = 1"
-    return responses.selectExpr("* EXCEPT (payload)", _once(parsed, "envelope")).selectExpr(
+    return responses.selectExpr("* EXCEPT (payload)", once(parsed, "envelope")).selectExpr(
         "* EXCEPT (envelope)", f"IF({intact}, envelope.bodies[0], NULL) AS body"
     )
-
-
-def _once(costly: str, name: str) -> str:
-    """Name an expression as a generator, which the optimizer won't copy into later filters."""
-    return f"explode_outer(array({costly})) AS {name}"

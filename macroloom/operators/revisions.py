@@ -8,9 +8,8 @@ from macroloom.functions.dates import time_slot
 from macroloom.functions.numeric import finite
 from macroloom.functions.sql import listed, literal, named
 from macroloom.operators.alignment import ALONG_PANEL
-from macroloom.operators.extracts import only_series
-from macroloom.operators.features import FEATURE_INPUTS, LOOKBACK_MONTHS, macro_features
-from macroloom.operators.skew import splittable, with_neighbours
+from macroloom.operators.features import LOOKBACK_MONTHS, macro_features
+from macroloom.operators.skew import with_neighbours
 from macroloom.schemas import FEATURES, MONTH_KEY, OBSERVATION_KEY, SERIES_KEY
 from macroloom.sources.scratch import checkpointed
 
@@ -51,31 +50,34 @@ def revision_history(observations: DataFrame, accepted: DataFrame) -> DataFrame:
     The stored row comes first, then the accepted feed rows in the order of their fetching. A
     delivery that repeats the value before it is no new version.
     """
+    deliveries = checkpointed(
+        accepted.selectExpr(*OBSERVATION_KEY, "obs_value", "fetched_at", "feed_id")
+    )
     stored = observations.selectExpr(
-        *OBSERVATION_KEY, f"{finite('obs_value')} AS stored_value", "created_at"
+        *OBSERVATION_KEY, f"{finite('obs_value')} AS obs_value", "created_at"
     )
-    deliveries = accepted.select(*OBSERVATION_KEY, "obs_value", "fetched_at", "feed_id")
-    deliveries = _in_fetch_order(checkpointed(deliveries.join(stored, OBSERVATION_KEY, "left")))
-    repeated = """IF(previous IS NULL, created_at IS NOT NULL AND obs_value <=> stored_value,
-                     obs_value <=> previous.obs_value)"""
-    changes = checkpointed(deliveries.where(f"NOT {repeated}").drop("place", "previous", "next"))
+    delivered = deliveries.select(*OBSERVATION_KEY).distinct()
 
-    delivered_versions = _in_fetch_order(changes).selectExpr(
+    # A stored row has no fetching time, which puts it before all deliveries.
+    entries = stored.join(delivered, OBSERVATION_KEY, "left_semi").unionByName(
+        deliveries, allowMissingColumns=True
+    )
+    changes = (
+        _in_fetch_order(entries)
+        .where("previous IS NULL OR obs_value IS DISTINCT FROM previous.obs_value")
+        .select(*entries.columns)
+    )
+    versions = _in_fetch_order(changes).selectExpr(
         *OBSERVATION_KEY,
-        "int(place + IF(created_at IS NULL, 0, 1)) AS version_no",
+        "int(place) AS version_no",
         "obs_value",
-        "fetched_at AS valid_from",
+        "coalesce(fetched_at, created_at) AS valid_from",
         "next.fetched_at AS valid_to",
     )
-    first_changes = changes.groupBy(*OBSERVATION_KEY).agg(*named(valid_to="min(fetched_at)"))
-    stored_versions = stored.join(first_changes, OBSERVATION_KEY, "left").selectExpr(
-        *OBSERVATION_KEY,
-        "1 AS version_no",
-        "stored_value AS obs_value",
-        "created_at AS valid_from",
-        "valid_to",
+    untouched = stored.join(delivered, OBSERVATION_KEY, "left_anti").selectExpr(
+        *OBSERVATION_KEY, "1 AS version_no", "obs_value", "created_at AS valid_from"
     )
-    return stored_versions.unionByName(delivered_versions)
+    return versions.unionByName(untouched, allowMissingColumns=True)
 
 
 def as_known_at(history: DataFrame, instant: datetime) -> DataFrame:
@@ -94,18 +96,12 @@ def missed_feature_revisions(
 
     ``missed`` marks those too old for an incremental refresh, which only a full one would store.
     """
-    columns = [*OBSERVATION_KEY, "obs_value"]
-    revisions = checkpointed(only_series(winners, FEATURE_INPUTS).select(*columns))
-    revised_panels = splittable(revisions.select("panel_id").distinct())
-    before = observations.select(*columns).join(revised_panels, "panel_id", "left_semi")
-    after = before.join(revisions, OBSERVATION_KEY, "left_anti").unionByName(revisions)
-
     too_old = f"lead(month_start, {LOOKBACK_MONTHS + 1}) {ALONG_PANEL} IS NOT NULL"
-    old = macro_features(before).selectExpr("*", f"{too_old} AS missed")
+    old = macro_features(observations).selectExpr("*", f"{too_old} AS missed")
     pairs = listed(f"'{name}', double(old.{name}), double(new.{name})" for name in FEATURES)
     return (
         old.alias("old")
-        .join(macro_features(after).alias("new"), MONTH_KEY)
+        .join(macro_features(observations, revisions=winners).alias("new"), MONTH_KEY)
         .selectExpr(
             *MONTH_KEY,
             f"stack({len(FEATURES)}, {pairs}) AS (feature, old_value, new_value)",
@@ -115,7 +111,11 @@ def missed_feature_revisions(
     )
 
 
-def _in_fetch_order(deliveries: DataFrame) -> DataFrame:
-    slot = time_slot("fetched_at", _SLOT_SECONDS)
-    order = ["fetched_at", "feed_id"]
-    return with_neighbours(deliveries, OBSERVATION_KEY, order, slot, carried=["obs_value"])
+def _in_fetch_order(entries: DataFrame) -> DataFrame:
+    return with_neighbours(
+        checkpointed(entries),
+        OBSERVATION_KEY,
+        order=["fetched_at", "feed_id"],
+        slot=time_slot("fetched_at", _SLOT_SECONDS),
+        carried=["obs_value"],
+    )

@@ -9,6 +9,9 @@ from macroloom.operators.alignment import ALONG_PANEL, ALONG_SERIES, monthly_wid
 from macroloom.operators.extracts import only_series
 from macroloom.schemas import SERIES_KEY
 
+#: The series that stands for a panel's output: industrial production.
+OUTPUT_SERIES = "INDPRO"
+
 
 def series_changes(monthly: DataFrame) -> DataFrame:
     """The yearly percent change, first difference and log difference of a dense long table."""
@@ -27,12 +30,12 @@ def series_changes(monthly: DataFrame) -> DataFrame:
 
 def output_growth(observations: DataFrame) -> DataFrame:
     """Each panel's monthly log change of industrial production, as ``change``, where it exists."""
-    return _changes_of(observations, "INDPRO", log_change("indpro", f"lag(indpro) {ALONG_PANEL}"))
+    return _changes_of(observations, OUTPUT_SERIES, log_change("level", "previous"))
 
 
 def yield_changes(observations: DataFrame) -> DataFrame:
     """Each panel's monthly change of the ten-year yield, as ``change``, where it exists."""
-    return _changes_of(observations, "DGS10", f"dgs10 - lag(dgs10) {ALONG_PANEL}")
+    return _changes_of(observations, "DGS10", "level - previous")
 
 
 def resample_quarterly(observations: DataFrame) -> DataFrame:
@@ -69,6 +72,8 @@ def series_gaps(monthly: DataFrame) -> DataFrame:
 def _changes_of(observations: DataFrame, series_id: str, change: str) -> DataFrame:
     return (
         monthly_wide(only_series(observations, [series_id]), [series_id])
+        .toDF("panel_id", "month_start", "level")
+        .selectExpr("*", f"lag(level) {ALONG_PANEL} AS previous")
         .selectExpr("panel_id", "month_start", f"{change} AS change")
         .where("change IS NOT NULL")
     )

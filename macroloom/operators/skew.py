@@ -60,8 +60,9 @@ def with_neighbours(
     that never falls along ``order``. Each slot of a key is sorted on its own, and only one summary
     row per slot meets the other slots. ``key`` must not be null, and ``order`` must have no ties.
     """
+    # Inside a struct, a null slot still joins with itself.
     slotted = rows.selectExpr(
-        "*", f"{slot} AS _slot", f"struct({listed([*order, *carried])}) AS _row"
+        "*", f"struct({slot}) AS _slot", f"struct({listed([*order, *carried])}) AS _row"
     )
     across = f"OVER (PARTITION BY {listed(key)} ORDER BY _slot)"
     within = f"OVER (PARTITION BY {listed(key)}, _slot ORDER BY {listed(order)})"

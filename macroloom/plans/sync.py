@@ -13,7 +13,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from macroloom.functions.sql import literal, named
-from macroloom.operators.ordering import top_rows
+from macroloom.operators.ordering import first_rows
 from macroloom.operators.payloads import judge_series, load_report, observation_rows
 from macroloom.operators.skew import with_group_totals
 from macroloom.schemas import SERIES_KEY, KeyedTable
@@ -102,7 +102,7 @@ class SyncRun:
     def stops(self) -> DataFrame:
         """Each panel's first failing request, where an attempt with ``stop_at_failure`` ends."""
         failures = self.report().where("status != 'ok'").drop("n_submitted")
-        return top_rows(failures, ["panel_id"], "request_id", 1, "_place").drop("_place")
+        return first_rows(failures, ["panel_id"], "request_id")
 
     def _series_of(self, requests: DataFrame) -> DataFrame:
         last_requests = requests.groupBy(*SERIES_KEY).agg(*named(request_id="max(request_id)"))
@@ -112,7 +112,7 @@ class SyncRun:
         """Entries go by the payload's id. Where several requests give one, the last of them wins."""
         created = f"{literal(run_time)} AS created_at"
         entries = series.selectExpr("request_id", "panel_id", "metadata.*", created)
-        self._store.catalog.upsert(top_rows(entries, SERIES_KEY, "request_id DESC", 1, "_age"))
+        self._store.catalog.upsert(first_rows(entries, SERIES_KEY, "request_id DESC"))
 
     def _series(self) -> DataFrame:
         return self._read("series", _SERIES_PLAN)

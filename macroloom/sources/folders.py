@@ -11,7 +11,7 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
-_COMMIT_MARK = "_COMMITTED"
+_DRAFT_MARK, _COMMIT_MARK = "_COMMITTING", "_COMMITTED"
 _EDITION_NAME = re.compile(r"(?P<number>\d{10})-(?P<kind>[a-z]+)-[0-9a-f]{8}")
 
 
@@ -45,6 +45,11 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._location))
 
+    def move_to(self, target: Folder) -> None:
+        """Rename this entry to a path that doesn't exist yet."""
+        if target.exists() or not self._files.rename(self._location, target._location):
+            raise OSError(f"can't move {self.path} to {target.path}")
+
     def n_bytes(self) -> int:
         return self._files.getContentSummary(self._location).getLength()
 
@@ -71,13 +76,21 @@ class Folder:
 
 @dataclass
 class Edition:
-    """One numbered, immutable subfolder. Its writer sets ``withdrawn`` to give it up."""
+    """One numbered, immutable subfolder.
+
+    Its writer may set ``note``, a short text that is committed with it, or ``withdrawn`` to give
+    the edition up.
+    """
 
     folder: Folder
     number: int
     kind: str
     withdrawn: bool = False
 
+    @cached_property
+    def note(self) -> str:
+        return self.folder.read_text(_COMMIT_MARK)
+
 
 class Editions:
     """A folder whose content is replaced by adding a newer edition, not by overwriting.
@@ -108,11 +121,14 @@ class Editions:
         number = max((edition.number for edition in self._listed()), default=0) + 1
         draft = self.folder / f"{number:010d}-{kind}-{uuid4().hex[:8]}"
         edition = Edition(draft, number, kind)
+        edition.note = ""
         yield edition
         if edition.withdrawn:
             draft._files.delete(draft._location, True)
         else:
-            draft.write_text(_COMMIT_MARK, "")
+            # Renaming makes the mark appear whole or not at all.
+            draft.write_text(_DRAFT_MARK, edition.note)
+            (draft / _DRAFT_MARK).move_to(draft / _COMMIT_MARK)
 
     def _listed(self) -> list[Edition]:
         matches = filter(None, map(_EDITION_NAME.fullmatch, self.folder.names()))

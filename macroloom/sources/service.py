@@ -17,7 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from macroloom.functions.sql import literal
-from macroloom.operators.ordering import top_rows
+from macroloom.operators.ordering import first_rows
+from macroloom.operators.payloads import NEWEST_FIRST
 from macroloom.schemas import API_RESPONSES, SERIES_KEY
 from macroloom.settings import METADATA_ENDPOINT, OBSERVATIONS_ENDPOINT, DateRange
 from macroloom.sources.files import publish_parquet
@@ -57,7 +58,7 @@ class RecordedService:
     responses: DataFrame
 
     def answer(self, calls: DataFrame, settings: FetchSettings) -> DataFrame:
-        newest = top_rows(self.responses, _CALL_KEY, "fetched_at DESC, response_id DESC", 1, "_age")
+        newest = first_rows(self.responses, _CALL_KEY, NEWEST_FIRST)
         return calls.join(newest, _CALL_KEY, "left").select(*API_RESPONSES.columns)
 
 

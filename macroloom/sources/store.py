@@ -9,17 +9,21 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
-from macroloom.operators.merge import BATCH_NO, collapse_batches, merge, with_surrogate_ids
+from macroloom.operators import merging
 from macroloom.schemas import CATALOG, MAIN_TABLES, OBSERVATIONS, STORED_FEATURES, KeyedTable
 from macroloom.sources.files import table_path
-from macroloom.sources.folders import Editions, Folder
+from macroloom.sources.folders import Edition, Editions, Folder
 
 # Changes are folded in only when they reach this share of the snapshot's bytes. That bounds what
 # a table rewrites to a fixed multiple of what it receives.
 _COMPACTION_SHARE = 0.02
 
+# Up to this many pending rows, reading broadcasts their keys and doesn't shuffle the snapshot.
+_BROADCAST_ROWS = 500_000
+
+# The kinds of edition. A batch of changes notes its row count, an adoption the data's location.
 _SNAPSHOT, _CHANGES, _ADOPTED = "snapshot", "changes", "adopted"
-_SCHEMA_FILE, _LOCATION_FILE = "_schema.sql", "_location.txt"
+_SCHEMA_FILE = "_schema.sql"
 
 
 class StoredTable:
@@ -45,35 +49,36 @@ class StoredTable:
         if not parquet.exists():
             raise FileNotFoundError(parquet.path)
         with self._editions.publish(_ADOPTED) as edition:
-            edition.folder.write_text(_LOCATION_FILE, parquet.absolute())
-
-    def read(self, among: DataFrame | None = None) -> DataFrame:
-        """The table as it is now, one row per key. Later upserts don't change the frame.
+            edition.note = parquet.absolute()
 
-        ``among`` holds some of the key columns. Only rows that match it are read and merged.
-        """
+    def read(self) -> DataFrame:
+        """The table as it is now, one row per key. Later upserts don't change the frame."""
         snapshot, batches = self._contents()
-        stored = self._scan([snapshot] if snapshot else [], self.spec.ddl, among)
         if not batches:
-            return stored
-        changes = self._scan(batches, f"{self.spec.ddl}, {BATCH_NO} int", among)
-        if len(batches) > 1:
-            changes = collapse_batches(changes, self.spec)
-        return merge(stored, changes, self.spec)
+            return self._scan(snapshot)
+        are_few = sum(int(batch.note) for batch in batches) <= _BROADCAST_ROWS
+        combine = merging.merge_few if are_few else merging.merge
+        return combine(self._scan(snapshot), self._changes(batches), self.spec)
+
+    def read_unmerged(self) -> tuple[DataFrame, DataFrame]:
+        """The snapshot, and the pending rows whose values replace or add to it."""
+        snapshot, batches = self._contents()
+        stored = self._scan(snapshot)
+        return stored, merging.prevailing_changes(stored, self._changes(batches), self.spec)
 
     def upsert(self, rows: DataFrame) -> int:
         """Commit ``rows``, one per key, all or nothing, and count them. No rows, no commit."""
         snapshot, batches = self._contents()
         if self.spec.surrogate_id:
-            rows = self._with_ids(rows, batches[0] if batches else snapshot)
+            rows = self._with_ids(rows, batches[0].folder if batches else snapshot)
         typed = [f"CAST({name} AS {kind}) AS {name}" for name, kind in self.spec.columns.items()]
         with self._editions.publish(_CHANGES if snapshot else _SNAPSHOT) as edition:
-            batch_no = [f"{edition.number} AS {BATCH_NO}"] if snapshot else []
+            batch_no = [f"{edition.number} AS {merging.BATCH_NO}"] if snapshot else []
             rows.selectExpr(*typed, *batch_no).write.parquet(edition.folder.path)
-            n_rows = self._scan([edition.folder], self.spec.ddl).count()
-            edition.withdrawn = n_rows == 0
+            n_rows = self._scan(edition.folder).count()
+            edition.note, edition.withdrawn = str(n_rows), n_rows == 0
         if n_rows:
-            if snapshot and self._is_worth_compacting(snapshot, [edition.folder, *batches]):
+            if snapshot and self._is_worth_compacting(snapshot, [edition, *batches]):
                 self.compact()
             for notify in self.watchers.values():
                 notify()
@@ -81,42 +86,47 @@ class StoredTable:
 
     def compact(self) -> None:
         """Write the merged table as a new snapshot, so that reading it is a plain scan again."""
-        if self._contents()[1]:
+        snapshot, batches = self._contents()
+        if batches:
+            merged = merging.merge(self._scan(snapshot), self._changes(batches), self.spec)
             with self._editions.publish(_SNAPSHOT) as edition:
-                self.read().write.parquet(edition.folder.path)
+                merged.write.parquet(edition.folder.path)
 
     def superseded(self) -> list[str]:
         """The editions that the table no longer needs, for a retention policy to expire."""
         n_in_use = len(self._contents()[1]) + 1
         return [edition.folder.path for edition in self._editions.newest_first()][n_in_use:]
 
-    def _contents(self) -> tuple[Folder | None, list[Folder]]:
+    def _contents(self) -> tuple[Folder | None, list[Edition]]:
         """The current snapshot, if there is one, and the batches since, newest first."""
         batches = []
         for edition in self._editions.newest_first():
             if edition.kind == _SNAPSHOT:
                 return edition.folder, batches
             if edition.kind == _ADOPTED:
-                return Folder(self.folder.spark, edition.folder.read_text(_LOCATION_FILE)), batches
-            batches.append(edition.folder)
+                return Folder(self.folder.spark, edition.note), batches
+            batches.append(edition)
         return None, batches
 
-    def _is_worth_compacting(self, snapshot: Folder, batches: list[Folder]) -> bool:
+    def _is_worth_compacting(self, snapshot: Folder, batches: list[Edition]) -> bool:
         if len(batches) < self._compact_after:
             return False
-        return sum(batch.n_bytes() for batch in batches) >= _COMPACTION_SHARE * snapshot.n_bytes()
+        pending_bytes = sum(batch.folder.n_bytes() for batch in batches)
+        return pending_bytes >= _COMPACTION_SHARE * snapshot.n_bytes()
+
+    def _scan(self, folder: Folder | None) -> DataFrame:
+        paths = [folder.path] if folder else []
+        return self.folder.spark.read.schema(self.spec.ddl).parquet(*paths)
 
-    def _scan(self, folders: list[Folder], ddl: str, among: DataFrame | None = None) -> DataFrame:
-        rows = self.folder.spark.read.schema(ddl).parquet(*(folder.path for folder in folders))
-        if among is None:
-            return rows
-        return rows.join(among, among.columns, "left_semi").select(*rows.columns)
+    def _changes(self, batches: list[Edition]) -> DataFrame:
+        reader = self.folder.spark.read.schema(f"{self.spec.ddl}, {merging.BATCH_NO} int")
+        changes = reader.parquet(*(batch.folder.path for batch in batches))
+        return merging.collapse_batches(changes, self.spec) if len(batches) > 1 else changes
 
     def _with_ids(self, rows: DataFrame, newest: Folder | None) -> DataFrame:
         """Number the rows above all stored ids. Ids only grow, so ``newest`` has the greatest."""
-        stored = self._scan([newest] if newest else [], self.spec.ddl)
-        last_id = stored.selectExpr(f"coalesce(max({self.spec.surrogate_id}), 0)").scalar()
-        return with_surrogate_ids(rows, self.spec, last_id)
+        last_id = self._scan(newest).selectExpr(f"coalesce(max({self.spec.surrogate_id}), 0)")
+        return merging.with_surrogate_ids(rows, self.spec, last_id.scalar())
 
 
 class Store:

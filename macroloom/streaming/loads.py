@@ -6,14 +6,19 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from macroloom.operators.features import macro_features
-from macroloom.operators.skew import splittable
+from macroloom.functions.sql import listed
+from macroloom.operators.features import macro_features, months_reached
+from macroloom.operators.feed import ACCEPTED, parse_feed
 from macroloom.plans.intake import merge_feed, merge_responses
 from macroloom.plans.refresh import store_features
+from macroloom.schemas import MONTH_KEY
 from macroloom.settings import DateRange
 from macroloom.sources.store import Store
 from macroloom.streaming.runner import into_store
 
+# Up to this many panels are named in a filter, which lets the scan skip the pages of all others.
+_MAX_LISTED_PANELS = 200
+
 #: Gives each batch its run time.
 Clock = Callable[[], datetime]
 
@@ -47,17 +52,30 @@ def load_feed(
 def load_feed_and_features(
     feed: DataFrame, store: Store, dates: DateRange, clock: Clock = _now
 ) -> DataStreamWriter:
-    """Like `load_feed`, then compute the features of the panels in the batch again.
+    """Like `load_feed`, then upsert the feature months that the batch can have changed.
 
-    Their whole history is recomputed, so a revision of any age arrives. The panels are taken from
-    the batch and not from what it changed, so a batch that is repeated after a stop between the
-    two writes still refreshes them.
+    Start it on a feature table that is up to date. Unlike an incremental refresh, it has no
+    horizon, so a revision of any age arrives. The months are taken from the batch and not from
+    what it altered, so repeating a batch after a stop between the two writes still refreshes them.
     """
 
     def apply(batch: DataFrame) -> None:
         run_time = clock()
         if merge_feed(store, batch, dates, run_time).n_submitted:
-            panels = splittable(batch.select("panel_id").distinct())
-            store_features(store, macro_features(store.observations.read(among=panels)), run_time)
+            store_features(store, _outdated_features(store, batch, dates), run_time)
 
     return into_store(feed, store, "load_feed_and_features", apply)
+
+
+def _outdated_features(store: Store, batch: DataFrame, dates: DateRange) -> DataFrame:
+    """Fresh features for the months that a batch reaches, and for those that aren't stored yet."""
+    arrived = parse_feed(batch, dates).where(ACCEPTED)
+    panels = arrived.selectExpr("string(panel_id)").distinct().take(_MAX_LISTED_PANELS + 1)
+    touched = "true"
+    if len(panels) <= _MAX_LISTED_PANELS:
+        touched = f"panel_id IN ({listed(panel for (panel,) in panels)})"
+
+    stored, revisions = (rows.where(touched) for rows in store.observations.read_unmerged())
+    held, pending = (rows.where(touched).select(*MONTH_KEY) for rows in store.features.read_unmerged())
+    current = held.union(pending).join(months_reached(arrived), MONTH_KEY, "left_anti")
+    return macro_features(stored, revisions).join(current, MONTH_KEY, "left_anti")

@@ -1,7 +1,7 @@
 """Matching metadata answers with the observation answers that follow, to spot unfinished syncs.
 
 A stream-stream outer join would need a watermark and so drop late rows. Instead the job logs every
-answer, without its payload, and pairs the series of each batch again from that log.
+answer, without its payload, and pairs the time slots of each batch again from that log.
 """
 
 from pyspark.sql import DataFrame
@@ -10,7 +10,6 @@ from pyspark.sql.streaming import DataStreamWriter
 from macroloom.functions.dates import MICROS_PER_SECOND, time_slot
 from macroloom.functions.sql import literal
 from macroloom.operators.payloads import HTTP_FAILED
-from macroloom.operators.skew import splittable
 from macroloom.schemas import SERIES_KEY, KeyedTable
 from macroloom.settings import METADATA_ENDPOINT, OBSERVATIONS_ENDPOINT
 from macroloom.sources.store import Store
@@ -21,7 +20,9 @@ MAX_WAIT_SECONDS = 30
 _ANSWER = {"response_id": "bigint", "panel_id": "bigint", "series_id": "string"}
 
 _ANSWER_LOG = KeyedTable(
-    "answer_log", {**_ANSWER, "fetched_at": "timestamp", "is_metadata": "boolean"}, key=[*_ANSWER]
+    "answer_log",
+    {**_ANSWER, "fetched_at": "timestamp", "is_metadata": "boolean"},
+    key=["response_id"],
 )
 RESPONSE_PAIRS = KeyedTable(
     "response_pairs", {**_ANSWER, "partner_id": "bigint", "wait_us": "bigint"}, key=["response_id"]
@@ -39,28 +40,26 @@ def track_pairs(responses: DataFrame, store: Store) -> DataStreamWriter:
     def apply(batch: DataFrame) -> None:
         log = store.table(_ANSWER_LOG)
         log.upsert(batch.distinct())
-        series = splittable(batch.select(*SERIES_KEY).distinct())
-        store.table(RESPONSE_PAIRS).upsert(pair_answers(log.read(among=series)))
+        store.table(RESPONSE_PAIRS).upsert(pair_answers(log.read(), arrived=batch))
 
     return into_store(answers, store, RESPONSE_PAIRS.name, apply)
 
 
-def pair_answers(answers: DataFrame, max_wait_seconds: int = MAX_WAIT_SECONDS) -> DataFrame:
-    """Give each metadata answer the earliest other answer of its series within the wait.
+def pair_answers(answers: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The partners of those metadata answers whose partner the ``arrived`` ones could change.
 
-    Time is cut into slots as long as the wait, and a candidate also stands in the slot before its
-    own. A running minimum backwards through each slot then finds the partner, with no join.
+    A partner is the earliest other answer of the series within the wait. A running minimum
+    backwards through each time slot finds it, so a busy series never yields all its pairs.
     """
-    slot = time_slot("fetched_at", max_wait_seconds)
+    slot_key = [*SERIES_KEY, "slot"]
     earliest = """min(IF(is_metadata, NULL, struct(fetched_at, response_id))) OVER (
         PARTITION BY panel_id, series_id, slot ORDER BY fetched_at DESC, is_metadata
         ROWS UNBOUNDED PRECEDING)"""
     wait = "unix_micros(earliest.fetched_at) - unix_micros(fetched_at)"
-    in_time = f"{wait} <= {max_wait_seconds * MICROS_PER_SECOND}"
+    in_time = f"{wait} <= {MAX_WAIT_SECONDS * MICROS_PER_SECOND}"
     return (
-        answers.selectExpr(
-            "*", f"explode(sequence({slot} - int(NOT is_metadata), {slot})) AS slot"
-        )
+        _in_slots(answers)
+        .join(_in_slots(arrived).select(*slot_key).distinct(), slot_key, "left_semi")
         .selectExpr("*", f"{earliest} AS earliest")
         .where("is_metadata")
         .selectExpr(
@@ -69,3 +68,10 @@ def pair_answers(answers: DataFrame, max_wait_seconds: int = MAX_WAIT_SECONDS) -
             f"IF({in_time}, {wait}, NULL) AS wait_us",
         )
     )
+
+
+def _in_slots(answers: DataFrame) -> DataFrame:
+    """Cut time into slots as long as the wait. A candidate also stands in the slot before its own."""
+    slot = time_slot("fetched_at", MAX_WAIT_SECONDS)
+    slots = f"IF(is_metadata, array({slot}), array({slot} - 1, {slot}))"
+    return answers.selectExpr("*", f"explode({slots}) AS slot")

@@ -18,7 +18,7 @@ Job = Callable[[DataFrame], DataStreamWriter]
 
 
 def read_inbox(inbox: Folder, schema: StructType | str, files_per_batch: int = 1000) -> DataFrame:
-    """The stream of the Parquet files that land in a folder, at any depth."""
+    """The stream of the Parquet files that land in a folder, at any depth and of any age."""
     reader = inbox.spark.readStream.schema(schema).options(
         maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True, maxFileAge="36500d"
     )
@@ -41,15 +41,19 @@ def run_available(writer: DataStreamWriter) -> None:
     writer.trigger(availableNow=True).start().awaitTermination()
 
 
-def replay(archive: DataFrame, deal_by: str, job: Job, n_batches: int = 3) -> None:
-    """Run an archived table through a job as a stream, for a backfill.
+def replay(archive: DataFrame, deal_by: str, job: Job, n_deliveries: int = 3) -> None:
+    """Run an archived table through a job the way a schedule would, for a backfill.
 
-    All rows are dealt into files by the hash of ``deal_by``, and the files are read in about
-    ``n_batches`` batches, in no particular order.
+    All rows are dealt into deliveries by the hash of ``deal_by``, so they arrive out of order.
+    After each delivery has landed, the job starts from its checkpoint, catches up and stops.
     """
-    spark = archive.sparkSession
-    inbox = scratch_folder(spark, "inbox")
-    dealt = archive.selectExpr("*", f"pmod(xxhash64({deal_by}), {n_batches}) AS delivery")
-    dealt.write.partitionBy("delivery").parquet(inbox.path)
-    n_files = len(spark.read.schema(dealt.schema).parquet(inbox.path).inputFiles())
-    run_available(job(read_inbox(inbox, archive.schema, max(1, -(-n_files // n_batches)))))
+    scratch = scratch_folder(archive.sparkSession, "replay")
+    waiting, inbox = scratch / "waiting", scratch / "inbox"
+    dealt = archive.selectExpr("*", f"pmod(xxhash64({deal_by}), {n_deliveries}) AS delivery")
+    dealt.write.partitionBy("delivery").parquet(waiting.path)
+    inbox.create()
+    for number in range(n_deliveries):
+        delivery = waiting / f"delivery={number}"
+        if delivery.exists():
+            delivery.move_to(inbox / str(number))
+            run_available(job(read_inbox(inbox, archive.schema)))

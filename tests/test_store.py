@@ -100,10 +100,14 @@ def test_adopted_data_and_earlier_reads_are_left_alone(spark, folder, table):
         table.adopt(folder / "data")
 
 
-def test_reading_among_some_panels(spark, table):
-    table.upsert(batch(spark, {0: 9.0}, panel=2))
-    wanted = spark.createDataFrame([(2,)], "panel_id bigint")
-    assert rows_of(table.read(among=wanted), "panel_id", "obs_value") == [(2, 9.0)]
+def test_unmerged_reading_leaves_out_changes_that_come_too_late(spark, folder):
+    table = Store(folder, compact_after=99).observations
+    table.upsert(batch(spark, {0: 1.0, 1: 1.0}, fetched_at=at(60)))
+    table.upsert(batch(spark, {0: 2.0, 2: 2.0}, fetched_at=at(0)))
+    table.upsert(batch(spark, {1: 3.0}, fetched_at=at(60)))
+    stored, changes = (rows_of(rows, "obs_date", "obs_value") for rows in table.read_unmerged())
+    assert changes == [(month(1), 3.0), (month(2), 2.0)]
+    assert dict(stored + changes) == dict(rows_of(table.read(), "obs_date", "obs_value"))
 
 
 def test_a_small_batch_does_not_rewrite_a_large_table(spark, store):
