@@ -2,7 +2,7 @@
 
 import argparse
 import os
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import fields
 from datetime import UTC, date, datetime
 
@@ -10,17 +10,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from macroloom import schemas
 from macroloom.models.var.data import VarSettings
-from macroloom.operators import coverage, extracts
+from macroloom.operators import constraints, coverage, extracts
 from macroloom.plans import routines, views
 from macroloom.plans.modelling import run_backtest, run_var_study
 from macroloom.plans.refresh import refresh_features
-from macroloom.plans.sync import SyncRun
+from macroloom.plans.sync import SyncRun, listed_requests
 from macroloom.queries.inputs import read_statements
+from macroloom.queries.registry import QUERIES
 from macroloom.session import get_session
 from macroloom.settings import HISTORY_START, RESEARCH_DATABASE, RESEARCH_SERIES, DateRange
 from macroloom.sources.database import DatabaseSource, import_table
 from macroloom.sources.files import export_csv, publish_parquet
-from macroloom.sources.folders import Editions, Folder
+from macroloom.sources.folders import Editions, Folder, current_content
 from macroloom.sources.service import FetchSettings, HttpService, fetch_series
 from macroloom.sources.store import Store
 from macroloom.streaming import activity, feed_monitors, loads, pairing
@@ -53,8 +54,8 @@ def _fetch(spark: SparkSession, args: argparse.Namespace) -> None:
     settings = FetchSettings(os.environ.get(API_KEY_VARIABLE), _dates(args), args.timeout)
     service = HttpService(args.url, args.fetchers, args.pause)
     landing = Folder(spark, args.output)
-    requests = _read(spark, args.requests, schemas.SYNC_REQUESTS)
-    _show(fetch_series(requests, service, settings, landing).groupBy("outcome").count(), args)
+    landed = fetch_series(_requests(spark, args), service, settings, landing)
+    _show(landed.groupBy("outcome").count(), args)
     print(f"Landed in {Editions(landing).current().path}")
 
 
@@ -134,7 +135,7 @@ def _check(spark: SparkSession, args: argparse.Namespace) -> None:
     print(f"{catalog.count()} catalog rows, {observations.count()} observations")
     _show(coverage.series_coverage(observations), args)
     if args.constraints:
-        report = coverage.constraint_report(catalog, observations, store.features.read())
+        report = constraints.constraint_report(catalog, observations, store.features.read())
         _show(report.where("n_violations > 0"), args)
 
 
@@ -174,68 +175,104 @@ def _var(spark: SparkSession, args: argparse.Namespace) -> None:
         _show(run_backtest(observations, settings, output / "backtest"), args)
 
 
+def _query(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run a named query on a data folder, which is left as it is."""
+    result = QUERIES[args.name](spark, args.data_dir)
+    _show(publish_parquet(result, Folder(spark, args.output)) if args.output else result, args)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="macroloom", description="A macroeconomic research store")
     parser.add_argument("--master", help="where Spark runs, unless spark-submit says so")
     parser.add_argument("--show", type=int, default=50, metavar="N", help="rows to print per table")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    store, output, timed, dated, synced = (argparse.ArgumentParser(add_help=False) for _ in range(5))
-    store.add_argument("store", help="the store's folder")
-    output.add_argument("output", help="the folder to publish in")
-    timed.add_argument("--run-time", type=_instant, default=datetime.now(UTC), help="default: now")
-    dated.add_argument("--start", type=date.fromisoformat, default=HISTORY_START)
-    dated.add_argument("--end", type=date.fromisoformat, help="default: today; open for a stream")
-    synced.add_argument("requests", help="Parquet list of the series to sync")
-    synced.add_argument("responses", help="Parquet answers of the service")
-
-    def command(run, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
-        name = run.__name__.lstrip("_")
-        added = commands.add_parser(name, parents=parents, help=run.__doc__, description=run.__doc__)
+    def command(name: str, run: Callable, *shared: Callable) -> argparse.ArgumentParser:
+        added = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         added.set_defaults(run=run)
+        for add_arguments in shared:
+            add_arguments(added)
         return added
 
-    fetch = command(_fetch, output, dated)
-    fetch.add_argument("--requests", required=True, help="Parquet list of the series to fetch")
+    fetch = command("fetch", _fetch, _output_argument, _requests_argument, _range_arguments)
     fetch.add_argument("--url", required=True, help=f"the service; its key is ${API_KEY_VARIABLE}")
     fetch.add_argument("--timeout", type=float, default=FetchSettings.timeout_seconds)
-    fetch.add_argument("--fetchers", type=int, default=HttpService.n_fetchers)
+    fetch.add_argument("--fetchers", type=int, default=4, help="calls in flight at a time")
     fetch.add_argument("--pause", type=float, default=0, help="seconds between a fetcher's calls")
 
-    importer = command(_import, output)
-    importer.add_argument("--table", help=f"a table or view of the database at ${JDBC_URL_VARIABLE}")
+    importer = command("import", _import, _output_argument)
+    importer.add_argument("--table", help=f"a table or view of the database ${JDBC_URL_VARIABLE}")
     importer.add_argument("--query", help="a query instead of a table")
     importer.add_argument("--pieces", type=int, default=8)
 
-    command(_adopt, store).add_argument("data_dir")
-    command(_bootstrap, store, synced, dated, timed)
-    command(_sync, store, synced, dated, timed).add_argument("--stop-at-failure", action="store_true")
-    command(_resume, store, timed)
-    command(_features, store, timed).add_argument("--full-refresh", action="store_true")
-    command(_update, store, dated, timed).add_argument("feed", help="Parquet rows to merge")
+    command("adopt", _adopt, _store_argument).add_argument("data_dir")
+
+    writing = (_store_argument, _run_time_argument)
+    command("bootstrap", _bootstrap, *writing, _sync_arguments)
+    sync = command("sync", _sync, *writing, _sync_arguments)
+    sync.add_argument("--stop-at-failure", action="store_true", help="per panel; see resume")
+    command("resume", _resume, *writing)
+    command("features", _features, *writing).add_argument("--full-refresh", action="store_true")
+    command("update", _update, *writing, _range_arguments).add_argument("feed", help="Parquet rows")
 
-    stream = command(_stream, store, dated)
+    stream = command("stream", _stream, _store_argument, _range_arguments)
     stream.add_argument("job", choices=_STREAMS)
     stream.add_argument("inbox")
-    stream.add_argument("--every", help="keep running, such as '5 minutes'; default: catch up, stop")
+    stream.add_argument("--every", help="such as '5 minutes'; by default, catch up and stop")
 
-    command(_check, store).add_argument("--constraints", action="store_true")
-    command(_pivot, store).add_argument("series", nargs="*", default=RESEARCH_SERIES)
-    command(_export, store, output)
+    command("check", _check, _store_argument).add_argument("--constraints", action="store_true")
+    pivot = command("pivot", _pivot, _store_argument)
+    pivot.add_argument("series", nargs="*", default=RESEARCH_SERIES)
+    command("export", _export, _store_argument, _output_argument)
 
-    sql = command(_sql, store)
+    sql = command("sql", _sql, _store_argument)
     sql.add_argument("statement")
     sql.add_argument("--usage-dir", help="a data folder with statement statistics, for usage views")
     sql.add_argument("--database", default=RESEARCH_DATABASE)
 
-    var = command(_var, store, output)
+    var = command("var", _var, _store_argument, _output_argument)
     var.add_argument("--start-month", type=date.fromisoformat, default=VarSettings.start_month)
     var.add_argument("--max-lag", type=int, default=VarSettings.max_lag)
     var.add_argument("--horizon", type=int, default=VarSettings.horizon)
     var.add_argument("--backtest", action="store_true")
+
+    query = command("query", _query)
+    query.formatter_class = argparse.RawDescriptionHelpFormatter
+    query.epilog = "\n".join(f"{name}: {q.__doc__.splitlines()[0]}" for name, q in QUERIES.items())
+    query.add_argument("name", choices=QUERIES, metavar="name", help="one of those listed below")
+    query.add_argument("data_dir")
+    query.add_argument("--output", help="a folder to publish the whole result in")
     return parser
 
 
+def _store_argument(command: argparse.ArgumentParser) -> None:
+    command.add_argument("store", help="the store's folder")
+
+
+def _output_argument(command: argparse.ArgumentParser) -> None:
+    command.add_argument("output", help="the folder to publish in")
+
+
+def _run_time_argument(command: argparse.ArgumentParser) -> None:
+    now = datetime.now(UTC)
+    command.add_argument("--run-time", type=_instant, default=now, help="default: now")
+
+
+def _range_arguments(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--start", type=date.fromisoformat, default=HISTORY_START)
+    command.add_argument("--end", type=date.fromisoformat, help="default: today; open for a stream")
+
+
+def _requests_argument(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--requests", help="Parquet list of series; default: the 18 listed ones")
+
+
+def _sync_arguments(command: argparse.ArgumentParser) -> None:
+    command.add_argument("responses", help="Parquet answers of the service, as fetch lands them")
+    _requests_argument(command)
+    _range_arguments(command)
+
+
 def _instant(text: str) -> datetime:
     parsed = datetime.fromisoformat(text)
     return parsed if parsed.tzinfo else parsed.replace(tzinfo=UTC)
@@ -250,12 +287,17 @@ def _store(spark: SparkSession, args: argparse.Namespace) -> Store:
 
 
 def _read(spark: SparkSession, path: str, table: schemas.Table) -> DataFrame:
-    return spark.read.schema(table.ddl).parquet(path)
+    return spark.read.schema(table.ddl).parquet(current_content(Folder(spark, path)).path)
+
+
+def _requests(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    if args.requests:
+        return _read(spark, args.requests, schemas.SYNC_REQUESTS)
+    return listed_requests(spark)
 
 
 def _sync_inputs(spark: SparkSession, args: argparse.Namespace) -> tuple[DataFrame, DataFrame]:
-    requests = _read(spark, args.requests, schemas.SYNC_REQUESTS)
-    return requests, _read(spark, args.responses, schemas.API_RESPONSES)
+    return _requests(spark, args), _read(spark, args.responses, schemas.API_RESPONSES)
 
 
 def _show(rows: DataFrame, args: argparse.Namespace) -> None:

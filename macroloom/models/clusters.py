@@ -15,7 +15,12 @@ from macroloom.models.experiments import Experiment, Fitted
 from macroloom.schemas import MONTH_KEY
 from macroloom.sources.scratch import checkpointed
 
-CLUSTER_INPUTS = ["inflation_yoy", "spread_10y_3m", "real_fedfunds_rate", "industrial_production_yoy"]
+CLUSTER_INPUTS = [
+    "inflation_yoy",
+    "spread_10y_3m",
+    "real_fedfunds_rate",
+    "industrial_production_yoy",
+]
 
 # Standard scores are limited to this size, so that a hyperinflation doesn't claim a cluster.
 SCORE_LIMIT = 3
@@ -84,7 +89,8 @@ def _closest(centres: Centres) -> str:
     """SQL for the squared ``distance`` and the ``id`` of the nearest centre."""
     choices = []
     for index, centre in enumerate(centres):
-        squares = (f"pow({name} - {at}D, 2)" for name, at in zip(CLUSTER_INPUTS, centre, strict=True))
+        coordinates = zip(CLUSTER_INPUTS, centre, strict=True)
+        squares = (f"pow({name} - {at}D, 2)" for name, at in coordinates)
         choices.append(f"struct({' + '.join(squares)} AS distance, {index} AS id)")
     return f"least({listed(choices)})" if len(choices) > 1 else choices[0]
 

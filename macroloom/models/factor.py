@@ -53,7 +53,8 @@ def common_factor(
         )
     )
     inputs = ["sizes", "months", "scores"]
-    components = map_rows(blocks.where(f"n_series <= {block_series}"), _of_block, inputs, _COMPONENT)
+    narrow = blocks.where(f"n_series <= {block_series}")
+    components = map_rows(narrow, _of_block, inputs, _COMPONENT)
     if not series.where(f"n_series > {block_series}").isEmpty():
         wide = _wide_components(blocks.where(f"n_series > {block_series}"), inputs)
         components = components.unionByName(wide)

@@ -32,12 +32,14 @@ def aic_by_order(history: np.ndarray, max_lag: int) -> np.ndarray | None:
     if np.linalg.svd(factor / lengths, compute_uv=False)[-1] < _RANK_TOLERANCE:
         return None
 
-    n_rows, scores = len(columns), []
-    for n_regressors in range(1, width * max_lag + 2, width):
-        unexplained = factor[n_regressors:, -width:]
-        log_det = np.linalg.slogdet(unexplained.T @ unexplained / n_rows).logabsdet
-        scores.append(log_det + 2 * width * n_regressors / n_rows)
-    return np.array(scores)
+    n_rows, sizes = len(columns), range(1, width * max_lag + 2, width)
+    return np.array([log_det(factor[m:, -width:], n_rows) + 2 * width * m / n_rows for m in sizes])
+
+
+def log_det(residuals: np.ndarray, n_rows: int) -> float:
+    """ln det(E'E / T) for residuals E, or for any rotation of them."""
+    diagonal = np.linalg.qr(residuals, mode="r").diagonal()
+    return np.log(np.square(diagonal) / n_rows).sum()
 
 
 def solve_normal_equations(gram: np.ndarray, moments: np.ndarray) -> np.ndarray:
@@ -56,14 +58,21 @@ def iterate(coefficients: np.ndarray, start: np.ndarray, shocks: np.ndarray) ->
     return path
 
 
-def orthogonal_responses(
-    coefficients: np.ndarray, covariance: np.ndarray, horizon: int
-) -> np.ndarray:
-    """Responses to Cholesky-identified unit shocks, as horizons by responses by shocks."""
-    width = covariance.shape[-1]
+def shock_impact(triangle: np.ndarray, degrees_of_freedom: int) -> np.ndarray:
+    """The Cholesky factor of the residual covariance, from the R of the residuals' QR.
+
+    Factoring the covariance itself would square the condition number, and can fail.
+    """
+    signs = np.copysign(1, np.einsum("...ii->...i", triangle))
+    return np.tril((triangle * signs[..., None]).mT) / np.sqrt(degrees_of_freedom)
+
+
+def orthogonal_responses(coefficients: np.ndarray, impact: np.ndarray, horizon: int) -> np.ndarray:
+    """The responses to unit shocks with a given ``impact``, as horizons by responses by shocks."""
+    width = impact.shape[-1]
     lag_weights = coefficients[..., 1:, :].mT
     order = lag_weights.shape[-1] // width
-    responses = [np.linalg.cholesky(covariance)]
+    responses = [impact]
     for _ in range(horizon):
         recent = np.concatenate(responses[: -order - 2 : -1], axis=-2)[..., : order * width, :]
         responses.append(lag_weights[..., : recent.shape[-2]] @ recent)

@@ -97,7 +97,7 @@ def var_input(observations: DataFrame, settings: VarSettings) -> DataFrame:
 
 
 def lag_matrix(inputs: DataFrame, settings: VarSettings) -> DataFrame:
-    """Each input row beside a constant and its lags. Lags count rows, so they skip dropped months."""
+    """Each input row beside a constant and its lags, which step over dropped months."""
     lags = listed(f"lag(responses, {lag}) {ALONG_PANEL}" for lag in range(1, settings.max_lag + 1))
     return (
         inputs.selectExpr(*MONTH_KEY, f"array({listed(settings.names)}) AS responses")

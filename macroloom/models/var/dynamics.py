@@ -50,7 +50,8 @@ def forecast_levels(models: DataFrame, settings: VarSettings) -> DataFrame:
     """The forecasts as dated levels, accumulated from each panel's last complete month."""
     levels = []
     for i, variable in enumerate(settings.variables):
-        change = f"reduce(sequence(0, step - 1), 0D, (s, h) -> s + point[h * {settings.width} + {i}])"
+        at_step = f"point[h * {settings.width} + {i}]"
+        change = f"reduce(sequence(0, step - 1), 0D, (total, h) -> total + {at_step})"
         moved = f"* exp({change} / 100)" if variable.logged else f"+ {change}"
         levels.append(f"last_levels[{i}] {moved} AS {variable.level}")
     return (
@@ -67,7 +68,7 @@ def impulse_responses(
 
     Shocks are identified recursively, in the order of the variables.
     """
-    inputs = ["coefficients", "covariance"]
+    inputs = ["coefficients", "impact"]
     traced = map_rows(
         fitted(models, *inputs),
         partial(_trace_shocks, width=settings.width, horizon=horizon),
@@ -101,7 +102,7 @@ def stability(models: DataFrame, settings: VarSettings) -> DataFrame:
 
 
 def _forecast_paths(models: DataFrame, settings: VarSettings, *kept: str) -> DataFrame:
-    inputs = ["history", "lag_order", "coefficients", "covariance"]
+    inputs = ["history", "lag_order", "coefficients", "impact"]
     kernel = partial(_forecast, width=settings.width, horizon=settings.horizon)
     outputs = "point array<double>, error array<double>"
     return map_rows(fitted(models, *kept, *inputs), kernel, inputs, outputs)
@@ -111,22 +112,22 @@ def _forecast(
     history: np.ndarray,
     order: int,
     coefficients: np.ndarray,
-    covariance: np.ndarray,
+    impact: np.ndarray,
     width: int,
     horizon: int,
 ) -> dict[str, np.ndarray]:
     history, coefficients = history.reshape(-1, width), coefficients.reshape(-1, width)
     path = iterate(coefficients, history[len(history) - order :], np.zeros((horizon, width)))
-    responses = orthogonal_responses(coefficients, covariance.reshape(width, width), horizon - 1)
+    responses = orthogonal_responses(coefficients, impact.reshape(width, width), horizon - 1)
     variance = np.square(responses).sum(axis=2).cumsum(axis=0)
     return {"point": path[order:].ravel(), "error": np.sqrt(variance).ravel()}
 
 
 def _trace_shocks(
-    coefficients: np.ndarray, covariance: np.ndarray, width: int, horizon: int
+    coefficients: np.ndarray, impact: np.ndarray, width: int, horizon: int
 ) -> dict[str, np.ndarray]:
     responses = orthogonal_responses(
-        coefficients.reshape(-1, width), covariance.reshape(width, width), horizon
+        coefficients.reshape(-1, width), impact.reshape(width, width), horizon
     )
     variance = np.square(responses).cumsum(axis=0)
     shares = variance / variance.sum(axis=2, keepdims=True)

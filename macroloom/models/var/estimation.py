@@ -9,16 +9,22 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from macroloom.functions.sql import named
-from macroloom.models.var.algebra import aic_by_order, design, solve_normal_equations
+from macroloom.models.var.algebra import (
+    aic_by_order,
+    design,
+    log_det,
+    shock_impact,
+    solve_normal_equations,
+)
 from macroloom.models.var.data import VarSettings
 from macroloom.models.var.reports import coefficient_labels
 from macroloom.operators.packed import Ragged, map_rows, pack
 
-# Matrices are flattened row by row. inverse_gram is the inverse of X'X, covariance that of the
-# residuals with the divisor T - m, and log_det belongs to their covariance with the divisor T.
+# Matrices are flattened row by row. inverse_gram is the inverse of X'X. covariance is that of the
+# residuals with the divisor T - m, and impact its Cholesky factor. log_det uses the divisor T.
 _MODEL_COLUMNS = """status string, order_aic array<double>, lag_order int, n_fitted bigint,
     coefficients array<double>, inverse_gram array<double>, covariance array<double>,
-    log_det double"""
+    impact array<double>, log_det double"""
 
 # A Gram matrix with unit diagonal is singular if an eigenvalue is smaller than this.
 _GRAM_TOLERANCE = 1e-13
@@ -71,7 +77,7 @@ def _fit(history: np.ndarray, settings: VarSettings) -> dict[str, Any]:
     n_rows, m = regressors.shape
     factor = np.linalg.qr(np.hstack([regressors, responses]), mode="r")
     inverse = np.linalg.inv(factor[:m, :m])
-    residual_products = factor[m:, m:].T @ factor[m:, m:]
+    impact = shock_impact(factor[m:, m:], n_rows - m)
     return {
         "status": "ok",
         "order_aic": scores,
@@ -79,8 +85,9 @@ def _fit(history: np.ndarray, settings: VarSettings) -> dict[str, Any]:
         "n_fitted": n_rows,
         "coefficients": (inverse @ factor[:m, m:]).ravel(),
         "inverse_gram": (inverse @ inverse.T).ravel(),
-        "covariance": (residual_products / (n_rows - m)).ravel(),
-        "log_det": np.linalg.slogdet(residual_products / n_rows).logabsdet,
+        "covariance": (impact @ impact.T).ravel(),
+        "impact": impact.ravel(),
+        "log_det": log_det(factor[m:, m:], n_rows),
     }
 
 
@@ -106,4 +113,5 @@ def _solve_pooled(products: np.ndarray, settings: VarSettings) -> dict[str, Any]
         return {}
     if np.linalg.eigvalsh(gram / np.outer(scale, scale))[0] < _GRAM_TOLERANCE:
         return {}
-    return {"coefficients": solve_normal_equations(gram, moments).ravel(), "n_rows": int(gram[0, 0])}
+    estimates = solve_normal_equations(gram, moments)
+    return {"coefficients": estimates.ravel(), "n_rows": int(gram[0, 0])}

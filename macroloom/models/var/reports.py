@@ -21,8 +21,8 @@ def order_scores(models: DataFrame) -> DataFrame:
     """The AIC of every candidate order, and which one was selected."""
     return (
         fitted(models, "lag_order", "order_aic")
-        .selectExpr("*", "posexplode(order_aic) AS (candidate, aic)")
-        .selectExpr("panel_id", "candidate AS lag_order", "aic", "candidate = lag_order AS selected")
+        .selectExpr("panel_id", "lag_order AS best", "posexplode(order_aic) AS (lag_order, aic)")
+        .selectExpr("panel_id", "lag_order", "aic", "lag_order = best AS selected")
     )
 
 

@@ -12,6 +12,7 @@ from macroloom.models.var.algebra import (
     design,
     iterate,
     orthogonal_responses,
+    shock_impact,
     solve_normal_equations,
 )
 from macroloom.models.var.data import VarSettings
@@ -67,7 +68,7 @@ def bootstrap_bands(
     """
     if replications < 2 or not 0 < coverage < 1:
         raise ValueError("bands need two replications or more and a coverage between 0 and 1")
-    inputs = ["history", "lag_order", "coefficients", "covariance"]
+    inputs = ["history", "lag_order", "coefficients", "impact"]
     kernel = partial(
         _bootstrap,
         width=settings.width,
@@ -126,7 +127,7 @@ def _bootstrap(
     history: np.ndarray,
     order: int,
     coefficients: np.ndarray,
-    covariance: np.ndarray,
+    impact: np.ndarray,
     seed: int,
     *,
     width: int,
@@ -144,12 +145,12 @@ def _bootstrap(
     draws = np.random.default_rng(seed).integers(n_rows, size=(replications, n_rows))
     x, y = design(iterate(coefficients, history[:order], residuals[draws]), order)
     estimates = solve_normal_equations(x.mT @ x, x.mT @ y)
-    errors = y - x @ estimates
-    traced = orthogonal_responses(estimates, errors.mT @ errors / (n_rows - n_regressors), horizon)
+    impacts = shock_impact(np.linalg.qr(y - x @ estimates, mode="r"), n_rows - n_regressors)
+    traced = orthogonal_responses(estimates, impacts, horizon)
 
     samples = np.sort(traced.reshape(replications, -1).T)
     lower, upper = np.quantile(samples, [(1 - coverage) / 2, (1 + coverage) / 2], axis=1)
-    point = orthogonal_responses(coefficients, covariance.reshape(width, width), horizon)
+    point = orthogonal_responses(coefficients, impact.reshape(width, width), horizon)
     return {
         "impulse_response": point.ravel(),
         "lower_bound": lower,

@@ -15,7 +15,7 @@ from macroloom.functions.dates import month_no, month_start
 from macroloom.functions.numeric import finite
 from macroloom.functions.sql import literal, named, quoted
 from macroloom.operators.catalog import current_entries
-from macroloom.operators.skew import with_group_totals
+from macroloom.operators.skew import never_broadcast, with_group_totals
 from macroloom.schemas import SERIES_KEY
 from macroloom.settings import CARRY_MONTHS, LISTED_SERIES
 
@@ -147,7 +147,9 @@ def _reach(carry: Mapping[str, int], otherwise: str = "1") -> str:
 
 def _series_calendars(observations: DataFrame) -> DataFrame:
     """Per series, the numbers of its own first month and of its panel's first and last."""
-    spans = observations.groupBy(*SERIES_KEY).agg(
+    # The join infers this filter for one of the two uses. Stating it lets both share one scan.
+    named_rows = observations.where("series_id IS NOT NULL")
+    spans = named_rows.groupBy(*SERIES_KEY).agg(
         *named(series_first=month_no("min(obs_date)"), series_last=month_no("max(obs_date)"))
     )
     return with_group_totals(
@@ -173,6 +175,7 @@ def _align(observations: DataFrame, series: DataFrame) -> DataFrame:
             "*", f"{month_no('obs_date')} AS observed", f"{month_no('next_date')} AS next_observed"
         )
         .where("observed IS DISTINCT FROM next_observed")
+        .transform(never_broadcast)
         .join(series, SERIES_KEY)
         .selectExpr("*", f"explode({months}) AS month_no")
         .selectExpr(

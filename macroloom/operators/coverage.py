@@ -1,18 +1,11 @@
-"""What the store holds, how fresh it is, and whether it keeps its constraints."""
+"""What the store holds, and how fresh it is."""
 
 from pyspark.sql import DataFrame
 
 from macroloom.functions.numeric import finite
-from macroloom.functions.sql import literal, named
+from macroloom.functions.sql import named
 from macroloom.operators.skew import with_group_totals
-from macroloom.schemas import (
-    CATALOG,
-    MAX_LENGTH,
-    OBSERVATIONS,
-    SERIES_KEY,
-    STORED_FEATURES,
-    KeyedTable,
-)
+from macroloom.schemas import SERIES_KEY
 
 # 2^14 registers give distinct counts a standard error of 0.8%.
 _SKETCH_BITS = 14
@@ -71,45 +64,3 @@ def store_profile(observations: DataFrame) -> DataFrame:
             approx_median=f"percentile_approx({finite('obs_value')}, 0.5, {QUANTILE_ACCURACY})",
         )
     )
-
-
-def constraint_report(
-    catalog: DataFrame, observations: DataFrame, features: DataFrame
-) -> DataFrame:
-    """How many rows break each constraint that a database would enforce and Parquet can't.
-
-    The jobs keep these constraints. Run this on tables that came from elsewhere.
-    """
-    orphans = (
-        observations.groupBy(*SERIES_KEY)
-        .count()
-        .join(catalog, SERIES_KEY, "left_anti")
-        .selectExpr(
-            f"{literal(OBSERVATIONS.name)} AS table_name",
-            "'series_catalogued' AS constraint_name",
-            "coalesce(sum(count), 0) AS n_violations",
-        )
-    )
-    return (
-        table_violations(catalog, CATALOG)
-        .union(table_violations(observations, OBSERVATIONS))
-        .union(table_violations(features, STORED_FEATURES))
-        .union(orphans)
-    )
-
-
-def table_violations(rows: DataFrame, table: KeyedTable) -> DataFrame:
-    """One row per not-null, length and unique-key constraint of a table, with its violations."""
-    checks = {f"{name}_not_null": f"{name} IS NULL" for name in (*table.key, *table.required)}
-    for name in table.columns:
-        if name in MAX_LENGTH:
-            checks[f"{name}_length"] = f"length({name}) > {MAX_LENGTH[name]}"
-    per_key = {name: f"count_if({broken})" for name, broken in checks.items()}
-    per_key["key_unique"] = "count(*) - 1"
-    return (
-        rows.groupBy(*table.key)
-        .agg(*named(**per_key))
-        .agg(*named(**{name: f"coalesce(sum({name}), 0)" for name in per_key}))
-        .selectExpr(f"{literal(table.name)} AS table_name", "*")
-        .unpivot("table_name", list(per_key), "constraint_name", "n_violations")
-    )

@@ -156,7 +156,8 @@ def _strongest_leads(
     for lead in range(1, max_lead + 1):
         x, y = changes.values[:-lead], target[lead:]
         paired = (place[lead:] >= lead) & ~np.isnan(x + y)
-        n, correlation = _correlate(x[paired], y[paired], candidate[lead:][paired], len(first_month))
+        owner = candidate[lead:][paired]
+        n, correlation = _correlate(x[paired], y[paired], owner, len(first_month))
         counts.append(n)
         correlations.append(np.where(n >= min_pairs, correlation, np.nan))
 

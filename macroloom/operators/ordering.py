@@ -29,8 +29,9 @@ def with_position(rows: DataFrame, order: Sequence[str | Column], name: str) ->
 
 def ranked_descending(rows: DataFrame, value: str, name: str) -> DataFrame:
     """Sort the rows from the greatest ``value``, null first, and rank them. Ties share a rank."""
-    # The hash spreads a large tie over many sort partitions.
-    placed = with_position(rows, [F.desc_nulls_first(value), F.hash(*rows.columns)], "_position")
+    # Sorting ties by where they come from spreads a large one, even of identical rows.
+    sourced = rows.selectExpr("*", "spark_partition_id() AS _source")
+    placed = with_position(sourced, [F.desc_nulls_first(value), "_source"], "_position")
     ranks = placed.groupBy(*named(_value=value)).agg(*named(**{name: "min(_position)"}))
     return (
         placed.join(splittable(ranks), F.expr(f"{value} <=> _value"))

@@ -11,7 +11,7 @@ from macroloom.functions.parsing import parse_date, parse_number
 from macroloom.functions.sql import literal, once
 from macroloom.operators.catalog import with_catalogued
 from macroloom.operators.ordering import first_rows
-from macroloom.operators.skew import splittable
+from macroloom.operators.skew import never_broadcast, splittable
 from macroloom.schemas import MAX_LENGTH, SERIES_KEY
 from macroloom.settings import METADATA_ENDPOINT, OBSERVATIONS_ENDPOINT, DateRange
 
@@ -34,7 +34,7 @@ def newest_responses(responses: DataFrame, endpoint: str) -> DataFrame:
 
 
 def decode_metadata(responses: DataFrame) -> DataFrame:
-    """Replace each payload by a ``status`` and, if that is 'ok', a ``metadata`` catalog entry.
+    """Add a ``status`` to each response and, if that is 'ok', a ``metadata`` catalog entry.
 
     The entry's id is the payload's, which may differ from the one that was asked for.
     """
@@ -65,7 +65,7 @@ def decode_metadata(responses: DataFrame) -> DataFrame:
 
 
 def decode_observations(responses: DataFrame, dates: DateRange) -> DataFrame:
-    """Replace each payload by a ``status`` and its ``points``, the typed rows within ``dates``.
+    """Add each response's ``status`` and its ``points``, the typed rows within ``dates``.
 
     An unreadable value gives a null and its row stays. An unreadable date rejects the response,
     and a rejected response has no points.
@@ -110,7 +110,8 @@ def judge_series(
     wanted = requests.select(*SERIES_KEY).distinct()
 
     def answers(endpoint: str) -> DataFrame:
-        return wanted.join(newest_responses(responses, endpoint), SERIES_KEY, "left")
+        newest = never_broadcast(newest_responses(responses, endpoint))
+        return wanted.join(newest, SERIES_KEY, "left")
 
     described = decode_metadata(answers(METADATA_ENDPOINT)).selectExpr(
         *SERIES_KEY, "status AS metadata_status", "metadata"
@@ -118,7 +119,7 @@ def judge_series(
     observed = reject_repeated_dates(decode_observations(answers(OBSERVATIONS_ENDPOINT), dates))
     return (
         observed.withColumnRenamed("status", "points_status")
-        .join(described, SERIES_KEY)
+        .join(never_broadcast(described), SERIES_KEY)
         .transform(with_catalogued, catalog)
         .selectExpr(
             *SERIES_KEY,
@@ -150,7 +151,7 @@ def load_report(requests: DataFrame, judged: DataFrame) -> DataFrame:
 
 
 def _with_body(responses: DataFrame, members: str) -> DataFrame:
-    """Replace ``payload`` by ``body``, null unless it is exactly one JSON object of that shape.
+    """Add the payload as ``body``, null unless it is exactly one JSON object of that shape.
 
     ``from_json`` stops reading after the first value and forgives what follows. Inside an
     envelope, trailing text breaks the envelope and so comes to light.
@@ -160,6 +161,6 @@ def _with_body(responses: DataFrame, members: str) -> DataFrame:
         'bodies array<struct<{members}>>, closed boolean, unreadable string',
         map('allowSingleQuotes', 'false', 'columnNameOfCorruptRecord', 'unreadable'))"""
     intact = "envelope.unreadable IS NULL AND envelope.closed AND size(envelope.bodies) = 1"
-    return responses.selectExpr("* EXCEPT (payload)", once(parsed, "envelope")).selectExpr(
+    return responses.selectExpr("*", once(parsed, "envelope")).selectExpr(
         "* EXCEPT (envelope)", f"IF({intact}, envelope.bodies[0], NULL) AS body"
     )

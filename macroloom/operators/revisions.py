@@ -9,7 +9,7 @@ from macroloom.functions.numeric import finite
 from macroloom.functions.sql import listed, literal, named
 from macroloom.operators.alignment import ALONG_PANEL
 from macroloom.operators.features import LOOKBACK_MONTHS, macro_features
-from macroloom.operators.skew import with_neighbours
+from macroloom.operators.skew import never_broadcast, with_neighbours
 from macroloom.schemas import FEATURES, MONTH_KEY, OBSERVATION_KEY, SERIES_KEY
 from macroloom.sources.scratch import checkpointed
 
@@ -24,7 +24,7 @@ def revision_report(observations: DataFrame, winners: DataFrame) -> DataFrame:
     )
     effects = ["new", "unchanged", "revised", "filled", "nulled"]
     return (
-        winners.join(stored, OBSERVATION_KEY, "left")
+        winners.join(never_broadcast(stored), OBSERVATION_KEY, "left")
         .selectExpr(
             "*",
             """CASE WHEN is_stored IS NULL THEN 'new'
@@ -99,6 +99,7 @@ def missed_feature_revisions(
     too_old = f"lead(month_start, {LOOKBACK_MONTHS + 1}) {ALONG_PANEL} IS NOT NULL"
     old = macro_features(observations).selectExpr("*", f"{too_old} AS missed")
     pairs = listed(f"'{name}', double(old.{name}), double(new.{name})" for name in FEATURES)
+    moved = f"abs(new_value - old_value) > {tolerance}"
     return (
         old.alias("old")
         .join(macro_features(observations, revisions=winners).alias("new"), MONTH_KEY)
@@ -107,7 +108,7 @@ def missed_feature_revisions(
             f"stack({len(FEATURES)}, {pairs}) AS (feature, old_value, new_value)",
             "missed",
         )
-        .where(f"isnull(old_value) != isnull(new_value) OR abs(new_value - old_value) > {tolerance}")
+        .where(f"isnull(old_value) != isnull(new_value) OR {moved}")
     )
 
 

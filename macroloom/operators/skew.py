@@ -8,7 +8,7 @@ from macroloom.functions.sql import listed, named
 
 # A group is spread over at most this many salts. Only salts that hold rows ever exist, so small
 # groups pay nothing for a large number.
-_SALTS = 4096
+_SALTS = 1 << 12
 
 
 def with_group_totals(
@@ -51,6 +51,15 @@ def splittable(lookup: DataFrame) -> DataFrame:
     return lookup.hint("rebalance")
 
 
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Mark the side of a join that grows with the observations.
+
+    Spark estimates sizes from file bytes. Series compress to a few bytes a row, so it would take
+    millions of them for a small table.
+    """
+    return rows.hint("merge")
+
+
 def with_neighbours(
     rows: DataFrame, key: Sequence[str], order: Sequence[str], slot: str, carried: Sequence[str]
 ) -> DataFrame:
@@ -77,7 +86,7 @@ def with_neighbours(
             f"lead(head) {across} AS _after",
         )
     )
-    return slotted.join(borders, [*key, "_slot"]).selectExpr(
+    return slotted.join(never_broadcast(borders), [*key, "_slot"]).selectExpr(
         *rows.columns,
         f"_n_before + row_number() {within} AS place",
         f"coalesce(lag(_row) {within}, _before) AS previous",
@@ -86,4 +95,4 @@ def with_neighbours(
 
 
 def _salted(rows: DataFrame, spread_by: str) -> DataFrame:
-    return rows.selectExpr("*", f"pmod(xxhash64({spread_by}), {_SALTS}) AS _salt")
+    return rows.selectExpr("*", f"xxhash64({spread_by}) & {_SALTS - 1} AS _salt")

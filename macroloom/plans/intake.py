@@ -62,8 +62,8 @@ def merge_feed(store: Store, feed: DataFrame, dates: DateRange, run_time: dateti
 
 def decode_responses(store: Store, responses: DataFrame, dates: DateRange) -> DataFrame:
     """The typed rows of all well-formed observation responses. The others are quarantined."""
-    decoded = checkpointed(_decoded(responses, dates))
-    _quarantine_responses(store, responses, decoded)
+    decoded = checkpointed(_without_used_payloads(_decoded(responses, dates)))
+    _quarantine_responses(store, decoded)
     return observation_rows(decoded)
 
 
@@ -71,8 +71,9 @@ def merge_responses(
     store: Store, responses: DataFrame, dates: DateRange, run_time: datetime
 ) -> MergeCounts:
     """Upsert every valid observation response, whole or not at all, with no catalog check."""
-    with cached(reject_repeated_dates(_decoded(responses, dates))) as decoded:
-        n_quarantined = _quarantine_responses(store, responses, decoded)
+    judged = reject_repeated_dates(_decoded(responses, dates))
+    with cached(_without_used_payloads(judged)) as decoded:
+        n_quarantined = _quarantine_responses(store, decoded)
         winners = winning_rows(observation_rows(decoded), "response_id")
         return MergeCounts(_upsert(store, winners, run_time), n_quarantined)
 
@@ -89,9 +90,12 @@ def _decoded(responses: DataFrame, dates: DateRange) -> DataFrame:
     return decode_observations(distinct, dates)
 
 
-def _quarantine_responses(store: Store, responses: DataFrame, decoded: DataFrame) -> int:
-    reasons = decoded.where("status != 'ok'").selectExpr("response_id", "status AS reason")
-    rejected = responses.join(reasons, "response_id").dropDuplicates(["response_id"])
+def _without_used_payloads(decoded: DataFrame) -> DataFrame:
+    return decoded.selectExpr("* EXCEPT (payload)", "IF(status = 'ok', NULL, payload) AS payload")
+
+
+def _quarantine_responses(store: Store, decoded: DataFrame) -> int:
+    rejected = decoded.where("status != 'ok'").withColumnRenamed("status", "reason")
     return store.table(RESPONSE_QUARANTINE).upsert(rejected)
 
 

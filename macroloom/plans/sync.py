@@ -10,15 +10,16 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from macroloom.functions.sql import literal, named
 from macroloom.operators.ordering import first_rows
 from macroloom.operators.payloads import judge_series, load_report, observation_rows
 from macroloom.operators.skew import with_group_totals
-from macroloom.schemas import SERIES_KEY, KeyedTable
-from macroloom.settings import DateRange
+from macroloom.schemas import SERIES_KEY, SYNC_REQUESTS, KeyedTable
+from macroloom.settings import LISTED_SERIES, DateRange
 from macroloom.sources.folders import Editions, Folder
+from macroloom.sources.scratch import checkpointed
 from macroloom.sources.store import Store, StoredTable
 
 _SERIES_PLAN = """panel_id bigint, series_id string, status string, reason string,
@@ -77,7 +78,7 @@ class SyncRun:
             due = with_group_totals(due, ["panel_id"], "request_id", stop=first_failure)
             due = due.where("stop IS NULL OR request_id < stop")
         done = self._committed.read()
-        due = due.where("status = 'ok'").join(done, "request_id", "left_anti")
+        due = checkpointed(due.where("status = 'ok'").join(done, "request_id", "left_anti"))
 
         series = self._series_of(due)
         self._upsert_catalog(series, run_time)
@@ -109,7 +110,7 @@ class SyncRun:
         return self._series().join(last_requests, SERIES_KEY)
 
     def _upsert_catalog(self, series: DataFrame, run_time: datetime) -> None:
-        """Entries go by the payload's id. Where several requests give one, the last of them wins."""
+        """Entries go by the payload's id. Where several requests give one, the last wins."""
         created = f"{literal(run_time)} AS created_at"
         entries = series.selectExpr("request_id", "panel_id", "metadata.*", created)
         self._store.catalog.upsert(first_rows(entries, SERIES_KEY, "request_id DESC"))
@@ -128,3 +129,9 @@ def sync(
     run = SyncRun.prepare(store, requests, responses, dates)
     run.commit(run_time)
     return run
+
+
+def listed_requests(spark: SparkSession, panel_id: int = 1) -> DataFrame:
+    """Requests for the listed series of one panel, which is all that a single economy needs."""
+    rows = [(place, panel_id, name) for place, name in enumerate(LISTED_SERIES, start=1)]
+    return spark.createDataFrame(rows, SYNC_REQUESTS.ddl)

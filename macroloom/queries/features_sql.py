@@ -52,7 +52,8 @@ def _recent(features: str) -> str:
 def view_of(observations: str, features: str) -> str:
     return f"""
     SELECT w.*, {_each("f.{0}", FEATURES)}
-    FROM ({monthly_wide_of(observations)}) w LEFT JOIN ({features}) f USING (panel_id, month_start)"""
+    FROM ({monthly_wide_of(observations)}) w
+    LEFT JOIN ({features}) f USING (panel_id, month_start)"""
 
 
 def _view_sizes(stage: str, observations: str) -> str:

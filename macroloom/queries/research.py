@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from macroloom.operators import alignment, coverage, extracts
+from macroloom.operators import alignment, constraints, coverage, extracts
 from macroloom.plans.views import published
 from macroloom.queries.inputs import read_catalog, read_observations
 from macroloom.schemas import STORED_FEATURES
@@ -63,7 +63,7 @@ def store_coverage_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def store_constraint_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The violations of every not-null, length, key and foreign-key rule of the three tables."""
-    return coverage.constraint_report(
+    return constraints.constraint_report(
         read_catalog(spark, data_dir),
         read_observations(spark, data_dir),
         read_table(spark, data_dir, STORED_FEATURES),

@@ -44,6 +44,8 @@ class KeyedTable(Table):
     key: list[str]
     #: Columns beside the key that are never null.
     required: tuple[str, ...] = ()
+    #: Text columns that `MAX_LENGTH` applies to.
+    length_limited: tuple[str, ...] = ()
     #: Columns that keep the value of the key's first insert.
     insert_only: tuple[str, ...] = ()
     #: The row that is greatest in these columns wins. On a tie, the one written later does.
@@ -66,6 +68,7 @@ CATALOG = KeyedTable(
     },
     key=SERIES_KEY,
     required=("catalog_id", "title", "source_name", "created_at"),
+    length_limited=tuple(MAX_LENGTH),
     insert_only=("catalog_id", "created_at"),
     surrogate_id="catalog_id",
 )
@@ -90,6 +93,7 @@ OBSERVATIONS = KeyedTable(
     {**LONG_TABLE.columns, "fetched_at": "timestamp", "delivery_id": "bigint"},
     key=OBSERVATION_KEY,
     required=("obs_id", "created_at"),
+    length_limited=("series_id",),
     insert_only=("obs_id", "created_at"),
     precedence=("fetched_at", "delivery_id"),
     surrogate_id="obs_id",

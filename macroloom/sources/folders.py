@@ -97,7 +97,7 @@ class Editions:
 
     An edition counts only once its commit mark is written. A run that stops half way therefore
     leaves the previous content in force, and a reader is never left with files that vanish.
-    One writer at a time is assumed.
+    There is no lock. One writer at a time is assumed, and one that notices another gives up.
     """
 
     def __init__(self, folder: Folder) -> None:
@@ -125,11 +125,19 @@ class Editions:
         yield edition
         if edition.withdrawn:
             draft._files.delete(draft._location, True)
-        else:
-            # Renaming makes the mark appear whole or not at all.
-            draft.write_text(_DRAFT_MARK, edition.note)
-            (draft / _DRAFT_MARK).move_to(draft / _COMMIT_MARK)
+            return
+        newest = next(self.newest_first(), None)
+        if newest and newest.number >= number:
+            raise OSError(f"another writer has published in {self.folder.path} meanwhile")
+        # Renaming makes the mark appear whole or not at all.
+        draft.write_text(_DRAFT_MARK, edition.note)
+        (draft / _DRAFT_MARK).move_to(draft / _COMMIT_MARK)
 
     def _listed(self) -> list[Edition]:
         matches = filter(None, map(_EDITION_NAME.fullmatch, self.folder.names()))
         return [Edition(self.folder / m.string, int(m["number"]), m["kind"]) for m in matches]
+
+
+def current_content(folder: Folder) -> Folder:
+    """The current edition of a folder that has editions. Any other path stands for itself."""
+    return next((edition.folder for edition in Editions(folder).newest_first()), folder)

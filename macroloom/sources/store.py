@@ -10,16 +10,17 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from macroloom.operators import merging
+from macroloom.operators.constraints import conforming
 from macroloom.schemas import CATALOG, MAIN_TABLES, OBSERVATIONS, STORED_FEATURES, KeyedTable
 from macroloom.sources.files import table_path
-from macroloom.sources.folders import Edition, Editions, Folder
+from macroloom.sources.folders import Edition, Editions, Folder, current_content
 
 # Changes are folded in only when they reach this share of the snapshot's bytes. That bounds what
 # a table rewrites to a fixed multiple of what it receives.
 _COMPACTION_SHARE = 0.02
 
 # Up to this many pending rows, reading broadcasts their keys and doesn't shuffle the snapshot.
-_BROADCAST_ROWS = 500_000
+_BROADCAST_ROWS = 100_000
 
 # The kinds of edition. A batch of changes notes its row count, an adoption the data's location.
 _SNAPSHOT, _CHANGES, _ADOPTED = "snapshot", "changes", "adopted"
@@ -27,7 +28,7 @@ _SCHEMA_FILE = "_schema.sql"
 
 
 class StoredTable:
-    """A keyed table in a folder. It isn't rewritten before ``compact_after`` batches are pending."""
+    """A keyed table in a folder, never rewritten with fewer than ``compact_after`` batches."""
 
     def __init__(self, spec: KeyedTable, folder: Folder, compact_after: int = 1) -> None:
         self.spec = spec
@@ -67,14 +68,17 @@ class StoredTable:
         return stored, merging.prevailing_changes(stored, self._changes(batches), self.spec)
 
     def upsert(self, rows: DataFrame) -> int:
-        """Commit ``rows``, one per key, all or nothing, and count them. No rows, no commit."""
+        """Commit ``rows``, one per key, all or nothing, and count them.
+
+        A row that breaks a not-null or length constraint fails the batch. No rows, no commit.
+        """
         snapshot, batches = self._contents()
         if self.spec.surrogate_id:
             rows = self._with_ids(rows, batches[0].folder if batches else snapshot)
-        typed = [f"CAST({name} AS {kind}) AS {name}" for name, kind in self.spec.columns.items()]
         with self._editions.publish(_CHANGES if snapshot else _SNAPSHOT) as edition:
             batch_no = [f"{edition.number} AS {merging.BATCH_NO}"] if snapshot else []
-            rows.selectExpr(*typed, *batch_no).write.parquet(edition.folder.path)
+            batch = conforming(rows, self.spec).selectExpr("*", *batch_no)
+            batch.write.parquet(edition.folder.path)
             n_rows = self._scan(edition.folder).count()
             edition.note, edition.withdrawn = str(n_rows), n_rows == 0
         if n_rows:
@@ -160,4 +164,4 @@ class Store:
         for spec in tables:
             source = Folder(self.spark, table_path(data_dir, spec))
             if source.exists():
-                self.table(spec).adopt(source)
+                self.table(spec).adopt(current_content(source))

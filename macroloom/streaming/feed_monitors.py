@@ -79,7 +79,7 @@ def track_revisions(feed: DataFrame, store: Store, dates: DateRange) -> DataStre
 
 
 def track_loads(feed: DataFrame, store: Store, dates: DateRange) -> DataStreamWriter:
-    """Count every distinct feed row on the day of its fetching. Read the result by `load_counts`."""
+    """Count every distinct feed row on the day of its fetching, for `load_counts` to read."""
     delay = "unix_micros(landed_at) - unix_micros(fetched_at)"
     group = named(
         series_id=f"IF({ACCEPTED}, series_id, '')",

@@ -76,6 +76,7 @@ def _outdated_features(store: Store, batch: DataFrame, dates: DateRange) -> Data
         touched = f"panel_id IN ({listed(panel for (panel,) in panels)})"
 
     stored, revisions = (rows.where(touched) for rows in store.observations.read_unmerged())
-    held, pending = (rows.where(touched).select(*MONTH_KEY) for rows in store.features.read_unmerged())
-    current = held.union(pending).join(months_reached(arrived), MONTH_KEY, "left_anti")
+    held, pending = (rows.select(*MONTH_KEY) for rows in store.features.read_unmerged())
+    months = held.union(pending).where(touched)
+    current = months.join(months_reached(arrived), MONTH_KEY, "left_anti")
     return macro_features(stored, revisions).join(current, MONTH_KEY, "left_anti")

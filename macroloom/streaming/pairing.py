@@ -17,6 +17,8 @@ from macroloom.streaming.runner import into_store
 
 MAX_WAIT_SECONDS = 30
 
+_IS_CANDIDATE = f"endpoint = {literal(OBSERVATIONS_ENDPOINT)} AND NOT {HTTP_FAILED}"
+
 _ANSWER = {"response_id": "bigint", "panel_id": "bigint", "series_id": "string"}
 
 _ANSWER_LOG = KeyedTable(
@@ -33,7 +35,7 @@ def track_pairs(responses: DataFrame, store: Store) -> DataStreamWriter:
     """Keep every metadata answer with its partner, null for as long as it has none."""
     answers = (
         responses.selectExpr("*", f"endpoint = {literal(METADATA_ENDPOINT)} AS is_metadata")
-        .where(f"is_metadata OR (endpoint = {literal(OBSERVATIONS_ENDPOINT)} AND NOT {HTTP_FAILED})")
+        .where(f"is_metadata OR ({_IS_CANDIDATE})")
         .select(*_ANSWER_LOG.columns)
     )
 
@@ -71,7 +73,7 @@ def pair_answers(answers: DataFrame, arrived: DataFrame) -> DataFrame:
 
 
 def _in_slots(answers: DataFrame) -> DataFrame:
-    """Cut time into slots as long as the wait. A candidate also stands in the slot before its own."""
+    """Cut time into slots as long as the wait. A candidate also stands in the slot before."""
     slot = time_slot("fetched_at", MAX_WAIT_SECONDS)
     slots = f"IF(is_metadata, array({slot}), array({slot} - 1, {slot}))"
     return answers.selectExpr("*", f"explode({slots}) AS slot")

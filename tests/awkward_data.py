@@ -154,14 +154,18 @@ def _entries(rng, name):
 
 def _points(rng):
     dates = [month(n, 2023).isoformat() for n in range(rng.randint(0, 20))]
-    dates += _mostly(rng, [], [dates[:1], ["2031-01-01"] * 2, _EDGE_DATES, [rng.choice(_ODD_DATES)]], 0.3)
+    extras = [dates[:1], ["2031-01-01"] * 2, _EDGE_DATES, [rng.choice(_ODD_DATES)]]
+    dates += _mostly(rng, [], extras, 0.3)
     values = [*_ODD_NUMBERS, *_GOOD_NUMBERS, 1.25, 7, 1e21, True, [1], {"a": 1}]
-    return [{"date": on, "value": _mostly(rng, str(rng.randint(1, 99)), values, 0.3)} for on in dates]
+    return [
+        {"date": on, "value": _mostly(rng, str(rng.randint(1, 99)), values, 0.3)} for on in dates
+    ]
 
 
 def _feed(rng, stored):
-    keys = [(panel, name, on.isoformat(), x) for _, panel, name, on, x, _ in rng.sample(stored, 150)]
-    keys += [(50, "DGS10", "2025-01-31", 1.0), *((*key[:2], "2025-02-03", 1.0) for key in keys[:20])]
+    keys = [(panel, name, str(on), x) for _, panel, name, on, x, _ in rng.sample(stored, 150)]
+    keys.append((50, "DGS10", "2025-01-31", 1.0))
+    keys += [(*key[:2], "2025-02-03", 1.0) for key in keys[:20]]
     rows = []
     for panel, name, on, value in [*rng.choices(keys, k=600), *[keys[0]] * 300]:
         fetched_at = at(rng.choice([-1, 0, 599, 600, 86399, 86400 * rng.randint(1, 80)]))
@@ -206,6 +210,7 @@ def _log(rng):
         pid = _mostly(rng, "7", ["007", "8", "999999999", "1234567890", ""], 0.4)
         user = _mostly(rng, "ada", ["Ada", "", "[unknown]", "a b"], 0.3)
         app = _mostly(rng, "Desk Client 4", ["", "[unknown]", "x client=y z", "notebook"], 0.3)
-        line = f"{time} UTC [{pid}] user={user} db=research app={app} client= {rng.choice(messages)}"
+        message = rng.choice(messages)
+        line = f"{time} UTC [{pid}] user={user} db=research app={app} client= {message}"
         rows.append((rng.choice("aab"), _mostly(rng, line, [None, "", line[:40], "\t" + line])))
     return _numbered(rows)

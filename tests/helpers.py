@@ -28,7 +28,8 @@ def at(seconds):
 
 def frame(spark, table, rows):
     """A frame of a table from dictionaries. Columns that a row leaves out are null."""
-    return spark.createDataFrame([[row.get(name) for name in table.columns] for row in rows], table.ddl)
+    values = [[row.get(name) for name in table.columns] for row in rows]
+    return spark.createDataFrame(values, table.ddl)
 
 
 def observations(spark, rows):

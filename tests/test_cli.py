@@ -1,23 +1,28 @@
 """A store's life from the command line."""
 
+import json
 import shutil
+from functools import partial
+from urllib.parse import parse_qsl, urlsplit
 
 import pytest
 
-from macroloom.cli import API_KEY_VARIABLE, main
+from macroloom import cli
+from macroloom.sources.service import HttpService
 
 
 @pytest.fixture
 def run(spark, capsys):
     def command(*arguments):
-        main([str(argument) for argument in arguments])
+        cli.main([str(argument) for argument in arguments])
         return capsys.readouterr().out
 
     return command
 
 
 def test_bootstrap_sync_and_resume(run, awkward_dir, tmp_path):
-    inputs = [f"{awkward_dir}/sync_requests.parquet", f"{awkward_dir}/api_responses.parquet"]
+    requests = f"{awkward_dir}/sync_requests.parquet"
+    inputs = [f"{awkward_dir}/api_responses.parquet", "--requests", requests]
     assert "metadata_failed" in run("bootstrap", tmp_path, *inputs, "--end", "2025-03-31")
     assert "Stopped at:" in run("sync", tmp_path, *inputs, "--stop-at-failure")
     assert "committed_in" in run("resume", tmp_path, "--run-time", "2025-04-01")
@@ -51,7 +56,26 @@ def test_a_stream_catches_up_and_stops(run, awkward_dir, tmp_path, job, table, r
     assert list((tmp_path / "store" / result).rglob("*.parquet"))
 
 
-def test_fetch_needs_a_key_before_anything_else(run, tmp_path, monkeypatch):
-    monkeypatch.delenv(API_KEY_VARIABLE, raising=False)
+def test_one_economy_from_the_service_to_sql(run, tmp_path, monkeypatch):
+    def get(url, timeout):
+        name = dict(parse_qsl(urlsplit(url).query))["series_id"]
+        points = [{"date": "2024-01-31", "value": str(len(name))}]
+        return 200, json.dumps({"seriess": [{"id": name}], "observations": points})
+
+    monkeypatch.setattr(cli, "HttpService", partial(HttpService, get=get))
+    fetch = ["fetch", tmp_path / "landing", "--url", "https://statistics.invalid"]
+    monkeypatch.delenv(cli.API_KEY_VARIABLE, raising=False)
     with pytest.raises(ValueError, match="API key"):
-        run("fetch", tmp_path, "--requests", "absent", "--url", "https://statistics.invalid")
+        run(*fetch)
+
+    # The key is made up for this test.
+    monkeypatch.setenv(cli.API_KEY_VARIABLE, "made-up-0123")
+    assert "made-up-0123" not in run(*fetch)
+    run("bootstrap", tmp_path / "store", tmp_path / "landing")
+    statement = "SELECT concat(dgs10, '/', spread_10y_2y) FROM monthly_features_view"
+    assert "5.0/1.0" in run("sql", tmp_path / "store", statement)
+
+
+def test_a_named_query_is_shown_and_published(run, awkward_dir, tmp_path):
+    assert "n_rows" in run("query", "orphan_series", awkward_dir, "--output", tmp_path)
+    assert list(tmp_path.rglob("*.parquet"))

@@ -159,7 +159,8 @@ def groups_by_brute_force(changes):
     groups, n_links = {panel: {panel} for panel in panels}, Counter()
     for a, b in combinations(panels, 2):
         shared = np.array([(x, panels[b][on]) for on, x in panels[a].items() if on in panels[b]])
-        if len(shared) >= 60 and np.ptp(shared, axis=0).all() and np.corrcoef(shared.T)[0, 1] >= 0.7:
+        comparable = len(shared) >= 60 and np.ptp(shared, axis=0).all()
+        if comparable and np.corrcoef(shared.T)[0, 1] >= 0.7:
             n_links.update([a, b])
             joined = groups[a] | groups[b]
             groups.update(dict.fromkeys(joined, joined))
@@ -185,7 +186,8 @@ def many_panels():
     for _ in range(40):
         vectors.append(0.8 * vectors[-1] + rng.normal(0, 0.6, 120))
     vectors += [np.zeros(120), np.full(120, 0.1), np.r_[rng.standard_normal(40), np.full(80, 0.1)]]
-    vectors += [np.r_[np.full(50, np.nan), np.full(70, 0.3)], np.r_[np.full(61, np.nan), vectors[0][61:]]]
+    vectors.append(np.r_[np.full(50, np.nan), np.full(70, 0.3)])
+    vectors.append(np.r_[np.full(61, np.nan), vectors[0][61:]])
     return [
         (int(panel), month(t, 1965), float(x))
         for panel, vector in zip(rng.permutation(len(vectors)) - 50, vectors)

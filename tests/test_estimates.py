@@ -44,7 +44,8 @@ def test_store_profile_of_a_series_in_very_many_panels(spark):
 
 
 def test_feature_quantiles(spark, data_dir):
-    sql = f"SELECT month_start, feature, list_sort(list(amount)) FROM ({FEATURE_VALUES}) GROUP BY ALL"
+    sql = f"""SELECT month_start, feature, list_sort(list(amount))
+              FROM ({FEATURE_VALUES}) GROUP BY ALL"""
     exact = {(on, name): values for on, name, values in run_sql(data_dir, sql).fetchall()}
     estimates = rows_of(approx_feature_quantiles(spark, data_dir))
     assert len(estimates) == len(exact)

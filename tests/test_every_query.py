@@ -1,25 +1,18 @@
 """Properties that all queries share: sound plans, and no failure on empty tables."""
 
-import inspect
 import re
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
-from macroloom.queries import cycles, features, feed, research, series, streams, syncing, usage, var
+from macroloom.queries import features, research, streams, usage, var
 from macroloom.queries.features_sql import FEATURES_INCREMENTAL_REFRESH
+from macroloom.queries.registry import QUERIES
 from macroloom.queries.streams_sql import LOAD_COUNTS
 from macroloom.queries.usage_sql import CONNECTION_SESSIONS
 from tests.helpers import assert_matches_sql
 
-QUERIES = [
-    function
-    for module in (cycles, features, feed, research, series, streams, syncing, usage, var)
-    for name, function in inspect.getmembers(module, inspect.isfunction)
-    if function.__module__ == module.__name__ and not name.startswith("_")
-]
-
 # These report zeros for empty tables, where all others give no rows.
 N_ROWS_WHEN_EMPTY = {features.live_views_sql: 10, research.store_constraint_check: 25}
 
@@ -37,7 +30,7 @@ def plan_of(result, capsys):
     return capsys.readouterr().out
 
 
-@pytest.mark.parametrize("query", QUERIES, ids=lambda query: query.__name__)
+@pytest.mark.parametrize("query", QUERIES.values(), ids=QUERIES)
 def test_query_has_a_sound_plan_and_takes_empty_tables(spark, empty_dir, query, capsys):
     result = query(spark, empty_dir)
     plan = plan_of(result, capsys)
@@ -49,7 +42,8 @@ def test_query_has_a_sound_plan_and_takes_empty_tables(spark, empty_dir, query,
 def test_the_model_reads_only_its_series_months_and_columns(spark, sample_dir, capsys):
     plan = plan_of(var.var_input(spark, sample_dir), capsys)
     assert re.search(r"PushedFilters: .*In\(series_id.*GreaterThanOrEqual\(obs_date,1985", plan)
-    assert "ReadSchema: struct<panel_id:bigint,series_id:string,obs_date:date,obs_value:double>" in plan
+    columns = "panel_id:bigint,series_id:string,obs_date:date,obs_value:double"
+    assert f"ReadSchema: struct<{columns}>" in plan
 
 
 @pytest.mark.parametrize(

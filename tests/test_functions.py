@@ -37,7 +37,8 @@ def test_numbers_are_read_as_python_reads_them(spark, texts):
 
 
 def test_what_only_looks_like_a_number_is_null(spark):
-    texts = [None, ".", "NaN", "Infinity", "-inf", "1e999", "1_000", "0x1A", "１２", "−1", "5\n", "\t5"]
+    texts = [None, ".", "NaN", "Infinity", "-inf", "1e999", "1_000", "0x1A"]
+    texts += ["１２", "−1", "5\n", "\t5"]
     assert set(evaluated(spark, parse_number, texts, pa.string())) == {None}
 
 

@@ -34,7 +34,8 @@ def sync_inputs(spark, series):
         metadata = {"seriess": [{"id": payload_id, "title": f"Request {n}"}]}
         points = {"observations": [{"date": on, "value": "1.5"} for on in dates]}
         responses.append((2 * n, 1, name, "series", at(0), 200, json.dumps(metadata)))
-        responses.append((2 * n + 1, 1, name, "series/observations", at(0), 200, json.dumps(points)))
+        payload = json.dumps(points)
+        responses.append((2 * n + 1, 1, name, "series/observations", at(0), 200, payload))
     return (
         spark.createDataFrame(requests, SYNC_REQUESTS.ddl),
         spark.createDataFrame(responses, API_RESPONSES.ddl),
@@ -134,7 +135,8 @@ def test_incremental_refresh_leaves_old_revisions_to_the_full_one(spark, stocked
     assert counts == routines.UpdateCounts(n_observations=4, n_quarantined=1, n_features=15)
 
     def stored():
-        rows = rows_of(stocked.features.read(), "month_start", "spread_10y_2y", "created_at", "updated_at")
+        columns = ["month_start", "spread_10y_2y", "created_at", "updated_at"]
+        rows = rows_of(stocked.features.read(), *columns)
         return {row[0]: row[1:] for row in rows}
 
     months = stored()

@@ -4,7 +4,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from macroloom.operators import alignment, extracts
-from macroloom.operators.coverage import constraint_report
+from macroloom.operators.constraints import constraint_report
 from macroloom.operators.features import macro_features
 from macroloom.queries.research import store_constraint_check
 from macroloom.schemas import STORED_FEATURES
@@ -39,7 +39,8 @@ def test_a_final_null_wins_and_only_output_is_carried(mixed_frequencies):
         "GDPC1": [100, 100, 100, 101, None, None, None, 102, 102, 102, None],
         "NROU": [4.5, *[None] * 9, 4.4],
     }
-    wide, long = alignment.monthly_wide(mixed_frequencies), alignment.monthly_long(mixed_frequencies)
+    wide = alignment.monthly_wide(mixed_frequencies)
+    long = alignment.monthly_long(mixed_frequencies)
     for series_id, values in expected.items():
         assert by_month(wide, series_id.lower()) == values
         assert by_month(extracts.only_series(long, [series_id]), "obs_value") == values
@@ -93,7 +94,8 @@ def test_series_that_would_share_a_column_are_refused(mixed_frequencies, pivot):
 
 def test_the_extract_starts_on_its_date_and_arrives_in_order(mixed_frequencies):
     rows = extracts.long_extract(mixed_frequencies, day("2020-08-01")).collect()
-    assert [(row.row_pos, row.series_id) for row in rows] == [(1, "GDPC1"), (2, "DGS10"), (3, "NROU")]
+    assert [row.row_pos for row in rows] == [1, 2, 3]
+    assert [row.series_id for row in rows] == ["GDPC1", "DGS10", "NROU"]
 
 
 def test_the_constraint_report_counts_each_kind_of_violation(spark, mixed_frequencies):

@@ -31,7 +31,8 @@ def skewed(spark):
 
 
 def largest_share(rows):
-    sizes = [n for _, n in rows.selectExpr("spark_partition_id() AS p").groupBy("p").count().collect()]
+    partitions = rows.selectExpr("spark_partition_id() AS number")
+    sizes = [n for _, n in partitions.groupBy("number").count().collect()]
     return max(sizes) / sum(sizes)
 
 
@@ -70,7 +71,8 @@ def test_neighbours_equal_lag_and_lead_across_slots(skewed):
     expected = skewed.selectExpr(
         "id", f"row_number() {over}", f"lag(value) {over}", f"lead(id) {over}"
     )
-    assert rows_of(sliced.selectExpr("id", "place", "previous.value", "next.id AS n")) == rows_of(expected)
+    found = sliced.selectExpr("id", "place", "previous.value", "next.id AS next_id")
+    assert rows_of(found) == rows_of(expected)
     assert largest_share(sliced) < 0.2
 
 

@@ -195,7 +195,8 @@ def principal_components(data_dir):
             factor = vectors[:, -1] @ z / math.sqrt(variances[-1])
             factor *= np.sign(factor[np.abs(factor).argmax()])
             share = variances[-1] / np.square(z).sum()
-            expected += [(panel, m, f, len(z), share) for m, f in zip(np.array(months)[used], factor)]
+            calendar = np.array(months)[used]
+            expected += [(panel, on, value, len(z), share) for on, value in zip(calendar, factor)]
     return expected
 
 

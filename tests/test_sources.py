@@ -41,7 +41,8 @@ def test_each_series_is_fetched_once_and_can_be_synced(spark, store, folder, tmp
     live = HttpService("https://statistics.invalid/{panel_id}/", n_fetchers, get=get)
     landed = fetch_series(requests, live, settings, folder / "landing")
 
-    assert set(rows_of(landed.selectExpr("series_id", "outcome", "http_status", "isnull(payload)"))) == {
+    outcomes = landed.selectExpr("series_id", "outcome", "http_status", "isnull(payload)")
+    assert set(rows_of(outcomes)) == {
         ("A&B", "ok", 200, False),
         ("GONE", "http_error", 404, True),
         ("SLOW", "no_answer", None, True),
@@ -103,7 +104,8 @@ def test_import_returns_every_row_unchanged(folder, database, n_pieces):
 @pytest.mark.parametrize(("condition", "n_rows"), [('"obs_id" BETWEEN 0 AND 11', 12), ("1 = 0", 0)])
 def test_a_query_is_read_in_pieces(spark, database, condition, n_rows):
     query = f'SELECT "obs_id" AS obs_id FROM long_table WHERE {condition}'
-    rows = read_database(spark, DatabaseSource(database[0], query=query), "obs_id bigint", "obs_id", 4)
+    source = DatabaseSource(database[0], query=query)
+    rows = read_database(spark, source, "obs_id bigint", "obs_id", 4)
     assert sorted(rows_of(rows)) == [(n,) for n in range(n_rows)]
     assert len(set(rows_of(rows.selectExpr("spark_partition_id()")))) == min(n_rows, 4)
 

@@ -26,12 +26,14 @@ def files_under(folder):
     return sorted(Path(folder.path).rglob("*"))
 
 
-@pytest.fixture(params=[1, 99], ids=["compacted", "merged-on-read"])
-def table(request, spark, folder):
+@pytest.fixture(params=["compacted", "merged-by-broadcast", "merged-by-shuffle"])
+def table(request, spark, folder, monkeypatch):
+    if request.param == "merged-by-shuffle":
+        monkeypatch.setattr("macroloom.sources.store._BROADCAST_ROWS", 0)
     observations(spark, monthly(1, "A", [1, 2, 3])).write.parquet(
         f"{folder.path}/data/observations.parquet"
     )
-    store = Store(folder / "store", compact_after=request.param)
+    store = Store(folder / "store", compact_after=1 if request.param == "compacted" else 99)
     store.adopt(f"{folder.path}/data")
     store.create_tables()
     return store.observations
@@ -88,6 +90,27 @@ def test_a_write_that_fails_loses_nothing_and_can_be_repeated(spark, table):
     assert rows_of(table.read(), "obs_value") == [(2.0,), (3.0,), (5.0,), (6.0,)]
 
 
+@pytest.mark.parametrize(
+    ("column", "value", "constraint"),
+    [
+        ("obs_date", "NULL", "obs_date_not_null"),
+        ("series_id", "repeat('x', 65)", "series_id_length"),
+    ],
+)
+def test_a_row_that_breaks_a_constraint_fails_its_batch(spark, store, column, value, constraint):
+    rows = batch(spark, {0: 1.0}).selectExpr(f"* EXCEPT ({column})", f"{value} AS {column}")
+    with pytest.raises(PySparkException, match=constraint):
+        store.observations.upsert(rows)
+    assert store.observations.read().isEmpty()
+
+
+def test_a_writer_that_was_overtaken_does_not_commit(folder):
+    with pytest.raises(OSError, match="another writer"), Editions(folder).publish():
+        with Editions(folder).publish() as overtaking:
+            overtaking.note = "first"
+    assert [edition.note for edition in Editions(folder).newest_first()] == ["first"]
+
+
 def test_adopted_data_and_earlier_reads_are_left_alone(spark, folder, table):
     source, earlier = files_under(folder / "data"), table.read()
     table.upsert(batch(spark, {0: 9.0}))
@@ -121,7 +144,11 @@ def test_a_small_batch_does_not_rewrite_a_large_table(spark, store):
 
 def test_csv_export_round_trips_and_replaces_the_last_one(spark, folder):
     schema = "panel_id bigint, month_start date, value double, note string"
-    rows = [(2, month(0), 0.1 + 0.2, ' a,"b"\né '), (1, month(1), 5e-324, ""), (1, month(0), None, None)]
+    rows = [
+        (2, month(0), 0.1 + 0.2, ' a,"b"\né '),
+        (1, month(1), 5e-324, ""),
+        (1, month(0), None, None),
+    ]
     export_csv(spark.createDataFrame(rows[:1] * 5, schema), folder, ["panel_id"])
     written = export_csv(
         spark.createDataFrame(rows, schema).coalesce(1), folder, ["panel_id", "month_start"]

@@ -80,7 +80,9 @@ def test_load_feed(rough_ride, store, awkward_dir):
     assert_matches_sql(store.table(FEED_QUARANTINE).read(), awkward_dir, rejected)
 
 
-def test_load_feed_and_features(rough_ride, store, awkward_dir):
+@pytest.mark.parametrize("max_listed_panels", [200, 2])
+def test_load_feed_and_features(rough_ride, store, awkward_dir, monkeypatch, max_listed_panels):
+    monkeypatch.setattr(loads, "_MAX_LISTED_PANELS", max_listed_panels)
     store.adopt(awkward_dir, [OBSERVATIONS])
     refresh_features(store, NOW)
     rough_ride(OBSERVATION_FEED, partial(loads.load_feed_and_features, dates=RUN_DATES))

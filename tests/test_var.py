@@ -325,6 +325,16 @@ def test_a_steady_rise_is_singular_despite_rounding_noise(spark):
     assert fit_pooled(panels, TWO_VARIABLES).isEmpty()
 
 
+def test_nearly_singular_and_explosive_panels_stop_no_report(spark):
+    twins = simulated(4, 80, np.zeros((2, 2))) @ [[1, 1], [0, 3e-9]]
+    rows = panel_with_changes(1, twins) + panel_with_changes(2, simulated(5, 80, np.eye(2) * 1.3))
+    rows += [row for n in range(3, 60) for row in panel_with_changes(n, simulated(n, 9, np.eye(2)))]
+    models = fit_models(observations(spark, rows), TWO_VARIABLES)
+    assert rows_of(models, "status") == [("ok",)] * 59
+    for report in (dynamics.forecast_intervals, reports.granger_causality, bootstrap_bands):
+        assert not any(None in row for row in rows_of(report(models, TWO_VARIABLES)))
+
+
 def test_bootstrap_bands_cover_the_true_responses_and_repeat(spark):
     weights = np.array([[0.5, 0.2], [-0.3, 0.4]])
     rows = [row for n in range(60) for row in panel_with_changes(n, simulated(n, 250, weights))]
