@@ -7,7 +7,7 @@ functions never multiplies rows.
 from pyspark.sql import DataFrame
 
 from macroloom.operators.ordering import first_rows
-from macroloom.operators.skew import splittable
+from macroloom.operators.skew import lookup_join
 from macroloom.schemas import SERIES_KEY
 
 
@@ -16,9 +16,9 @@ def current_entries(catalog: DataFrame) -> DataFrame:
     return first_rows(catalog, SERIES_KEY, "catalog_id DESC")
 
 
-def with_catalogued(rows: DataFrame, catalog: DataFrame) -> DataFrame:
+def with_catalogued(rows: DataFrame, catalog: DataFrame, spread_by: str) -> DataFrame:
     """Add ``catalogued``: whether the catalog has the row's series, matched exactly."""
-    known = splittable(catalog.select(*SERIES_KEY).distinct()).selectExpr("*", "true AS _known")
-    return rows.join(known, SERIES_KEY, "left").selectExpr(
+    known = catalog.selectExpr(*SERIES_KEY, "true AS _known")
+    return lookup_join(rows, known, SERIES_KEY, spread_by, "left").selectExpr(
         *rows.columns, "_known IS NOT NULL AS catalogued"
     )

@@ -36,15 +36,16 @@ def parse_feed(feed: DataFrame, dates: DateRange) -> DataFrame:
     )
 
 
-def check_catalogued(parsed: DataFrame, catalog: DataFrame) -> DataFrame:
+def check_catalogued(parsed: DataFrame, catalog: DataFrame, spread_by: str) -> DataFrame:
     """Turn the verdict of otherwise accepted rows into 'unknown_series' without a catalog row."""
     verdict = F.expr(f"IF({ACCEPTED} AND NOT catalogued, 'unknown_series', verdict)")
-    return with_catalogued(parsed, catalog).withColumn("verdict", verdict).drop("catalogued")
+    looked_up = with_catalogued(parsed, catalog, spread_by)
+    return looked_up.withColumn("verdict", verdict).drop("catalogued")
 
 
 def judge_feed(feed: DataFrame, catalog: DataFrame, dates: DateRange) -> DataFrame:
     """Each distinct feed row, typed and with its final verdict."""
-    return check_catalogued(parse_feed(without_redeliveries(feed), dates), catalog)
+    return check_catalogued(parse_feed(without_redeliveries(feed), dates), catalog, "feed_id")
 
 
 def winning_rows(rows: DataFrame, id_column: str) -> DataFrame:
@@ -81,8 +82,8 @@ def batch_check(judged: DataFrame) -> DataFrame:
 def orphan_series(feed: DataFrame, catalog: DataFrame) -> DataFrame:
     """The series that arrive in the feed but have no catalog row."""
     return (
-        feed.where("series_id IS NOT NULL")
-        .join(catalog, SERIES_KEY, "left_anti")
+        with_catalogued(feed.where("series_id IS NOT NULL"), catalog, spread_by="feed_id")
+        .where("NOT catalogued")
         .groupBy(*SERIES_KEY)
         .agg(
             *named(

@@ -6,8 +6,8 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from macroloom.functions.sql import listed, named
-from macroloom.operators.skew import splittable
+from macroloom.functions.sql import listed
+from macroloom.operators.skew import with_group_totals
 from macroloom.sources.scratch import checkpointed
 
 # monotonically_increasing_id() counts the rows of a partition in its lower 33 bits.
@@ -29,15 +29,13 @@ def with_position(rows: DataFrame, order: Sequence[str | Column], name: str) ->
 
 def ranked_descending(rows: DataFrame, value: str, name: str) -> DataFrame:
     """Sort the rows from the greatest ``value``, null first, and rank them. Ties share a rank."""
-    # Sorting ties by where they come from spreads a large one, even of identical rows.
-    sourced = rows.selectExpr("*", "spark_partition_id() AS _source")
-    placed = with_position(sourced, [F.desc_nulls_first(value), "_source"], "_position")
-    ranks = placed.groupBy(*named(_value=value)).agg(*named(**{name: "min(_position)"}))
-    return (
-        placed.join(splittable(ranks), F.expr(f"{value} <=> _value"))
-        .orderBy("_position")
-        .select(*rows.columns, name)
-    )
+    # A large tie is spread by its rows' content, and copies by the partition they come from.
+    tagged = rows.selectExpr("*", "hash(*, spark_partition_id()) AS _tie_break")
+    placed = with_position(tagged, [F.desc_nulls_first(value), "_tie_break"], "_position")
+    # Inside a struct, null is a value like any other.
+    tiers = placed.selectExpr("*", f"struct({value}) AS _tier")
+    ranked = with_group_totals(tiers, ["_tier"], "_position", **{name: ("min", "_position")})
+    return ranked.orderBy("_position").select(*rows.columns, name)
 
 
 def top_rows(rows: DataFrame, key: Sequence[str], order: str, n: int, name: str) -> DataFrame:

@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 
 from macroloom.functions.parsing import parse_date, parse_number
 from macroloom.functions.sql import literal, once
-from macroloom.operators.catalog import with_catalogued
 from macroloom.operators.ordering import first_rows
-from macroloom.operators.skew import never_broadcast, splittable
+from macroloom.operators.skew import never_broadcast, salted_join
 from macroloom.schemas import MAX_LENGTH, SERIES_KEY
 from macroloom.settings import METADATA_ENDPOINT, OBSERVATIONS_ENDPOINT, DateRange
 
@@ -117,17 +116,18 @@ def judge_series(
         *SERIES_KEY, "status AS metadata_status", "metadata"
     )
     observed = reject_repeated_dates(decode_observations(answers(OBSERVATIONS_ENDPOINT), dates))
+    known = catalog.selectExpr(*SERIES_KEY, "true AS catalogued").distinct()
     return (
         observed.withColumnRenamed("status", "points_status")
         .join(never_broadcast(described), SERIES_KEY)
-        .transform(with_catalogued, catalog)
+        .join(never_broadcast(known), SERIES_KEY, "left")
         .selectExpr(
             *SERIES_KEY,
             """CASE WHEN metadata_status != 'ok' THEN 'metadata_failed'
                     WHEN points_status = 'repeated_date' THEN 'repeated_date'
                     WHEN points_status != 'ok' THEN 'observations_failed'
                     WHEN size(points) > 0 AND metadata.series_id != series_id
-                         AND NOT catalogued THEN 'unknown_series'
+                         AND catalogued IS NULL THEN 'unknown_series'
                     ELSE 'ok' END AS status""",
             """CASE status WHEN 'ok' THEN NULL
                            WHEN 'metadata_failed' THEN metadata_status
@@ -144,8 +144,8 @@ def judge_series(
 
 def load_report(requests: DataFrame, judged: DataFrame) -> DataFrame:
     """Each request with the outcome of its series. Repeated requests report alike."""
-    outcomes = splittable(judged.select(*SERIES_KEY, "status", "reason", "n_submitted"))
-    return requests.join(outcomes, SERIES_KEY).select(
+    outcomes = judged.select(*SERIES_KEY, "status", "reason", "n_submitted")
+    return salted_join(requests, outcomes, SERIES_KEY, spread_by="request_id").select(
         "request_id", *SERIES_KEY, "status", "reason", "n_submitted"
     )
 

@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from macroloom.functions.sql import listed, named
 
@@ -10,6 +11,9 @@ from macroloom.functions.sql import listed, named
 # groups pay nothing for a large number.
 _SALTS = 1 << 12
 
+# Some tens of megabytes of ids and names.
+_BROADCAST_ROWS = 250_000
+
 
 def with_group_totals(
     rows: DataFrame, key: Sequence[str], spread_by: str, **totals: tuple[str, str]
@@ -17,7 +21,7 @@ def with_group_totals(
     """Add aggregates of each row's group, like a window over ``key`` but never in one task.
 
     A total is ``name=(function, expression)``, with ``min``, ``max`` or ``sum`` as the function.
-    ``spread_by`` is a column with many values inside a group.
+    ``spread_by`` names one or more columns with many values inside a group.
     """
     salted = _salted(rows, spread_by)
     per_salt = {name: f"{function}({value})" for name, (function, value) in totals.items()}
@@ -34,21 +38,24 @@ def with_group_totals(
 
 
 def salted_join(
-    rows: DataFrame, lookup: DataFrame, key: Sequence[str], spread_by: str
+    rows: DataFrame, lookup: DataFrame, key: Sequence[str], spread_by: str, how: str = "inner"
 ) -> DataFrame:
-    """Inner join to a table with one row per key, which is copied once for each salt in use."""
+    """Join a table with one row per key, which is copied once for each salt that a key uses."""
     salted = _salted(rows, spread_by)
     copies = salted.select(*key, "_salt").distinct().join(lookup, list(key))
-    return salted.join(copies, [*key, "_salt"]).drop("_salt")
+    return salted.join(copies, [*key, "_salt"], how).drop("_salt")
 
 
-def splittable(lookup: DataFrame) -> DataFrame:
-    """Prepare an aggregate for a join whose other side may have a hot key.
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, key: Sequence[str], spread_by: str, how: str = "inner"
+) -> DataFrame:
+    """Join the distinct rows of a narrow table of ids and names, whatever its size.
 
-    Adaptive execution broadcasts a side that proves small and otherwise splits hot partitions,
-    but only where both sides come straight from a shuffle. An aggregate doesn't, without this.
+    The table is counted at once. A small one is broadcast, and a large one is joined with salts.
     """
-    return lookup.hint("rebalance")
+    if lookup.count() <= _BROADCAST_ROWS:
+        return rows.join(F.broadcast(lookup.distinct()), list(key), how)
+    return salted_join(rows, lookup.distinct(), key, spread_by, how)
 
 
 def never_broadcast(rows: DataFrame) -> DataFrame:

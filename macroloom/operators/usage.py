@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from macroloom.functions.numeric import hundredths, mean_hundredths
 from macroloom.functions.sql import literal, named
 from macroloom.operators.ordering import ranked_descending
+from macroloom.operators.skew import lookup_join
 from macroloom.settings import RESEARCH_DATABASE
 
 SAMPLE_LENGTH = 500
@@ -19,9 +20,10 @@ def attributed_statements(
 ) -> DataFrame:
     """The statement statistics of known users in one database, with names and rounded times."""
     chosen = databases.where(f"datname = {literal(database)}")
+    counters = "calls, rows_returned, total_exec_time"
     return (
-        stats.join(chosen, F.expr("dbid = db_oid"))
-        .join(roles, F.expr("userid = role_oid"))
+        stats.transform(lookup_join, chosen.withColumnRenamed("db_oid", "dbid"), ["dbid"], counters)
+        .transform(lookup_join, roles.withColumnRenamed("role_oid", "userid"), ["userid"], counters)
         .selectExpr(
             "rolname AS username",
             "datname AS database_name",

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from macroloom.functions.sql import named
 from macroloom.operators import payloads
-from macroloom.operators.skew import splittable
+from macroloom.operators.skew import salted_join
 from macroloom.plans.intake import decode_responses
 from macroloom.plans.routines import bootstrap
 from macroloom.plans.sync import SyncRun, sync
@@ -84,16 +84,12 @@ def sync_stop_and_resume(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy(*SERIES_KEY)
         .agg(*named(stopped="count_if(attempt = 1)", resumed="count_if(attempt = 2)"))
     )
-    return (
-        resumed.progress()
-        .join(splittable(sizes), SERIES_KEY, "left")
-        .selectExpr(
-            "request_id",
-            *SERIES_KEY,
-            "committed_in",
-            "coalesce(stopped, 0) AS rows_after_stop",
-            "coalesce(resumed, 0) AS rows_after_resume",
-        )
+    return salted_join(resumed.progress(), sizes, SERIES_KEY, "request_id", "left").selectExpr(
+        "request_id",
+        *SERIES_KEY,
+        "committed_in",
+        "coalesce(stopped, 0) AS rows_after_stop",
+        "coalesce(resumed, 0) AS rows_after_resume",
     )
 
 

@@ -100,7 +100,7 @@ def track_loads(feed: DataFrame, store: Store, dates: DateRange) -> DataStreamWr
 
     def apply(updated: DataFrame) -> None:
         parsed = updated.selectExpr("*", "IF(well_formed, 'accepted', 'faulty') AS verdict")
-        judged = check_catalogued(parsed, store.catalog.read()).selectExpr(
+        judged = check_catalogued(parsed, store.catalog.read(), "fetch_date").selectExpr(
             "*",
             f"IF({ACCEPTED}, 0, n_rows) AS n_rejected",
             f"IF({ACCEPTED}, n_null, 0) AS n_missing",

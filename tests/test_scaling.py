@@ -4,11 +4,16 @@ import random
 
 import pytest
 
+from macroloom.operators import skew
 from macroloom.operators.alignment import monthly_long
 from macroloom.operators.components import connected_components
 from macroloom.operators.ordering import ranked_descending, with_position
-from macroloom.operators.skew import salted_join, splittable, with_group_totals, with_neighbours
-from tests.helpers import rows_of
+from macroloom.operators.skew import lookup_join, with_group_totals, with_neighbours
+from macroloom.queries.feed import feed_validate
+from macroloom.queries.feed_sql import FEED_VALIDATE
+from macroloom.queries.usage import user_query_usage
+from macroloom.queries.usage_sql import USER_QUERY_USAGE
+from tests.helpers import assert_matches_sql, rows_of
 
 
 @pytest.fixture(autouse=True)
@@ -25,7 +30,7 @@ def as_on_a_cluster(configure):
 @pytest.fixture
 def skewed(spark):
     """Half of the rows share one key, and values repeat and are null."""
-    return spark.range(20_000).selectExpr(
+    return spark.range(20_000, numPartitions=8).selectExpr(
         "id", "IF(id % 2 = 0, 0, id % 997) AS key", "nullif(hash(id) % 50, 7) AS value"
     )
 
@@ -44,25 +49,25 @@ def test_group_totals_equal_a_window_and_stay_spread(skewed):
     assert largest_share(totals) < 0.2
 
 
-def test_a_salted_join_equals_a_join_and_stays_spread(spark, skewed):
+@pytest.mark.parametrize("how", ["inner", "left"])
+@pytest.mark.parametrize("broadcast_rows", [1000, 999], ids=["broadcast", "salted"])
+def test_a_lookup_equals_a_join_and_stays_spread(spark, skewed, monkeypatch, broadcast_rows, how):
+    monkeypatch.setattr(skew, "_BROADCAST_ROWS", broadcast_rows)
+    rows = skewed.selectExpr("id", "nullif(key, 3) AS key")
     lookup = spark.range(500).selectExpr("id AS key", "-id AS label")
-    joined = salted_join(skewed, lookup, ["key"], "id")
-    assert rows_of(joined, "id", "label") == rows_of(skewed.join(lookup, "key"), "id", "label")
+    joined = lookup_join(rows, lookup.union(lookup), ["key"], "id", how)
+    assert rows_of(joined, "id", "label") == rows_of(rows.join(lookup, "key", how), "id", "label")
     assert largest_share(joined) < 0.2
 
 
-def test_a_splittable_aggregate_lets_spark_split_the_hot_key(skewed, configure, capsys):
-    configure(
-        {
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-            "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
-        }
-    )
-    joined = skewed.join(splittable(skewed.groupBy("key").count()), "key")
-    assert len(joined.collect()) == 20_000
-    joined.explain()
-    assert "skew=true" in capsys.readouterr().out
+@pytest.mark.parametrize(
+    ("query", "sql"),
+    [(feed_validate, FEED_VALIDATE), (user_query_usage, USER_QUERY_USAGE)],
+    ids=["catalog", "roles"],
+)
+def test_lookups_too_large_to_broadcast(spark, awkward_dir, monkeypatch, query, sql):
+    monkeypatch.setattr(skew, "_BROADCAST_ROWS", 0)
+    assert_matches_sql(query(spark, awkward_dir), awkward_dir, sql)
 
 
 def test_neighbours_equal_lag_and_lead_across_slots(skewed):
