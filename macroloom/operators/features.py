@@ -6,6 +6,7 @@ from macroloom.functions.numeric import binary_flag, finite, percent_change
 from macroloom.functions.sql import named
 from macroloom.operators.alignment import ALONG_PANEL, month_calendar, monthly_wide
 from macroloom.operators.extracts import date_pivot, only_series
+from macroloom.operators.skew import never_broadcast
 from macroloom.schemas import MONTH_KEY, NUMERIC_FEATURES
 
 FEATURE_INPUTS = ("DGS10", "DGS2", "TB3MS", "FEDFUNDS", "CPIAUCSL", "CPILFESL", "INDPRO", "USREC")
@@ -59,7 +60,7 @@ def stored_as_doubles(stored: DataFrame, *kept: str) -> DataFrame:
 
 def beside_stored_features(wide: DataFrame, stored: DataFrame) -> DataFrame:
     """The wide monthly values beside the features as they are stored, however stale."""
-    return wide.join(stored_as_doubles(stored), MONTH_KEY, "left")
+    return wide.join(never_broadcast(stored_as_doubles(stored)), MONTH_KEY, "left")
 
 
 def refresh_marks(stored: DataFrame) -> DataFrame:

@@ -1,10 +1,10 @@
-"""The upsert, as a join. A present null overwrites a value; an absent row leaves it alone."""
+"""The upsert. A present null overwrites a value, and an absent row leaves it alone."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from macroloom.functions.sql import listed, named
-from macroloom.schemas import SERIES_KEY, KeyedTable
+from macroloom.schemas import KeyedTable
 
 BATCH_NO = "_batch_no"
 
@@ -13,19 +13,30 @@ _ID_SEQUENCES = 1 << 20
 
 
 def merge(stored: DataFrame, changes: DataFrame, table: KeyedTable) -> DataFrame:
-    """The table after upserting ``changes``, one row per key, by the table's rules."""
-    replaces = f"change._present AND {_takes_precedence(table)}"
-
-    def resolved(column: str) -> str:
-        if column in table.key:
-            return column
-        if column in table.insert_only:
-            return f"coalesce(stored.{column}, change.{column}) AS {column}"
-        return f"IF({replaces}, change.{column}, stored.{column}) AS {column}"
-
-    marked = changes.selectExpr("*", "true AS _present").alias("change")
-    both = stored.alias("stored").join(marked, table.key, "full")
-    return both.selectExpr(*map(resolved, table.columns))
+    """The table after upserting ``changes``, one per key, by the table's rules.
+
+    A full join would hash every row by its whole key and scatter each series over all files.
+    Sorting the union takes the same single shuffle, and keeps the table's clusters together.
+    """
+    order = listed([*table.key, *table.precedence, "_is_change"])
+    # Leading with the first key column sorts each file by it, so that filters on it skip pages.
+    along = f"OVER (PARTITION BY {table.key[0]}, _cluster ORDER BY {order})"
+    columns = {name: name for name in table.columns}
+    for name in table.insert_only:
+        columns[name] = f"IF(_is_change AND {_has_key('_before', table)}, _before.{name}, {name})"
+    return (
+        stored.selectExpr(*table.columns, "false AS _is_change")
+        .union(changes.selectExpr(*table.columns, "true AS _is_change"))
+        .selectExpr("*", f"{_cluster(table)} AS _cluster")
+        .repartition("_cluster")
+        .selectExpr(
+            "*",
+            f"lag(struct({listed([*table.key, *table.insert_only])})) {along} AS _before",
+            f"lead(struct({listed(table.key)})) {along} AS _after",
+        )
+        .where(f"NOT {_has_key('_after', table)}")
+        .select(*named(**columns))
+    )
 
 
 def merge_few(stored: DataFrame, changes: DataFrame, table: KeyedTable) -> DataFrame:
@@ -39,13 +50,14 @@ def prevailing_changes(stored: DataFrame, changes: DataFrame, table: KeyedTable)
     """The changes that `merge` would apply, for readers that can lay them over the stored rows."""
     if not table.precedence:
         return changes
-    # Only a stored row at least as recent as the oldest change can outrank one, and few are.
-    lead = table.precedence[0]
-    oldest = changes.selectExpr(f"min(struct({lead}))").scalar()
-    rivals = stored.where(F.struct(lead) >= oldest).alias("stored")
-    same_key = " AND ".join(f"change.{name} = stored.{name}" for name in table.key)
-    outranked = F.expr(f"{same_key} AND NOT {_takes_precedence(table)}")
-    return changes.alias("change").join(rivals, outranked, "left_anti")
+    # Only a stored row that outranks the lowest change can outrank any, and few do.
+    rank = f"struct({listed(table.precedence)})"
+    lowest = changes.selectExpr(f"min({rank})").scalar()
+    rivals = stored.where(F.expr(rank) > lowest).selectExpr(
+        f"struct({listed(table.key)}, {rank} AS rank) AS _rival"
+    )
+    outranked = F.expr(f"{_has_key('_rival', table)} AND _rival.rank > {rank}")
+    return changes.join(rivals, outranked, "left_anti")
 
 
 def collapse_batches(changes: DataFrame, table: KeyedTable) -> DataFrame:
@@ -63,18 +75,18 @@ def collapse_batches(changes: DataFrame, table: KeyedTable) -> DataFrame:
 def with_surrogate_ids(rows: DataFrame, table: KeyedTable, last_id: Column) -> DataFrame:
     """Give every row its own id above ``last_id``. Ids have gaps, and a retry repeats them."""
     place = f"row_number() OVER (PARTITION BY _sequence ORDER BY {listed(table.key)})"
-    offset = F.expr(f"({place} - 1L) * {_ID_SEQUENCES} + _sequence + 1")
     return (
-        rows.selectExpr("*", f"pmod(xxhash64({listed(SERIES_KEY)}), {_ID_SEQUENCES}) AS _sequence")
-        .withColumn(table.surrogate_id, offset)
-        .withColumn(table.surrogate_id, F.col(table.surrogate_id) + last_id)
-        .drop("_sequence")
+        rows.selectExpr("*", f"pmod({_cluster(table)}, {_ID_SEQUENCES}) AS _sequence")
+        .selectExpr("*", f"({place} - 1L) * {_ID_SEQUENCES} + _sequence + 1 AS _offset")
+        .withColumn(table.surrogate_id, last_id + F.col("_offset"))
+        .drop("_sequence", "_offset")
     )
 
 
-def _takes_precedence(table: KeyedTable) -> str:
-    """Whether the row ``change`` may replace the row ``stored``. Null ranks lowest."""
-    incoming, held = (
-        listed(f"{side}.{name}" for name in table.precedence) for side in ("change", "stored")
-    )
-    return f"(struct({incoming}) >= struct({held}))" if table.precedence else "true"
+def _cluster(table: KeyedTable) -> str:
+    return f"xxhash64({listed(table.clustered_by or table.key)})"
+
+
+def _has_key(other: str, table: KeyedTable) -> str:
+    """Whether the struct ``other`` holds the key of the current row."""
+    return "(" + " AND ".join(f"{other}.{name} <=> {name}" for name in table.key) + ")"

@@ -16,11 +16,11 @@ from macroloom.functions.sql import literal, named
 from macroloom.operators.ordering import first_rows
 from macroloom.operators.payloads import judge_series, load_report, observation_rows
 from macroloom.operators.skew import with_group_totals
-from macroloom.schemas import SERIES_KEY, SYNC_REQUESTS, KeyedTable
+from macroloom.schemas import SERIES_KEY, SYNC_REQUESTS
 from macroloom.settings import LISTED_SERIES, DateRange
+from macroloom.sources.files import write_parquet
 from macroloom.sources.folders import Editions, Folder
-from macroloom.sources.scratch import checkpointed
-from macroloom.sources.store import Store, StoredTable
+from macroloom.sources.store import Store
 
 _SERIES_PLAN = """panel_id bigint, series_id string, status string, reason string,
     n_submitted bigint, response_id bigint, fetched_at timestamp,
@@ -31,12 +31,7 @@ _SERIES_PLAN = """panel_id bigint, series_id string, status string, reason strin
 _REPORT = """request_id bigint, panel_id bigint, series_id string,
     status string, reason string, n_submitted bigint"""
 
-_COMMITTED = KeyedTable(
-    "committed",
-    {"request_id": "bigint", "committed_in": "int"},
-    key=["request_id"],
-    insert_only=("committed_in",),
-)
+_ATTEMPT = "request_id bigint, committed_in int"
 
 
 class SyncRun:
@@ -45,7 +40,7 @@ class SyncRun:
     def __init__(self, store: Store, folder: Folder) -> None:
         self._store = store
         self._folder = folder
-        self._committed = StoredTable(_COMMITTED, folder / _COMMITTED.name)
+        self._attempts = Editions(folder / "attempts")
 
     @classmethod
     def prepare(
@@ -70,23 +65,22 @@ class SyncRun:
 
         Failing requests are set aside. With ``stop_at_failure``, each panel stops before its
         first one instead. The catalog is written first, so observations never lack their entry,
-        and the progress last, so whatever is cut short is repeated by the next attempt.
+        and the attempt counts only after both, so the next one repeats whatever was cut short.
         """
         due = self.report()
         if stop_at_failure:
             first_failure = ("min", "IF(status = 'ok', NULL, request_id)")
             due = with_group_totals(due, ["panel_id"], "request_id", stop=first_failure)
             due = due.where("stop IS NULL OR request_id < stop")
-        done = self._committed.read()
-        due = checkpointed(due.where("status = 'ok'").join(done, "request_id", "left_anti"))
+        due = due.where("status = 'ok'").join(self._committed(), "request_id", "left_anti")
+        number = sum(1 for _ in self._attempts.newest_first()) + 1
 
-        series = self._series_of(due)
-        self._upsert_catalog(series, run_time)
-        stamps = named(delivery_id="response_id", created_at=literal(run_time))
-        self._store.observations.upsert(observation_rows(series).select("*", *stamps))
-
-        attempt = done.selectExpr("coalesce(max(committed_in), 0) + 1").scalar()
-        self._committed.upsert(due.withColumn("committed_in", attempt))
+        with self._attempts.publish("attempt") as attempt:
+            due = due.selectExpr("request_id", *SERIES_KEY, f"{number} AS committed_in")
+            series = self._series_of(write_parquet(due, attempt.folder))
+            self._upsert_catalog(series, run_time)
+            stamps = named(delivery_id="response_id", created_at=literal(run_time))
+            self._store.observations.upsert(observation_rows(series).select("*", *stamps))
 
     def commit_catalog(self, run_time: datetime) -> None:
         """Write only the catalog entries of the valid requests. A `commit` may still follow."""
@@ -98,13 +92,17 @@ class SyncRun:
 
     def progress(self) -> DataFrame:
         """The report with ``committed_in``: the attempt that committed a request, if one has."""
-        return self.report().join(self._committed.read(), "request_id", "left")
+        return self.report().join(self._committed(), "request_id", "left")
 
     def stops(self) -> DataFrame:
         """Each panel's first failing request, where an attempt with ``stop_at_failure`` ends."""
         failures = self.report().where("status != 'ok'").drop("n_submitted")
         return first_rows(failures, ["panel_id"], "request_id")
 
+    def _committed(self) -> DataFrame:
+        paths = [attempt.folder.path for attempt in self._attempts.newest_first()]
+        return self._store.spark.read.schema(_ATTEMPT).parquet(*paths)
+
     def _series_of(self, requests: DataFrame) -> DataFrame:
         last_requests = requests.groupBy(*SERIES_KEY).agg(*named(request_id="max(request_id)"))
         return self._series().join(last_requests, SERIES_KEY)

@@ -5,6 +5,8 @@ A *panel* is one economy: a set of series that share a calendar.
 
 from dataclasses import dataclass
 
+from macroloom.settings import LISTED_SERIES
+
 SERIES_KEY = ["panel_id", "series_id"]
 OBSERVATION_KEY = ["panel_id", "series_id", "obs_date"]
 MONTH_KEY = ["panel_id", "month_start"]
@@ -52,6 +54,8 @@ class KeyedTable(Table):
     precedence: tuple[str, ...] = ()
     #: A column that the table fills with a unique number.
     surrogate_id: str | None = None
+    #: Expressions of the key. Rows that agree in them are stored together, so they must be bounded.
+    clustered_by: tuple[str, ...] = ()
 
 
 CATALOG = KeyedTable(
@@ -97,6 +101,8 @@ OBSERVATIONS = KeyedTable(
     insert_only=("obs_id", "created_at"),
     precedence=("fetched_at", "delivery_id"),
     surrogate_id="obs_id",
+    # A panel's listed series share a file, so the monthly pivot collapses them before it shuffles.
+    clustered_by=("panel_id", f"IF(series_id IN {LISTED_SERIES}, 0, hash(series_id))"),
 )
 
 STORED_FEATURES = KeyedTable(
@@ -112,6 +118,7 @@ STORED_FEATURES = KeyedTable(
     key=MONTH_KEY,
     required=("created_at", "updated_at"),
     insert_only=("created_at",),
+    clustered_by=("panel_id",),
 )
 
 MAIN_TABLES = (CATALOG, OBSERVATIONS, STORED_FEATURES)

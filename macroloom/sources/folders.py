@@ -39,11 +39,13 @@ class Folder:
     def create(self) -> None:
         self._files.mkdirs(self._location)
 
-    def names(self) -> list[str]:
-        """The names of the entries, sorted. There are none if the folder is absent."""
+    def names(self, pattern: str = "*") -> list[str]:
+        """The names of the entries that match a glob, sorted. An absent folder has none."""
         if not self.exists():
             return []
-        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._location))
+        matching = getattr(self.spark._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
+        entries = self._files.listStatus(self._location, matching)
+        return sorted(entry.getPath().getName() for entry in entries)
 
     def move_to(self, target: Folder) -> None:
         """Rename this entry to a path that doesn't exist yet."""
@@ -134,7 +136,7 @@ class Editions:
         (draft / _DRAFT_MARK).move_to(draft / _COMMIT_MARK)
 
     def _listed(self) -> list[Edition]:
-        matches = filter(None, map(_EDITION_NAME.fullmatch, self.folder.names()))
+        matches = filter(None, map(_EDITION_NAME.fullmatch, self.folder.names("[0-9]*-*-*")))
         return [Edition(self.folder / m.string, int(m["number"]), m["kind"]) for m in matches]
 
 

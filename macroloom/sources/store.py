@@ -161,7 +161,9 @@ class Store:
 
     def adopt(self, data_dir: str, tables: Sequence[KeyedTable] = MAIN_TABLES) -> None:
         """Start from those of the ``tables`` that a data folder holds. It is only ever read."""
-        for spec in tables:
-            source = Folder(self.spark, table_path(data_dir, spec))
-            if source.exists():
-                self.table(spec).adopt(current_content(source))
+        sources = [(spec, Folder(self.spark, table_path(data_dir, spec))) for spec in tables]
+        present = [(spec, source) for spec, source in sources if source.exists()]
+        if not present:
+            raise FileNotFoundError(f"{data_dir} holds none of the store's tables")
+        for spec, source in present:
+            self.table(spec).adopt(current_content(source))

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from macroloom.functions.sql import listed
 from macroloom.operators.features import macro_features, months_reached
 from macroloom.operators.feed import ACCEPTED, parse_feed
+from macroloom.operators.skew import never_broadcast
 from macroloom.plans.intake import merge_feed, merge_responses
 from macroloom.plans.refresh import store_features
 from macroloom.schemas import MONTH_KEY
@@ -79,4 +80,4 @@ def _outdated_features(store: Store, batch: DataFrame, dates: DateRange) -> Data
     held, pending = (rows.select(*MONTH_KEY) for rows in store.features.read_unmerged())
     months = held.union(pending).where(touched)
     current = months.join(months_reached(arrived), MONTH_KEY, "left_anti")
-    return macro_features(stored, revisions).join(current, MONTH_KEY, "left_anti")
+    return macro_features(stored, revisions).join(never_broadcast(current), MONTH_KEY, "left_anti")

@@ -105,6 +105,15 @@ def test_a_stopped_sync_resumes_from_the_store_to_the_same_tables(folder, mixed_
     assert attempts == {1: 1, 2: 1, 3: None, 4: None, 5: None, 6: 2}
 
 
+def test_an_attempt_that_stops_at_once_still_counts(spark, store):
+    inputs = sync_inputs(spark, [("BAD", "BAD", ["never"]), ("DGS2", "DGS2", ["2024-01-01"])])
+    run = SyncRun.prepare(store, *inputs, DATES)
+    run.commit(NOW, stop_at_failure=True)
+    assert store.catalog.read().isEmpty()
+    run.commit(NOW)
+    assert rows_of(run.progress(), "request_id", "committed_in") == [(1, None), (2, 2)]
+
+
 def test_bootstrap_can_be_repeated_after_a_stop_between_stages(spark, store, monkeypatch):
     inputs = sync_inputs(spark, [(name, name, ["2024-01-01"]) for name in ("DGS10", "DGS2")])
     monkeypatch.setattr(store.features, "upsert", stop)

@@ -123,6 +123,11 @@ def test_adopted_data_and_earlier_reads_are_left_alone(spark, folder, table):
         table.adopt(folder / "data")
 
 
+def test_adopting_a_folder_without_tables_is_an_error(store, folder):
+    with pytest.raises(FileNotFoundError, match="none of the store's tables"):
+        store.adopt(folder.path)
+
+
 def test_unmerged_reading_leaves_out_changes_that_come_too_late(spark, folder):
     table = Store(folder, compact_after=99).observations
     table.upsert(batch(spark, {0: 1.0, 1: 1.0}, fetched_at=at(60)))
