@@ -1,6 +1,7 @@
 """The command line: ``python -m macroloom COMMAND``. It only parses arguments and prints."""
 
 import argparse
+import logging
 import os
 from collections.abc import Callable, Sequence
 from dataclasses import fields
@@ -12,6 +13,7 @@ from macroloom import schemas
 from macroloom.models.var.data import VarSettings
 from macroloom.operators import constraints, coverage, extracts
 from macroloom.plans import routines, views
+from macroloom.plans.intake import QUARANTINES
 from macroloom.plans.modelling import run_backtest, run_var_study
 from macroloom.plans.refresh import refresh_features
 from macroloom.plans.sync import SyncRun, listed_requests
@@ -26,6 +28,7 @@ from macroloom.sources.service import FetchSettings, HttpService, fetch_series
 from macroloom.sources.store import Store
 from macroloom.streaming import activity, feed_monitors, loads, pairing
 from macroloom.streaming.runner import COMPACT_AFTER, read_inbox, run_available
+from macroloom.streaming.views import publish_monitor_views
 
 # Secrets come from the environment, so that they appear in no process list or shell history.
 API_KEY_VARIABLE = "MACROLOOM_API_KEY"
@@ -46,6 +49,8 @@ _STREAMS = {
 
 def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("macroloom").setLevel(logging.INFO)
     args.run(get_session(args.master), args)
 
 
@@ -155,7 +160,8 @@ def _export(spark: SparkSession, args: argparse.Namespace) -> None:
 def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a SQL statement over the store's tables and views."""
     store = _store(spark, args)
-    views.publish_tables(store)
+    views.publish_tables(store, [*schemas.MAIN_TABLES, *QUARANTINES])
+    publish_monitor_views(store)
     views.publish_research_views(store)
     if args.usage_dir:
         views.publish_usage_views(read_statements(spark, args.usage_dir, args.database))

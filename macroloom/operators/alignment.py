@@ -107,7 +107,7 @@ def monthly_wide(
     slots = " ".join(f"WHEN {literal(name)} THEN {slot}" for slot, name in enumerate(series_ids))
     closing, releases, columns = {}, [], []
     for slot, series_id in enumerate(series_ids):
-        closing[f"value_{slot}"] = f"max_by(obs_value, IF(slot = {slot}, recency, NULL))"
+        closing[f"value_{slot}"] = f"max_by(obs_value, recency) FILTER (WHERE slot = {slot})"
         value = f"IF(month_no = observed, value_{slot}, NULL)"
         if series_id in carry:
             closing[f"seen_{slot}"] = f"max(slot = {slot})"

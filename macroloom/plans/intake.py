@@ -36,6 +36,7 @@ RESPONSE_QUARANTINE = KeyedTable(
     "response_quarantine", {**API_RESPONSES.columns, "reason": "string"}, key=["response_id"]
 )
 LOG_QUARANTINE = KeyedTable("log_quarantine", CONNECTION_LOG.columns, key=["line_id"])
+QUARANTINES = (FEED_QUARANTINE, RESPONSE_QUARANTINE, LOG_QUARANTINE)
 
 
 @dataclass(frozen=True)

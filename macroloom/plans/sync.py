@@ -18,7 +18,7 @@ from macroloom.operators.payloads import judge_series, load_report, observation_
 from macroloom.operators.skew import with_group_totals
 from macroloom.schemas import SERIES_KEY, SYNC_REQUESTS
 from macroloom.settings import LISTED_SERIES, DateRange
-from macroloom.sources.files import write_parquet
+from macroloom.sources.files import read_folders, write_parquet
 from macroloom.sources.folders import Editions, Folder
 from macroloom.sources.store import Store
 
@@ -100,8 +100,8 @@ class SyncRun:
         return first_rows(failures, ["panel_id"], "request_id")
 
     def _committed(self) -> DataFrame:
-        paths = [attempt.folder.path for attempt in self._attempts.newest_first()]
-        return self._store.spark.read.schema(_ATTEMPT).parquet(*paths)
+        folders = [attempt.folder for attempt in self._attempts.newest_first()]
+        return read_folders(self._store.spark, folders, _ATTEMPT)
 
     def _series_of(self, requests: DataFrame) -> DataFrame:
         last_requests = requests.groupBy(*SERIES_KEY).agg(*named(request_id="max(request_id)"))
@@ -117,7 +117,7 @@ class SyncRun:
         return self._read("series", _SERIES_PLAN)
 
     def _read(self, name: str, schema: str) -> DataFrame:
-        return self._store.spark.read.schema(schema).parquet((self._folder / name).path)
+        return read_folders(self._store.spark, [self._folder / name], schema)
 
 
 def sync(

@@ -1,11 +1,14 @@
 """Named views for ad hoc SQL. They belong to the session, and publishing again replaces them."""
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame
 
 from macroloom.operators.alignment import monthly_long, monthly_wide
 from macroloom.operators.features import beside_stored_features
 from macroloom.operators.usage import user_query_usage, user_usage_summary
-from macroloom.sources.store import Store
+from macroloom.schemas import MAIN_TABLES, KeyedTable
+from macroloom.sources.store import Store, StoredTable
 
 
 def published(rows: DataFrame, name: str) -> DataFrame:
@@ -19,30 +22,35 @@ def publish_research_views(store: Store) -> None:
 
     The views follow every later upsert through this store, with no action by their readers.
     """
-
-    def over_observations() -> None:
-        observations = store.observations.read()
-        published(monthly_long(observations), "monthly_long")
-        wide = published(monthly_wide(observations), "monthly_wide")
-
-        def over_features() -> None:
-            published(beside_stored_features(wide, store.features.read()), "monthly_features_view")
-
-        store.features.watchers["research_views"] = over_features
-        over_features()
-
-    store.observations.watchers["research_views"] = over_observations
-    over_observations()
+    observations, features = store.observations, store.features
+    _keep_published("monthly_long", lambda: monthly_long(observations.read()), observations)
+    _keep_published("monthly_wide", lambda: monthly_wide(observations.read()), observations)
+    _keep_published(
+        "monthly_features_view",
+        lambda: beside_stored_features(monthly_wide(observations.read()), features.read()),
+        observations,
+        features,
+    )
 
 
-def publish_tables(store: Store) -> None:
-    """Publish the three stored tables under their own names. They follow later upserts too."""
-    for table in (store.catalog, store.observations, store.features):
-        table.watchers["table_view"] = lambda table=table: published(table.read(), table.spec.name)
-        table.watchers["table_view"]()
+def publish_tables(store: Store, tables: Sequence[KeyedTable] = MAIN_TABLES) -> None:
+    """Publish stored tables under their own names. They follow later upserts too."""
+    for table in map(store.table, tables):
+        _keep_published(table.spec.name, table.read, table)
 
 
 def publish_usage_views(statements: DataFrame) -> None:
     """Publish ``user_query_usage`` and ``user_usage_summary`` over attributed statements."""
     published(user_query_usage(statements), "user_query_usage")
     published(user_usage_summary(statements), "user_usage_summary")
+
+
+def _keep_published(name: str, define: Callable[[], DataFrame], *tables: StoredTable) -> None:
+    """A frame is bound to the files it was made from, so each commit defines the view anew."""
+
+    def publish() -> None:
+        define().createOrReplaceTempView(name)
+
+    publish()
+    for table in tables:
+        table.watchers[name] = publish

@@ -35,7 +35,7 @@ def stream_response_pairing(spark: SparkSession, data_dir: str) -> DataFrame:
     store = working_store(spark, None, compact_after=COMPACT_AFTER)
     responses = read_table(spark, data_dir, API_RESPONSES).drop("payload")
     replay(responses, "response_id", partial(pairing.track_pairs, store=store))
-    return store.table(pairing.RESPONSE_PAIRS).read()
+    return pairing.response_pairs(store)
 
 
 def stream_observation_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,13 +57,13 @@ def stream_feature_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_monthly_last(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every series' month-end values according to the feed."""
     store = _after_feed(spark, data_dir, feed_monitors.track_month_ends)
-    return store.table(feed_monitors.MONTH_ENDS).read()
+    return feed_monitors.month_ends(store)
 
 
 def stream_revision_tracking(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first and the latest release of every observation that the feed delivers twice."""
     store = _after_feed(spark, data_dir, feed_monitors.track_revisions)
-    return store.table(feed_monitors.REVISIONS).read()
+    return feed_monitors.revisions(store)
 
 
 def stream_load_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,6 +29,13 @@ def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     return spark.read.schema(table.ddl).parquet(table_path(data_dir, table))
 
 
+def read_folders(spark: SparkSession, folders: Sequence[Folder], schema: str) -> DataFrame:
+    """The Parquet rows of any number of folders, none included."""
+    if not folders:
+        return spark.sql(f"SELECT inline(CAST(array() AS array<struct<{schema}>>)) LIMIT 0")
+    return spark.read.schema(schema).parquet(*(folder.path for folder in folders))
+
+
 def export_csv(rows: DataFrame, folder: Folder, order: Sequence[str]) -> Folder:
     """Publish ``rows`` as CSV files in place of the last export, each file sorted by ``order``."""
     with Editions(folder).publish("export") as edition:

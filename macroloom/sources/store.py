@@ -5,6 +5,7 @@ and reading merges the pending batches in. Once they are worth a rewrite, the me
 written as the next snapshot. Nothing is overwritten, so a stopped run loses no stored row.
 """
 
+import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
@@ -12,9 +13,11 @@ from pyspark.sql import DataFrame
 from macroloom.operators import merging
 from macroloom.operators.constraints import conforming
 from macroloom.schemas import CATALOG, MAIN_TABLES, OBSERVATIONS, STORED_FEATURES, KeyedTable
-from macroloom.sources.files import table_path
+from macroloom.sources.files import read_folders, table_path
 from macroloom.sources.folders import Edition, Editions, Folder, current_content
 
+_log = logging.getLogger(__name__)
+
 # Changes are folded in only when they reach this share of the snapshot's bytes. That bounds what
 # a table rewrites to a fixed multiple of what it receives.
 _COMPACTION_SHARE = 0.02
@@ -81,6 +84,7 @@ class StoredTable:
             batch.write.parquet(edition.folder.path)
             n_rows = self._scan(edition.folder).count()
             edition.note, edition.withdrawn = str(n_rows), n_rows == 0
+        _log.info("upserted %d rows into %s", n_rows, self.spec.name)
         if n_rows:
             if snapshot and self._is_worth_compacting(snapshot, [edition, *batches]):
                 self.compact()
@@ -95,6 +99,7 @@ class StoredTable:
             merged = merging.merge(self._scan(snapshot), self._changes(batches), self.spec)
             with self._editions.publish(_SNAPSHOT) as edition:
                 merged.write.parquet(edition.folder.path)
+            _log.info("folded %d batches into a new snapshot of %s", len(batches), self.spec.name)
 
     def superseded(self) -> list[str]:
         """The editions that the table no longer needs, for a retention policy to expire."""
@@ -119,12 +124,11 @@ class StoredTable:
         return pending_bytes >= _COMPACTION_SHARE * snapshot.n_bytes()
 
     def _scan(self, folder: Folder | None) -> DataFrame:
-        paths = [folder.path] if folder else []
-        return self.folder.spark.read.schema(self.spec.ddl).parquet(*paths)
+        return read_folders(self.folder.spark, [folder] if folder else [], self.spec.ddl)
 
     def _changes(self, batches: list[Edition]) -> DataFrame:
-        reader = self.folder.spark.read.schema(f"{self.spec.ddl}, {merging.BATCH_NO} int")
-        changes = reader.parquet(*(batch.folder.path for batch in batches))
+        schema = f"{self.spec.ddl}, {merging.BATCH_NO} int"
+        changes = read_folders(self.folder.spark, [batch.folder for batch in batches], schema)
         return merging.collapse_batches(changes, self.spec) if len(batches) > 1 else changes
 
     def _with_ids(self, rows: DataFrame, newest: Folder | None) -> DataFrame:

@@ -13,7 +13,7 @@ from macroloom.functions.sql import literal, named
 from macroloom.operators.connections import PARSED, UNKNOWN, parse_log
 from macroloom.schemas import KeyedTable
 from macroloom.sources.store import Store
-from macroloom.streaming.runner import into_store
+from macroloom.streaming.runner import into_table
 
 #: A longer pause between two connects starts a new spell.
 MAX_GAP_SECONDS = 30 * 60
@@ -46,7 +46,7 @@ def track_activity(lines: DataFrame, store: Store) -> DataStreamWriter:
         .groupBy("username", *group)
         .agg(*named(first_at="min(logged_at)", last_at="max(logged_at)", n_connections="count(*)"))
     )
-    return into_store(slots, store, _ACTIVITY_SLOTS.name, store.table(_ACTIVITY_SLOTS).upsert)
+    return into_table(slots, store, _ACTIVITY_SLOTS)
 
 
 def activity_spells(store: Store) -> DataFrame:

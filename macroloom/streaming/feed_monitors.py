@@ -1,7 +1,8 @@
 """Running summaries of the feed: month-end values, revisions and load counts.
 
-Each is a streaming aggregation whose updated groups are upserted into a side table. The catalog
-is consulted after the aggregation, when a hot series has already shrunk to a few rows.
+Each ``track_`` job is a streaming aggregation whose updated groups are upserted into a table, and
+the function after it reads the result. The catalog is consulted only on reading. So no batch pays
+for a join, and a series that is catalogued late shows with all that it has delivered.
 """
 
 from pyspark.sql import DataFrame
@@ -9,39 +10,45 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from macroloom.functions.dates import MICROS_PER_SECOND, utc_date
 from macroloom.functions.sql import named
-from macroloom.operators.feed import ACCEPTED, check_catalogued, parse_feed
+from macroloom.operators.catalog import with_catalogued
+from macroloom.operators.feed import ACCEPTED, parse_feed
 from macroloom.schemas import OBSERVATION_KEY, SERIES_KEY, KeyedTable
 from macroloom.settings import DateRange
 from macroloom.sources.store import Store
-from macroloom.streaming.runner import into_store
+from macroloom.streaming.runner import into_table
 
 #: A row is late if it lands more than this many seconds after it was fetched.
 LATE_AFTER_SECONDS = 3600
 
 _SERIES = {"panel_id": "bigint", "series_id": "string"}
-_COUNTS = ["n_rows", "n_rejected", "n_missing", "n_late"]
 
-MONTH_ENDS = KeyedTable(
-    "month_ends",
+_MONTH_ENDS = KeyedTable(
+    "feed_month_ends",
     {**_SERIES, "month_start": "date", "last_date": "date", "obs_value": "double"},
     key=[*SERIES_KEY, "month_start"],
 )
-REVISIONS = KeyedTable(
-    "revisions",
+_RELEASES = KeyedTable(
+    "feed_releases",
     {
         **_SERIES,
         "obs_date": "date",
         "n_deliveries": "bigint",
         "first_release": "double",
         "latest_release": "double",
-        "revision": "double",
     },
     key=OBSERVATION_KEY,
 )
 # Rows that are faulty in themselves are counted together, under an empty series id.
-_SERIES_LOADS = KeyedTable(
-    "series_loads",
-    {**_SERIES, "fetch_date": "date", "well_formed": "boolean", **dict.fromkeys(_COUNTS, "bigint")},
+_LOADS = KeyedTable(
+    "feed_loads",
+    {
+        **_SERIES,
+        "fetch_date": "date",
+        "well_formed": "boolean",
+        "n_rows": "bigint",
+        "n_null": "bigint",
+        "n_late": "bigint",
+    },
     key=[*SERIES_KEY, "fetch_date", "well_formed"],
 )
 
@@ -55,12 +62,17 @@ def track_month_ends(feed: DataFrame, store: Store, dates: DateRange) -> DataStr
         .groupBy(*SERIES_KEY, *named(month_start="trunc(obs_date, 'month')"))
         .agg(*named(last_date="max(obs_date)", obs_value=closing))
     )
-    return _into_table_if_catalogued(months, store, MONTH_ENDS)
+    return into_table(months, store, _MONTH_ENDS)
+
+
+def month_ends(store: Store) -> DataFrame:
+    """The month-end values of the catalogued series so far. Months never close."""
+    return _of_catalogued_series(store, _MONTH_ENDS)
 
 
 def track_revisions(feed: DataFrame, store: Store, dates: DateRange) -> DataStreamWriter:
     """Keep the first and the latest release of every observation that was delivered twice."""
-    revisions = (
+    releases = (
         parse_feed(feed, dates)
         .where(ACCEPTED)
         .dropDuplicates(["feed_id"])
@@ -73,13 +85,18 @@ def track_revisions(feed: DataFrame, store: Store, dates: DateRange) -> DataStre
             )
         )
         .where("n_deliveries > 1")
-        .selectExpr("*", "latest_release - first_release AS revision")
     )
-    return _into_table_if_catalogued(revisions, store, REVISIONS)
+    return into_table(releases, store, _RELEASES)
+
+
+def revisions(store: Store) -> DataFrame:
+    """How far each redelivered observation of a catalogued series has moved so far."""
+    releases = _of_catalogued_series(store, _RELEASES)
+    return releases.selectExpr("*", "latest_release - first_release AS revision")
 
 
 def track_loads(feed: DataFrame, store: Store, dates: DateRange) -> DataStreamWriter:
-    """Count every distinct feed row on the day of its fetching, for `load_counts` to read."""
+    """Count every distinct feed row on the day of its fetching, however late it lands."""
     delay = "unix_micros(landed_at) - unix_micros(fetched_at)"
     group = named(
         series_id=f"IF({ACCEPTED}, series_id, '')",
@@ -97,29 +114,24 @@ def track_loads(feed: DataFrame, store: Store, dates: DateRange) -> DataStreamWr
             )
         )
     )
-
-    def apply(updated: DataFrame) -> None:
-        parsed = updated.selectExpr("*", "IF(well_formed, 'accepted', 'faulty') AS verdict")
-        judged = check_catalogued(parsed, store.catalog.read(), "fetch_date").selectExpr(
-            "*",
-            f"IF({ACCEPTED}, 0, n_rows) AS n_rejected",
-            f"IF({ACCEPTED}, n_null, 0) AS n_missing",
-        )
-        store.table(_SERIES_LOADS).upsert(judged)
-
-    return into_store(counts, store, _SERIES_LOADS.name, apply)
+    return into_table(counts, store, _LOADS)
 
 
 def load_counts(store: Store) -> DataFrame:
     """The rows fetched, rejected, missing and late so far, per panel and day."""
-    totals = named(**{name: f"sum({name})" for name in _COUNTS})
-    return store.table(_SERIES_LOADS).read().groupBy("panel_id", "fetch_date").agg(*totals)
-
+    return (
+        with_catalogued(store.table(_LOADS).read(), store.catalog.read(), spread_by="fetch_date")
+        .groupBy("panel_id", "fetch_date")
+        .agg(
+            *named(
+                n_rows="sum(n_rows)",
+                n_rejected="sum(IF(well_formed AND catalogued, 0, n_rows))",
+                n_missing="sum(IF(well_formed AND catalogued, n_null, 0))",
+                n_late="sum(n_late)",
+            )
+        )
+    )
 
-def _into_table_if_catalogued(
-    groups: DataFrame, store: Store, table: KeyedTable
-) -> DataStreamWriter:
-    def apply(updated: DataFrame) -> None:
-        store.table(table).upsert(updated.join(store.catalog.read(), SERIES_KEY, "left_semi"))
 
-    return into_store(groups, store, table.name, apply)
+def _of_catalogued_series(store: Store, table: KeyedTable) -> DataFrame:
+    return store.table(table).read().join(store.catalog.read(), SERIES_KEY, "left_semi")

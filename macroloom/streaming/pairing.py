@@ -26,7 +26,7 @@ _ANSWER_LOG = KeyedTable(
     {**_ANSWER, "fetched_at": "timestamp", "is_metadata": "boolean"},
     key=["response_id"],
 )
-RESPONSE_PAIRS = KeyedTable(
+_PAIRS = KeyedTable(
     "response_pairs", {**_ANSWER, "partner_id": "bigint", "wait_us": "bigint"}, key=["response_id"]
 )
 
@@ -42,9 +42,14 @@ def track_pairs(responses: DataFrame, store: Store) -> DataStreamWriter:
     def apply(batch: DataFrame) -> None:
         log = store.table(_ANSWER_LOG)
         log.upsert(batch.distinct())
-        store.table(RESPONSE_PAIRS).upsert(pair_answers(log.read(), arrived=batch))
+        store.table(_PAIRS).upsert(pair_answers(log.read(), arrived=batch))
 
-    return into_store(answers, store, RESPONSE_PAIRS.name, apply)
+    return into_store(answers, store, _PAIRS.name, apply)
+
+
+def response_pairs(store: Store) -> DataFrame:
+    """Every metadata answer so far, with its partner and the wait in microseconds."""
+    return store.table(_PAIRS).read()
 
 
 def pair_answers(answers: DataFrame, arrived: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from macroloom.schemas import KeyedTable
 from macroloom.sources.folders import Folder
 from macroloom.sources.scratch import scratch_folder
 from macroloom.sources.store import Store
@@ -36,6 +37,11 @@ def into_store(
     )
 
 
+def into_table(groups: DataFrame, store: Store, table: KeyedTable) -> DataStreamWriter:
+    """Upsert the updated groups of a streaming aggregation into a table with the same key."""
+    return into_store(groups, store, table.name, store.table(table).upsert)
+
+
 def run_available(writer: DataStreamWriter) -> None:
     """Process all that has landed since the last run, then stop."""
     writer.trigger(availableNow=True).start().awaitTermination()

@@ -47,13 +47,16 @@ def test_update_research_and_model_an_adopted_store(run, awkward_dir, tmp_path):
 
 @pytest.mark.parametrize(
     ("job", "table", "result"),
-    [("feed", "observation_feed", "feed_quarantine"), ("pairs", "api_responses", "response_pairs")],
+    [
+        ("feed", "observation_feed", "feed_quarantine"),
+        ("activity", "connection_log", "activity_spells"),
+    ],
 )
 def test_a_stream_catches_up_and_stops(run, awkward_dir, tmp_path, job, table, result):
     (tmp_path / "inbox").mkdir()
     shutil.copy(f"{awkward_dir}/{table}.parquet", tmp_path / "inbox")
     run("stream", tmp_path / "store", job, tmp_path / "inbox")
-    assert list((tmp_path / "store" / result).rglob("*.parquet"))
+    assert "true" in run("sql", tmp_path / "store", f"SELECT count(*) > 0 FROM {result}")
 
 
 def test_one_economy_from_the_service_to_sql(run, tmp_path, monkeypatch):

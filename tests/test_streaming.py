@@ -91,13 +91,13 @@ def test_load_feed_and_features(rough_ride, store, awkward_dir, monkeypatch, max
 
 def test_track_month_ends(rough_ride, store, awkward_dir):
     rough_ride(OBSERVATION_FEED, partial(feed_monitors.track_month_ends, dates=RUN_DATES))
-    month_ends = store.table(feed_monitors.MONTH_ENDS).read()
+    month_ends = feed_monitors.month_ends(store)
     assert_matches_sql(month_ends, awkward_dir, streams_sql.FEED_MONTH_ENDS)
 
 
 def test_track_revisions(rough_ride, store, awkward_dir):
     rough_ride(OBSERVATION_FEED, partial(feed_monitors.track_revisions, dates=RUN_DATES))
-    revisions = store.table(feed_monitors.REVISIONS).read()
+    revisions = feed_monitors.revisions(store)
     assert_matches_sql(revisions, awkward_dir, streams_sql.FEED_REVISIONS)
 
 
@@ -108,7 +108,7 @@ def test_track_loads(rough_ride, store, awkward_dir):
 
 def test_track_pairs(rough_ride, store, awkward_dir):
     rough_ride(API_RESPONSES, pairing.track_pairs)
-    pairs = store.table(pairing.RESPONSE_PAIRS).read()
+    pairs = pairing.response_pairs(store)
     assert_matches_sql(pairs, awkward_dir, streams_sql.RESPONSE_PAIRS)
 
 
@@ -126,3 +126,11 @@ def test_replay_delivers_every_row_once_in_several_batches(spark, store, awkward
     replay(archive, "batch_id", job)
     assert len(batches) == 3
     assert rows_of(pa.concat_tables(batches)) == rows_of(archive)
+
+
+def test_a_series_that_is_catalogued_late_shows_all_it_has_delivered(spark, store, awkward_dir):
+    job = partial(feed_monitors.track_month_ends, store=store, dates=RUN_DATES)
+    replay(read_feed(spark, awkward_dir), "batch_id", job)
+    assert feed_monitors.month_ends(store).isEmpty()
+    store.adopt(awkward_dir)
+    assert_matches_sql(feed_monitors.month_ends(store), awkward_dir, streams_sql.FEED_MONTH_ENDS)
