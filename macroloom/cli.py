@@ -66,6 +66,8 @@ def _fetch(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _import(spark: SparkSession, args: argparse.Namespace) -> None:
     """Import the long table from a relational database into a folder."""
+    if JDBC_URL_VARIABLE not in os.environ:
+        raise SystemExit(f"set {JDBC_URL_VARIABLE} to the database's JDBC address")
     source = DatabaseSource(os.environ[JDBC_URL_VARIABLE], args.table, args.query)
     folder = Folder(spark, args.output)
     rows = import_table(source, schemas.LONG_TABLE.ddl, "obs_id", folder, args.pieces)
@@ -74,14 +76,15 @@ def _import(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _adopt(spark: SparkSession, args: argparse.Namespace) -> None:
     """Start a store from the Parquet tables of a data folder, without copying them."""
-    store = _store(spark, args)
+    store = _store(spark, args, may_be_new=True)
     store.adopt(args.data_dir)
     store.create_tables()
 
 
 def _sync(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load the requested series from landed answers into the store."""
-    run = SyncRun.prepare(_store(spark, args), *_sync_inputs(spark, args), _dates(args))
+    store = _store(spark, args, may_be_new=True)
+    run = SyncRun.prepare(store, *_sync_inputs(spark, args), _dates(args))
     run.commit(args.run_time, args.stop_at_failure)
     _show(run.progress().orderBy("request_id"), args)
     if args.stop_at_failure:
@@ -98,8 +101,8 @@ def _resume(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _bootstrap(spark: SparkSession, args: argparse.Namespace) -> None:
     """Build a store from nothing: tables, sync, views and all features."""
-    inputs = _sync_inputs(spark, args)
-    run = routines.bootstrap(_store(spark, args), *inputs, _dates(args), args.run_time)
+    store = _store(spark, args, may_be_new=True)
+    run = routines.bootstrap(store, *_sync_inputs(spark, args), _dates(args), args.run_time)
     _show(run.report().orderBy("request_id"), args)
 
 
@@ -288,8 +291,11 @@ def _dates(args: argparse.Namespace) -> DateRange:
     return DateRange(args.start, args.end or date.today())
 
 
-def _store(spark: SparkSession, args: argparse.Namespace) -> Store:
-    return Store(Folder(spark, args.store))
+def _store(spark: SparkSession, args: argparse.Namespace, may_be_new: bool = False) -> Store:
+    folder = Folder(spark, args.store)
+    if not may_be_new and not folder.exists():
+        raise SystemExit(f"there is no store at {args.store}; start one with bootstrap or adopt")
+    return Store(folder)
 
 
 def _read(spark: SparkSession, path: str, table: schemas.Table) -> DataFrame:

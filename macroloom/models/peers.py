@@ -12,11 +12,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from macroloom.functions.dates import month_no
 from macroloom.functions.numeric import FLAT
 from macroloom.functions.sql import named
 from macroloom.operators.components import connected_components
+from macroloom.operators.ordering import with_position
 from macroloom.operators.packed import Ragged, map_chunks, pack, spread
 from macroloom.operators.skew import with_group_totals
 from macroloom.sources.scratch import checkpointed
@@ -43,8 +45,11 @@ def comoving_groups(
     """
     panels = _vectors(changes, min_months)
     n_blocks = max(1, math.ceil(panels.count() / block_panels))
+    # Blocks go by age, so that a few long histories don't widen the matrices of every tile.
+    by_age = with_position(panels, [F.expr("month[0]"), "panel_id"], "place")
+    block = f"(place - 1) DIV {block_panels}"
     per_tile = _compare_in_tiles(
-        panels.selectExpr("*", "0 AS band", "0L AS bucket", f"{n_blocks} AS n_blocks"),
+        by_age.select("*", *named(band="0", bucket="0", n_blocks=str(n_blocks), block=block)),
         partial(_link_tile, threshold=threshold, min_months=min_months),
         "panel_id bigint, tile_root bigint, n_links bigint",
     )
@@ -89,7 +94,11 @@ def similar_pairs(
     placed = checkpointed(signed).selectExpr("*", "posexplode(signature) AS (band, bucket)")
     placed = with_group_totals(placed, ["band", "bucket"], "panel_id", n_panels=("sum", "1"))
     return _compare_in_tiles(
-        placed.selectExpr("*", f"ceil(n_panels / {block_panels}) AS n_blocks"),
+        placed.selectExpr(
+            "*",
+            f"ceil(n_panels / {block_panels}) AS n_blocks",
+            "pmod(xxhash64(panel_id), n_blocks) AS block",
+        ),
         partial(_match_tile, threshold=threshold),
         "panel_a bigint, panel_b bigint, similarity double",
     )
@@ -103,8 +112,9 @@ def _vectors(changes: DataFrame, min_months: int) -> DataFrame:
 def _compare_in_tiles(
     panels: DataFrame, compare: Callable[[pa.Table, pa.Table, np.ndarray], dict], schema: str
 ) -> DataFrame:
-    """Call ``compare(left, right, fresh)`` for every two of the ``n_blocks`` of each bucket.
+    """Call ``compare(left, right, fresh)`` for every two blocks of each bucket.
 
+    A panel names its ``band``, ``bucket`` and ``block``, and the ``n_blocks`` of that bucket.
     ``fresh`` marks the pairs to consider, so that a block facing itself counts each pair once.
     """
 
@@ -116,11 +126,9 @@ def _compare_in_tiles(
         return pa.table(compare(left, right, np.ones((left.num_rows, right.num_rows), dtype=bool)))
 
     tile_key = ["band", "bucket", "low", "high"]
-    copies = panels.selectExpr(
-        "*",
-        "pmod(xxhash64(panel_id), n_blocks) AS block",
-        "explode(sequence(0, n_blocks - 1)) AS facing",
-    ).selectExpr("*", "least(block, facing) AS low", "greatest(block, facing) AS high")
+    copies = panels.selectExpr("*", "explode(sequence(0, n_blocks - 1)) AS facing").selectExpr(
+        "*", "least(block, facing) AS low", "greatest(block, facing) AS high"
+    )
     return spread(copies, *tile_key).groupBy(*tile_key).applyInArrow(run, schema)
 
 
@@ -144,30 +152,42 @@ def _link_tile(
     left: pa.Table, right: pa.Table, fresh: np.ndarray, threshold: float, min_months: int
 ) -> dict[str, np.ndarray]:
     x, y = (m - np.nanmean(m, axis=1, keepdims=True) for m in _on_common_months(left, right))
-    has_x, has_y = 1.0 - np.isnan(x), 1.0 - np.isnan(y)
-    x, y = np.nan_to_num(x), np.nan_to_num(y)
-    shared = has_x @ has_y.T
-    n = np.maximum(shared, 1)
+    rows, columns = _correlated(x, y, fresh, threshold, min_months)
+    ends = np.array([left["panel_id"].to_numpy()[rows], right["panel_id"].to_numpy()[columns]])
+    ids, (a, b), n_links = np.unique(ends, return_inverse=True, return_counts=True)
+    return {"panel_id": ids, "tile_root": ids[_roots(len(ids), a, b)], "n_links": n_links}
+
+
+def _correlated(
+    x: np.ndarray, y: np.ndarray, fresh: np.ndarray, threshold: float, min_months: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs of rows of two centred blocks that correlate over the months which both have."""
+    in_both = ~(np.isnan(x).all(axis=0) | np.isnan(y).all(axis=0))
+    has_x, has_y = (1.0 - np.isnan(block[:, in_both]) for block in (x, y))
+    x, y = (np.nan_to_num(block[:, in_both]) for block in (x, y))
+
+    n = np.maximum(has_x @ has_y.T, 1)
     sum_x, sum_y = x @ has_y.T, has_x @ y.T
     squares_x, squares_y = (x * x) @ has_y.T, has_x @ (y * y).T
-    spread_x, spread_y = squares_x - sum_x**2 / n, squares_y - sum_y**2 / n
-    linked = (
-        fresh
-        & (shared >= min_months)
-        & (spread_x > _CANCELLATION * squares_x + FLAT**2 * n)
-        & (spread_y > _CANCELLATION * squares_y + FLAT**2 * n)
-        & (x @ y.T - sum_x * sum_y / n >= threshold * np.sqrt(np.abs(spread_x * spread_y)))
-    )
+    spread_x, spread_y = squares_x - sum_x * sum_x / n, squares_y - sum_y * sum_y / n
+    products = x @ y.T - sum_x * sum_y / n
+    at = np.nonzero(fresh & (products >= threshold * np.sqrt(np.abs(spread_x * spread_y))))
 
-    rows, columns = np.nonzero(linked)
-    ends = np.array([left["panel_id"].to_numpy()[rows], right["panel_id"].to_numpy()[columns]])
-    ids, (a, b), n_links = np.unique(ends, return_inverse=True, return_counts=True)
-    root = np.arange(len(ids))
+    def varies(spread_of: np.ndarray, squares: np.ndarray) -> np.ndarray:
+        return spread_of[at] > _CANCELLATION * squares[at] + FLAT**2 * n[at]
+
+    sound = (n[at] >= min_months) & varies(spread_x, squares_x) & varies(spread_y, squares_y)
+    return at[0][sound], at[1][sound]
+
+
+def _roots(n_nodes: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The least node of each node's component, for the links from ``a`` to ``b``."""
+    root = np.arange(n_nodes)
     while np.any(root[a] != root[b]):
         np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
         while np.any(root != root[root]):
             root = root[root]
-    return {"panel_id": ids, "tile_root": ids[root], "n_links": n_links}
+    return root
 
 
 def _signatures(month: Ragged, value: Ragged, n_bands: int, n_bits: int) -> dict[str, list]:

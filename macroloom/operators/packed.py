@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import chain, pairwise
 from typing import Any
 
 import numpy as np
@@ -20,8 +20,9 @@ from pyspark.sql.types import StructType
 
 from macroloom.functions.sql import listed, named
 
-# Rows per kernel call. With the calendar, this bounds a kernel's memory.
-_CHUNK_ROWS = 512
+# The most rows and input bytes per kernel call. With the calendar, they bound a kernel's memory.
+_CHUNK_ROWS = 1024
+_CHUNK_BYTES = 2 << 20
 
 
 @dataclass(frozen=True)
@@ -98,14 +99,12 @@ def map_chunks(
     arrow_types = {field.name: to_arrow_type(field.dataType) for field in added}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, batch.num_rows, _CHUNK_ROWS):
-                chunk = batch.slice(start, _CHUNK_ROWS)
-                results = kernel(*(_to_numpy(chunk[name]) for name in inputs))
-                yield pa.record_batch(
-                    {name: chunk[name] for name in kept_names}
-                    | {name: _to_arrow(results[name], kind) for name, kind in arrow_types.items()}
-                )
+        for chunk in chain.from_iterable(map(_chunks, batches)):
+            results = kernel(*(_to_numpy(chunk[name]) for name in inputs))
+            yield pa.record_batch(
+                {name: chunk[name] for name in kept_names}
+                | {name: _to_arrow(results[name], kind) for name, kind in arrow_types.items()}
+            )
 
     return rows.mapInArrow(run, StructType([*kept, *added]))
 
@@ -123,6 +122,15 @@ def map_rows(
     return map_chunks(rows, row_by_row, inputs, outputs)
 
 
+def _chunks(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    half = batch.num_rows // 2
+    if half and (batch.num_rows > _CHUNK_ROWS or batch.nbytes > _CHUNK_BYTES):
+        yield from _chunks(batch[:half])
+        yield from _chunks(batch[half:])
+    elif batch.num_rows:
+        yield batch
+
+
 def _to_numpy(column: pa.Array) -> Ragged | np.ndarray:
     if pa.types.is_list(column.type):
         return Ragged.from_arrow(column)

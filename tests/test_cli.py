@@ -82,3 +82,8 @@ def test_one_economy_from_the_service_to_sql(run, tmp_path, monkeypatch):
 def test_a_named_query_is_shown_and_published(run, awkward_dir, tmp_path):
     assert "n_rows" in run("query", "orphan_series", awkward_dir, "--output", tmp_path)
     assert list(tmp_path.rglob("*.parquet"))
+
+
+def test_a_mistyped_store_is_not_taken_for_an_empty_one(run, tmp_path):
+    with pytest.raises(SystemExit, match="no store"):
+        run("check", tmp_path / "absent")
