@@ -68,10 +68,6 @@ class PieceEncoder:
         self._pairs = left << _ID_BITS | right
         self._merges = ranks[made] << _ID_BITS | made
         self._no_rank = int(ranks.max()) + 1
-        # All merges of one rank can be made together unless one enables a merge that is as good.
-        self._one_at_a_time = np.zeros(self._no_rank + 1, bool)
-        for part in (left, right):
-            self._one_at_a_time[ranks[part][ranks[made] <= ranks[part]]] = True
         characters = {ord(text): id_ for text, id_ in ids.items() if len(text) == 1}
         self._character_ids = np.full(max(characters) + 2, -1, np.int32)
         self._character_ids[list(characters)] = list(characters.values())
@@ -80,7 +76,7 @@ class PieceEncoder:
         )
         byte_values = model.byte_values()
         self._byte_ids = np.array(sorted(byte_values, key=byte_values.get))
-        self._space_run = _longest_space_piece(ids, ranks)
+        self._space_run = self._space_period(ids, ranks)
         self._prefix = " " if model.adds_leading_space else ""
         self._cache = WordCache(self._encode_words)
 
@@ -125,7 +121,7 @@ class PieceEncoder:
             stays = best < self._no_rank
             final_symbols.append(symbols[~stays])
             final_words.append(word[~stays])
-            places = self._leftmost(np.flatnonzero(stays & (ranks == best)), ranks, word)
+            places = self._leftmost(np.flatnonzero(stays & (ranks == best)), symbols, merges, word)
             symbols[places] = merges[places] & _ID_MASK
             stays[places + 1] = False
             merges[places] = -1
@@ -138,18 +134,47 @@ class PieceEncoder:
         ids = np.concatenate(final_symbols)[np.argsort(word, kind="stable")]
         return Ragged(ids.astype(np.int32), offsets_of(np.bincount(word)))
 
-    def _leftmost(self, places: np.ndarray, ranks: np.ndarray, word: np.ndarray) -> np.ndarray:
-        """Of the best merges of each word, those that merging from the left is sure to make."""
-        in_word = places_in_rows(run_offsets(word[places]))
-        in_overlap = places_in_rows(run_offsets(places - np.arange(len(places))))
-        return places[np.where(self._one_at_a_time[ranks[places]], in_word, in_overlap & 1) == 0]
+    def _leftmost(
+        self, places: np.ndarray, symbols: np.ndarray, merges: np.ndarray, word: np.ndarray
+    ) -> np.ndarray:
+        """Of the best merges of each word, those that merging from the left is sure to make.
+
+        They don't overlap, and they end with the first that enables a merge which is as good.
+        """
+        places = places[places_in_rows(run_offsets(places - np.arange(len(places)))) & 1 == 0]
+        followed = np.flatnonzero(word[places[:-1]] == word[places[1:]])
+        at = places[followed]
+        made = merges[at] & _ID_MASK
+        before = np.where(np.diff(at, prepend=-3) == 2, np.roll(made, 1), symbols[at - 1])
+        enabled = np.minimum(self._merges_of(before, made), self._merges_of(made, symbols[at + 2]))
+        ends_round = np.zeros(len(places), bool)
+        ends_round[followed] = enabled >> _ID_BITS <= merges[at] >> _ID_BITS
+        n_ends_before, bounds = offsets_of(ends_round), run_offsets(word[places])
+        return places[n_ends_before[:-1] == np.repeat(n_ends_before[bounds[:-1]], np.diff(bounds))]
 
     def _merges_at(self, places: np.ndarray, symbols: np.ndarray, word: np.ndarray) -> np.ndarray:
         following = np.minimum(places + 1, len(symbols) - 1)
-        pairs = symbols[places] << _ID_BITS | symbols[following]
-        pairs[(following == places) | (word[following] != word[places])] = -1
+        is_last = (following == places) | (word[following] != word[places])
+        return self._merges_of(symbols[places], np.where(is_last, -1, symbols[following]))
+
+    def _merges_of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        pairs = left << _ID_BITS | right
         return look_up(self._pairs, self._merges, pairs, self._no_rank << _ID_BITS)
 
+    def _space_period(self, ids: dict[str, int], ranks: np.ndarray) -> int:
+        """The length of the pieces into which every run of spaces falls from its left, or else 0.
+
+        Spaces merge one per round, so a long run is worth cutting. They must merge last of all.
+        """
+        runs = [text for text in ids if text.startswith("  ")]
+        if not runs or any(run.strip(" ") or ranks[ids[run]] < ranks.max() for run in runs):
+            return 0
+        period = len(max(runs))
+        bounds = offsets_of(range(1, 2 * period + 1))
+        trials = self._merged(Ragged(np.full(bounds[-1], ids[" "]), bounds))
+        first_ids = trials.values[trials.offsets[period - 1 : -1]]
+        return period if np.all(first_ids == ids[max(runs)]) else 0
+
 
 class PieceDecoder:
     """Turns an Arrow array of id lists into one of texts."""
@@ -183,15 +208,3 @@ class PieceDecoder:
         except pa.ArrowInvalid:
             escaped = (text.decode(errors="surrogateescape") for text in texts.to_pylist())
             return pa.array([text.translate(_REPAIRS) for text in escaped])
-
-
-def _longest_space_piece(ids: dict[str, int], ranks: np.ndarray) -> int:
-    """The length of the pieces into which every run of spaces falls from its left, or else 0.
-
-    That holds if the runs of every length up to it are pieces, which all share the last rank.
-    """
-    runs = sorted(text for text in ids if text.startswith("  "))
-    is_regular = runs == [" " * length for length in range(2, len(runs) + 2)]
-    if is_regular and all(ranks[ids[run]] == ranks.max() for run in runs):
-        return len(runs) + 1
-    return 0
