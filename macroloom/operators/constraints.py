@@ -1,68 +1,115 @@
 """The constraints that a database would enforce and Parquet can't."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 
-from macroloom.functions.sql import literal, named
-from macroloom.schemas import (
-    CATALOG,
-    MAX_LENGTH,
-    OBSERVATIONS,
-    SERIES_KEY,
-    STORED_FEATURES,
-    KeyedTable,
-)
+from macroloom.functions.sql import listed, literal, named
+from macroloom.operators.skew import lookup_join
+from macroloom.schemas import CATALOG, MAX_LENGTH, OBSERVATIONS, STORED_FEATURES, KeyedTable
+
+KEY_UNIQUE = "key_unique"
+FOREIGN_KEY = "series_catalogued"
+
+
+def breach(table: KeyedTable, constraint: str) -> str:
+    """SQL that fails the query with the name of a constraint."""
+    return f"raise_error('a row of {table.name} breaks {constraint}')"
 
 
 def conforming(rows: DataFrame, table: KeyedTable) -> DataFrame:
-    """The table's columns in their declared types. Computing a row that doesn't fit is an error."""
+    """The table's columns in their declared types. Computing a row that doesn't fit is an error.
+
+    The surrogate id is left null, since only the table may give it.
+    """
     columns = {}
     for column, sql_type in table.columns.items():
         value = f"CAST({column} AS {sql_type})"
         for name, broken in _column_checks(table, column).items():
-            value = f"IF({broken}, raise_error('a row of {table.name} breaks {name}'), {value})"
-        columns[column] = value
+            value = f"IF({broken}, {breach(table, name)}, {value})"
+        columns[column] = f"CAST(NULL AS {sql_type})" if column == table.surrogate_id else value
     return rows.select(*named(**columns))
 
 
+def count_referencing(rows: DataFrame, table: KeyedTable, referenced: DataFrame | None) -> int:
+    """Count the rows. One that the ``referenced`` table doesn't know is an error."""
+    if referenced is None:
+        return rows.count()
+    key = table.references.key
+    entries = rows.selectExpr(*key, "true AS is_row").union(referenced.selectExpr(*key, "false"))
+    n_rows = f"IF(every(is_row), {breach(table, FOREIGN_KEY)}, count_if(is_row))"
+    per_key = entries.groupBy(*key).agg(*named(n_rows=n_rows))
+    return per_key.selectExpr("coalesce(sum(n_rows), 0)").first()[0]
+
+
+def broken_by_batch(
+    rows: DataFrame, table: KeyedTable, referenced: DataFrame | None, batch: str
+) -> DataFrame:
+    """Each ``batch`` that breaks a constraint, with the names of all it breaks as ``constraints``.
+
+    A row that is faulty in itself isn't also held against the foreign or the unique key.
+    """
+    given = [column for column in table.columns if column != table.surrogate_id]
+    checks = {name: sql for column in given for name, sql in _column_checks(table, column).items()}
+    if referenced is not None:
+        key = table.references.key
+        rows = lookup_join(rows, referenced.selectExpr(*key, "true AS _known"), key, batch, "left")
+        checks[FOREIGN_KEY] = f"_known IS NULL AND ({' OR '.join(checks.values())}) IS NOT TRUE"
+    per_key = rows.groupBy(batch, *table.key).agg(
+        *named(**{name: f"count_if({sql}) > 0" for name, sql in checks.items()}, _n="count(*)")
+    )
+    names = listed(f"IF(any({name}), '{name}', NULL)" for name in [*checks, KEY_UNIQUE])
+    return (
+        per_key.selectExpr("*", f"_n > 1 AND NOT ({' OR '.join(checks)}) AS {KEY_UNIQUE}")
+        .groupBy(batch)
+        .agg(*named(constraints=f"array_compact(array({names}))"))
+        .where("size(constraints) > 0")
+    )
+
+
 def constraint_report(
     catalog: DataFrame, observations: DataFrame, features: DataFrame
 ) -> DataFrame:
     """How many rows break each constraint of the three main tables.
 
-    The jobs keep these constraints. Run this on tables that came from elsewhere.
+    The store keeps these constraints. Run this on tables that came from elsewhere.
     """
     orphans = (
-        observations.groupBy(*SERIES_KEY)
-        .count()
-        .join(catalog, SERIES_KEY, "left_anti")
-        .selectExpr(
-            f"{literal(OBSERVATIONS.name)} AS table_name",
-            "'series_catalogued' AS constraint_name",
-            "coalesce(sum(count), 0) AS n_violations",
-        )
+        observations.groupBy(*CATALOG.key)
+        .agg(*named(**{FOREIGN_KEY: "count(*)"}))
+        .join(catalog, CATALOG.key, "left_anti")
     )
     return (
         table_violations(catalog, CATALOG)
         .union(table_violations(observations, OBSERVATIONS))
         .union(table_violations(features, STORED_FEATURES))
-        .union(orphans)
+        .union(_totals(orphans, OBSERVATIONS, [FOREIGN_KEY]))
     )
 
 
 def table_violations(rows: DataFrame, table: KeyedTable) -> DataFrame:
-    """One row per not-null, length and unique-key constraint of a table, with its violations."""
+    """One row per not-null, length and uniqueness constraint of a table, with its violations."""
     per_key = {
         name: f"count_if({broken})"
         for column in table.columns
         for name, broken in _column_checks(table, column).items()
     }
-    per_key["key_unique"] = "count(*) - 1"
+    groupings = [(table.key, per_key | {KEY_UNIQUE: "count(*) - 1"})]
+    if id_column := table.surrogate_id:
+        surplus = f"greatest(count({id_column}) - 1, 0)"
+        groupings.append(([id_column], {f"{id_column}_unique": surplus}))
+    reports = (
+        _totals(rows.groupBy(*key).agg(*named(**counts)), table, list(counts))
+        for key, counts in groupings
+    )
+    return reduce(lambda first, second: first.union(second), reports)
+
+
+def _totals(counts: DataFrame, table: KeyedTable, constraints: list[str]) -> DataFrame:
     return (
-        rows.groupBy(*table.key)
-        .agg(*named(**per_key))
-        .agg(*named(**{name: f"coalesce(sum({name}), 0)" for name in per_key}))
+        counts.agg(*named(**{name: f"coalesce(sum({name}), 0)" for name in constraints}))
         .selectExpr(f"{literal(table.name)} AS table_name", "*")
-        .unpivot("table_name", list(per_key), "constraint_name", "n_violations")
+        .unpivot("table_name", constraints, "constraint_name", "n_violations")
     )
 
 

@@ -1,92 +1,55 @@
-"""The upsert. A present null overwrites a value, and an absent row leaves it alone."""
+"""The upsert. A present null overwrites a value, and an absent row leaves it alone.
+
+Stored and incoming rows are both *versions* of their key. A version carries the number of the batch
+that wrote it, and the hash of its cluster, by which the store keeps related keys in one bucket.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from macroloom.functions.sql import listed, named
+from macroloom.operators.constraints import KEY_UNIQUE, breach
+from macroloom.operators.ordering import ROW_IN_PARTITION
 from macroloom.schemas import KeyedTable
 
-BATCH_NO = "_batch_no"
-
-# Surrogate ids are handed out in this many interleaved sequences, which count in parallel.
-_ID_SEQUENCES = 1 << 20
-
-
-def merge(stored: DataFrame, changes: DataFrame, table: KeyedTable) -> DataFrame:
-    """The table after upserting ``changes``, one per key, by the table's rules.
-
-    A full join would hash every row by its whole key and scatter each series over all files.
-    Sorting the union takes the same single shuffle, and keeps the table's clusters together.
-    """
-    order = listed([*table.key, *table.precedence, "_is_change"])
-    # Leading with the first key column sorts each file by it, so that filters on it skip pages.
-    along = f"OVER (PARTITION BY {table.key[0]}, _cluster ORDER BY {order})"
-    columns = {name: name for name in table.columns}
-    for name in table.insert_only:
-        columns[name] = f"IF(_is_change AND {_has_key('_before', table)}, _before.{name}, {name})"
-    return (
-        stored.selectExpr(*table.columns, "false AS _is_change")
-        .union(changes.selectExpr(*table.columns, "true AS _is_change"))
-        .selectExpr("*", f"{_cluster(table)} AS _cluster")
-        .repartition("_cluster")
-        .selectExpr(
-            "*",
-            f"lag(struct({listed([*table.key, *table.insert_only])})) {along} AS _before",
-            f"lead(struct({listed(table.key)})) {along} AS _after",
-        )
-        .where(f"NOT {_has_key('_after', table)}")
-        .select(*named(**columns))
-    )
-
+BATCH_NO, CLUSTER = "_batch_no", "_cluster"
 
-def merge_few(stored: DataFrame, changes: DataFrame, table: KeyedTable) -> DataFrame:
-    """`merge` without shuffling the stored rows. The caller must know the changes to be few."""
-    keys = F.broadcast(changes.select(*table.key))
-    merged = merge(stored.join(keys, table.key, "left_semi"), changes, table)
-    return merged.unionByName(stored.join(keys, table.key, "left_anti"))
 
+def version_schema(table: KeyedTable) -> str:
+    return f"{table.ddl}, {BATCH_NO} int, {CLUSTER} int"
 
-def prevailing_changes(stored: DataFrame, changes: DataFrame, table: KeyedTable) -> DataFrame:
-    """The changes that `merge` would apply, for readers that can lay them over the stored rows."""
-    if not table.precedence:
-        return changes
-    # Only a stored row that outranks the lowest change can outrank any, and few do.
-    rank = f"struct({listed(table.precedence)})"
-    lowest = changes.selectExpr(f"min({rank})").scalar()
-    rivals = stored.where(F.expr(rank) > lowest).selectExpr(
-        f"struct({listed(table.key)}, {rank} AS rank) AS _rival"
-    )
-    outranked = F.expr(f"{_has_key('_rival', table)} AND _rival.rank > {rank}")
-    return changes.join(rivals, outranked, "left_anti")
 
+def as_versions(rows: DataFrame, table: KeyedTable, batch_no: int) -> DataFrame:
+    cluster = f"hash({listed(table.clustered_by or table.key)})"
+    return rows.selectExpr(*table.columns, f"{batch_no} AS {BATCH_NO}", f"{cluster} AS {CLUSTER}")
 
-def collapse_batches(changes: DataFrame, table: KeyedTable) -> DataFrame:
-    """One row per key that has the effect of several numbered batches applied in order."""
-    rank = listed([*table.precedence, BATCH_NO])
-    updated = [name for name in table.columns if name not in (*table.key, *table.insert_only)]
-    first_values = {name: f"min_by({name}, {BATCH_NO})" for name in table.insert_only}
-    return (
-        changes.groupBy(*table.key)
-        .agg(*named(**first_values, winner=f"max_by(struct({listed(updated)}), struct({rank}))"))
-        .select(*table.key, *table.insert_only, "winner.*")
-    )
 
+def merge(versions: DataFrame, table: KeyedTable, incoming: int | None = None) -> DataFrame:
+    """One version per key, by the table's rules. Two from the batch ``incoming`` are an error.
 
-def with_surrogate_ids(rows: DataFrame, table: KeyedTable, last_id: Column) -> DataFrame:
-    """Give every row its own id above ``last_id``. Ids have gaps, and a retry repeats them."""
-    place = f"row_number() OVER (PARTITION BY _sequence ORDER BY {listed(table.key)})"
-    return (
-        rows.selectExpr("*", f"pmod({_cluster(table)}, {_ID_SEQUENCES}) AS _sequence")
-        .selectExpr("*", f"({place} - 1L) * {_ID_SEQUENCES} + _sequence + 1 AS _offset")
-        .withColumn(table.surrogate_id, last_id + F.col("_offset"))
-        .drop("_sequence", "_offset")
+    Versions that are already partitioned by cluster are not shuffled, and filters on key columns
+    pass through to their scan.
+    """
+    along = (
+        f"PARTITION BY {listed([CLUSTER, *table.key])}"
+        f" ORDER BY {listed([*table.precedence, BATCH_NO])}"
     )
-
-
-def _cluster(table: KeyedTable) -> str:
-    return f"xxhash64({listed(table.clustered_by or table.key)})"
-
-
-def _has_key(other: str, table: KeyedTable) -> str:
-    """Whether the struct ``other`` holds the key of the current row."""
-    return "(" + " AND ".join(f"{other}.{name} <=> {name}" for name in table.key) + ")"
+    of_key = f"OVER ({along} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
+    columns = {name: name for name in versions.columns}
+    columns |= {name: f"min_by({name}, {BATCH_NO}) {of_key}" for name in table.insert_only}
+    wins = f"lead({BATCH_NO}) OVER ({along}) IS NULL"
+    if incoming is not None:
+        is_repeated = f"count_if({BATCH_NO} = {incoming}) {of_key} > 1"
+        wins = f"IF({is_repeated}, {breach(table, KEY_UNIQUE)}, {wins})"
+    return versions.select(*named(**columns, _wins=wins)).where("_wins").drop("_wins")
+
+
+def with_surrogate_ids(
+    merged: DataFrame, table: KeyedTable, last_id: Column, n_partitions: int
+) -> DataFrame:
+    """Give the rows without an id their own above ``last_id``, with gaps.
+
+    They are numbered in the order that `merge` leaves, so it takes no sort and a retry repeats it.
+    """
+    offset = F.expr(f"{ROW_IN_PARTITION} * {n_partitions} + spark_partition_id() + 1")
+    return merged.withColumn(table.surrogate_id, F.coalesce(table.surrogate_id, last_id + offset))

@@ -7,11 +7,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from macroloom.functions.sql import listed
-from macroloom.operators.skew import with_group_totals
+from macroloom.operators.skew import salted_join
 from macroloom.sources.scratch import checkpointed
 
 # monotonically_increasing_id() counts the rows of a partition in its lower 33 bits.
-_ROW_IN_PARTITION = f"(monotonically_increasing_id() & {(1 << 33) - 1})"
+ROW_IN_PARTITION = f"(monotonically_increasing_id() & {(1 << 33) - 1})"
+
+# Ranks are found in ranges of values that are 6% wide, up to the greatest decimal.
+_RANGES_PER_E = 16
+_TOP_RANGE = 88 * _RANGES_PER_E
 
 
 def with_position(rows: DataFrame, order: Sequence[str | Column], name: str) -> DataFrame:
@@ -24,18 +28,34 @@ def with_position(rows: DataFrame, order: Sequence[str | Column], name: str) ->
     sizes = dict(ordered.groupBy(F.spark_partition_id()).count().collect())
     starts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=1)
     start = f"array({listed(f'{start}L' for start in starts)})[spark_partition_id()]"
-    return ordered.selectExpr("*", f"{start} + {_ROW_IN_PARTITION} AS {name}")
+    return ordered.selectExpr("*", f"{start} + {ROW_IN_PARTITION} AS {name}")
 
 
 def ranked_descending(rows: DataFrame, value: str, name: str) -> DataFrame:
-    """Sort the rows from the greatest ``value``, null first, and rank them. Ties share a rank."""
-    # A large tie is spread by its rows' content, and copies by the partition they come from.
-    tagged = rows.selectExpr("*", "hash(*, spark_partition_id()) AS _tie_break")
-    placed = with_position(tagged, [F.desc_nulls_first(value), "_tie_break"], "_position")
+    """Sort the rows from the greatest ``value``, null first, and rank them. Ties share a rank.
+
+    Nothing runs until the result is read, so a view of it stays current. The different values are
+    counted, and ranked within narrow ranges. Each range passes its total on to all below it.
+    """
+    size = f"least(log1p(abs(double({value}))) * {_RANGES_PER_E}, {_TOP_RANGE})"
+    value_range = f"int(coalesce(floor(sign({value}) * {size}), {_TOP_RANGE}))"
     # Inside a struct, null is a value like any other.
-    tiers = placed.selectExpr("*", f"struct({value}) AS _tier")
-    ranked = with_group_totals(tiers, ["_tier"], "_position", **{name: ("min", "_position")})
-    return ranked.orderBy("_position").select(*rows.columns, name)
+    tiered = rows.selectExpr("*", f"struct({value}) AS _tier")
+    tiers = rows.groupBy(value).agg(*named(_n="count(*)", _range=value_range))
+    above = (
+        tiers.groupBy(F.col("_range").alias("own"))
+        .agg(*named(total="sum(_n)"))
+        .selectExpr("*", f"explode(sequence(-{_TOP_RANGE}, own)) AS _range")
+        .groupBy("_range")
+        .agg(*named(_n_above="sum(IF(own > _range, total, 0))"))
+    )
+    within = f"sum(_n) OVER (PARTITION BY _range ORDER BY {value} DESC NULLS FIRST) - _n"
+    ranks = tiers.join(above, "_range").selectExpr(
+        f"struct({value}) AS _tier", f"1 + _n_above + {within} AS {name}"
+    )
+    content = listed(rows.columns)
+    ranked = salted_join(tiered, ranks, ["_tier"], content).select(*rows.columns, name)
+    return ranked.orderBy(name, F.expr(f"hash({content})"))
 
 
 def top_rows(rows: DataFrame, key: Sequence[str], order: str, n: int, name: str) -> DataFrame:

@@ -14,6 +14,9 @@ _SALTS = 1 << 12
 # Some tens of megabytes of ids and names.
 _BROADCAST_ROWS = 250_000
 
+# A prime, so that ids at any regular distance fill all slots. They take some tens of megabytes.
+_SLOTS = 1_048_573
+
 
 def with_group_totals(
     rows: DataFrame, key: Sequence[str], spread_by: str, **totals: tuple[str, str]
@@ -58,6 +61,19 @@ def lookup_join(
     return salted_join(rows, lookup.distinct(), key, spread_by, how)
 
 
+def narrowed(rows: DataFrame, wanted: DataFrame, key: str, since: str | None = None) -> DataFrame:
+    """Drop, without a shuffle, nearly all rows whose integer ``key`` is not among the ``wanted``.
+
+    If both have the column ``since``, earlier rows than the wanted one go too. Keys are folded into
+    a fixed number of slots, which bounds the broadcast. So no wanted row is lost, but a few others
+    may stay, and the caller must make the exact cut once the rows are fewer.
+    """
+    slot = f"pmod({key}, {_SLOTS})"
+    slots = wanted.groupBy(*named(_slot=slot)).agg(*named(_since=f"min({since or 0})"))
+    matches = f"{slot} = _slot" + (f" AND {since} >= _since" if since else "")
+    return rows.join(F.broadcast(slots), F.expr(matches), "left_semi")
+
+
 def never_broadcast(rows: DataFrame) -> DataFrame:
     """Mark the side of a join that grows with the observations.
 

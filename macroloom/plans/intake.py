@@ -5,16 +5,23 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from macroloom.functions.sql import literal
+from macroloom.functions.sql import literal, named
 from macroloom.operators.connections import PARSED, log_events, parse_log
 from macroloom.operators.feed import ACCEPTED, feed_winners, judge_feed, winning_rows
 from macroloom.operators.payloads import (
+    SOURCE_NAME,
     decode_observations,
     observation_rows,
     of_endpoint,
     reject_repeated_dates,
 )
-from macroloom.schemas import API_RESPONSES, CONNECTION_LOG, OBSERVATION_FEED, KeyedTable
+from macroloom.schemas import (
+    API_RESPONSES,
+    CONNECTION_LOG,
+    OBSERVATION_FEED,
+    SERIES_KEY,
+    KeyedTable,
+)
 from macroloom.settings import OBSERVATIONS_ENDPOINT, DateRange
 from macroloom.sources.scratch import cached, checkpointed
 from macroloom.sources.store import Store
@@ -71,10 +78,14 @@ def decode_responses(store: Store, responses: DataFrame, dates: DateRange) -> Da
 def merge_responses(
     store: Store, responses: DataFrame, dates: DateRange, run_time: datetime
 ) -> MergeCounts:
-    """Upsert every valid observation response, whole or not at all, with no catalog check."""
+    """Upsert every valid observation response, whole or not at all.
+
+    No series is turned away. One that the catalog lacks is entered there, with its id as its title.
+    """
     judged = reject_repeated_dates(_decoded(responses, dates))
     with cached(_without_used_payloads(judged)) as decoded:
         n_quarantined = _quarantine_responses(store, decoded)
+        _catalogue_new_series(store, decoded.where("status = 'ok' AND size(points) > 0"), run_time)
         winners = winning_rows(observation_rows(decoded), "response_id")
         return MergeCounts(_upsert(store, winners, run_time), n_quarantined)
 
@@ -100,5 +111,11 @@ def _quarantine_responses(store: Store, decoded: DataFrame) -> int:
     return store.table(RESPONSE_QUARANTINE).upsert(rejected)
 
 
+def _catalogue_new_series(store: Store, rows: DataFrame, run_time: datetime) -> None:
+    new = rows.select(*SERIES_KEY).distinct().join(store.catalog.read(), SERIES_KEY, "left_anti")
+    fixed = named(title="series_id", source_name=literal(SOURCE_NAME), created_at=literal(run_time))
+    store.catalog.upsert(new.select("*", *fixed))
+
+
 def _upsert(store: Store, winners: DataFrame, run_time: datetime) -> int:
     return store.observations.upsert(winners.selectExpr("*", f"{literal(run_time)} AS created_at"))

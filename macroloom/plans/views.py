@@ -8,49 +8,56 @@ from macroloom.operators.alignment import monthly_long, monthly_wide
 from macroloom.operators.features import beside_stored_features
 from macroloom.operators.usage import user_query_usage, user_usage_summary
 from macroloom.schemas import MAIN_TABLES, KeyedTable
-from macroloom.sources.store import Store, StoredTable
+from macroloom.sources.store import ReplacedTable, Store, StoredTable
+from macroloom.sources.watching import unwatch, watch
 
 
 def published(rows: DataFrame, name: str) -> DataFrame:
     """Publish a frame as a view, and return what SQL sees under that name."""
+    unwatch((rows.sparkSession, name))
     rows.createOrReplaceTempView(name)
     return rows.sparkSession.table(name)
 
 
+def keep_published(
+    name: str, define: Callable[..., DataFrame], *tables: StoredTable | ReplacedTable
+) -> None:
+    """Publish ``define`` of the tables' rows as a view that follows them, whoever writes them.
+
+    A frame is bound to the files it was made from, so each commit defines the view anew.
+    """
+
+    def publish() -> None:
+        define(*(table.read() for table in tables)).createOrReplaceTempView(name)
+
+    watch((tables[0].folder.spark, name), [table.folder for table in tables], publish)
+
+
 def publish_research_views(store: Store) -> None:
     """Publish ``monthly_long``, ``monthly_wide`` and ``monthly_features_view`` over a store.
 
-    The views follow every later upsert through this store, with no action by their readers.
+    The views follow every later upsert into the store's folder, with no action by their readers.
     """
-    observations, features = store.observations, store.features
-    _keep_published("monthly_long", lambda: monthly_long(observations.read()), observations)
-    _keep_published("monthly_wide", lambda: monthly_wide(observations.read()), observations)
-    _keep_published(
+    keep_published("monthly_long", monthly_long, store.observations)
+    keep_published("monthly_wide", monthly_wide, store.observations)
+    keep_published(
         "monthly_features_view",
-        lambda: beside_stored_features(monthly_wide(observations.read()), features.read()),
-        observations,
-        features,
+        lambda observations, stored: beside_stored_features(monthly_wide(observations), stored),
+        store.observations,
+        store.features,
     )
 
 
 def publish_tables(store: Store, tables: Sequence[KeyedTable] = MAIN_TABLES) -> None:
     """Publish stored tables under their own names. They follow later upserts too."""
-    for table in map(store.table, tables):
-        _keep_published(table.spec.name, table.read, table)
+    for spec in tables:
+        keep_published(spec.name, lambda rows: rows, store.table(spec))
 
 
 def publish_usage_views(statements: DataFrame) -> None:
-    """Publish ``user_query_usage`` and ``user_usage_summary`` over attributed statements."""
+    """Publish ``user_query_usage`` and ``user_usage_summary`` over attributed statements.
+
+    Neither holds any rows, so both are as current as the tables behind ``statements``.
+    """
     published(user_query_usage(statements), "user_query_usage")
     published(user_usage_summary(statements), "user_usage_summary")
-
-
-def _keep_published(name: str, define: Callable[[], DataFrame], *tables: StoredTable) -> None:
-    """A frame is bound to the files it was made from, so each commit defines the view anew."""
-
-    def publish() -> None:
-        define().createOrReplaceTempView(name)
-
-    publish()
-    for table in tables:
-        table.watchers[name] = publish

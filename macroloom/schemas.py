@@ -56,6 +56,10 @@ class KeyedTable(Table):
     surrogate_id: str | None = None
     #: Expressions of the key. Rows that agree in them are stored together, so they must be bounded.
     clustered_by: tuple[str, ...] = ()
+    #: The order of the rows in a file, by default the key. Filters on these skip most of it.
+    sorted_by: tuple[str, ...] = ()
+    #: A table that must hold a row for every value of its key that occurs here.
+    references: "KeyedTable | None" = None
 
 
 CATALOG = KeyedTable(
@@ -103,6 +107,8 @@ OBSERVATIONS = KeyedTable(
     surrogate_id="obs_id",
     # A panel's listed series share a file, so the monthly pivot collapses them before it shuffles.
     clustered_by=("panel_id", f"IF(series_id IN {LISTED_SERIES}, 0, hash(series_id))"),
+    sorted_by=("year(obs_date)", "series_id", "panel_id", "obs_date"),
+    references=CATALOG,
 )
 
 STORED_FEATURES = KeyedTable(

@@ -1,6 +1,7 @@
 """Reading input tables, and exporting results for people without access to the store."""
 
 from collections.abc import Sequence
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -8,6 +9,7 @@ from pyspark.sql.types import StructType
 from macroloom.schemas import Table
 from macroloom.sources.folders import Editions, Folder
 
+_CSV_FOLDER, _CSV_MARK = "csv", "_EXPORTED"
 _CSV_FORMAT = {
     "header": "true",
     "encoding": "UTF-8",
@@ -37,10 +39,21 @@ def read_folders(spark: SparkSession, folders: Sequence[Folder], schema: str) ->
 
 
 def export_csv(rows: DataFrame, folder: Folder, order: Sequence[str]) -> Folder:
-    """Publish ``rows`` as CSV files in place of the last export, each file sorted by ``order``."""
-    with Editions(folder).publish("export") as edition:
-        rows.sortWithinPartitions(*order).write.options(**_CSV_FORMAT).csv(edition.folder.path)
-    return edition.folder
+    """Put ``rows`` as CSV files, each sorted by ``order``, in the subfolder ``csv``.
+
+    The files are written out of sight, and then take the place of the last export. That one moves
+    to ``_exports``, which Spark's readers pass over. Nothing else in the folder is touched.
+    """
+    target, hidden = folder / _CSV_FOLDER, folder / "_exports" / uuid4().hex
+    if target.exists() and not (target / _CSV_MARK).exists():
+        raise FileExistsError(f"{target.path} is no earlier export, so it can't be replaced")
+    draft = hidden / "draft"
+    rows.sortWithinPartitions(*order).write.options(**_CSV_FORMAT).csv(draft.path)
+    draft.write_text(_CSV_MARK, "")
+    if target.exists():
+        target.move_to(hidden / "replaced")
+    draft.move_to(target)
+    return target
 
 
 def read_csv_export(folder: Folder, schema: StructType | str) -> DataFrame:
@@ -48,7 +61,7 @@ def read_csv_export(folder: Folder, schema: StructType | str) -> DataFrame:
     reader = folder.spark.read.schema(schema).options(
         **_CSV_FORMAT, mode="FAILFAST", enforceSchema="false", multiLine="true"
     )
-    return reader.csv(Editions(folder).current().path)
+    return reader.csv((folder / _CSV_FOLDER).path)
 
 
 def write_parquet(rows: DataFrame, folder: Folder) -> DataFrame:

@@ -41,11 +41,17 @@ class Folder:
 
     def names(self, pattern: str = "*") -> list[str]:
         """The names of the entries that match a glob, sorted. An absent folder has none."""
+        return sorted(entry.getPath().getName() for entry in self._entries(pattern))
+
+    def sizes(self, pattern: str) -> dict[str, int]:
+        """The bytes of each file that matches a glob, by name."""
+        return {entry.getPath().getName(): entry.getLen() for entry in self._entries(pattern)}
+
+    def _entries(self, pattern: str) -> list:
         if not self.exists():
             return []
         matching = getattr(self.spark._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
-        entries = self._files.listStatus(self._location, matching)
-        return sorted(entry.getPath().getName() for entry in entries)
+        return list(self._files.listStatus(self._location, matching))
 
     def move_to(self, target: Folder) -> None:
         """Rename this entry to a path that doesn't exist yet."""
@@ -111,6 +117,10 @@ class Editions:
             if (edition.folder / _COMMIT_MARK).exists():
                 yield edition
 
+    def current_number(self) -> int:
+        """The number of the newest committed edition, or 0 if there is none."""
+        return next((edition.number for edition in self.newest_first()), 0)
+
     def current(self) -> Folder:
         """The folder of the newest committed edition."""
         for edition in self.newest_first():

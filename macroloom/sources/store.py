@@ -1,45 +1,69 @@
-"""The research store: Parquet tables that take idempotent upserts.
+"""The research store: Parquet tables that enforce their constraints and take idempotent upserts.
 
-A table is a snapshot plus the batches of changes written since. An upsert writes only its batch,
-and reading merges the pending batches in. Once they are worth a rewrite, the merged table is
-written as the next snapshot. Nothing is overwritten, so a stopped run loses no stored row.
+A table lies in hash buckets. An upsert shuffles only its batch, and adds a file to each bucket that
+it touches. Reading merges the files of such a bucket in place, and a bucket is rewritten by itself
+once that is worth it. Nothing is overwritten, so a stopped run loses no stored row.
 """
 
+import json
 import logging
+import math
 from collections.abc import Callable, Sequence
+from dataclasses import asdict, dataclass, field, replace
+from itertools import chain
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from macroloom.operators import merging
-from macroloom.operators.constraints import conforming
-from macroloom.schemas import CATALOG, MAIN_TABLES, OBSERVATIONS, STORED_FEATURES, KeyedTable
-from macroloom.sources.files import read_folders, table_path
+from macroloom.operators import constraints, merging
+from macroloom.schemas import (
+    CATALOG,
+    MAIN_TABLES,
+    OBSERVATIONS,
+    STORED_FEATURES,
+    KeyedTable,
+    Table,
+)
+from macroloom.sources.buckets import by_bucket, read_buckets, write_buckets
+from macroloom.sources.files import publish_parquet, read_folders, table_path
 from macroloom.sources.folders import Edition, Editions, Folder, current_content
+from macroloom.sources.scratch import cached
+from macroloom.sources.watching import announce
 
 _log = logging.getLogger(__name__)
 
-# Changes are folded in only when they reach this share of the snapshot's bytes. That bounds what
-# a table rewrites to a fixed multiple of what it receives.
-_COMPACTION_SHARE = 0.02
+# A table is dealt into buckets of this size, and again when they have grown fourfold.
+_BUCKET_BYTES = 32 << 20
+_BUCKET_GROWTH = 4
+_MAX_BUCKETS = 100_000
 
-# Up to this many pending rows, reading broadcasts their keys and doesn't shuffle the snapshot.
-_BROADCAST_ROWS = 100_000
+# A bucket is rewritten when its later files reach this share of its first, or this number. That
+# bounds what a table rewrites to a fixed multiple of what it receives.
+_COMPACTION_SHARE = 0.1
+_MAX_PENDING_FILES = 64
 
-# The kinds of edition. A batch of changes notes its row count, an adoption the data's location.
-_SNAPSHOT, _CHANGES, _ADOPTED = "snapshot", "changes", "adopted"
 _SCHEMA_FILE = "_schema.sql"
 
 
+@dataclass(frozen=True)
+class _Contents:
+    """What a commit notes: the adopted path, or else the files in force with their sizes."""
+
+    adopted: str | None = None
+    files: dict[str, int] = field(default_factory=dict)
+    n_buckets: int = 0
+    last_id: int = 0
+
+
 class StoredTable:
-    """A keyed table in a folder, never rewritten with fewer than ``compact_after`` batches."""
+    """A keyed table of a store. No bucket is rewritten for fewer than ``compact_after`` batches."""
 
-    def __init__(self, spec: KeyedTable, folder: Folder, compact_after: int = 1) -> None:
+    def __init__(self, spec: KeyedTable, store_folder: Folder, compact_after: int = 1) -> None:
         self.spec = spec
-        self.folder = folder
-        #: Functions to call after every upsert that commits rows, each under a name of its own.
-        self.watchers: dict[str, Callable[[], object]] = {}
+        self.folder = store_folder / spec.name
+        self._parent = spec.references and StoredTable(spec.references, store_folder)
         self._compact_after = compact_after
-        self._editions = Editions(folder)
+        self._editions = Editions(self.folder)
 
     def create(self) -> None:
         """Create the table if it is absent. Stored rows are left untouched."""
@@ -47,94 +71,144 @@ class StoredTable:
             self.folder.write_text(_SCHEMA_FILE, self.spec.ddl)
 
     def adopt(self, parquet: Folder) -> None:
-        """Start an empty table from existing Parquet data, which is neither copied nor changed."""
-        if self._contents()[0]:
+        """Start an empty table from existing Parquet data, which is never changed.
+
+        It is read where it lies, until the first upsert copies it into buckets.
+        """
+        if self._editions.current_number():
             raise ValueError(f"{self.spec.name} already has rows")
         if not parquet.exists():
             raise FileNotFoundError(parquet.path)
-        with self._editions.publish(_ADOPTED) as edition:
-            edition.note = parquet.absolute()
+        with self._editions.publish("adopted") as edition:
+            _note(edition, _Contents(adopted=parquet.absolute()))
+        announce(self.folder)
 
     def read(self) -> DataFrame:
         """The table as it is now, one row per key. Later upserts don't change the frame."""
-        snapshot, batches = self._contents()
-        if not batches:
-            return self._scan(snapshot)
-        are_few = sum(int(batch.note) for batch in batches) <= _BROADCAST_ROWS
-        combine = merging.merge_few if are_few else merging.merge
-        return combine(self._scan(snapshot), self._changes(batches), self.spec)
-
-    def read_unmerged(self) -> tuple[DataFrame, DataFrame]:
-        """The snapshot, and the pending rows whose values replace or add to it."""
-        snapshot, batches = self._contents()
-        stored = self._scan(snapshot)
-        return stored, merging.prevailing_changes(stored, self._changes(batches), self.spec)
+        spark, contents = self.folder.spark, self._contents()
+        if contents.adopted:
+            return read_folders(spark, [Folder(spark, contents.adopted)], self.spec.ddl)
+        buckets = by_bucket(contents.files)
+        settled = [self.folder / files[0] for files in buckets if len(files) == 1]
+        rows = read_folders(spark, settled, self.spec.ddl)
+        if unsettled := [files for files in buckets if len(files) > 1]:
+            rows = rows.union(self._merged(contents, unsettled).select(*self.spec.columns))
+        return rows
 
     def upsert(self, rows: DataFrame) -> int:
-        """Commit ``rows``, one per key, all or nothing, and count them.
+        """Commit ``rows``, all or nothing, and count them. No rows, no commit.
 
-        A row that breaks a not-null or length constraint fails the batch. No rows, no commit.
+        A null or overlong value where none may be, a repeated key, or a row that the referenced
+        table doesn't know fails the batch with the name of that constraint.
         """
-        snapshot, batches = self._contents()
-        if self.spec.surrogate_id:
-            rows = self._with_ids(rows, batches[0].folder if batches else snapshot)
-        with self._editions.publish(_CHANGES if snapshot else _SNAPSHOT) as edition:
-            batch_no = [f"{edition.number} AS {merging.BATCH_NO}"] if snapshot else []
-            batch = conforming(rows, self.spec).selectExpr("*", *batch_no)
-            batch.write.parquet(edition.folder.path)
-            n_rows = self._scan(edition.folder).count()
-            edition.note, edition.withdrawn = str(n_rows), n_rows == 0
+        with cached(constraints.conforming(rows, self.spec)) as batch:
+            n_rows = constraints.count_referencing(batch, self.spec, self._referenced())
+            if n_rows:
+                self._commit(batch)
         _log.info("upserted %d rows into %s", n_rows, self.spec.name)
         if n_rows:
-            if snapshot and self._is_worth_compacting(snapshot, [edition, *batches]):
-                self.compact()
-            for notify in self.watchers.values():
-                notify()
+            self._compact(self._is_worth_compacting)
+            announce(self.folder)
         return n_rows
 
+    def refusals(self, rows: DataFrame, batch: str) -> DataFrame:
+        """The values of the column ``batch`` whose rows `upsert` would refuse, and for what."""
+        return constraints.broken_by_batch(rows, self.spec, self._referenced(), batch)
+
     def compact(self) -> None:
-        """Write the merged table as a new snapshot, so that reading it is a plain scan again."""
-        snapshot, batches = self._contents()
-        if batches:
-            merged = merging.merge(self._scan(snapshot), self._changes(batches), self.spec)
-            with self._editions.publish(_SNAPSHOT) as edition:
-                merged.write.parquet(edition.folder.path)
-            _log.info("folded %d batches into a new snapshot of %s", len(batches), self.spec.name)
+        """Rewrite every bucket that has several files, so that reading is a plain scan again."""
+        self._compact(lambda sizes: len(sizes) > 1)
+        announce(self.folder)
 
     def superseded(self) -> list[str]:
-        """The editions that the table no longer needs, for a retention policy to expire."""
-        n_in_use = len(self._contents()[1]) + 1
-        return [edition.folder.path for edition in self._editions.newest_first()][n_in_use:]
-
-    def _contents(self) -> tuple[Folder | None, list[Edition]]:
-        """The current snapshot, if there is one, and the batches since, newest first."""
-        batches = []
-        for edition in self._editions.newest_first():
-            if edition.kind == _SNAPSHOT:
-                return edition.folder, batches
-            if edition.kind == _ADOPTED:
-                return Folder(self.folder.spark, edition.note), batches
-            batches.append(edition)
-        return None, batches
-
-    def _is_worth_compacting(self, snapshot: Folder, batches: list[Edition]) -> bool:
-        if len(batches) < self._compact_after:
-            return False
-        pending_bytes = sum(batch.folder.n_bytes() for batch in batches)
-        return pending_bytes >= _COMPACTION_SHARE * snapshot.n_bytes()
-
-    def _scan(self, folder: Folder | None) -> DataFrame:
-        return read_folders(self.folder.spark, [folder] if folder else [], self.spec.ddl)
-
-    def _changes(self, batches: list[Edition]) -> DataFrame:
-        schema = f"{self.spec.ddl}, {merging.BATCH_NO} int"
-        changes = read_folders(self.folder.spark, [batch.folder for batch in batches], schema)
-        return merging.collapse_batches(changes, self.spec) if len(batches) > 1 else changes
-
-    def _with_ids(self, rows: DataFrame, newest: Folder | None) -> DataFrame:
-        """Number the rows above all stored ids. Ids only grow, so ``newest`` has the greatest."""
-        last_id = self._scan(newest).selectExpr(f"coalesce(max({self.spec.surrogate_id}), 0)")
-        return merging.with_surrogate_ids(rows, self.spec, last_id.scalar())
+        """The data files that the table no longer needs, for a retention policy to expire."""
+        in_force = self._contents().files
+        written = chain.from_iterable(map(_files_of, self._editions.newest_first()))
+        return [(self.folder / path).path for path in written if path not in in_force]
+
+    def _commit(self, batch: DataFrame) -> None:
+        before, id_column = self._contents(), self.spec.surrogate_id
+        n_buckets = self._n_buckets(before)
+        is_dealt_anew = n_buckets != before.n_buckets
+        with self._editions.publish("snapshot" if is_dealt_anew else "changes") as edition:
+            versions = merging.as_versions(batch, self.spec, edition.number)
+            if is_dealt_anew:
+                versions = versions.union(merging.as_versions(self.read(), self.spec, 0))
+            versions = versions.repartition(n_buckets, merging.CLUSTER)
+            merged = merging.merge(versions, self.spec, incoming=edition.number)
+            greatest_id = f"greatest(max({id_column}), {before.last_id}L)"
+            if id_column:
+                last_id = F.lit(before.last_id)
+                if before.adopted:
+                    last_id = self.read().selectExpr(greatest_id).scalar()
+                merged = merging.with_surrogate_ids(merged, self.spec, last_id, n_buckets)
+            files = self._write(merged, edition, n_buckets)
+            after = _Contents(None, files if is_dealt_anew else before.files | files, n_buckets)
+            if id_column:
+                written = read_folders(self.folder.spark, [edition.folder], self.spec.ddl)
+                after = replace(after, last_id=written.selectExpr(greatest_id).first()[0])
+            _note(edition, after)
+
+    def _compact(self, is_due: Callable[[list[int]], bool]) -> None:
+        contents = self._contents()
+        buckets = by_bucket(contents.files)
+        if due := [files for files in buckets if is_due([contents.files[path] for path in files])]:
+            folded = set(chain.from_iterable(due))
+            kept = {path: size for path, size in contents.files.items() if path not in folded}
+            with self._editions.publish("compaction") as edition:
+                files = self._write(self._merged(contents, due), edition, contents.n_buckets)
+                _note(edition, replace(contents, files=kept | files))
+            _log.info("rewrote %d buckets of %s", len(due), self.spec.name)
+
+    def _is_worth_compacting(self, sizes: list[int]) -> bool:
+        first, *later = sizes
+        is_heavy = sum(later) >= _COMPACTION_SHARE * first or len(later) >= _MAX_PENDING_FILES
+        return is_heavy and len(later) >= self._compact_after
+
+    def _n_buckets(self, contents: _Contents) -> int:
+        spark = self.folder.spark
+        n_bytes = sum(contents.files.values())
+        if contents.adopted:
+            n_bytes = Folder(spark, contents.adopted).n_bytes()
+        needed = min(math.ceil(n_bytes / _BUCKET_BYTES), _MAX_BUCKETS)
+        if needed < _BUCKET_GROWTH * contents.n_buckets:
+            return contents.n_buckets
+        return max(needed, spark.sparkContext.defaultParallelism)
+
+    def _contents(self) -> _Contents:
+        newest = next(self._editions.newest_first(), None)
+        return _Contents(**json.loads(newest.note)) if newest else _Contents()
+
+    def _referenced(self) -> DataFrame | None:
+        return self._parent and self._parent.read()
+
+    def _merged(self, contents: _Contents, buckets: list[list[str]]) -> DataFrame:
+        files, schema = chain.from_iterable(buckets), merging.version_schema(self.spec)
+        versions = read_buckets(self.folder, files, schema, merging.CLUSTER, contents.n_buckets)
+        return merging.merge(versions, self.spec)
+
+    def _write(self, versions: DataFrame, edition: Edition, n_buckets: int) -> dict[str, int]:
+        order = self.spec.sorted_by or self.spec.key
+        write_buckets(versions, edition.folder, merging.CLUSTER, n_buckets, order)
+        return _files_of(edition)
+
+
+class ReplacedTable:
+    """A table of a store that has no key, such as a reading of counters, and is written whole."""
+
+    def __init__(self, spec: Table, store_folder: Folder) -> None:
+        self.spec = spec
+        self.folder = store_folder / spec.name
+
+    def read(self) -> DataFrame:
+        """The rows written last, or none."""
+        newest = next(Editions(self.folder).newest_first(), None)
+        return read_folders(self.folder.spark, [newest.folder] if newest else [], self.spec.ddl)
+
+    def replace(self, rows: DataFrame) -> None:
+        typed = (f"CAST({name} AS {kind}) AS {name}" for name, kind in self.spec.columns.items())
+        publish_parquet(rows.selectExpr(*typed), self.folder)
+        announce(self.folder)
 
 
 class Store:
@@ -148,15 +222,16 @@ class Store:
         self.spark = folder.spark
         self.folder = folder
         self._compact_after = compact_after
-        self._tables: dict[str, StoredTable] = {}
         self.catalog = self.table(CATALOG)
         self.observations = self.table(OBSERVATIONS)
         self.features = self.table(STORED_FEATURES)
 
     def table(self, spec: KeyedTable) -> StoredTable:
-        """Any table of the store. One that was never written is empty."""
-        opened = StoredTable(spec, self.folder / spec.name, self._compact_after)
-        return self._tables.setdefault(spec.name, opened)
+        """Any keyed table of the store. One that was never written is empty."""
+        return StoredTable(spec, self.folder, self._compact_after)
+
+    def replaced_table(self, spec: Table) -> ReplacedTable:
+        return ReplacedTable(spec, self.folder)
 
     def create_tables(self) -> None:
         """Create the three main tables where they are absent."""
@@ -171,3 +246,13 @@ class Store:
             raise FileNotFoundError(f"{data_dir} holds none of the store's tables")
         for spec, source in present:
             self.table(spec).adopt(current_content(source))
+
+
+def _files_of(edition: Edition) -> dict[str, int]:
+    """An edition's data files, by their path in the table's folder, with their sizes."""
+    own_name = edition.folder.path.rpartition("/")[2]
+    return {f"{own_name}/{name}": size for name, size in edition.folder.sizes("part-*").items()}
+
+
+def _note(edition: Edition, contents: _Contents) -> None:
+    edition.note = json.dumps(asdict(contents))

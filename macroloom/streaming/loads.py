@@ -6,10 +6,9 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from macroloom.functions.sql import listed
 from macroloom.operators.features import macro_features, months_reached
 from macroloom.operators.feed import ACCEPTED, parse_feed
-from macroloom.operators.skew import never_broadcast
+from macroloom.operators.skew import narrowed, never_broadcast
 from macroloom.plans.intake import merge_feed, merge_responses
 from macroloom.plans.refresh import store_features
 from macroloom.schemas import MONTH_KEY
@@ -17,9 +16,6 @@ from macroloom.settings import DateRange
 from macroloom.sources.store import Store
 from macroloom.streaming.runner import into_store
 
-# Up to this many panels are named in a filter, which lets the scan skip the pages of all others.
-_MAX_LISTED_PANELS = 200
-
 #: Gives each batch its run time.
 Clock = Callable[[], datetime]
 
@@ -69,15 +65,14 @@ def load_feed_and_features(
 
 
 def _outdated_features(store: Store, batch: DataFrame, dates: DateRange) -> DataFrame:
-    """Fresh features for the months that a batch reaches, and for those that aren't stored yet."""
+    """Fresh features of a batch's panels, for the months that it reaches or that aren't stored."""
     arrived = parse_feed(batch, dates).where(ACCEPTED)
-    panels = arrived.selectExpr("string(panel_id)").distinct().take(_MAX_LISTED_PANELS + 1)
-    touched = "true"
-    if len(panels) <= _MAX_LISTED_PANELS:
-        touched = f"panel_id IN ({listed(panel for (panel,) in panels)})"
-
-    stored, revisions = (rows.where(touched) for rows in store.observations.read_unmerged())
-    held, pending = (rows.select(*MONTH_KEY) for rows in store.features.read_unmerged())
-    months = held.union(pending).where(touched)
-    current = months.join(months_reached(arrived), MONTH_KEY, "left_anti")
-    return macro_features(stored, revisions).join(never_broadcast(current), MONTH_KEY, "left_anti")
+    panels = arrived.select("panel_id").distinct()
+    observations = narrowed(store.observations.read(), panels, "panel_id")
+    stored = narrowed(store.features.read(), panels, "panel_id").select(*MONTH_KEY)
+    current = stored.join(months_reached(arrived), MONTH_KEY, "left_anti")
+    return (
+        macro_features(observations)
+        .join(never_broadcast(current), MONTH_KEY, "left_anti")
+        .join(panels, "panel_id")
+    )

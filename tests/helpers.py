@@ -79,6 +79,13 @@ def assert_matches_sql(result, data_dir, sql):
     assert_same_rows(rows_of(result), rows_of(expected))
 
 
+def executed_plan(result, capsys):
+    """The plan that Spark settled on while it ran the query."""
+    result.toArrow()
+    result.explain()
+    return capsys.readouterr().out.split("== Initial Plan ==")[0]
+
+
 def run_sql(data_dir, sql):
     return _connection(data_dir).sql(sql)
 

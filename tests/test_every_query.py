@@ -14,7 +14,7 @@ from macroloom.queries.usage_sql import CONNECTION_SESSIONS
 from tests.helpers import assert_matches_sql
 
 # These report zeros for empty tables, where all others give no rows.
-N_ROWS_WHEN_EMPTY = {features.live_views_sql: 10, research.store_constraint_check: 25}
+N_ROWS_WHEN_EMPTY = {features.live_views_sql: 10, research.store_constraint_check: 27}
 
 
 @pytest.fixture(scope="module")

@@ -1,5 +1,6 @@
 """Upserts into stored tables, and the publishing of folders."""
 
+import re
 from pathlib import Path
 
 import pytest
@@ -10,7 +11,18 @@ from macroloom.sources.files import export_csv, read_csv_export
 from macroloom.sources.folders import Editions
 from macroloom.sources.scratch import scratch_folder
 from macroloom.sources.store import Store
-from tests.helpers import EARLIER, NOW, at, frame, month, monthly, observations, rows_of
+from tests.helpers import (
+    EARLIER,
+    NOW,
+    at,
+    catalog,
+    executed_plan,
+    frame,
+    month,
+    monthly,
+    observations,
+    rows_of,
+)
 
 
 def batch(spark, values, created_at=NOW, fetched_at=at(0), panel=1):
@@ -26,19 +38,38 @@ def files_under(folder):
     return sorted(Path(folder.path).rglob("*"))
 
 
-@pytest.fixture(params=["compacted", "merged-by-broadcast", "merged-by-shuffle"])
-def table(request, spark, folder, monkeypatch):
-    if request.param == "merged-by-shuffle":
-        monkeypatch.setattr("macroloom.sources.store._BROADCAST_ROWS", 0)
+@pytest.fixture(params=["compacted", "merged-on-reading"])
+def table(request, spark, folder):
     observations(spark, monthly(1, "A", [1, 2, 3])).write.parquet(
         f"{folder.path}/data/observations.parquet"
     )
     store = Store(folder / "store", compact_after=1 if request.param == "compacted" else 99)
     store.adopt(f"{folder.path}/data")
     store.create_tables()
+    store.catalog.upsert(catalog(spark, [(1, "A")]))
+    if request.param == "merged-on-reading":
+        store.observations.upsert(store.observations.read())
     return store.observations
 
 
+@pytest.fixture
+def large(spark, folder):
+    """A store of 100 panels with 4 series of 1,000 days, and those rows."""
+    store = Store(folder / "large")
+    store.catalog.upsert(catalog(spark, [(n, series) for n in range(100) for series in "ABCD"]))
+    rows = spark.range(400_000).selectExpr(
+        "id % 100 AS panel_id",
+        "char(65 + id DIV 100 % 4) AS series_id",
+        "date_add(DATE'2000-01-01', int(id DIV 400)) AS obs_date",
+        "sin(id) AS obs_value",
+        "now() AS created_at",
+        "NULL AS fetched_at",
+        "NULL AS delivery_id",
+    )
+    store.observations.upsert(rows)
+    return store, rows
+
+
 def test_upsert_overwrites_values_even_with_null_and_keeps_the_rest(spark, table):
     assert table.upsert(batch(spark, {1: 2.5, 2: None, 3: 4.0})) == 3
     assert rows_of(table.read(), "obs_date", "obs_value", "created_at") == [
@@ -95,9 +126,12 @@ def test_a_write_that_fails_loses_nothing_and_can_be_repeated(spark, table):
     [
         ("obs_date", "NULL", "obs_date_not_null"),
         ("series_id", "repeat('x', 65)", "series_id_length"),
+        ("series_id", "'a'", "series_catalogued"),
+        ("delivery_id", "explode(array(1, 2))", "key_unique"),
     ],
 )
 def test_a_row_that_breaks_a_constraint_fails_its_batch(spark, store, column, value, constraint):
+    store.catalog.upsert(catalog(spark, [(1, "A")]))
     rows = batch(spark, {0: 1.0}).selectExpr(f"* EXCEPT ({column})", f"{value} AS {column}")
     with pytest.raises(PySparkException, match=constraint):
         store.observations.upsert(rows)
@@ -113,12 +147,14 @@ def test_a_writer_that_was_overtaken_does_not_commit(folder):
 
 def test_adopted_data_and_earlier_reads_are_left_alone(spark, folder, table):
     source, earlier = files_under(folder / "data"), table.read()
+    table.upsert(batch(spark, {0: 8.0}))
     table.upsert(batch(spark, {0: 9.0}))
     table.compact()
     assert files_under(folder / "data") == source
     assert rows_of(earlier, "obs_value") == [(1.0,), (2.0,), (3.0,)]
     assert rows_of(Store(folder / "store").observations.read()) == rows_of(table.read())
-    assert [Path(path).name.split("-")[1] for path in table.superseded()] == ["changes", "adopted"]
+    (in_force,) = set(Path(table.folder.path).rglob("part-*")) - set(map(Path, table.superseded()))
+    assert table.read().inputFiles() == [in_force.as_uri()]
     with pytest.raises(ValueError, match="already has rows"):
         table.adopt(folder / "data")
 
@@ -128,23 +164,49 @@ def test_adopting_a_folder_without_tables_is_an_error(store, folder):
         store.adopt(folder.path)
 
 
-def test_unmerged_reading_leaves_out_changes_that_come_too_late(spark, folder):
-    table = Store(folder, compact_after=99).observations
-    table.upsert(batch(spark, {0: 1.0, 1: 1.0}, fetched_at=at(60)))
-    table.upsert(batch(spark, {0: 2.0, 2: 2.0}, fetched_at=at(0)))
-    table.upsert(batch(spark, {1: 3.0}, fetched_at=at(60)))
-    stored, changes = (rows_of(rows, "obs_date", "obs_value") for rows in table.read_unmerged())
-    assert changes == [(month(1), 3.0), (month(2), 2.0)]
-    assert dict(stored + changes) == dict(rows_of(table.read(), "obs_date", "obs_value"))
+def test_pending_batches_leave_out_changes_that_come_too_late(spark, table):
+    table.upsert(batch(spark, {0: 1.5, 1: 1.5}, fetched_at=at(60)))
+    table.upsert(batch(spark, {0: 2.5, 2: 2.5}, fetched_at=at(0)))
+    table.upsert(batch(spark, {1: 3.5}, fetched_at=at(60)))
+    assert [value for _, value in rows_of(table.read(), "obs_date", "obs_value")] == [1.5, 3.5, 2.5]
 
 
-def test_a_small_batch_does_not_rewrite_a_large_table(spark, store):
-    many = batch(spark, {0: 1.0}).drop("panel_id", "obs_value")
-    many = many.selectExpr("*", "explode(sequence(1L, 50000L)) AS panel_id")
-    store.observations.upsert(many.selectExpr("*", "sin(panel_id) AS obs_value"))
-    store.observations.upsert(batch(spark, {0: 5.0}))
-    assert store.observations.superseded() == []
-    assert store.observations.read().where("obs_value = 5").count() == 1
+def test_one_series_rewrites_nothing_and_then_only_its_own_bucket(spark, large):
+    table = large[0].observations
+    before = set(table.read().inputFiles())
+    table.upsert(batch(spark, {0: 5.0}))
+    assert table.superseded() == []
+    assert table.read().where("obs_value = 5").count() == 1
+    table.compact()
+    assert len(before - set(table.read().inputFiles())) == 1 < len(before)
+    assert table.read().where("obs_value = 5").count() == 1
+
+
+def test_reading_with_many_pending_rows_pushes_filters_and_shuffles_nothing(
+    large, capsys, configure
+):
+    store, rows = large
+    table = Store(store.folder, compact_after=99).observations
+    revised = rows.where("panel_id < 50").selectExpr("* EXCEPT (obs_value)", "7D AS obs_value")
+    assert table.upsert(revised) == 200_000
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+    few = table.read().where("series_id = 'B' AND obs_date >= DATE'2002-09-26'")
+    plan = executed_plan(few, capsys)
+    assert "Window" in plan and "Exchange" not in plan
+    for pushed in re.findall("PushedFilters: (.*)", plan):
+        assert "EqualTo(series_id,B)" in pushed and "GreaterThanOrEqual(obs_date,2002" in pushed
+    assert tuple(few.selectExpr("count(*)", "count_if(obs_value = 7)").first()) == (100, 50)
+
+
+def test_a_table_that_outgrows_its_buckets_is_dealt_again(spark, large, monkeypatch):
+    table = large[0].observations
+    n_before = len(table.read().inputFiles())
+    bucket_bytes = table.folder.n_bytes() // (5 * spark.sparkContext.defaultParallelism)
+    monkeypatch.setattr("macroloom.sources.store._BUCKET_BYTES", bucket_bytes)
+    table.upsert(batch(spark, {0: 5.0, 99: 5.0}))
+    assert len(table.read().inputFiles()) > n_before
+    counts = ["count(*)", "count(DISTINCT obs_id)", "count_if(obs_value = 5)"]
+    assert tuple(table.read().selectExpr(*counts).first()) == (400_001, 400_001, 2)
 
 
 def test_csv_export_round_trips_and_replaces_the_last_one(spark, folder):
@@ -165,6 +227,20 @@ def test_csv_export_round_trips_and_replaces_the_last_one(spark, folder):
     assert text.startswith("panel_id,month_start,value,note\n1,2000-01-01,,\n1,2000-02-01,")
 
 
+def test_any_csv_reader_finds_each_row_once_after_two_exports(spark, folder):
+    folder.write_text("_notes", "not ours")
+    first, second = (export_csv(spark.range(10), folder, ["id"]).path for _ in range(2))
+    assert first == second and folder.read_text("_notes") == "not ours"
+    for path, is_recursive in [(second, False), (second, True), (folder.path, True)]:
+        assert spark.read.csv(path, header=True, recursiveFileLookup=is_recursive).count() == 10
+
+
+def test_an_export_replaces_no_folder_of_someone_else(spark, folder):
+    (folder / "csv").write_text("theirs.csv", "1")
+    with pytest.raises(FileExistsError, match="no earlier export"):
+        export_csv(spark.range(1), folder, ["id"])
+
+
 def test_scratch_folders_are_new_and_lie_in_the_shared_folder(spark):
     first, second = (scratch_folder(spark, "test").path for _ in range(2))
     assert first != second
