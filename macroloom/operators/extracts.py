@@ -29,18 +29,22 @@ def date_pivot(observations: DataFrame, series_ids: Sequence[str] = RESEARCH_SER
 
     The query fails if a series has two rows for one date, since either value would be a guess.
     """
-    complaint = "concat('two rows for ', {}, ' on ', obs_date, ' in panel ', panel_id)"
-    columns = {}
+    columns, doubled = {}, []
     for series_id in series_ids:
         name = literal(series_id)
-        columns[series_id.lower()] = (
-            f"IF(count_if(series_id = {name}) > 1, raise_error({complaint.format(name)}),"
-            f" max(obs_value) FILTER (WHERE series_id = {name}))"
-        )
+        columns[series_id.lower()] = f"max(obs_value) FILTER (WHERE series_id = {name})"
+        doubled.append(f"WHEN count_if(series_id = {name}) > 1 THEN {name}")
     if len(columns) != len(series_ids) or not columns:
         raise ValueError(f"series must give distinct column names: {list(series_ids)}")
-    rows = only_series(observations, series_ids)
-    return rows.groupBy("panel_id", "obs_date").agg(*named(**columns))
+    complaint = "concat('two rows for ', _doubled, ' on ', obs_date, ' in panel ', panel_id)"
+    # As a filter, the check stays whichever columns are read.
+    return (
+        only_series(observations, series_ids)
+        .groupBy("panel_id", "obs_date")
+        .agg(*named(**columns, _doubled=f"CASE {' '.join(doubled)} END"))
+        .where(f"IF(_doubled IS NULL, true, raise_error({complaint}))")
+        .drop("_doubled")
+    )
 
 
 def preview(pivot: DataFrame, n_dates: int = 5) -> DataFrame:

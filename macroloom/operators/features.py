@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame
 
 from macroloom.functions.numeric import binary_flag, finite, percent_change
 from macroloom.functions.sql import named
-from macroloom.operators.alignment import ALONG_PANEL, month_calendar, monthly_wide
+from macroloom.operators.alignment import ALONG_PANEL, month_bounds, month_calendar, monthly_wide
 from macroloom.operators.extracts import date_pivot, only_series
-from macroloom.operators.skew import never_broadcast
+from macroloom.operators.skew import narrowed, never_broadcast
 from macroloom.schemas import MONTH_KEY, NUMERIC_FEATURES
+from macroloom.sources.scratch import checkpointed
 
 FEATURE_INPUTS = ("DGS10", "DGS2", "TB3MS", "FEDFUNDS", "CPIAUCSL", "CPILFESL", "INDPRO", "USREC")
 
@@ -73,12 +74,30 @@ def refresh_marks(stored: DataFrame) -> DataFrame:
     )
 
 
-def incremental_window(features: DataFrame, stored: DataFrame) -> DataFrame:
-    """The rows that an incremental refresh writes: all of them for a panel never stored."""
+def incremental_features(observations: DataFrame, stored: DataFrame) -> DataFrame:
+    """The rows that an incremental refresh writes: all of them for a panel never stored.
+
+    Only the observations from a year before those months are pivoted. The panels' calendars come
+    from a narrow aggregate, and enter the pivot as two rows of no series.
+    """
+    spans = checkpointed(
+        month_bounds(observations)
+        .join(refresh_marks(stored), "panel_id", "left")
+        .selectExpr(
+            "panel_id",
+            "last_month",
+            "greatest(first_month, refresh_from) AS write_from",
+            "greatest(first_month, add_months(refresh_from, -12)) AS obs_date",
+        )
+        .where("write_from <= last_month")
+    )
+    recent = narrowed(only_series(observations, FEATURE_INPUTS), spans, "panel_id", "obs_date")
+    bounds = spans.selectExpr("panel_id", "explode(array(obs_date, last_month)) AS obs_date")
     return (
-        features.join(refresh_marks(stored), "panel_id", "left")
-        .where("refresh_from IS NULL OR month_start >= refresh_from")
-        .drop("latest_stored", "refresh_from")
+        macro_features(recent.unionByName(bounds, allowMissingColumns=True))
+        .join(spans.select("panel_id", "write_from"), "panel_id")
+        .where("month_start >= write_from")
+        .drop("write_from")
     )
 
 

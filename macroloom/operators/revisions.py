@@ -80,12 +80,22 @@ def revision_history(observations: DataFrame, accepted: DataFrame) -> DataFrame:
     return versions.unionByName(untouched, allowMissingColumns=True)
 
 
-def as_known_at(history: DataFrame, instant: datetime) -> DataFrame:
-    """The observations as they stood at an instant, for studies that must not look ahead."""
+def as_known_at(observations: DataFrame, accepted: DataFrame, instant: datetime) -> DataFrame:
+    """The observations as they stood at an instant, for studies that must not look ahead.
+
+    A stored row counts from its creation and an accepted feed row from its landing, however long
+    before it was fetched. Of the rows that count, the one fetched last wins, as in a merge.
+    """
+    stored = observations.where(f"created_at <= {literal(instant)}").selectExpr(
+        *OBSERVATION_KEY, f"{finite('obs_value')} AS obs_value"
+    )
+    landed = accepted.where(f"landed_at <= {literal(instant)}").select(
+        *OBSERVATION_KEY, "obs_value", "fetched_at", "feed_id"
+    )
     return (
-        history.where(f"valid_from <= {literal(instant)}")
+        stored.unionByName(landed, allowMissingColumns=True)
         .groupBy(*OBSERVATION_KEY)
-        .agg(*named(obs_value="max_by(obs_value, version_no)"))
+        .agg(*named(obs_value="max_by(obs_value, struct(fetched_at, feed_id))"))
     )
 
 

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from macroloom.functions.sql import literal, named
-from macroloom.operators.features import incremental_window, macro_features
+from macroloom.operators.features import incremental_features, macro_features
 from macroloom.schemas import FEATURE_DECIMAL, MONTH_KEY, NUMERIC_FEATURES
 from macroloom.sources.store import Store
 
@@ -17,9 +17,11 @@ def refresh_features(store: Store, run_time: datetime, full_refresh: bool = Fals
     older revision waits for a full refresh. Neither kind ever deletes a row.
     """
     store.features.create()
-    features = macro_features(store.observations.read())
-    if not full_refresh:
-        features = incremental_window(features, store.features.read())
+    observations = store.observations.read()
+    if full_refresh:
+        features = macro_features(observations)
+    else:
+        features = incremental_features(observations, store.features.read())
     return store_features(store, features, run_time)
 
 

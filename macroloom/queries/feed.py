@@ -64,12 +64,13 @@ def revision_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The written history table: every version of every observation, with the time it held."""
-    return publish_parquet(_history(spark, data_dir), scratch_folder(spark, "history"))
+    history = revisions.revision_history(*_stored_and_accepted(spark, data_dir))
+    return publish_parquet(history, scratch_folder(spark, "history"))
 
 
 def observations_as_known(spark: SparkSession, data_dir: str) -> DataFrame:
     """The long table as a researcher would have seen it in the middle of the quarter."""
-    return revisions.as_known_at(_history(spark, data_dir), VINTAGE_TIME)
+    return revisions.as_known_at(*_stored_and_accepted(spark, data_dir), VINTAGE_TIME)
 
 
 def missed_feature_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,6 +79,6 @@ def missed_feature_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return revisions.missed_feature_revisions(read_observations(spark, data_dir), winners)
 
 
-def _history(spark: SparkSession, data_dir: str) -> DataFrame:
+def _stored_and_accepted(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     accepted = read_judged_feed(spark, data_dir).where(feed.ACCEPTED)
-    return revisions.revision_history(read_observations(spark, data_dir), accepted)
+    return read_observations(spark, data_dir), accepted

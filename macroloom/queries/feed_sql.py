@@ -114,6 +114,8 @@ WINDOW w AS (PARTITION BY panel_id, series_id, obs_date ORDER BY origin, valid_f
 
 OBSERVATIONS_AS_KNOWN = f"""
 SELECT DISTINCT ON (panel_id, series_id, obs_date) panel_id, series_id, obs_date, obs_value
-FROM ({REVISION_HISTORY}) WHERE valid_from <= TIMESTAMPTZ '2025-02-15 00:00:00+00'
-ORDER BY version_no DESC
+FROM (SELECT panel_id, series_id, obs_date, {FINITE_VALUE} AS obs_value, created_at AS landed_at
+      FROM observations UNION ALL BY NAME {ACCEPTED_FEED})
+WHERE landed_at <= TIMESTAMPTZ '2025-02-15 00:00:00+00'
+ORDER BY fetched_at DESC NULLS LAST, feed_id DESC
 """

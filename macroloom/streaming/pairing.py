@@ -1,17 +1,20 @@
 """Matching metadata answers with the observation answers that follow, to spot unfinished syncs.
 
 A stream-stream outer join would need a watermark and so drop late rows. Instead the job logs every
-answer, without its payload, and pairs the time slots of each batch again from that log.
+answer, without its payload, and pairs the time slots of each batch again from that log. The log is
+only appended to, with a folder per day, so a batch reads just the days that it touches.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from macroloom.functions.dates import MICROS_PER_SECOND, time_slot
-from macroloom.functions.sql import literal
+from macroloom.functions.dates import MICROS_PER_SECOND, SECONDS_PER_DAY, time_slot
+from macroloom.functions.sql import listed, literal
 from macroloom.operators.payloads import HTTP_FAILED
-from macroloom.schemas import SERIES_KEY, KeyedTable
+from macroloom.schemas import SERIES_KEY, KeyedTable, Table
 from macroloom.settings import METADATA_ENDPOINT, OBSERVATIONS_ENDPOINT
+from macroloom.sources.files import read_folders
+from macroloom.sources.folders import Folder
 from macroloom.sources.store import Store
 from macroloom.streaming.runner import into_store
 
@@ -21,11 +24,7 @@ _IS_CANDIDATE = f"endpoint = {literal(OBSERVATIONS_ENDPOINT)} AND NOT {HTTP_FAIL
 
 _ANSWER = {"response_id": "bigint", "panel_id": "bigint", "series_id": "string"}
 
-_ANSWER_LOG = KeyedTable(
-    "answer_log",
-    {**_ANSWER, "fetched_at": "timestamp", "is_metadata": "boolean"},
-    key=["response_id"],
-)
+_ANSWER_LOG = Table("answer_log", {**_ANSWER, "fetched_at": "timestamp", "is_metadata": "boolean"})
 _PAIRS = KeyedTable(
     "response_pairs", {**_ANSWER, "partner_id": "bigint", "wait_us": "bigint"}, key=["response_id"]
 )
@@ -40,9 +39,10 @@ def track_pairs(responses: DataFrame, store: Store) -> DataStreamWriter:
     )
 
     def apply(batch: DataFrame) -> None:
-        log = store.table(_ANSWER_LOG)
-        log.upsert(batch.distinct())
-        store.table(_PAIRS).upsert(pair_answers(log.read(), arrived=batch))
+        log = store.folder / _ANSWER_LOG.name
+        dated = batch.selectExpr("*", f"{time_slot('fetched_at', SECONDS_PER_DAY)} AS day")
+        dated.hint("rebalance", "day").write.partitionBy("day").parquet(log.path, mode="append")
+        store.table(_PAIRS).upsert(pair_answers(answers_around(log, batch), arrived=batch))
 
     return into_store(answers, store, _PAIRS.name, apply)
 
@@ -52,6 +52,15 @@ def response_pairs(store: Store) -> DataFrame:
     return store.table(_PAIRS).read()
 
 
+def answers_around(log: Folder, arrived: DataFrame) -> DataFrame:
+    """The logged answers of the days within two waits of some. The calendar bounds those days."""
+    reach = f"INTERVAL {2 * MAX_WAIT_SECONDS} SECONDS"
+    ends = listed(time_slot(f"fetched_at {sign} {reach}", SECONDS_PER_DAY) for sign in "-+")
+    days = arrived.selectExpr(f"explode(array({ends}))").distinct().collect()
+    folders = [folder for (day,) in days if (folder := log / f"day={day}").exists()]
+    return read_folders(log.spark, folders, _ANSWER_LOG.ddl)
+
+
 def pair_answers(answers: DataFrame, arrived: DataFrame) -> DataFrame:
     """The partners of those metadata answers whose partner the ``arrived`` ones could change.
 
@@ -67,6 +76,7 @@ def pair_answers(answers: DataFrame, arrived: DataFrame) -> DataFrame:
     return (
         _in_slots(answers)
         .join(_in_slots(arrived).select(*slot_key).distinct(), slot_key, "left_semi")
+        .distinct()
         .selectExpr("*", f"{earliest} AS earliest")
         .where("is_metadata")
         .selectExpr(

@@ -1,19 +1,44 @@
 """The batch jobs: what they record, and how they behave when repeated or cut short."""
 
 import json
+import re
+import time
 from datetime import date
 from decimal import Decimal
 
 import pytest
 
+from macroloom.operators.features import incremental_features
+from macroloom.operators.usage import attributed_statements
 from macroloom.plans import intake, routines
 from macroloom.plans.refresh import refresh_features
 from macroloom.plans.sync import SyncRun, sync
-from macroloom.plans.views import publish_research_views, publish_tables
-from macroloom.schemas import API_RESPONSES, CONNECTION_LOG, OBSERVATION_FEED, SYNC_REQUESTS
+from macroloom.plans.views import publish_research_views, publish_tables, publish_usage_views
+from macroloom.schemas import (
+    API_RESPONSES,
+    CONNECTION_LOG,
+    DB_DATABASES,
+    DB_ROLES,
+    OBSERVATION_FEED,
+    STATEMENT_STATS,
+    SYNC_REQUESTS,
+)
 from macroloom.settings import DateRange
+from macroloom.sources.files import read_table
+from macroloom.sources.folders import Folder
 from macroloom.sources.store import Store
-from tests.helpers import EARLIER, NOW, at, catalog, month, monthly, observations, rows_of
+from macroloom.sources.watching import POLL_SECONDS
+from tests.helpers import (
+    EARLIER,
+    NOW,
+    at,
+    catalog,
+    executed_plan,
+    month,
+    monthly,
+    observations,
+    rows_of,
+)
 
 DATES = DateRange(end=date(2025, 3, 31))
 
@@ -176,9 +201,39 @@ def test_refreshing_an_empty_store_writes_nothing(store):
     assert store.features.folder.names() == ["_schema.sql"]
 
 
-def test_views_follow_the_tables(spark, stocked):
+def test_an_incremental_refresh_cuts_the_history_before_the_pivot(stocked, capsys):
+    fresh = incremental_features(stocked.observations.read(), stocked.features.read())
+    below_the_pivot = executed_plan(fresh, capsys).split("partial_max_by")[-1]
+    assert re.search(r"BroadcastHashJoin.*LeftSemi.*obs_date#\d+ >= _since", below_the_pivot)
+
+
+def test_usage_views_follow_their_statistics(spark, awkward_dir, tmp_path):
+    stats, roles, databases = (
+        read_table(spark, awkward_dir, table) for table in (STATEMENT_STATS, DB_ROLES, DB_DATABASES)
+    )
+    stats.write.parquet(str(tmp_path / "stats"))
+    spark.read.parquet(str(tmp_path / "stats")).createOrReplaceTempView("stats")
+    publish_usage_views(attributed_statements(spark.table("stats"), roles, databases))
+    sql = """SELECT (SELECT count(*) FROM user_query_usage),
+                    (SELECT sum(query_patterns) FROM user_usage_summary)"""
+    n_rows, _ = spark.sql(sql).first()
+    stats.write.insertInto("stats")
+    assert tuple(spark.sql(sql).first()) == (2 * n_rows, 2 * n_rows)
+
+
+def test_views_notice_a_writer_that_tells_them_nothing(spark, stocked, monkeypatch):
+    publish_tables(stocked)
+    monkeypatch.setattr("macroloom.sources.store.announce", lambda folder: None)
+    Store(stocked.folder).catalog.upsert(catalog(spark, [(1, "NEW")]))
+    deadline = time.monotonic() + 30 * POLL_SECONDS
+    while spark.table("series_catalog").count() != 3:
+        assert time.monotonic() < deadline
+
+
+def test_views_follow_a_writer_in_another_session(spark, stocked):
     publish_tables(stocked)
     publish_research_views(stocked)
+    stocked = Store(Folder(spark.newSession(), f"file:{stocked.folder.path}/"))
     sql = """SELECT (SELECT count(*) FROM observations), (SELECT count(*) FROM monthly_long),
                     (SELECT max(dgs10) FROM monthly_wide),
                     (SELECT max(spread_10y_2y) FROM monthly_features_view)"""

@@ -4,11 +4,23 @@ import pytest
 from pyspark.errors import PySparkException
 
 from macroloom.operators import alignment, extracts
-from macroloom.operators.constraints import constraint_report
+from macroloom.operators.constraints import constraint_report, table_violations
 from macroloom.operators.features import macro_features
+from macroloom.operators.revisions import as_known_at
 from macroloom.queries.research import store_constraint_check
-from macroloom.schemas import STORED_FEATURES
-from tests.helpers import assert_same_rows, catalog, day, frame, month, observations, rows_of
+from macroloom.schemas import CATALOG, OBSERVATION_KEY, STORED_FEATURES
+from tests.helpers import (
+    assert_same_rows,
+    at,
+    catalog,
+    day,
+    executed_plan,
+    frame,
+    month,
+    monthly,
+    observations,
+    rows_of,
+)
 
 
 @pytest.fixture(scope="module")
@@ -80,10 +92,11 @@ def test_features_of_a_worked_example(spark):
     )
 
 
-def test_the_pivot_refuses_two_rows_for_one_date(mixed_frequencies):
+@pytest.mark.parametrize("reading", ["*", "dgs2", "count(*)"])
+def test_the_pivot_refuses_two_rows_for_one_date(mixed_frequencies, reading):
     doubled = mixed_frequencies.union(mixed_frequencies.where("obs_date = '2020-02-28'"))
     with pytest.raises(PySparkException, match="two rows for DGS10 on 2020-02-28 in panel 1"):
-        extracts.date_pivot(doubled).collect()
+        extracts.date_pivot(doubled).selectExpr(reading).collect()
 
 
 @pytest.mark.parametrize("pivot", [extracts.date_pivot, alignment.monthly_wide])
@@ -106,6 +119,7 @@ def test_the_constraint_report_counts_each_kind_of_violation(spark, mixed_freque
     )
     assert rows_of(report.where("n_violations > 0")) == [
         ("observations", "key_unique", 4),
+        ("observations", "obs_id_unique", 4),
         ("observations", "series_catalogued", 2),
         ("series_catalog", "frequency_length", 1),
         ("series_catalog", "key_unique", 1),
@@ -115,5 +129,26 @@ def test_the_constraint_report_counts_each_kind_of_violation(spark, mixed_freque
     ]
 
 
+def test_the_constraint_report_counts_an_id_that_two_series_share(spark):
+    shared = catalog(spark, [(1, "A")]).union(catalog(spark, [(1, "B")]))
+    broken = table_violations(shared, CATALOG).where("n_violations > 0")
+    assert rows_of(broken) == [("series_catalog", "catalog_id_unique", 1)]
+
+
+def test_what_was_fetched_but_had_not_landed_was_not_known(spark, capsys):
+    stored = observations(spark, monthly(1, "A", [1, 2]))
+    deliveries = [(0, 5.0, 10, 200), (1, 6.0, 20, 30), (1, 7.0, 10, 100), (2, 8.0, 10, 101)]
+    accepted = spark.createDataFrame(
+        [
+            (1, "A", month(n), value, at(fetched), at(landed), feed_id)
+            for feed_id, (n, value, fetched, landed) in enumerate(deliveries)
+        ],
+        [*OBSERVATION_KEY, "obs_value", "fetched_at", "landed_at", "feed_id"],
+    )
+    known = as_known_at(stored, accepted, at(100))
+    assert rows_of(known, "obs_date", "obs_value") == [(month(0), 1.0), (month(1), 6.0)]
+    assert executed_plan(known, capsys).count("Exchange") == 1
+
+
 def test_the_sample_tables_keep_all_constraints(spark, sample_dir):
     assert set(rows_of(store_constraint_check(spark, sample_dir), "n_violations")) == {(0,)}

@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from macroloom.operators import skew
 from macroloom.operators.features import stored_as_doubles
 from macroloom.plans.intake import FEED_QUARANTINE
 from macroloom.plans.refresh import refresh_features
@@ -26,7 +27,7 @@ from macroloom.sources.files import table_path
 from macroloom.sources.store import Store, StoredTable
 from macroloom.streaming import activity, feed_monitors, loads, pairing
 from macroloom.streaming.runner import into_store, read_inbox, replay, run_available
-from tests.helpers import NOW, assert_matches_sql, rows_of
+from tests.helpers import NOW, assert_matches_sql, at, catalog, month, observations, rows_of
 
 
 @pytest.fixture
@@ -80,15 +81,38 @@ def test_load_feed(rough_ride, store, awkward_dir):
     assert_matches_sql(store.table(FEED_QUARANTINE).read(), awkward_dir, rejected)
 
 
-@pytest.mark.parametrize("max_listed_panels", [200, 2])
-def test_load_feed_and_features(rough_ride, store, awkward_dir, monkeypatch, max_listed_panels):
-    monkeypatch.setattr(loads, "_MAX_LISTED_PANELS", max_listed_panels)
+def test_load_feed_and_features(rough_ride, store, awkward_dir):
     store.adopt(awkward_dir, [OBSERVATIONS])
     refresh_features(store, NOW)
     rough_ride(OBSERVATION_FEED, partial(loads.load_feed_and_features, dates=RUN_DATES))
     assert_matches_sql(stored_as_doubles(store.features.read()), awkward_dir, MERGED_FEATURES)
 
 
+@pytest.mark.parametrize(("n_touched", "n_slots"), [(200, 1009), (201, 7)])
+def test_features_of_untouched_panels_are_left_alone(spark, store, monkeypatch, n_touched, n_slots):
+    monkeypatch.setattr(skew, "_SLOTS", n_slots)
+    store.catalog.upsert(catalog(spark, [(panel, "DGS10") for panel in range(210)]))
+    store.observations.upsert(observations(spark, [(n, "DGS10", month(0), 1) for n in range(210)]))
+    rows = [(n, 1, n, "DGS10", str(month(1)), "2", at(0), at(0)) for n in range(n_touched)]
+    job = partial(loads.load_feed_and_features, store=store, dates=RUN_DATES)
+    replay(spark.createDataFrame(rows, OBSERVATION_FEED.ddl), "batch_id", job)
+    written = set(rows_of(store.features.read(), "panel_id", "month_start"))
+    assert written == {(panel, month(n)) for panel in range(n_touched) for n in (0, 1)}
+
+
+def test_pairing_reads_only_the_days_around_a_batch(spark, store):
+    def answers(*rows):
+        rows = [(n, 1, "A", endpoint, at(n), 200, None) for endpoint, n in rows]
+        return spark.createDataFrame(rows, API_RESPONSES.ddl)
+
+    midnight = 5 * 86_400
+    archive = answers(("series", 0), ("series", midnight - 10), ("series/observations", midnight))
+    replay(archive, "response_id", partial(pairing.track_pairs, store=store))
+    assert rows_of(pairing.response_pairs(store), "wait_us") == [(10_000_000,), (None,)]
+    nearby = pairing.answers_around(store.folder / "answer_log", answers(("series", midnight)))
+    assert len(nearby.inputFiles()) == nearby.count() == 2
+
+
 def test_track_month_ends(rough_ride, store, awkward_dir):
     rough_ride(OBSERVATION_FEED, partial(feed_monitors.track_month_ends, dates=RUN_DATES))
     month_ends = feed_monitors.month_ends(store)
