@@ -48,6 +48,12 @@ def solve_normal_equations(gram: np.ndarray, moments: np.ndarray) -> np.ndarray:
     return np.linalg.solve(gram / scale / scale.mT, moments / scale) / scale
 
 
+def solve_factored(factors: np.ndarray, n_regressors: int) -> np.ndarray:
+    """Least squares from the R of [X Y], which doesn't square the condition number as X'X does."""
+    triangle, rotated = np.split(factors[..., :n_regressors, :], [n_regressors], axis=-1)
+    return np.linalg.solve(triangle, rotated)
+
+
 def iterate(coefficients: np.ndarray, start: np.ndarray, shocks: np.ndarray) -> np.ndarray:
     """Run the model on from the rows ``start``, one step per row of ``shocks``. Keeps ``start``."""
     order, stack = len(start), shocks.shape[:-2]

@@ -5,8 +5,8 @@ from functools import partial
 import numpy as np
 from pyspark.sql import Column, DataFrame
 
-from macroloom.functions.sql import named
-from macroloom.models.var.algebra import iterate, orthogonal_responses
+from macroloom.functions.sql import named, once
+from macroloom.models.var.algebra import orthogonal_responses
 from macroloom.models.var.data import VarSettings
 from macroloom.models.var.reports import fitted
 from macroloom.operators.packed import map_rows
@@ -31,8 +31,10 @@ def forecast(models: DataFrame, settings: VarSettings) -> DataFrame:
 def forecast_intervals(models: DataFrame, settings: VarSettings) -> DataFrame:
     """Each forecast with its standard error and 95% interval, taking the coefficients as known."""
     k = settings.width
+    paths = _forecast_paths(models, settings, "impact")
+    kernel = partial(_forecast_errors, width=k, horizon=settings.horizon)
     return (
-        _forecast_paths(models, settings)
+        map_rows(paths, kernel, ["coefficients", "impact"], "error array<double>")
         .selectExpr("*", "posexplode(point) AS (cell, forecast)")
         .selectExpr(
             "panel_id",
@@ -102,25 +104,27 @@ def stability(models: DataFrame, settings: VarSettings) -> DataFrame:
 
 
 def _forecast_paths(models: DataFrame, settings: VarSettings, *kept: str) -> DataFrame:
-    inputs = ["history", "lag_order", "coefficients", "impact"]
-    kernel = partial(_forecast, width=settings.width, horizon=settings.horizon)
-    outputs = "point array<double>, error array<double>"
-    return map_rows(fitted(models, *kept, *inputs), kernel, inputs, outputs)
-
-
-def _forecast(
-    history: np.ndarray,
-    order: int,
-    coefficients: np.ndarray,
-    impact: np.ndarray,
-    width: int,
-    horizon: int,
+    """Add ``point``, the forecast rows end to end. It is a short recursion, so it stays in SQL."""
+    k = settings.width
+    lagged = f"path[size(path) - int(term DIV {k} + 1) * {k} + term % {k}]"
+    prediction = f"""reduce(
+        slice(sequence(0, lag_order * {k}), 1, lag_order * {k}), coefficients[equation],
+        (total, term) -> total + coefficients[(term + 1) * {k} + equation] * {lagged})"""
+    point = f"""reduce(
+        sequence(1, {settings.horizon}), slice(history, -(lag_order + 1) * {k}, size(history)),
+        (path, step) -> concat(path, transform(sequence(0, {k - 1}), equation -> {prediction})),
+        path -> slice(path, -{settings.horizon * k}, {settings.horizon * k}))"""
+    rows = fitted(models, *kept, "history", "lag_order", "coefficients")
+    return rows.selectExpr("* EXCEPT (history)", once(point, "point"))
+
+
+def _forecast_errors(
+    coefficients: np.ndarray, impact: np.ndarray, width: int, horizon: int
 ) -> dict[str, np.ndarray]:
-    history, coefficients = history.reshape(-1, width), coefficients.reshape(-1, width)
-    path = iterate(coefficients, history[len(history) - order :], np.zeros((horizon, width)))
-    responses = orthogonal_responses(coefficients, impact.reshape(width, width), horizon - 1)
-    variance = np.square(responses).sum(axis=2).cumsum(axis=0)
-    return {"point": path[order:].ravel(), "error": np.sqrt(variance).ravel()}
+    responses = orthogonal_responses(
+        coefficients.reshape(-1, width), impact.reshape(width, width), horizon - 1
+    )
+    return {"error": np.sqrt(np.square(responses).sum(axis=2).cumsum(axis=0)).ravel()}
 
 
 def _trace_shocks(

@@ -36,8 +36,8 @@ def fit_panels(histories: DataFrame, settings: VarSettings) -> DataFrame:
     The order with the least AIC is fitted again on all the rows that it can use. A panel without
     a fit has null model columns and doesn't affect the others.
     """
-    rows = histories.selectExpr("*", "history AS _history")
-    return map_rows(rows, partial(_fit, settings=settings), ["_history"], _MODEL_COLUMNS)
+    fit = partial(_fit, settings=settings)
+    return map_rows(histories, fit, ["history"], _MODEL_COLUMNS, keep_inputs=True)
 
 
 def fit_pooled(histories: DataFrame, settings: VarSettings) -> DataFrame:

@@ -1,6 +1,7 @@
 """Judging models by fitting them many times: out of sample, and on resampled residuals."""
 
 from functools import partial
+from itertools import accumulate
 from typing import Any
 
 import numpy as np
@@ -13,7 +14,7 @@ from macroloom.models.var.algebra import (
     iterate,
     orthogonal_responses,
     shock_impact,
-    solve_normal_equations,
+    solve_factored,
 )
 from macroloom.models.var.data import VarSettings
 from macroloom.models.var.dynamics import RESPONSE_MONTHS, response_labels
@@ -101,15 +102,18 @@ def _one_step_errors(
     if scores is None:
         return {}
     order = int(scores.argmin())
-    # A shift changes no forecast error, and it keeps the normal equations well conditioned.
+    # A shift changes no forecast error, and it keeps the lags apart from the constant.
     history = history - history[:first_origin].mean(axis=0)
     x, y = design(history, order)
 
-    # Running sums of cross-products give the fit at every origin in one stacked solve.
-    seen = slice(first_origin - order - 1, -1)
-    grams = np.cumsum(x[:, :, None] * x[:, None, :], axis=0)[seen]
-    moments = np.cumsum(x[:, :, None] * y[:, None, :], axis=0)[seen]
-    estimates = solve_normal_equations(grams, moments)
+    # The factor of the rows so far stands for them all, so each origin adds only one row to it.
+    rows, n_seen = np.hstack([x, y]), first_origin - order
+    factors = accumulate(
+        rows[n_seen:-1],
+        lambda factor, row: np.linalg.qr(np.vstack([factor, row]), mode="r"),
+        initial=np.linalg.qr(rows[:n_seen], mode="r"),
+    )
+    estimates = solve_factored(np.array(list(factors)), x.shape[1])
     actual = history[first_origin:]
     errors = actual - np.einsum("tm,tmk->tk", x[first_origin - order :], estimates)
 
@@ -143,16 +147,21 @@ def _bootstrap(
     residuals *= np.sqrt(n_rows / (n_rows - n_regressors))
 
     draws = np.random.default_rng(seed).integers(n_rows, size=(replications, n_rows))
-    x, y = design(iterate(coefficients, history[:order], residuals[draws]), order)
-    estimates = solve_normal_equations(x.mT @ x, x.mT @ y)
-    impacts = shock_impact(np.linalg.qr(y - x @ estimates, mode="r"), n_rows - n_regressors)
-    traced = orthogonal_responses(estimates, impacts, horizon)
-
-    samples = np.sort(traced.reshape(replications, -1).T)
+    rebuilt = iterate(coefficients, history[:order], residuals[draws])
+    factors = np.linalg.qr(np.concatenate(design(rebuilt, order), axis=-1), mode="r")
+    # A replication that overflows, or that draws too few different rows, has no fit.
+    pivots = np.einsum("rii->ri", factors)[:, :n_regressors]
+    factors = factors[np.isfinite(factors).all(axis=(1, 2)) & pivots.all(axis=1)]
+    point = orthogonal_responses(coefficients, impact.reshape(width, width), horizon).ravel()
+    if len(factors) < 2:
+        return {"impulse_response": point}
+
+    impacts = shock_impact(factors[:, n_regressors:, n_regressors:], n_rows - n_regressors)
+    traced = orthogonal_responses(solve_factored(factors, n_regressors), impacts, horizon)
+    samples = np.sort(traced.reshape(len(factors), -1).T)
     lower, upper = np.quantile(samples, [(1 - coverage) / 2, (1 + coverage) / 2], axis=1)
-    point = orthogonal_responses(coefficients, impact.reshape(width, width), horizon)
     return {
-        "impulse_response": point.ravel(),
+        "impulse_response": point,
         "lower_bound": lower,
         "upper_bound": upper,
         "std_error": samples.std(axis=1, ddof=1),

@@ -24,6 +24,8 @@ from macroloom.functions.sql import listed, named
 _CHUNK_ROWS = 1024
 _CHUNK_BYTES = 2 << 20
 
+Kernel = Callable[..., Mapping[str, Any]]
+
 
 @dataclass(frozen=True)
 class Ragged:
@@ -86,14 +88,14 @@ def spread(rows: DataFrame, *key: str) -> DataFrame:
 
 
 def map_chunks(
-    rows: DataFrame, kernel: Callable[..., Mapping[str, Any]], inputs: Sequence[str], outputs: str
+    rows: DataFrame, kernel: Kernel, inputs: Sequence[str], outputs: str, keep_inputs: bool = False
 ) -> DataFrame:
     """Replace the columns ``inputs`` by ``outputs`` (a DDL string), many rows per kernel call.
 
     The kernel takes one argument per input and returns the outputs by name. Array columns are
     `Ragged`, and other columns are numpy arrays. NaN comes back as null.
     """
-    kept = [field for field in rows.schema if field.name not in inputs]
+    kept = [field for field in rows.schema if keep_inputs or field.name not in inputs]
     kept_names = [field.name for field in kept]
     added = StructType.fromDDL(outputs)
     arrow_types = {field.name: to_arrow_type(field.dataType) for field in added}
@@ -110,7 +112,7 @@ def map_chunks(
 
 
 def map_rows(
-    rows: DataFrame, kernel: Callable[..., Mapping[str, Any]], inputs: Sequence[str], outputs: str
+    rows: DataFrame, kernel: Kernel, inputs: Sequence[str], outputs: str, keep_inputs: bool = False
 ) -> DataFrame:
     """Like `map_chunks` with one row per kernel call. Outputs that it leaves out are null."""
     names = StructType.fromDDL(outputs).names
@@ -119,7 +121,7 @@ def map_rows(
         results = [kernel(*arguments) for arguments in zip(*columns, strict=True)]
         return {name: [result.get(name) for result in results] for name in names}
 
-    return map_chunks(rows, row_by_row, inputs, outputs)
+    return map_chunks(rows, row_by_row, inputs, outputs, keep_inputs)
 
 
 def _chunks(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:

@@ -335,6 +335,22 @@ def test_nearly_singular_and_explosive_panels_stop_no_report(spark):
         assert not any(None in row for row in rows_of(report(models, TWO_VARIABLES)))
 
 
+@pytest.mark.parametrize("noise", [1e-6, 1e-7, 1e-8])
+def test_backtest_of_nearly_equal_series_equals_least_squares(spark, folder, noise):
+    changes = simulated(6, 100, np.zeros((2, 2))) @ [[1, 1], [0, noise]]
+    for t in range(1, len(changes)):
+        changes[t] += 0.8 * changes[t - 1]
+    rows = observations(spark, panel_with_changes(1, changes))
+    (_, p, first), (_, _, second) = rows_of(
+        run_backtest(rows, TWO_VARIABLES, folder, 40), "variable_name", "lag_order", "rmse"
+    )
+    y = np.diff(np.cumsum(changes, axis=0), axis=0, prepend=0)
+    x = regressors(y, p, p)
+    errors = [y[t] - x[t - p] @ np.linalg.lstsq(x[: t - p], y[p:t])[0] for t in range(40, 100)]
+    assert p > 0
+    assert [first, second] == pytest.approx(np.sqrt(np.square(errors).mean(axis=0)), rel=1e-6)
+
+
 def test_bootstrap_bands_cover_the_true_responses_and_repeat(spark):
     weights = np.array([[0.5, 0.2], [-0.3, 0.4]])
     rows = [row for n in range(60) for row in panel_with_changes(n, simulated(n, 250, weights))]
