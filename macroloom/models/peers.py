@@ -5,8 +5,8 @@ two blocks is compared in one task by matrix products. Only what passes the thre
 """
 
 import math
-from collections.abc import Callable
 from functools import partial
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -20,13 +20,16 @@ from macroloom.functions.sql import named
 from macroloom.operators.components import connected_components
 from macroloom.operators.ordering import with_position
 from macroloom.operators.packed import Ragged, map_chunks, pack, spread
-from macroloom.operators.skew import with_group_totals
+from macroloom.operators.skew import never_broadcast, with_group_totals
 from macroloom.sources.scratch import checkpointed
 
-BLOCK_PANELS = 1024
+# A block is copied once for every other that it faces, so larger blocks mean fewer copies.
+BLOCK_PANELS = 8192
+# A task multiplies this many panels with as many at a time, and hashing aims at such buckets.
+SLICE_PANELS = 1024
 
-# The chance that hashing misses a pair that lies exactly at the threshold.
-_MISS_RATE = 0.01
+# Fewer hyperplanes would hardly separate anything.
+_MIN_BITS = 3
 # A variance below this share of the mean square is what cancellation leaves of a constant.
 _CANCELLATION = 1e-13
 
@@ -40,20 +43,27 @@ def comoving_groups(
     """Group the panels that are linked, directly or through others, by correlated ``change``.
 
     Each pair is correlated over its own shared months, which no hash can anticipate, so this exact
-    result takes every tile: arithmetic grows with the square of the panels. Output doesn't,
-    because a tile gives one row per panel, with its number of links and its group in that tile.
+    result takes every tile whose blocks overlap in time: arithmetic grows with the square of the
+    panels. A block travels as one row, and a tile gives at most one row per panel, with its number
+    of links and its group in that tile.
     """
     panels = _vectors(changes, min_months)
-    n_blocks = max(1, math.ceil(panels.count() / block_panels))
     # Blocks go by age, so that a few long histories don't widen the matrices of every tile.
     by_age = with_position(panels, [F.expr("month[0]"), "panel_id"], "place")
-    block = f"(place - 1) DIV {block_panels}"
-    per_tile = _compare_in_tiles(
-        by_age.select("*", *named(band="0", bucket="0", n_blocks=str(n_blocks), block=block)),
-        partial(_link_tile, threshold=threshold, min_months=min_months),
-        "panel_id bigint, tile_root bigint, n_links bigint",
+    blocks = checkpointed(
+        by_age.selectExpr("*", f"(place - 1) DIV {block_panels} AS block")
+        .groupBy("block")
+        .applyInArrow(_pack_block, "block bigint, first int, last int, ids binary, matrix binary")
+    )
+    copies = _tiles_that_overlap(blocks, min_months).join(never_broadcast(blocks), "block")
+    per_tile = checkpointed(
+        spread(copies, "low", "high")
+        .groupBy("low", "high")
+        .applyInArrow(
+            lambda tile: _link_tile(tile, threshold, min_months),
+            "panel_id bigint, tile_root bigint, n_links bigint",
+        )
     )
-    per_tile = checkpointed(per_tile)
     roots = connected_components(per_tile.selectExpr("panel_id AS a", "tile_root AS b"))
     members = (
         panels.selectExpr("panel_id", "panel_id AS root", "0L AS n_links")
@@ -70,37 +80,47 @@ def similar_pairs(
     changes: DataFrame,
     threshold: float = 0.7,
     min_months: int = 60,
-    block_panels: int = BLOCK_PANELS,
+    recall: float = 0.99,
+    block_panels: int = SLICE_PANELS,
 ) -> DataFrame:
     """Nearly all pairs of panels whose ``change`` vectors have a cosine of ``threshold`` or more.
 
-    Random hyperplanes (Charikar, 2002) sort the panels into buckets of about one block, in enough
-    independent bands to find 99% of the hardest pairs. Every candidate is then verified exactly.
-    Few panels need no hyperplane, and then nothing is missed. An overfull bucket is tiled.
+    At every size, random hyperplanes (Charikar, 2002) sort the panels into buckets of at most about
+    one block. There are enough independent bands to find a pair at exactly the threshold with the
+    probability ``recall``. Every candidate is verified exactly, and an overfull bucket is tiled.
     """
-    if not 0 < threshold < 1:
-        raise ValueError("the threshold must lie between 0 and 1")
+    if not (0 < threshold < 1 and 0 < recall < 1):
+        raise ValueError("the threshold and the recall must lie between 0 and 1")
     panels = _vectors(changes, min_months).where("exists(value, x -> x != 0)")
-    n_bits = math.ceil(math.log2(max(1, panels.count() / block_panels)))
+    n_bits = math.ceil(math.log2(max(2**_MIN_BITS, panels.count() / block_panels)))
     collision = (1 - math.acos(threshold) / math.pi) ** n_bits
-    n_bands = math.ceil(math.log(_MISS_RATE) / math.log1p(-collision)) if n_bits else 1
+    n_bands = math.ceil(math.log1p(-recall) / math.log1p(-collision))
 
-    signed = map_chunks(
-        panels.selectExpr("*", "month AS _month", "value AS _value"),
-        partial(_signatures, n_bands=n_bands, n_bits=n_bits),
-        ["_month", "_value"],
-        "signature array<bigint>",
+    sign = partial(_signatures, n_bands=n_bands, n_bits=n_bits)
+    signed = checkpointed(
+        map_chunks(panels, sign, ["month", "value"], "signature array<bigint>", keep_inputs=True)
+    )
+    # Only ids are dealt into buckets and tiles. The vectors join them for the last shuffle.
+    placed = signed.selectExpr("panel_id", "posexplode(signature) AS (band, bucket)")
+    tile_key = ["band", "bucket", "low", "high"]
+    seats = (
+        with_group_totals(placed, ["band", "bucket"], "panel_id", n_panels=("sum", "1"))
+        .selectExpr("*", f"ceil(n_panels / {2 * block_panels}) AS n_blocks")
+        .selectExpr("*", "explode(sequence(0, n_blocks - 1)) AS facing")
+        .selectExpr("*", "pmod(xxhash64(panel_id), n_blocks) AS block")
+        .selectExpr("*", "least(block, facing) AS low", "greatest(block, facing) AS high")
+        .select("panel_id", "block", *tile_key)
     )
-    placed = checkpointed(signed).selectExpr("*", "posexplode(signature) AS (band, bucket)")
-    placed = with_group_totals(placed, ["band", "bucket"], "panel_id", n_panels=("sum", "1"))
-    return _compare_in_tiles(
-        placed.selectExpr(
-            "*",
-            f"ceil(n_panels / {block_panels}) AS n_blocks",
-            "pmod(xxhash64(panel_id), n_blocks) AS block",
-        ),
-        partial(_match_tile, threshold=threshold),
-        "panel_a bigint, panel_b bigint, similarity double",
+    vectors = never_broadcast(signed.drop("signature"))
+    return (
+        spread(seats.join(vectors, "panel_id"), *tile_key)
+        .groupBy(*tile_key)
+        .applyInArrow(
+            lambda tile: _match_tile(tile, threshold),
+            "panel_a bigint, panel_b bigint, similarity double",
+        )
+        .groupBy("panel_a", "panel_b")
+        .agg(*named(similarity="max(similarity)"))
     )
 
 
@@ -109,27 +129,25 @@ def _vectors(changes: DataFrame, min_months: int) -> DataFrame:
     return checkpointed(panels.where(f"size(value) >= {min_months}"))
 
 
-def _compare_in_tiles(
-    panels: DataFrame, compare: Callable[[pa.Table, pa.Table, np.ndarray], dict], schema: str
-) -> DataFrame:
-    """Call ``compare(left, right, fresh)`` for every two blocks of each bucket.
-
-    A panel names its ``band``, ``bucket`` and ``block``, and the ``n_blocks`` of that bucket.
-    ``fresh`` marks the pairs to consider, so that a block facing itself counts each pair once.
-    """
-
-    def run(tile: pa.Table) -> pa.Table:
-        in_left = pc.equal(tile["block"], tile["low"])
-        left, right = tile.filter(in_left), tile.filter(pc.invert(in_left))
-        if tile["low"][0] == tile["high"][0]:
-            return pa.table(compare(left, left, np.tri(left.num_rows, k=-1, dtype=bool)))
-        return pa.table(compare(left, right, np.ones((left.num_rows, right.num_rows), dtype=bool)))
-
-    tile_key = ["band", "bucket", "low", "high"]
-    copies = panels.selectExpr("*", "explode(sequence(0, n_blocks - 1)) AS facing").selectExpr(
-        "*", "least(block, facing) AS low", "greatest(block, facing) AS high"
+def _pack_block(panels: pa.Table) -> pa.Table:
+    """One row with the centred panels by the months from ``first`` to ``last``, NaN if absent."""
+    month, value = (Ragged.from_arrow(panels[name].combine_chunks()) for name in ("month", "value"))
+    first, last = month.values.min(keepdims=True), month.values.max(keepdims=True)
+    matrix = _dense(month, value, np.arange(first[0], last[0] + 1))
+    matrix -= np.nanmean(matrix, axis=1, keepdims=True)
+    packed = {"ids": [panels["panel_id"].to_numpy().tobytes()], "matrix": [matrix.tobytes()]}
+    return pa.table({"block": panels["block"][:1], "first": first, "last": last, **packed})
+
+
+def _tiles_that_overlap(blocks: DataFrame, min_months: int) -> DataFrame:
+    """A row for each ``block`` of the tiles ``low``, ``high`` that can share enough months."""
+    earlier = blocks.selectExpr("block AS low", "last AS low_last")
+    return (
+        blocks.selectExpr("block AS high", "first", "last", "explode(sequence(0, block)) AS low")
+        .join(earlier, "low")
+        .where(f"least(last, low_last) - first + 1 >= {min_months}")
+        .selectExpr("low", "high", "explode(array_distinct(array(low, high))) AS block")
     )
-    return spread(copies, *tile_key).groupBy(*tile_key).applyInArrow(run, schema)
 
 
 def _on_common_months(*blocks: pa.Table) -> list[np.ndarray]:
@@ -148,14 +166,33 @@ def _dense(month: Ragged, value: Ragged, calendar: np.ndarray) -> np.ndarray:
     return matrix
 
 
-def _link_tile(
-    left: pa.Table, right: pa.Table, fresh: np.ndarray, threshold: float, min_months: int
-) -> dict[str, np.ndarray]:
-    x, y = (m - np.nanmean(m, axis=1, keepdims=True) for m in _on_common_months(left, right))
-    rows, columns = _correlated(x, y, fresh, threshold, min_months)
-    ends = np.array([left["panel_id"].to_numpy()[rows], right["panel_id"].to_numpy()[columns]])
-    ids, (a, b), n_links = np.unique(ends, return_inverse=True, return_counts=True)
-    return {"panel_id": ids, "tile_root": ids[_roots(len(ids), a, b)], "n_links": n_links}
+def _link_tile(tile: pa.Table, threshold: float, min_months: int) -> pa.Table:
+    """Compare a block with itself or with a younger one, slice by slice."""
+    blocks = tile.sort_by("block").to_pylist()
+    start, end = blocks[-1]["first"], min(block["last"] for block in blocks) + 1
+    ids = np.concatenate([np.frombuffer(block["ids"], np.int64) for block in blocks])
+
+    def shared_months(block: dict) -> np.ndarray:
+        matrix = np.frombuffer(block["matrix"]).reshape(-1, block["last"] + 1 - block["first"])
+        return matrix[:, start - block["first"] : end - block["first"]]
+
+    x, y = shared_months(blocks[0]), shared_months(blocks[-1])
+    nodes = np.arange(len(ids))
+    left, right = nodes[: len(x)], nodes[-len(y) :]
+    root, n_links = nodes, np.zeros(len(ids), np.int64)
+    for i, j in product(_slices(len(x)), _slices(len(y))):
+        fresh = left[i, None] < right[j]
+        if fresh.any():
+            rows, columns = _correlated(x[i], y[j], fresh, threshold, min_months)
+            a, b = left[i][rows], right[j][columns]
+            n_links += np.bincount(np.concatenate([a, b]), minlength=len(ids))
+            root = _roots(len(ids), root[a], root[b])[root]
+    linked = pa.table({"panel_id": ids, "tile_root": ids[root], "n_links": n_links})
+    return linked.filter(n_links > 0)
+
+
+def _slices(n_panels: int) -> list[slice]:
+    return [slice(start, start + SLICE_PANELS) for start in range(0, n_panels, SLICE_PANELS)]
 
 
 def _correlated(
@@ -202,20 +239,13 @@ def _signatures(month: Ragged, value: Ragged, n_bands: int, n_bits: int) -> dict
     return {"signature": list(buckets)}
 
 
-def _match_tile(
-    left: pa.Table, right: pa.Table, fresh: np.ndarray, threshold: float
-) -> dict[str, np.ndarray]:
+def _match_tile(tile: pa.Table, threshold: float) -> pa.Table:
+    left, right = (tile.filter(pc.equal(tile["block"], tile[end])) for end in ("low", "high"))
     x, y = (np.nan_to_num(matrix) for matrix in _on_common_months(left, right))
     cosine = x @ y.T / np.outer(np.linalg.norm(x, axis=1), np.linalg.norm(y, axis=1))
-    rows, columns = np.nonzero(fresh & (cosine >= threshold))
-
-    # A pair belongs to the first band in which it shares a bucket, so it is reported only once.
-    if len(rows):
-        ours, theirs = (np.stack(block["signature"].to_numpy()) for block in (left, right))
-        for band in range(left["band"][0].as_py()):
-            unseen = ours[rows, band] != theirs[columns, band]
-            rows, columns = rows[unseen], columns[unseen]
-
+    if tile["low"][0] == tile["high"][0]:
+        cosine = np.tril(cosine, -1)
+    rows, columns = np.nonzero(cosine >= threshold)
     a, b = left["panel_id"].to_numpy()[rows], right["panel_id"].to_numpy()[columns]
-    similarity = np.minimum(cosine[rows, columns], 1)
-    return {"panel_a": np.minimum(a, b), "panel_b": np.maximum(a, b), "similarity": similarity}
+    pairs = {"panel_a": np.minimum(a, b), "panel_b": np.maximum(a, b)}
+    return pa.table({**pairs, "similarity": np.minimum(cosine[rows, columns], 1)})

@@ -208,11 +208,19 @@ def test_comoving_groups_join_up_across_tiles(spark, many_panels):
     assert_same_rows(rows_of(groups), groups_by_brute_force(many_panels))
 
 
+def test_comoving_groups_join_up_across_slices(spark, many_panels, monkeypatch):
+    monkeypatch.setattr(peers, "SLICE_PANELS", 30)
+    later = [(panel + 1000, on.replace(on.year + 6), x) for panel, on, x in many_panels]
+    changes = spark.createDataFrame(many_panels + later, ["panel_id", "month_start", "change"])
+    expected = groups_by_brute_force(many_panels) + groups_by_brute_force(later)
+    assert_same_rows(rows_of(peers.comoving_groups(changes, block_panels=80)), expected)
+
+
 def test_similar_panels(spark, data_dir):
     expected = pairs_by_brute_force(stored_changes(data_dir, "DGS10", "first_difference"))
     found = rows_of(cycles.approx_similar_panels(spark, data_dir))
-    assert expected
-    assert_same_rows(found, [(*pair, cosine) for pair, cosine in expected.items()])
+    assert len({row[:2] for row in found}) == len(found) >= 0.97 * len(expected) > 0
+    assert_same_rows(found, [(a, b, expected[a, b]) for a, b, _ in found])
 
 
 def test_hashing_finds_nearly_all_similar_panels_once(spark, many_panels):
