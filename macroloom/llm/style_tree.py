@@ -271,7 +271,11 @@ def _main_branch(branch: _Branch, min_importance: float) -> _Branch:
     """Go down to the heaviest branch for as long as that leaves nothing of the article behind."""
 
     def pull(child: _Branch) -> float:
-        return child.weight + child.is_declared * (_DECLARED_BONUS * child.weight + _SHORT_ARTICLE)
+        """Much text under a headline is an article even if every page has the same."""
+        n_plain = child.n_chars - child.n_linked
+        is_titled = child.has_headline and n_plain > _SHORT_ARTICLE
+        weight = max(child.weight, is_titled * min_importance * n_plain)
+        return weight + child.is_declared * (_DECLARED_BONUS * weight + _SHORT_ARTICLE)
 
     while branch.children and branch.role != ARTICLE:
         best = max(reversed(branch.children), key=pull)
