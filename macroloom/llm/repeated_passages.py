@@ -130,14 +130,15 @@ class _Shard:
         different, kind, counts = np.unique(fingerprints, return_inverse=True, return_counts=True)
         first = np.full(len(different), len(places))
         np.minimum.at(first, kind, np.arange(len(places)))
-        before = np.where(np.diff(places, prepend=-2) == 1, np.roll(kind, 1), -1)
+        document = owners_of(self._words.offsets)[places]
+        before = np.where(np.diff(document, prepend=-1) == 0, np.roll(kind, 1), -1)
         continues = (before[first] >= 0) & (counts[before[first]] == counts)
         continues[kind[before != before[first][kind]]] = False
         places = places[first]
         is_shared = pc.is_in(self._anchors(hashes)[places], shared["anchor"])
         windows = {
             "fingerprint": different,
-            "id": self._documents["id"].to_numpy()[owners_of(self._words.offsets)[places]],
+            "id": self._documents["id"].to_numpy()[document[first]],
             "reader": pa.repeat(self._number, len(places)),
             "place": places.astype(np.int32),
             "repeats": counts > 1,
