@@ -6,14 +6,15 @@ import os
 from collections.abc import Callable, Sequence
 from dataclasses import fields
 from datetime import UTC, date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from macroloom import schemas
 from macroloom.models.var.data import VarSettings
 from macroloom.operators import constraints, coverage, extracts
-from macroloom.plans import routines, views
-from macroloom.plans.intake import QUARANTINES
+from macroloom.plans import accounts, routines, views
+from macroloom.plans.intake import QUARANTINES, load_batches
 from macroloom.plans.modelling import run_backtest, run_var_study
 from macroloom.plans.refresh import refresh_features
 from macroloom.plans.sync import SyncRun, listed_requests
@@ -22,7 +23,7 @@ from macroloom.queries.registry import QUERIES
 from macroloom.session import get_session
 from macroloom.settings import HISTORY_START, RESEARCH_DATABASE, RESEARCH_SERIES, DateRange
 from macroloom.sources.database import DatabaseSource, import_table
-from macroloom.sources.files import export_csv, publish_parquet
+from macroloom.sources.files import export_csv, publish_parquet, read_table
 from macroloom.sources.folders import Editions, Folder, current_content
 from macroloom.sources.service import FetchSettings, HttpService, fetch_series
 from macroloom.sources.store import Store
@@ -122,6 +123,20 @@ def _update(spark: SparkSession, args: argparse.Namespace) -> None:
     )
 
 
+def _load(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Load a feed into the store, each of its batches whole or not at all."""
+    feed = _read(spark, args.feed, schemas.OBSERVATION_FEED)
+    counts = load_batches(_store(spark, args), feed, _dates(args))
+    print(f"Submitted {counts.n_submitted} observations; refused {counts.n_quarantined} batches")
+
+
+def _usage(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Load a data folder's accounts, statement statistics and log lines into the store."""
+    store, read = _store(spark, args, may_be_new=True), partial(read_table, spark, args.data_dir)
+    accounts.load_accounts(store, read(schemas.DB_ROLES), read(schemas.DB_DATABASES))
+    accounts.load_usage(store, read(schemas.STATEMENT_STATS), read(schemas.CONNECTION_LOG))
+
+
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a streaming job over the Parquet files that land in a folder."""
     job, table, is_dated = _STREAMS[args.job]
@@ -147,6 +162,12 @@ def _check(spark: SparkSession, args: argparse.Namespace) -> None:
         _show(report.where("n_violations > 0"), args)
 
 
+def _lookup(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Show the stored values of some series, of some dates, or both."""
+    rows = extracts.lookup(_store(spark, args).observations.read(), args.series, _dates(args))
+    _show(rows.orderBy(*schemas.OBSERVATION_KEY), args)
+
+
 def _pivot(spark: SparkSession, args: argparse.Namespace) -> None:
     """Preview some series side by side, by raw date."""
     pivot = extracts.date_pivot(_store(spark, args).observations.read(), args.series)
@@ -168,6 +189,8 @@ def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
     views.publish_research_views(store)
     if args.usage_dir:
         views.publish_usage_views(read_statements(spark, args.usage_dir, args.database))
+    else:
+        accounts.publish_account_views(store, args.database)
     _show(spark.sql(args.statement), args)
 
 
@@ -223,6 +246,9 @@ def _parser() -> argparse.ArgumentParser:
     command("resume", _resume, *writing)
     command("features", _features, *writing).add_argument("--full-refresh", action="store_true")
     command("update", _update, *writing, _range_arguments).add_argument("feed", help="Parquet rows")
+    load = command("load", _load, _store_argument, _range_arguments)
+    load.add_argument("feed", help="Parquet rows")
+    command("usage", _usage, _store_argument).add_argument("data_dir")
 
     stream = command("stream", _stream, _store_argument, _range_arguments)
     stream.add_argument("job", choices=_STREAMS)
@@ -230,13 +256,14 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--every", help="such as '5 minutes'; by default, catch up and stop")
 
     command("check", _check, _store_argument).add_argument("--constraints", action="store_true")
+    command("lookup", _lookup, _store_argument, _range_arguments).add_argument("series", nargs="*")
     pivot = command("pivot", _pivot, _store_argument)
     pivot.add_argument("series", nargs="*", default=RESEARCH_SERIES)
     command("export", _export, _store_argument, _output_argument)
 
     sql = command("sql", _sql, _store_argument)
     sql.add_argument("statement")
-    sql.add_argument("--usage-dir", help="a data folder with statement statistics, for usage views")
+    sql.add_argument("--usage-dir", help="a data folder to take the usage views from instead")
     sql.add_argument("--database", default=RESEARCH_DATABASE)
 
     var = command("var", _var, _store_argument, _output_argument)

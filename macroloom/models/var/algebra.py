@@ -18,6 +18,15 @@ def design(history: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([np.ones_like(responses[..., :1]), *lags], axis=-1), responses
 
 
+def has_full_rank(factors: np.ndarray) -> np.ndarray:
+    """Whether the columns behind the R of a QR are finite, and independent beyond rounding."""
+    lengths = np.linalg.norm(factors, axis=-2, keepdims=True)
+    is_sound = np.isfinite(lengths) & (lengths > _RANK_TOLERANCE)
+    scaled = np.divide(factors, lengths, out=np.zeros_like(factors), where=is_sound)
+    n_strong = (np.linalg.svd(scaled, compute_uv=False) >= _RANK_TOLERANCE).sum(axis=-1)
+    return n_strong == factors.shape[-1]
+
+
 def aic_by_order(history: np.ndarray, max_lag: int) -> np.ndarray | None:
     """The AIC of the orders 0 to ``max_lag`` on common rows, or None if the design is singular.
 
@@ -25,11 +34,8 @@ def aic_by_order(history: np.ndarray, max_lag: int) -> np.ndarray | None:
     """
     width = history.shape[1]
     columns = np.hstack(design(history, max_lag))
-    lengths = np.linalg.norm(columns, axis=0)
-    if not np.all(np.isfinite(lengths) & (lengths > _RANK_TOLERANCE)):
-        return None
     factor = np.linalg.qr(columns, mode="r")
-    if np.linalg.svd(factor / lengths, compute_uv=False)[-1] < _RANK_TOLERANCE:
+    if not has_full_rank(factor):
         return None
 
     n_rows, sizes = len(columns), range(1, width * max_lag + 2, width)

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from macroloom.functions.dates import time_slot
 from macroloom.functions.parsing import ISO_DATE
 from macroloom.functions.sql import named, once
-from macroloom.operators.skew import with_neighbours
+from macroloom.operators.skew import never_broadcast, with_neighbours
 
 # The servers' line format. The application may hold spaces and ends at the first " client=".
 _LOG_LINE = (
@@ -80,3 +80,32 @@ def sessions(events: DataFrame) -> DataFrame:
         f"IF({closes}, next.logged_at, NULL) AS ended_at",
         "unix_millis(ended_at) - unix_millis(started_at) AS duration_ms",
     )
+
+
+def session_concurrency(spans: DataFrame) -> DataFrame:
+    """Per user, the most sessions open at once, and the milliseconds with at least one and two.
+
+    A session is open from its start until just before its end, and never if it has no end. Each
+    hour of a user is swept on its own, from the number of sessions that earlier hours left open.
+    """
+    steps = (
+        spans.where("username IS NOT NULL AND ended_at IS NOT NULL")
+        .selectExpr("username", "stack(2, started_at, 1, ended_at, -1) AS (instant, change)")
+        .groupBy("username", "instant", *named(slot=time_slot("instant", _SLOT_SECONDS)))
+        .agg(*named(change="sum(change)"))
+    )
+    left_open = "sum(sum(change)) OVER (PARTITION BY username ORDER BY slot) - sum(change)"
+    slots = steps.groupBy("username", "slot").agg(*named(left_open=left_open))
+    n_open = "left_open + sum(change) OVER (PARTITION BY username, slot ORDER BY instant)"
+
+    def time_with(n: int) -> str:
+        """The instants at which the count falls below ``n``, less those at which it gets there."""
+        return f"sum(unix_millis(instant) * (int(n_open - change >= {n}) - int(n_open >= {n})))"
+
+    totals = named(peak_sessions="max(n_open)", connected_ms=time_with(1), overlap_ms=time_with(2))
+    return (
+        steps.join(never_broadcast(slots), ["username", "slot"])
+        .selectExpr("*", f"{n_open} AS n_open")
+        .groupBy("username")
+        .agg(*totals)
+    )

@@ -53,7 +53,8 @@ def broken_by_batch(
     checks = {name: sql for column in given for name, sql in _column_checks(table, column).items()}
     if referenced is not None:
         key = table.references.key
-        rows = lookup_join(rows, referenced.selectExpr(*key, "true AS _known"), key, batch, "left")
+        known = referenced.selectExpr(*key, "true AS _known")
+        rows = lookup_join(rows, known, key, listed([batch, *table.key]), "left")
         checks[FOREIGN_KEY] = f"_known IS NULL AND ({' OR '.join(checks.values())}) IS NOT TRUE"
     per_key = rows.groupBy(batch, *table.key).agg(
         *named(**{name: f"count_if({sql}) > 0" for name, sql in checks.items()}, _n="count(*)")

@@ -92,7 +92,7 @@ def autocorrelation(monthly: DataFrame, max_lag: int = 12, min_changes: int = 24
         )
     mean = "try_divide(reduce(known, 0D, (total, change) -> total + change), size(known))"
     return (
-        _packed_changes(monthly)
+        packed_changes(monthly)
         .selectExpr("*", "array_compact(changes) AS known")
         .selectExpr(*SERIES_KEY, "changes", once(mean, "mean"))
         .selectExpr("*", "posexplode_outer(changes) AS (place, change)")
@@ -114,7 +114,7 @@ def leading_indicators(
     # Every candidate gets its own copy of the target, so the series stay where they are.
     others = observations.where(f"series_id != {literal(OUTPUT_SERIES)}")
     copies = salted_join(others.select(*SERIES_KEY).distinct(), targets, ["panel_id"], "series_id")
-    candidates = _packed_changes(monthly_long(observations)).join(copies, SERIES_KEY)
+    candidates = packed_changes(monthly_long(observations)).join(copies, SERIES_KEY)
 
     best_leads = map_chunks(
         candidates,
@@ -128,7 +128,7 @@ def leading_indicators(
     )
 
 
-def _packed_changes(monthly: DataFrame) -> DataFrame:
+def packed_changes(monthly: DataFrame) -> DataFrame:
     """One row per series, with its monthly ``changes`` from the calendar's ``first_month`` on.
 
     Looking lags up in this array is much cheaper than a window frame for each of them.

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame
 from macroloom.functions.sql import listed, literal, named
 from macroloom.operators.catalog import current_entries
 from macroloom.operators.ordering import top_rows, with_position
-from macroloom.schemas import SERIES_KEY
-from macroloom.settings import HISTORY_START, RESEARCH_SERIES
+from macroloom.operators.skew import narrowed
+from macroloom.schemas import OBSERVATION_KEY, SERIES_KEY
+from macroloom.settings import HISTORY_START, RESEARCH_SERIES, DateRange
 
 
 def only_series(observations: DataFrame, series_ids: Sequence[str]) -> DataFrame:
@@ -17,6 +18,18 @@ def only_series(observations: DataFrame, series_ids: Sequence[str]) -> DataFrame
     return observations.where(f"series_id IN ({listed(map(literal, series_ids))})")
 
 
+def lookup(
+    observations: DataFrame, series_ids: Sequence[str] = (), dates: DateRange | None = None
+) -> DataFrame:
+    """The values of some series, of some dates, or both. Either filter skips most of a store."""
+    if series_ids:
+        observations = only_series(observations, series_ids)
+    if dates:
+        in_range = f"obs_date BETWEEN {literal(dates.start)} AND {literal(dates.end)}"
+        observations = observations.where(in_range)
+    return observations.select(*OBSERVATION_KEY, "obs_value")
+
+
 def long_extract(observations: DataFrame, start: date = HISTORY_START) -> DataFrame:
     """The rows from ``start`` on, ordered and numbered by panel, date and series."""
     order = ["panel_id", "obs_date", "series_id"]
@@ -55,6 +68,13 @@ def preview(pivot: DataFrame, n_dates: int = 5) -> DataFrame:
     )
 
 
+def requested_series(observations: DataFrame, requests: DataFrame) -> DataFrame:
+    """The values of the series that a table lists. Nearly all others go before the shuffle."""
+    hashed = f"xxhash64({listed(SERIES_KEY)})"
+    likely = narrowed(lookup(observations), requests, hashed)
+    return likely.join(requests.select(*SERIES_KEY).distinct(), SERIES_KEY, "left_semi")
+
+
 def with_metadata(observations: DataFrame, catalog: DataFrame) -> DataFrame:
     """The catalogued observations, each with its series' description."""
     return observations.join(current_entries(catalog), SERIES_KEY).select(

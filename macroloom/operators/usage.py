@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from macroloom.functions.numeric import hundredths, mean_hundredths
 from macroloom.functions.sql import literal, named
+from macroloom.operators.connections import session_concurrency, sessions
 from macroloom.operators.ordering import ranked_descending
 from macroloom.operators.skew import lookup_join
 from macroloom.settings import RESEARCH_DATABASE
@@ -62,6 +63,25 @@ def user_usage_summary(statements: DataFrame) -> DataFrame:
     return ranked_descending(totals, "total_exec_ms", "cost_rank")
 
 
+def account_audit(roles: DataFrame, summary: DataFrame, events: DataFrame) -> DataFrame:
+    """Every account with its load, errors and sessions. Overlapping ones suggest a shared login."""
+    activity = events.groupBy("username").agg(
+        *named(
+            n_errors="count_if(event_type = 'error')",
+            n_sessions="count_if(event_type = 'connect')",
+            last_connect_at="max(logged_at) FILTER (WHERE event_type = 'connect')",
+        )
+    )
+    return (
+        roles.selectExpr("role_oid", "rolname AS username")
+        .join(summary.select("username", "total_calls", "cost_rank"), "username", "left")
+        .join(activity, "username", "left")
+        .join(session_concurrency(sessions(events)), "username", "left")
+        .fillna(0, ["n_errors", "n_sessions", "peak_sessions", "connected_ms", "overlap_ms"])
+        .selectExpr("role_oid", "* EXCEPT (role_oid)")
+    )
+
+
 def costliest_queries(statements: DataFrame) -> DataFrame:
     """All statements, from the most to the least total execution time."""
     report = user_query_usage(statements).select(

@@ -5,9 +5,16 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from macroloom.functions.sql import literal, named
+from macroloom.functions.sql import listed, literal, named
 from macroloom.operators.connections import PARSED, log_events, parse_log
-from macroloom.operators.feed import ACCEPTED, feed_winners, judge_feed, winning_rows
+from macroloom.operators.feed import (
+    ACCEPTED,
+    feed_winners,
+    judge_feed,
+    parse_feed,
+    winning_rows,
+    without_redeliveries,
+)
 from macroloom.operators.payloads import (
     SOURCE_NAME,
     decode_observations,
@@ -15,10 +22,12 @@ from macroloom.operators.payloads import (
     of_endpoint,
     reject_repeated_dates,
 )
+from macroloom.operators.skew import lookup_join, with_group_totals
 from macroloom.schemas import (
     API_RESPONSES,
     CONNECTION_LOG,
     OBSERVATION_FEED,
+    OBSERVATION_KEY,
     SERIES_KEY,
     KeyedTable,
 )
@@ -43,7 +52,10 @@ RESPONSE_QUARANTINE = KeyedTable(
     "response_quarantine", {**API_RESPONSES.columns, "reason": "string"}, key=["response_id"]
 )
 LOG_QUARANTINE = KeyedTable("log_quarantine", CONNECTION_LOG.columns, key=["line_id"])
-QUARANTINES = (FEED_QUARANTINE, RESPONSE_QUARANTINE, LOG_QUARANTINE)
+REFUSED_BATCHES = KeyedTable(
+    "refused_batches", {"batch_id": "bigint", "constraints": "array<string>"}, key=["batch_id"]
+)
+QUARANTINES = (FEED_QUARANTINE, RESPONSE_QUARANTINE, LOG_QUARANTINE, REFUSED_BATCHES)
 
 
 @dataclass(frozen=True)
@@ -68,6 +80,37 @@ def merge_feed(store: Store, feed: DataFrame, dates: DateRange, run_time: dateti
         return MergeCounts(_upsert(store, feed_winners(judged), run_time), n_quarantined)
 
 
+def load_batches(store: Store, feed: DataFrame, dates: DateRange) -> MergeCounts:
+    """Commit each delivered batch whole or not at all, in the order in which they were complete.
+
+    Only rows outside the dates are dropped beforehand. The table says which batches break its
+    constraints, and those are recorded in ``refused_batches``. All others go in as one upsert with
+    the effect of theirs in order, so a thousand batches cost no more jobs than one.
+    """
+    parsed = parse_feed(without_redeliveries(feed), dates)
+    rows = checkpointed(
+        with_group_totals(parsed, ["batch_id"], "feed_id", created_at=("max", "landed_at"))
+        .where("verdict != 'out_of_range'")
+        .select("batch_id", *OBSERVATION_KEY, "obs_value", "created_at")
+    )
+    refused = checkpointed(store.observations.refusals(rows, "batch_id"))
+    n_refused = store.table(REFUSED_BATCHES).upsert(refused)
+    last_writes = (
+        lookup_join(rows, refused, ["batch_id"], listed(OBSERVATION_KEY), "left")
+        .where("constraints IS NULL")
+        .groupBy(*OBSERVATION_KEY)
+        .agg(
+            *named(
+                obs_value="max_by(obs_value, struct(created_at, batch_id))",
+                delivery_id="max_by(batch_id, struct(created_at, batch_id))",
+                fetched_at="max(created_at)",
+                created_at="min(created_at)",
+            )
+        )
+    )
+    return MergeCounts(store.observations.upsert(last_writes), n_refused)
+
+
 def decode_responses(store: Store, responses: DataFrame, dates: DateRange) -> DataFrame:
     """The typed rows of all well-formed observation responses. The others are quarantined."""
     decoded = checkpointed(_without_used_payloads(_decoded(responses, dates)))

@@ -1,16 +1,20 @@
-"""The modelling jobs: fit a VAR per panel and report on it, or test it out of sample."""
+"""The modelling jobs: fit a VAR per panel and report on it, or test models out of sample."""
 
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame
 
+from macroloom.functions.dates import month_start
+from macroloom.models import autoregression
 from macroloom.models.experiments import Experiment
 from macroloom.models.var import dynamics, reports
 from macroloom.models.var.data import VarSettings, panel_histories, var_input
 from macroloom.models.var.estimation import fit_panels
 from macroloom.models.var.resampling import FIRST_ORIGIN, backtest
+from macroloom.operators.alignment import monthly_long
 from macroloom.sources.files import publish_parquet, write_parquet
 from macroloom.sources.folders import Editions, Folder
+from macroloom.sources.scratch import cached
 
 _PREPROCESSING = "month-end values in differences or log differences, complete months only"
 
@@ -66,3 +70,38 @@ def run_backtest(
             metrics={"n_panels": n_panels, "mean_rmse_over_baseline": relative_rmse},
         ).write(edition.folder)
     return errors.drop("first_month", "last_month")
+
+
+def run_forecast_experiments(observations: DataFrame, folder: Folder) -> DataFrame:
+    """Let the models compete on every series, and return their scores.
+
+    The scores, the selected models and their test predictions are saved in ``folder``, with a
+    record of the experiment that says where they lie.
+    """
+    with (
+        cached(autoregression.compare_models(monthly_long(observations))) as contests,
+        Editions(folder).publish("experiment") as edition,
+    ):
+        results = {
+            "scores": autoregression.model_scores(contests),
+            "models": autoregression.selected_models(contests),
+            "predictions": autoregression.held_out_predictions(contests),
+        }
+        saved = {name: write_parquet(rows, edition.folder / name) for name, rows in results.items()}
+        first_month, last_month, *n_wins = contests.selectExpr(
+            month_start("min(first_example)"),
+            month_start("max(array_max(test_months))"),
+            *(f"count_if(selected = {model})" for model in range(len(autoregression.MODELS))),
+        ).first()
+        Experiment(
+            name="forecast_experiments",
+            first_month=first_month,
+            last_month=last_month,
+            inputs=["every series in the table of models"],
+            preprocessing="first differences of month-end values, with twelve complete lags",
+            split="in month order: training, then a fifth for validation and a fifth for testing",
+            settings={"regressors": autoregression.MODELS, "examples": autoregression.MIN_EXAMPLES},
+            metrics={"n_selected": dict(zip(autoregression.MODELS, n_wins, strict=True))},
+            model={name: (edition.folder / name).path for name in saved},
+        ).write(edition.folder)
+    return saved["scores"]

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from macroloom.models import clusters, outlook, peers
+from macroloom.models import breaks, clusters, nowcast, outlook, peers
 from macroloom.models.experiments import Fitted
 from macroloom.models.factor import common_factor
 from macroloom.models.switching import growth_regimes
@@ -44,6 +44,16 @@ def inflation_forecast_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return _saved(outlook.inflation_forecast(macro_features(spark, data_dir)))
 
 
+def gdp_nowcast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each quarter's output growth as estimated after each of its months. The run is recorded."""
+    return _saved(nowcast.gdp_nowcast(read_observations(spark, data_dir)))
+
+
+def structural_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stable periods between the lasting shifts of each panel's features."""
+    return breaks.structural_breaks(macro_features(spark, data_dir))
+
+
 def regime_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The months of all panels in four regimes. The scaling and the centres are saved."""
     return _saved(clusters.regime_clusters(macro_features(spark, data_dir)))

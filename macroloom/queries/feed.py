@@ -5,7 +5,13 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from macroloom.operators import feed, revisions
-from macroloom.plans.intake import ACCEPTED_FEED, FEED_QUARANTINE, merge_feed, validate_feed
+from macroloom.plans.intake import (
+    ACCEPTED_FEED,
+    FEED_QUARANTINE,
+    load_batches,
+    merge_feed,
+    validate_feed,
+)
 from macroloom.queries.inputs import (
     RUN_DATES,
     RUN_TIME,
@@ -56,6 +62,15 @@ def upsert_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.observations.read().select(*OBSERVATION_KEY, "obs_id", "obs_value", "created_at")
 
 
+def atomic_batch_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored observations after every batch of the feed is committed whole or refused."""
+    store = working_store(spark, data_dir)
+    load_batches(store, read_feed(spark, data_dir), RUN_DATES)
+    return store.observations.read().selectExpr(
+        *OBSERVATION_KEY, "obs_id", "obs_value", "created_at", "delivery_id AS last_batch_id"
+    )
+
+
 def revision_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """What merging the feed would do to each series."""
     winners = feed.feed_winners(read_judged_feed(spark, data_dir))

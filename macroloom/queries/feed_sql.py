@@ -1,6 +1,7 @@
 """The feed's checks, merge and revisions, stated in DuckDB's SQL."""
 
-from macroloom.queries.research_sql import FINITE_VALUE
+from macroloom.queries.research_sql import FINITE_VALUE, monthly_long_of
+from macroloom.settings import RESEARCH_SERIES
 
 RUN_TIME = "TIMESTAMPTZ '2025-04-01 00:00:00+00'"
 IN_RANGE = "obs_date BETWEEN DATE '1945-01-01' AND DATE '2025-03-31'"
@@ -119,3 +120,28 @@ FROM (SELECT panel_id, series_id, obs_date, {FINITE_VALUE} AS obs_value, created
 WHERE landed_at <= TIMESTAMPTZ '2025-02-15 00:00:00+00'
 ORDER BY fetched_at DESC NULLS LAST, feed_id DESC
 """
+
+LOADED_BATCHES = f"""
+WITH timed AS (SELECT *, max(landed_at) OVER (PARTITION BY batch_id) AS due FROM ({JUDGED_FEED})),
+writes AS (
+    SELECT panel_id, series_id, obs_date, min(due) AS first_due,
+           last(obs_value ORDER BY due, batch_id) AS written,
+           last(batch_id ORDER BY due, batch_id) AS last_batch_id
+    FROM timed
+    WHERE verdict = 'accepted'
+      AND batch_id IN (SELECT batch_id FROM ({FEED_BATCH_CHECK}) WHERE passed)
+    GROUP BY ALL)
+SELECT panel_id, series_id, obs_date, if(last_batch_id IS NULL, obs_value, written) AS obs_value,
+       coalesce(created_at, first_due) AS created_at, last_batch_id
+FROM observations FULL JOIN writes USING (panel_id, series_id, obs_date)
+"""
+
+READS_AFTER_MERGE = f"""
+WITH merged AS MATERIALIZED (
+    SELECT panel_id, series_id, obs_date, obs_value FROM ({MERGED_OBSERVATIONS}))
+SELECT 'series' AS read_name, * FROM merged WHERE series_id IN {RESEARCH_SERIES}
+UNION ALL SELECT 'dates', * FROM merged WHERE obs_date BETWEEN '2024-12-01' AND '2025-03-31'
+UNION ALL SELECT 'requested', * FROM merged SEMI JOIN sync_requests USING (panel_id, series_id)
+UNION ALL SELECT 'monthly', panel_id, series_id, month_start, obs_value
+          FROM ({monthly_long_of("merged")}) WHERE series_id = 'GDPC1'
+"""

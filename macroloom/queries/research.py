@@ -1,12 +1,28 @@
 """The researchers' tables: monthly alignment, extracts, and reports on what the store holds."""
 
+from datetime import date
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
 from macroloom.operators import alignment, constraints, coverage, extracts
-from macroloom.plans.views import published
-from macroloom.queries.inputs import read_catalog, read_observations
-from macroloom.schemas import STORED_FEATURES
+from macroloom.plans.intake import merge_feed
+from macroloom.plans.views import publish_research_views, publish_tables, published
+from macroloom.queries.inputs import (
+    RUN_DATES,
+    RUN_TIME,
+    read_catalog,
+    read_feed,
+    read_observations,
+    working_store,
+)
+from macroloom.schemas import STORED_FEATURES, SYNC_REQUESTS
+from macroloom.settings import RESEARCH_SERIES, DateRange
 from macroloom.sources.files import read_table
+from macroloom.sources.store import Store
+
+# The last stored month and the quarter that the standard run closes.
+RECENT_DATES = DateRange(date(2024, 12, 1), RUN_DATES.end)
 
 
 def monthly_long(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,3 +89,22 @@ def store_constraint_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_store_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each series id across panels: its rows, and estimates of its panels, dates and median."""
     return coverage.store_profile(read_observations(spark, data_dir))
+
+
+def shared_store_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Four typical reads through views that were published before someone else merged the feed."""
+    reader = working_store(spark, data_dir)
+    publish_tables(reader)
+    publish_research_views(reader)
+    merge_feed(Store(reader.folder), read_feed(spark, data_dir), RUN_DATES, RUN_TIME)
+
+    rows, requests = spark.table("observations"), read_table(spark, data_dir, SYNC_REQUESTS)
+    months = spark.table("monthly_long").withColumnRenamed("month_start", "obs_date")
+    reads = {
+        "series": extracts.lookup(rows, RESEARCH_SERIES),
+        "dates": extracts.lookup(rows, dates=RECENT_DATES),
+        "requested": extracts.requested_series(rows, requests),
+        "monthly": extracts.lookup(months, ["GDPC1"]),
+    }
+    labelled = (found.selectExpr(f"'{name}' AS read_name", "*") for name, found in reads.items())
+    return reduce(lambda first, second: first.union(second), labelled)

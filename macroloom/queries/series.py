@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from macroloom.models import smoothing
-from macroloom.operators import diagnostics, rolling, series
+from macroloom.operators import diagnostics, outliers, rolling, series
 from macroloom.operators.alignment import carry_by_frequency, monthly_long
+from macroloom.plans.modelling import run_forecast_experiments
 from macroloom.queries.inputs import read_catalog, read_observations
+from macroloom.sources.scratch import scratch_folder
 
 
 def series_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,5 +56,16 @@ def smoothing_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return smoothing.exponential_smoothing(_monthly(spark, data_dir))
 
 
+def forecast_experiments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five models' errors on every series and the one selected, from a recorded experiment."""
+    folder = scratch_folder(spark, "experiment")
+    return run_forecast_experiments(read_observations(spark, data_dir), folder)
+
+
+def series_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The observations that lie over five robust deviations from the median of their neighbours."""
+    return outliers.series_outliers(read_observations(spark, data_dir))
+
+
 def _monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     return monthly_long(read_observations(spark, data_dir))

@@ -77,3 +77,15 @@ SELECT panel_id,
        series_id, lead_months, n_pairs, correlation
 FROM best QUALIFY rank_no <= 5
 """
+
+SERIES_OUTLIERS = """
+WITH windows AS (
+    SELECT obs_id, panel_id, series_id, obs_date, obs_value, list(obs_value) OVER w AS near
+    FROM observations WHERE isfinite(obs_value)
+    WINDOW w AS (PARTITION BY panel_id, series_id ORDER BY obs_date, obs_id
+                 ROWS BETWEEN 12 PRECEDING AND 12 FOLLOWING)),
+centred AS (SELECT *, list_median(near) AS local_median FROM windows WHERE len(near) >= 13),
+scaled AS (SELECT *, list_median([abs(x - local_median) FOR x IN near]) AS local_mad FROM centred)
+SELECT * EXCLUDE (near), (obs_value - local_median) / (1.4826 * local_mad) AS score
+FROM scaled WHERE local_mad > 1e-9 AND abs(score) > 5
+"""

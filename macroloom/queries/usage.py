@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from macroloom.operators import connections, usage
+from macroloom.plans import accounts
 from macroloom.plans.intake import parse_connection_log
 from macroloom.plans.views import published
 from macroloom.queries.inputs import read_statements, working_store
-from macroloom.schemas import CONNECTION_LOG, STATEMENT_STATS
+from macroloom.schemas import CONNECTION_LOG, DB_DATABASES, DB_ROLES, STATEMENT_STATS
 from macroloom.sources.files import read_table
+from macroloom.sources.store import Store
 
 
 def user_query_usage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,3 +47,16 @@ def connection_log_parse(spark: SparkSession, data_dir: str) -> DataFrame:
 def connection_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who was connected, with which application and for how long."""
     return connections.sessions(connections.log_events(read_table(spark, data_dir, CONNECTION_LOG)))
+
+
+def account_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every account's load, errors and simultaneous sessions, from a view older than its rows."""
+    roles, databases, stats, lines = (
+        read_table(spark, data_dir, table)
+        for table in (DB_ROLES, DB_DATABASES, STATEMENT_STATS, CONNECTION_LOG)
+    )
+    reader = working_store(spark, None)
+    accounts.load_accounts(reader, roles, databases)
+    accounts.publish_account_views(reader)
+    accounts.load_usage(Store(reader.folder), stats, lines)
+    return spark.table("account_audit")

@@ -82,3 +82,26 @@ FROM ({CONNECTION_EVENTS}) WHERE event_type IN ('connect', 'disconnect')
 WINDOW w AS (PARTITION BY server_name, pid ORDER BY logged_at, line_id)
 QUALIFY event_type = 'connect'
 """
+
+ACCOUNT_AUDIT = f"""
+WITH spans AS MATERIALIZED ({CONNECTION_SESSIONS}),
+moments AS (
+    SELECT *, epoch_ms(lead(moment) OVER (PARTITION BY username ORDER BY moment))
+              - epoch_ms(moment) AS ms,
+           (SELECT count(*) FROM spans s WHERE s.username = m.username
+                AND started_at <= moment AND moment < ended_at) AS n_open
+    FROM (SELECT DISTINCT username, unnest([started_at, ended_at]) AS moment FROM spans) m),
+concurrency AS (
+    SELECT username, max(n_open) AS peak, sum(ms) FILTER (n_open > 0)::BIGINT AS connected,
+           sum(ms) FILTER (n_open > 1)::BIGINT AS overlap
+    FROM moments GROUP BY username)
+SELECT role_oid, username, total_calls, cost_rank,
+       (SELECT count(*) FROM ({CONNECTION_EVENTS}) e
+        WHERE e.username = r.username AND event_type = 'error') AS n_errors,
+       (SELECT count(*) FROM spans s WHERE s.username = r.username) AS n_sessions,
+       (SELECT max(started_at) FROM spans s WHERE s.username = r.username) AS last_connect_at,
+       coalesce(peak, 0) AS peak_sessions, coalesce(connected, 0) AS connected_ms,
+       coalesce(overlap, 0) AS overlap_ms
+FROM (SELECT role_oid, rolname AS username FROM db_roles) r
+LEFT JOIN ({USER_USAGE_SUMMARY}) USING (username) LEFT JOIN concurrency USING (username)
+"""

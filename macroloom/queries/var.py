@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from macroloom.models.var import data, dynamics, reports
+from macroloom.models.var import cointegration, data, dynamics, reports
 from macroloom.models.var.estimation import fit_pooled
 from macroloom.models.var.resampling import bootstrap_bands
 from macroloom.plans.modelling import fit_models, run_backtest, run_var_study
@@ -94,6 +94,11 @@ def var_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_backtest(read_observations(spark, data_dir), SETTINGS, folder)
 
 
+def cointegration_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many long-run relations tie the levels of each panel's six series together."""
+    return cointegration.cointegration_rank(_inputs(spark, data_dir), SETTINGS)
+
+
 def _inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     return data.var_input(read_observations(spark, data_dir), SETTINGS)
 

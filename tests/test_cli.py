@@ -45,6 +45,15 @@ def test_update_research_and_model_an_adopted_store(run, awkward_dir, tmp_path):
     assert {path.name for path in (tmp_path / "var").iterdir()} >= {"coefficients", "forecast"}
 
 
+def test_load_look_up_and_audit(run, awkward_dir, tmp_path):
+    run("adopt", tmp_path, awkward_dir)
+    assert "refused" in run("load", tmp_path, f"{awkward_dir}/observation_feed.parquet")
+    shown = run("lookup", tmp_path, "DGS2", "--start", "2000-01-01")
+    assert "DGS2" in shown and "DGS10" not in shown
+    run("usage", tmp_path, awkward_dir)
+    assert "Ada" in run("sql", tmp_path, "SELECT username FROM account_audit WHERE total_calls > 0")
+
+
 @pytest.mark.parametrize(
     ("job", "table", "result"),
     [

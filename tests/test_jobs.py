@@ -196,6 +196,31 @@ def test_an_update_restarted_between_its_stages_ends_the_same(spark, stocked, mo
     ]
 
 
+def test_a_refused_batch_leaves_no_row_and_stops_no_other(spark, stocked):
+    batches = {
+        1: [("DGS10", "2010-01-01", "1", 5), ("DGS10", "1900-01-01", "1", 50)],
+        2: [("DGS10", "2010-01-01", "2", 10), ("DGS2", "2000-01-01", ".", 10)],
+        3: [("DGS2", "2011-01-01", "3", 99), ("DGS2", "2011-01-01", "4", 99)],
+        4: [("DGS2", "2012-01-01", "5", 1), ("NEW", "2012-01-01", "5", 1), (None, "no", "5", 1)],
+    }
+    rows = [
+        (10 * batch + n, batch, 1, *row, at(0), at(landed))
+        for batch, members in batches.items()
+        for n, (*row, landed) in enumerate(members)
+    ]
+    feed = spark.createDataFrame(rows * 2, OBSERVATION_FEED.ddl)
+    assert intake.load_batches(stocked, feed, DATES) == intake.MergeCounts(2, 2)
+    once = stocked.observations.read()
+    columns = ["delivery_id", "obs_value", "created_at"]
+    assert rows_of(once.where("delivery_id > 0"), *columns) == [(1, 1, at(10)), (2, None, EARLIER)]
+    assert rows_of(stocked.table(intake.REFUSED_BATCHES).read()) == [
+        (3, ["key_unique"]),
+        (4, ["series_id_not_null", "obs_date_not_null", "series_catalogued"]),
+    ]
+    intake.load_batches(stocked, feed, DATES)
+    assert rows_of(stocked.observations.read()) == rows_of(once)
+
+
 def test_refreshing_an_empty_store_writes_nothing(store):
     assert refresh_features(store, NOW) == 0
     assert store.features.folder.names() == ["_schema.sql"]

@@ -82,6 +82,9 @@ EXPECTED = {
     series.series_gaps: series_sql.SERIES_GAPS,
     series.series_autocorrelation: series_sql.SERIES_AUTOCORRELATION,
     series.leading_indicators: series_sql.LEADING_INDICATORS,
+    series.series_outliers: series_sql.SERIES_OUTLIERS,
+    research.shared_store_lookup: feed_sql.READS_AFTER_MERGE,
+    usage.account_audit: usage_sql.ACCOUNT_AUDIT,
     cycles.recession_episodes: cycles_sql.RECESSION_EPISODES,
     cycles.yield_curve_inversions: cycles_sql.YIELD_CURVE_INVERSIONS,
     cycles.regime_feature_stats: cycles_sql.REGIME_FEATURE_STATS,
@@ -102,6 +105,12 @@ def test_query_matches_its_sql(spark, data_dir, query):
             "observations",
             ["obs_id", "panel_id", "series_id", "obs_date"],
         ),
+        (
+            feed.atomic_batch_load,
+            feed_sql.LOADED_BATCHES,
+            "observations",
+            ["obs_id", "panel_id", "series_id", "obs_date"],
+        ),
         (
             syncing.sync_catalog,
             syncing_sql.SYNCED_CATALOG,
@@ -109,7 +118,7 @@ def test_query_matches_its_sql(spark, data_dir, query):
             ["catalog_id", "panel_id", "series_id"],
         ),
     ],
-    ids=["observations", "catalog"],
+    ids=["observations", "atomic_batches", "catalog"],
 )
 def test_upsert_matches_its_sql_and_keeps_ids_unique(spark, data_dir, query, sql, table, identity):
     result = query(spark, data_dir).toArrow()
