@@ -110,13 +110,15 @@ class _Reader(HTMLParser):
             self._end_block()
         if tag in _CHILDLESS_TAGS or tag in _FRAME_TAGS:
             return
-        names, is_hidden = _names(attrs) if attrs else ([], False)
+        names, is_hidden = _names(tag, attrs) if attrs else ([], False)
         words = {word.lower() for name in names for word in _NAME_WORD.findall(name)}
         if tag in _BLOCK_TAGS:
             self._end_implied(tag)
         _, element, is_unread, is_link = self._stack[-1]
         if tag not in _BLOCK_TAGS:
-            is_hidden |= tag in _UNREAD_TAGS or not words.isdisjoint(_FURNITURE_WORDS)
+            # In program code, a class such as "comment" only chooses a colour.
+            is_code = self._depths["pre"] or self._depths["code"]
+            is_hidden |= tag in _UNREAD_TAGS or not (is_code or words.isdisjoint(_FURNITURE_WORDS))
         elif not is_unread:
             self._end_block()
             label = ".".join([tag, *sorted({_NUMBER.sub("", name) for name in names})])
@@ -163,10 +165,12 @@ class _Reader(HTMLParser):
         self._parts, self._n_linked = [], 0
 
 
-def _names(attrs: list[tuple[str, str | None]]) -> tuple[list[str], bool]:
+def _names(tag: str, attrs: list[tuple[str, str | None]]) -> tuple[list[str], bool]:
     """An element's classes, id and ARIA role, and whether it is hidden."""
     values = {name: value or "" for name, value in reversed(attrs)}
-    names = " ".join(values.get(name, "") for name in ("class", "id", "role")).split()
+    # The id of a heading is an anchor made from its text.
+    telling = ("class", "role") if tag in _HEADINGS else ("class", "id", "role")
+    names = " ".join(values.get(name, "") for name in telling).split()
     is_hidden = "hidden" in values or bool(_INVISIBLE.search(values.get("style", "")))
     return [name for name in names if not name.startswith(_QUALIFIERS)], is_hidden
 

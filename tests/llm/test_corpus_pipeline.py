@@ -37,7 +37,7 @@ def test_the_decisions_of_every_stage_reach_the_sequences(spark, tmp_path):
     assert {doc_id: decode(own[:-1]) for doc_id, own in ids.items()} == expected
 
 
-@pytest.mark.parametrize(("stage", "n_kept"), zip(STAGES, [11, 10, 14, 15]), ids=NAMES[:4])
+@pytest.mark.parametrize(("stage", "n_kept"), [*zip(STAGES, [11, 10, 14, 15])], ids=NAMES[:4])
 def test_a_stage_keeps_all_columns_of_odd_rows(spark, stage, n_kept):
     passage = prose(1, 30)
     texts = [*ODD_TEXTS, passage, passage, passage, f"{passage} é a@b.cd {prose(2, 350_000)}"]
@@ -54,6 +54,11 @@ def test_a_stage_keeps_all_columns_of_odd_rows(spark, stage, n_kept):
         assert {row[name] for name in docs.columns[3:-2]} == {"mine"}
 
 
+def test_a_missing_language_is_filled_in(spark):
+    docs = documents(spark, [prose(1, 50), prose(2, 50)], lang=["aa", None])
+    assert [row["lang"] for row in records(STAGES[0](spark, docs, ""))] == ["aa", "aa"]
+
+
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
     documents(spark, [], lang=[]).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []

@@ -2,20 +2,15 @@
 
 import random
 
+import pyarrow.parquet as pq
 import pytest
 
 from macroloom.llm.queries import substring_dedup
+from macroloom.llm.queries_sql import WORDS_OUTSIDE_REPEATS
 from macroloom.llm.repeated_passages import PassageSettings, remove_repeated_passages
+from tests.helpers import assert_matches_sql, executed_plan
 from tests.llm.brute_force import kept_words, words_of
-from tests.llm.corpus import (
-    ODD_TEXTS,
-    documents,
-    prose,
-    records,
-    sample_texts,
-    sha256,
-    with_clashing_columns,
-)
+from tests.llm.corpus import ODD_TEXTS, documents, prose, records, with_clashing_columns
 
 
 def assert_equals_brute_force(spark, texts, settings=PassageSettings()):
@@ -26,17 +21,14 @@ def assert_equals_brute_force(spark, texts, settings=PassageSettings()):
     assert [row["n_words"] - row["n_removed"] for row in rows] == list(map(len, expected.values()))
 
 
-def test_the_query_equals_brute_force(spark, sample_dir):
-    texts = sample_texts(sample_dir)
-    assert records(substring_dedup(spark, sample_dir)) == [
-        {
-            "doc_id": doc_id,
-            "n_words": len(words_of(texts[doc_id])),
-            "n_removed": len(words_of(texts[doc_id])) - len(kept),
-            "kept_sha256": sha256(" ".join(kept)),
-        }
-        for doc_id, kept in kept_words(texts.items()).items()
-    ]
+def test_the_query_matches_its_sql(spark, sample_dir):
+    assert_matches_sql(substring_dedup(spark, sample_dir), sample_dir, WORDS_OUTSIDE_REPEATS)
+
+
+def test_the_query_matches_its_sql_on_odd_texts(spark, tmp_path):
+    texts = [*ODD_TEXTS, *(f"{text} {prose(0, 20)} \n{text}" for text in ODD_TEXTS)]
+    pq.write_table(documents(spark, texts).toArrow(), tmp_path / "documents.parquet")
+    assert_matches_sql(substring_dedup(spark, str(tmp_path)), str(tmp_path), WORDS_OUTSIDE_REPEATS)
 
 
 @pytest.mark.parametrize(("window", "shard_bytes"), [(1, 900), (5, 300), (7, 900), (7, 1 << 20)])
@@ -73,8 +65,4 @@ def test_other_columns_stay_and_an_empty_table_stays_empty(spark):
 
 
 def test_the_texts_are_shuffled_only_once(spark, sample_dir, capsys):
-    result = substring_dedup(spark, sample_dir)
-    result.collect()
-    result.explain()
-    final_plan = capsys.readouterr().out.split("== Initial Plan ==")[0]
-    assert final_plan.count("FileScan") == 1
+    assert executed_plan(substring_dedup(spark, sample_dir), capsys).count("FileScan") == 1

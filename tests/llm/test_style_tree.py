@@ -101,6 +101,7 @@ def test_odd_long_and_repeated_pages(spark):
         ("<nav><a>Home</a><article><h1>T</h1><p>cut off <a href='", "T\ncut off"),
         ("<article><!-- c --><p hidden>no<p>yes<![if x]><ul><li>a<li>b</ul>", "yes\na\nb"),
         ("<article><table><tr><th>a<td>b</table><pre>c\n d</pre></div></article>", "a\nb\nc d"),
+        ("<h2 id=related-work>A</h2><pre><i class=comment>b</i></pre><i class=ad>no", "A\nb"),
         ("<div>" * 5000 + "deep", "deep"),
         ("<article><p>" + "<p>".join(book), "\n".join(book)),
     ]
