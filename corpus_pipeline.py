@@ -20,10 +20,14 @@ from macroloom.llm.tokenizer_files import BYTE_BPE, tokenizer_file
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the texts that are null, have no letter, or are far from every labelled language."""
+    """Drop the texts that are null, have no letter, or are far from every labelled language.
+
+    A document without a ``lang`` gets the predicted one.
+    """
     bound_arrow_batches(spark)
     judged = identify_languages(_texts(docs), fit_languages(docs))
-    return restored(judged.where("NOT rejected"), docs, ["text"])
+    kept = judged.where("NOT rejected").withColumn("lang", F.coalesce("row.lang", "lang_pred"))
+    return restored(kept, docs, ["text", "lang"])
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
