@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from macroloom.functions.dates import time_slot
 from macroloom.functions.parsing import ISO_DATE
 from macroloom.functions.sql import named, once
-from macroloom.operators.skew import never_broadcast, with_neighbours
+from macroloom.operators.skew import never_broadcast, with_next
 
 # The servers' line format. The application may hold spaces and ends at the first " client=".
 _LOG_LINE = (
@@ -18,8 +18,9 @@ UNKNOWN = "[unknown]"
 
 PARSED = "logged_at IS NOT NULL"
 
-# The events of one process id are put in order in slots of this many seconds.
-_SLOT_SECONDS = 3600
+# Events are put in order in slots of this many seconds, and those of one instant in runs of ids.
+_SLOT_SECONDS = 300
+_BURST = "struct(logged_at, shiftright(line_id, 16))"
 
 
 def parse_log(lines: DataFrame) -> DataFrame:
@@ -63,11 +64,11 @@ def log_events(lines: DataFrame) -> DataFrame:
 
 def sessions(events: DataFrame) -> DataFrame:
     """One row per connect. It ends if its process's next event is the same user's disconnect."""
-    ordered = with_neighbours(
+    ordered = with_next(
         events.where("event_type IN ('connect', 'disconnect')"),
         key=["server_name", "pid"],
         order=["logged_at", "line_id"],
-        slot=time_slot("logged_at", _SLOT_SECONDS),
+        slots=[_BURST, time_slot("logged_at", _SLOT_SECONDS)],
         carried=["event_type", "username"],
     )
     closes = "next.event_type = 'disconnect' AND next.username <=> username"
@@ -86,7 +87,7 @@ def session_concurrency(spans: DataFrame) -> DataFrame:
     """Per user, the most sessions open at once, and the milliseconds with at least one and two.
 
     A session is open from its start until just before its end, and never if it has no end. Each
-    hour of a user is swept on its own, from the number of sessions that earlier hours left open.
+    time slot of a user is swept on its own, from the sessions that earlier slots left open.
     """
     steps = (
         spans.where("username IS NOT NULL AND ended_at IS NOT NULL")

@@ -8,15 +8,15 @@ from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from macroloom.functions.dates import month_no
 from macroloom.functions.numeric import FLAT
-from macroloom.functions.sql import listed, literal, named, once
+from macroloom.functions.sql import listed, named, once
 from macroloom.operators.alignment import ALONG_SERIES, monthly_long
 from macroloom.operators.ordering import top_rows
 from macroloom.operators.packed import Ragged, map_chunks, pack
 from macroloom.operators.series import OUTPUT_SERIES, output_growth
-from macroloom.operators.skew import salted_join
 from macroloom.schemas import SERIES_KEY
 
 # The 5% critical value of the Dickey-Fuller test with a constant.
@@ -111,10 +111,9 @@ def leading_indicators(
     targets = pack(
         output_growth(observations), ["panel_id"], month=month_no("month_start"), growth="change"
     ).where(f"size(growth) >= {min_pairs}")
-    # Every candidate gets its own copy of the target, so the series stay where they are.
-    others = observations.where(f"series_id != {literal(OUTPUT_SERIES)}")
-    copies = salted_join(others.select(*SERIES_KEY).distinct(), targets, ["panel_id"], "series_id")
-    candidates = packed_changes(monthly_long(observations)).join(copies, SERIES_KEY)
+    # Nothing after this join needs a panel's rows together, so Spark may split a large panel.
+    others = packed_changes(monthly_long(observations)).where(F.col("series_id") != OUTPUT_SERIES)
+    candidates = others.join(targets, "panel_id")
 
     best_leads = map_chunks(
         candidates,

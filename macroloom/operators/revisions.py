@@ -4,7 +4,6 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from macroloom.functions.dates import time_slot
 from macroloom.functions.numeric import finite
 from macroloom.functions.sql import listed, literal, named
 from macroloom.operators.alignment import ALONG_PANEL
@@ -13,9 +12,6 @@ from macroloom.operators.skew import never_broadcast, with_neighbours
 from macroloom.schemas import FEATURES, MONTH_KEY, OBSERVATION_KEY, SERIES_KEY
 from macroloom.sources.scratch import checkpointed
 
-# The deliveries of one observation are put in order in slots of this many seconds.
-_SLOT_SECONDS = 600
-
 
 def revision_report(observations: DataFrame, winners: DataFrame) -> DataFrame:
     """Per series, how many winning feed rows are new, unchanged, revised, filled or nulled."""
@@ -123,10 +119,8 @@ def missed_feature_revisions(
 
 
 def _in_fetch_order(entries: DataFrame) -> DataFrame:
-    return with_neighbours(
-        checkpointed(entries),
-        OBSERVATION_KEY,
-        order=["fetched_at", "feed_id"],
-        slot=time_slot("fetched_at", _SLOT_SECONDS),
-        carried=["obs_value"],
-    )
+    """The slots are sampled ranges of equal size, which divide even a burst of one observation."""
+    order = ["fetched_at", "feed_id"]
+    ranged = entries.repartitionByRange(*OBSERVATION_KEY, *order)
+    slotted = checkpointed(ranged.selectExpr("*", "spark_partition_id() AS range_no"))
+    return with_neighbours(slotted, OBSERVATION_KEY, order, "range_no", carried=["obs_value"])

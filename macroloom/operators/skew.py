@@ -117,5 +117,31 @@ def with_neighbours(
     )
 
 
+def with_next(
+    rows: DataFrame,
+    key: Sequence[str],
+    order: Sequence[str],
+    slots: Sequence[str],
+    carried: Sequence[str],
+) -> DataFrame:
+    """Add only the ``next`` of `with_neighbours`, through ``slots`` that run from fine to coarse.
+
+    Just the first and the last row of a slot go on to the next coarser one, so even a burst of one
+    key at one instant never meets in a task.
+    """
+    own = f"struct({listed([*order, *carried])})"
+    linked = rows.selectExpr("*", f"IF(false, {own}, NULL) AS next", "true AS _is_border")
+    for slot in [*slots, "0"]:
+        group = f"{listed(key)}, IF(_is_border, {slot}, NULL), IF(_is_border, NULL, hash({own}))"
+        along = f"OVER (PARTITION BY {group} ORDER BY {listed(order)})"
+        is_inner = f"lag(true, 1, false) {along} AND lead(true, 1, false) {along}"
+        linked = linked.selectExpr(
+            *rows.columns,
+            f"coalesce(next, lead({own}) {along}) AS next",
+            f"_is_border AND NOT ({is_inner}) AS _is_border",
+        )
+    return linked.drop("_is_border")
+
+
 def _salted(rows: DataFrame, spread_by: str) -> DataFrame:
     return rows.selectExpr("*", f"xxhash64({spread_by}) & {_SALTS - 1} AS _salt")

@@ -8,7 +8,7 @@ from macroloom.operators import skew
 from macroloom.operators.alignment import monthly_long
 from macroloom.operators.components import connected_components
 from macroloom.operators.ordering import ranked_descending, with_position
-from macroloom.operators.skew import lookup_join, with_group_totals, with_neighbours
+from macroloom.operators.skew import lookup_join, with_group_totals, with_neighbours, with_next
 from macroloom.queries.feed import feed_validate
 from macroloom.queries.feed_sql import FEED_VALIDATE
 from macroloom.queries.usage import user_query_usage
@@ -81,6 +81,16 @@ def test_neighbours_equal_lag_and_lead_across_slots(skewed):
     assert largest_share(sliced) < 0.2
 
 
+def test_the_next_row_is_found_through_a_burst_at_one_instant(skewed):
+    events = skewed.selectExpr("*", "IF(id < 15000, 7, id DIV 3) AS instant")
+    slots = ["struct(instant, id DIV 50)", "instant DIV 100"]
+    linked = with_next(events, ["key"], ["instant", "id"], slots, carried=["value"])
+    over = "OVER (PARTITION BY key ORDER BY instant, id)"
+    expected = events.selectExpr("id", f"lead(id) {over}", f"lead(value) {over}")
+    assert rows_of(linked.selectExpr("id", "next.id AS next_id", "next.value")) == rows_of(expected)
+    assert largest_share(linked.where("next IS NOT NULL")) < 0.2
+
+
 def test_positions_have_no_gaps_and_rows_arrive_in_order(skewed):
     rows = with_position(skewed, ["key", "id"], "position").collect()
     assert [row.position for row in rows] == list(range(1, 20_001))
