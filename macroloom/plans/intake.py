@@ -157,7 +157,7 @@ def _quarantine_responses(store: Store, decoded: DataFrame) -> int:
 def _catalogue_new_series(store: Store, rows: DataFrame, run_time: datetime) -> None:
     new = rows.select(*SERIES_KEY).distinct().join(store.catalog.read(), SERIES_KEY, "left_anti")
     fixed = named(title="series_id", source_name=literal(SOURCE_NAME), created_at=literal(run_time))
-    store.catalog.upsert(new.select("*", *fixed))
+    store.catalog.upsert(new.select("*", *fixed, *named(frequency="NULL", units="NULL")))
 
 
 def _upsert(store: Store, winners: DataFrame, run_time: datetime) -> int:
