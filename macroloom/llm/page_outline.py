@@ -47,6 +47,7 @@ _QUALIFIERS = ("category-", "has-", "is-", "no-", "tag-", "with-")
 
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _NUMBER = re.compile("[0-9]+")
+_LONG_CHARACTER_NUMBER = re.compile("&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -73,8 +74,9 @@ class Block(NamedTuple):
 def outline(html: str) -> tuple[list[Element], list[Block]]:
     """The elements, with the page first and parents before children, and the blocks in order."""
     reader = _Reader()
-    # The parser gives up on malformed marked sections, which browsers take for comments.
-    reader.feed(html.removeprefix("\N{BYTE ORDER MARK}").replace("<![", "<!-["))
+    # The parser gives up on endless numbers, and on marked sections, which are comments in HTML.
+    html = _LONG_CHARACTER_NUMBER.sub(r"&#\1", html).replace("<![", "<!-[")
+    reader.feed(html.removeprefix("\N{BYTE ORDER MARK}"))
     reader.finish()
     _assign_roles(reader.elements, reader.blocks)
     return reader.elements, reader.blocks

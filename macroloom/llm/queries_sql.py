@@ -4,15 +4,17 @@ WORDS_OUTSIDE_REPEATS = r"""
 WITH texts AS (
     SELECT doc_id, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words
     FROM documents),
+places AS (
+    SELECT doc_id, unnest(words) AS word, unnest(range(len(words))) AS place FROM texts),
+windows AS (
+    SELECT doc_id, place AS start, string_agg(word, ' ') OVER ahead AS wording FROM places
+    WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 19 FOLLOWING)
+    QUALIFY count(*) OVER ahead = 20),
 later AS (
-    SELECT doc_id, start
-    FROM (SELECT *, unnest(range(1, len(words) - 18)) AS start FROM texts)
-    QUALIFY row_number() OVER (PARTITION BY array_to_string(words[start:start + 19], ' ')
-                               ORDER BY doc_id, start) > 1),
+    FROM windows QUALIFY row_number() OVER (PARTITION BY wording ORDER BY doc_id, start) > 1),
 kept AS (
     SELECT doc_id, list(word ORDER BY place) AS words
-    FROM (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts)
-    ANTI JOIN (SELECT doc_id, unnest(range(start, start + 20)) AS place FROM later)
+    FROM places ANTI JOIN (SELECT doc_id, unnest(range(start, start + 20)) AS place FROM later)
         USING (doc_id, place)
     GROUP BY doc_id)
 SELECT doc_id, len(texts.words) AS n_words, n_words - coalesce(len(kept.words), 0) AS n_removed,

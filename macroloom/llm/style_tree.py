@@ -233,6 +233,13 @@ class _Branch:
         content = self.weight / self.n_chars if self.n_chars else 0
         return content + content * (1 - content) * self.presentation
 
+    @property
+    def claim(self) -> float:
+        """The weight, except that much text under a headline counts even if all pages have it."""
+        n_plain = self.n_chars - self.n_linked
+        is_titled = self.has_headline and n_plain > _SHORT_ARTICLE
+        return max(self.weight, is_titled * n_plain / 2)
+
     def adopt(self, child: "_Branch") -> None:
         self.children.append(child)
         self.n_chars += child.n_chars
@@ -271,36 +278,38 @@ def _main_branch(branch: _Branch, min_importance: float) -> _Branch:
     """Go down to the heaviest branch for as long as that leaves nothing of the article behind."""
 
     def pull(child: _Branch) -> float:
-        """Much text under a headline is an article even if every page has the same."""
-        n_plain = child.n_chars - child.n_linked
-        is_titled = child.has_headline and n_plain > _SHORT_ARTICLE
-        weight = max(child.weight, is_titled * min_importance * n_plain)
-        return weight + child.is_declared * (_DECLARED_BONUS * weight + _SHORT_ARTICLE)
+        return child.claim + child.is_declared * (_DECLARED_BONUS * child.claim + _SHORT_ARTICLE)
 
     while branch.children and branch.role != ARTICLE:
         best = max(reversed(branch.children), key=pull)
-        has_loose_text = 4 * branch.own_weight > best.weight
-        is_dominant = best.role == BOX and 2 * best.weight > branch.weight and not has_loose_text
-        is_titled = best.role == BOX and best.has_headline and len(best.children) > 1
         others = (
             other
             for other in branch.children
             if other is not best and other.importance > min_importance * best.importance
         )
-        if not (best.is_declared or is_dominant or is_titled):
-            break
-        if any(_belongs_with(other, best) for other in others):
+        if not _stands_out(best, branch) or any(_belongs_with(other, best) for other in others):
             break
         branch = best
     return branch
 
 
+def _stands_out(best: _Branch, parent: _Branch) -> bool:
+    """Whether the heaviest child could be the whole article."""
+    if best.is_declared:
+        return True
+    if best.role != BOX or parent.role == MAIN:
+        return False
+    is_dominant = 2 * best.weight > parent.weight and best.weight > 4 * parent.own_weight
+    return is_dominant or (best.has_headline and len(best.children) > 1)
+
+
 def _belongs_with(other: _Branch, best: _Branch) -> bool:
     """Whether an important sibling of the heaviest branch is a part of the same article."""
-    if best.has_headline:
-        return False
+    is_large = 4 * other.claim > best.claim
     if best.is_declared:
-        return other.role == HEADLINE or (other.is_declared and 4 * other.weight > best.weight)
+        is_peer = other.is_declared and other.has_headline >= best.has_headline
+        return (is_peer and is_large) or (other.role == HEADLINE and not best.has_headline)
+    if best.has_headline:
+        return other.role == PROSE and is_large
     are_paragraphs = not other.children and not best.children
-    is_large = 4 * other.weight > best.weight
     return other.has_headline or other.role == PROSE or are_paragraphs or is_large

@@ -21,9 +21,9 @@ ODD_TEXTS = [
     "one",
     "Two  WORDS ",
     "\n a  b\tc \n\n d\n",
-    "ÀÉ İstanbul ß 漢字かな 😀👍🏽 é",
-    "no break   thin  space　 \u0085 \x1c sep",
-    "nul\x00byte � \U0010ffff ﻿",
+    "ÀÉ İstanbul ß 漢字かな 😀👍🏽 e\u0301",
+    "no\u00a0break \u00a0 thin\u2009 space\u3000 \u0085 \x1c sep",
+    "nul\x00byte \ufffd \U0010ffff \ufeff",
     "it's <s> <unk> <0x41> a\n <|endoftext|> ▁mark ▁▁",
 ]
 

@@ -60,7 +60,7 @@ def test_the_whole_of_a_long_text_decides(spark, model):
 
 
 def test_only_texts_without_a_letter_are_undetermined(spark, model):
-    texts = [*ODD_TEXTS, "12 + 3!", "́", "a", "a"]
+    texts = [*ODD_TEXTS, "12 + 3!", "\u0301", "a", "a"]
     rows = records(identify_languages(with_clashing_columns(documents(spark, texts)), model))
     for text, row in zip(texts, rows, strict=True):
         assert (row["lang_pred"] == "und") == (not any(map(str.isalpha, text or "")))

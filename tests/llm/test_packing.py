@@ -25,7 +25,7 @@ from tests.llm.corpus import (
     with_clashing_columns,
 )
 
-FRAGMENTS = [" ", " ", "\n", " ", " ", "a", "é", "'s", "1", ".", "漢", "<|endoftext|>"]
+FRAGMENTS = [" ", " ", "\n", "\u00a0", "\u2028", "a", "é", "'s", "1", ".", "漢", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")

@@ -75,6 +75,15 @@ def test_the_query_gives_each_article_whole(spark, sample_dir):
     assert records(html_extraction(spark, sample_dir), "page_id") == expected
 
 
+def test_entropies_alone_find_the_same_articles_when_no_markup_tells(spark, sample_dir):
+    pages = spark.read.parquet(f"{sample_dir}/pages.parquet")
+    untagged = r"regexp_replace(html, '<(/?)(nav|article|footer|div)[^>]*>', '<$1div>')"
+    unlinked = rf"regexp_replace(replace({untagged}, 'h1>', 'p>'), '</?a( [^>]*)?>', '')"
+    plain = pages.selectExpr("page_id", "'//one.example' AS url", f"{unlinked} AS html")
+    found, expected = (records(extract_main_text(rows), "page_id") for rows in (plain, pages))
+    assert [row["text"] for row in found] == [row["text"] for row in expected]
+
+
 @pytest.mark.parametrize("broadcast_bytes", [1 << 24, 0], ids=["broadcast", "salted"])
 def test_the_template_of_each_site_is_learned_from_its_pages(spark, monkeypatch, broadcast_bytes):
     monkeypatch.setattr(style_tree, "_BROADCAST_BYTES", broadcast_bytes)
@@ -102,6 +111,8 @@ def test_odd_long_and_repeated_pages(spark):
         ("<article><!-- c --><p hidden>no<p>yes<![if x]><ul><li>a<li>b</ul>", "yes\na\nb"),
         ("<article><table><tr><th>a<td>b</table><pre>c\n d</pre></div></article>", "a\nb\nc d"),
         ("<h2 id=related-work>A</h2><pre><i class=comment>b</i></pre><i class=ad>no", "A\nb"),
+        ("<main><section><h1>A</h1><p>first part</section><section>b</main>", "A\nfirst part\nb"),
+        (f"&#{'0' * 5000}65;&#{'9' * 5000};", "A\ufffd"),
         ("<div>" * 5000 + "deep", "deep"),
         ("<article><p>" + "<p>".join(book), "\n".join(book)),
     ]
