@@ -18,9 +18,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from macroloom.functions.sql import listed
+from macroloom.functions.sql import listed, named
 from macroloom.llm.arrays import numpy_columns, offsets_of, owners_of, places_in_rows
-from macroloom.llm.frames import DOCUMENT_KEY, carried, mapped, restored, staged
+from macroloom.llm.frames import (
+    DOCUMENT_HASH,
+    DOCUMENT_ID,
+    DOCUMENT_KEY,
+    carried,
+    mapped,
+    restored,
+    staged,
+)
 from macroloom.llm.linking import compare_in_tiles, spanning_links, with_leaders
 from macroloom.llm.words import Words
 from macroloom.operators.ordering import first_rows
@@ -78,10 +86,11 @@ def drop_near_duplicates(
     Null ids come last, different texts under one id go by their hash, and of rows that repeat both
     id and text any one stays.
     """
-    leaders = _grouped(docs, settings).where("key = leader.key").select("key")
-    rows = docs.select(F.expr(DOCUMENT_KEY).alias("key"), carried(docs))
-    kept = rows.join(leaders, "key", "left_semi")
-    return restored(first_rows(kept, ["key"], "key"), docs, [])
+    key = ["id", "hash"]
+    leaders = _grouped(docs, settings).where("key = leader.key").select("key.*")
+    rows = docs.select(*named(id=DOCUMENT_ID, hash=DOCUMENT_HASH), carried(docs))
+    # Dropping repeated rows and joining share one shuffle of the texts.
+    return restored(first_rows(rows, key, "id").join(leaders, key, "left_semi"), docs, [])
 
 
 def fingerprint_links(nodes: DataFrame, settings: SimHashSettings) -> DataFrame:
