@@ -4,7 +4,7 @@ import math
 from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -82,6 +82,12 @@ def sharded(docs: DataFrame, shard_bytes: int) -> DataFrame:
     return keyed.selectExpr(f"CAST(hash DIV {2**63 // n_shards + 1}L AS int) AS shard", "*")
 
 
+def evenly_grouped(rows: DataFrame, number: str) -> GroupedData:
+    """Deal numbered groups to the tasks in turn. By hash, some task would get several too many."""
+    n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartitionById(n_tasks, number).groupBy(number)
+
+
 def carried(rows: DataFrame, without: str = "") -> Column:
     """The columns as one struct ``row``, where their names can't clash with working columns."""
     return F.struct(*(quoted(name) for name in rows.columns if name != without)).alias("row")
@@ -96,3 +102,9 @@ def restored(rows: DataFrame, original: DataFrame, added: Sequence[str]) -> Data
     """The columns of ``original`` out of ``row``, and the added ones, which replace namesakes."""
     columns = {name.lower(): F.col("row")[name].alias(name) for name in original.columns}
     return rows.select(*(columns | {name: F.col(name) for name in added}).values())
+
+
+def with_fields(rows: DataFrame, result: Column, names: Sequence[str]) -> DataFrame:
+    """Add the fields of a costly struct, which is computed once, in place of any namesakes."""
+    both = rows.select(carried(rows), result.alias("result"))
+    return restored(both.select("row", "result.*"), rows, names)

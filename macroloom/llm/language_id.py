@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from macroloom.functions.sql import named
 from macroloom.llm.arrays import Ragged, numpy_columns, offsets_of, owners_of, run_offsets
-from macroloom.llm.frames import carried, flat_mapped, mapped, restored, valid_text
+from macroloom.llm.frames import flat_mapped, mapped, valid_text, with_fields
 from macroloom.operators.ordering import top_rows
 
 UNDETERMINED = "und"
@@ -131,9 +131,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     ``und``, has score 0 and is rejected. A model without languages calls all other texts ``und``
     too, but has no ground to reject them.
     """
-    result = mapped(valid_text(), model.classify, _RESULT)
-    judged = docs.select(carried(docs), result.alias("result")).select("row", "result.*")
-    return restored(judged, docs, _RESULT_NAMES)
+    return with_fields(docs, mapped(valid_text(), model.classify, _RESULT), _RESULT_NAMES)
 
 
 def _sample(labelled: DataFrame, settings: LanguageSettings) -> DataFrame:
