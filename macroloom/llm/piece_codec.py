@@ -20,7 +20,7 @@ from macroloom.llm.arrays import (
     places_in_rows,
     run_offsets,
 )
-from macroloom.llm.frames import mapped, valid_text
+from macroloom.llm.frames import mapped, valid_text, with_fields
 from macroloom.llm.piece_model import CONTROL, SPACE_MARK, UNKNOWN, PieceModel
 from macroloom.llm.words import SPACE, WordCache
 
@@ -52,6 +52,18 @@ def decode_pieces(rows: DataFrame, model: PieceModel) -> DataFrame:
     return rows.withColumn("decoded", mapped("token_ids", PieceDecoder(model), "string"))
 
 
+def round_trip(docs: DataFrame, model: PieceModel) -> DataFrame:
+    """`encode_pieces` and then `decode_pieces`, in one Python worker per task instead of two."""
+    encode, decode, names = PieceEncoder(model), PieceDecoder(model), ["token_ids", "decoded"]
+
+    def both_ways(texts: pa.Array) -> pa.Array:
+        ids = encode(texts)
+        return pa.StructArray.from_arrays([ids, decode(ids)], names)
+
+    result = mapped(valid_text(), both_ways, "token_ids array<int>, decoded string")
+    return with_fields(docs, result, names)
+
+
 class PieceEncoder:
     """Turns an Arrow array of texts into one of id lists."""
 

@@ -16,7 +16,7 @@ from macroloom.llm.language_id import fit_languages, identify_languages
 from macroloom.llm.lm_scoring import fit_language_model, score_texts
 from macroloom.llm.packing import pack_pieces, token_pieces
 from macroloom.llm.personal_data import DISCOVERED, find_personal_data
-from macroloom.llm.piece_codec import decode_pieces, encode_pieces
+from macroloom.llm.piece_codec import round_trip
 from macroloom.llm.piece_model import PieceModel
 from macroloom.llm.pivot_dedup import embedding_groups
 from macroloom.llm.repeated_passages import remove_repeated_passages
@@ -73,7 +73,7 @@ def simhash_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def sentencepiece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of each document's pieces, and digests of their ids and of their decoded text."""
     model = PieceModel.read(tokenizer_file(PIECE_BPE))
-    return decode_pieces(encode_pieces(_texts(spark, data_dir), model), model).selectExpr(
+    return round_trip(_texts(spark, data_dir), model).selectExpr(
         "doc_id",
         "bigint(size(token_ids)) AS n_tokens",
         "sha2(array_join(CAST(token_ids AS array<string>), ','), 256) AS ids_sha256",
