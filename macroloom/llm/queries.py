@@ -110,6 +110,23 @@ def embedding_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return embedding_groups(read_corpus_table(spark, data_dir, "embeddings"))
 
 
+QUERIES = {
+    query.__name__: query
+    for query in (
+        substring_dedup,
+        html_extraction,
+        neighbour_search,
+        personal_data,
+        sequence_packing,
+        simhash_dedup,
+        sentencepiece_round_trip,
+        language_id,
+        lm_scoring,
+        embedding_dedup,
+    )
+}
+
+
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     bound_arrow_batches(spark)
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
