@@ -17,13 +17,15 @@ def compare_in_tiles(
     block_rows: int,
     kernel: Callable[[pa.Table, np.ndarray], pa.RecordBatch],
     schema: str,
+    payloads: DataFrame | None = None,
 ) -> DataFrame:
     """Let every two members of a bucket meet exactly once, without listing the pairs.
 
     A member is identified by ``node``. A bucket of over ``block_rows`` members is dealt into blocks
     of about that size, and every two blocks form a tile of their own, so a crowded bucket spreads
     over the cluster. ``kernel`` gets a table of whole tiles and their offsets. It must compare just
-    those members of a tile whose values of ``side`` add up to 0.
+    those members of a tile whose values of ``side`` add up to 0. The heavy columns of each node
+    belong in ``payloads``, which join the members only for the last shuffle.
     """
     crowded = (
         members.groupBy(*bucket)
@@ -45,6 +47,8 @@ def compare_in_tiles(
             "CAST(sign(block - other) AS byte) AS side",
         )
     )
+    if payloads is not None:
+        tiled = tiled.join(payloads, "node")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, offsets in _whole_groups(batches, tile):

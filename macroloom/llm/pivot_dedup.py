@@ -87,7 +87,7 @@ def embedding_groups(rows: DataFrame, settings: PivotSettings = PivotSettings())
 
 @dataclass(frozen=True)
 class _Pivots:
-    """The reference points, as unit rows."""
+    """The pivots, as unit rows."""
 
     points: np.ndarray
     settings: PivotSettings
@@ -95,9 +95,12 @@ class _Pivots:
     @classmethod
     def fit(cls, nodes: DataFrame, dimension: int, settings: PivotSettings) -> "_Pivots":
         """Take about as many pivots as make describing and comparing equally costly."""
-        balanced = settings.n_posted * math.isqrt(nodes.count())
+        n_nodes = nodes.count()
+        balanced = settings.n_posted * math.isqrt(n_nodes)
         n_pivots = min(max(balanced, _MIN_PIVOTS), settings.max_pivots)
-        sample = nodes.orderBy("content").limit(n_pivots).select("embedding").toArrow()
+        # Without the thinning, every partition would send a whole sample of its own.
+        thinned = nodes.where(f"pmod(xxhash64(content), {n_nodes + 1}) < {2 * n_pivots}")
+        sample = thinned.orderBy("content").limit(n_pivots).select("embedding").toArrow()
         random = np.random.default_rng(settings.seed)
         spare = unit(random.standard_normal((n_pivots, dimension)))
         drawn = unit(matrix_of(sample["embedding"])) if len(sample) else spare.copy()
@@ -161,19 +164,16 @@ def _verified(nodes: DataFrame, pivots: _Pivots) -> DataFrame:
     A long list is divided by its members' other pivots, since candidates meet in a second list too.
     """
     settings = pivots.settings
-    described = nodes.select(
-        "node",
-        "label",
-        "weight",
-        "embedding",
-        mapped("embedding", pivots.describe, "array<int>").alias("pivots"),
-    )
+    description = mapped("embedding", pivots.describe, "array<int>").alias("pivots")
+    index = staged(nodes.select("node", "label", "weight", "embedding", description), "pivot-index")
     posted = f"slice(pivots, 1, {settings.n_posted})"
-    postings = staged(described, "pivot-index").selectExpr("*", f"explode({posted}) AS pivot")
-    long_lists = postings.groupBy("label", "pivot").count().where(f"count > {settings.block_rows}")
-    seconds = f"IF(count IS NULL, array(pivot), filter({posted}, other -> other > pivot))"
+    postings = index.select("node", "label", *named(posted=posted, pivot=f"explode({posted})"))
+    # From this length on, dividing a list copies its members less often than tiling it does.
+    too_long = settings.block_rows * (settings.n_posted - 1) / 2
+    long_lists = postings.groupBy("label", "pivot").count().where(f"count > {too_long}")
+    seconds = "IF(count IS NULL, array(pivot), filter(posted, other -> other > pivot))"
     lists = postings.join(long_lists, ["label", "pivot"], "left").selectExpr(
-        *postings.columns, f"explode({seconds}) AS second"
+        "node", "label", "pivot", f"explode({seconds}) AS second"
     )
     return compare_in_tiles(
         lists,
@@ -181,6 +181,7 @@ def _verified(nodes: DataFrame, pivots: _Pivots) -> DataFrame:
         settings.block_rows,
         partial(_links_in_lists, settings=settings),
         "node long, n_near long, linked_to long",
+        payloads=index.drop("label"),
     )
 
 

@@ -45,7 +45,7 @@ def test_pairs_at_the_threshold_are_mostly_found_and_none_below_it(spark, dimens
     assert found.sum() >= 0.95 * true.sum()
 
 
-@pytest.mark.parametrize("block_rows", [512, 40])
+@pytest.mark.parametrize("block_rows", [512, 60, 25])
 def test_a_crowd_of_near_and_exact_copies_counts_every_link_once(spark, block_rows):
     draw = np.random.default_rng(0)
     crowd = draw.normal(size=64) + draw.normal(size=(300, 64)) / 12
