@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from macroloom.functions.sql import listed, named
 
-# A group is spread over at most this many salts. Only salts that hold rows ever exist, so small
-# groups pay nothing for a large number.
-_SALTS = 1 << 12
+# A group is spread over one salt per shuffle partition, or this many. Only salts that hold rows
+# ever exist, so small groups pay nothing for a large number.
+_MIN_SALTS = 256
 
 # Some tens of megabytes of ids and names.
 _BROADCAST_ROWS = 250_000
@@ -144,4 +144,5 @@ def with_next(
 
 
 def _salted(rows: DataFrame, spread_by: str) -> DataFrame:
-    return rows.selectExpr("*", f"xxhash64({spread_by}) & {_SALTS - 1} AS _salt")
+    n_salts = max(_MIN_SALTS, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return rows.selectExpr("*", f"pmod(xxhash64({spread_by}), {n_salts}) AS _salt")
