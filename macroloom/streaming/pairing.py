@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from macroloom.functions.dates import MICROS_PER_SECOND, SECONDS_PER_DAY, time_slot
-from macroloom.functions.sql import listed, literal
+from macroloom.functions.sql import listed, literal, named
 from macroloom.operators.payloads import HTTP_FAILED
+from macroloom.operators.skew import salted_join
 from macroloom.schemas import SERIES_KEY, KeyedTable, Table
 from macroloom.settings import METADATA_ENDPOINT, OBSERVATIONS_ENDPOINT
 from macroloom.sources.files import read_folders
@@ -65,26 +66,29 @@ def pair_answers(answers: DataFrame, arrived: DataFrame) -> DataFrame:
     """The partners of those metadata answers whose partner the ``arrived`` ones could change.
 
     A partner is the earliest other answer of the series within the wait. A running minimum
-    backwards through each time slot finds it, so a busy series never yields all its pairs.
+    backwards through the instants of each time slot finds it, so a busy series never yields all its
+    pairs, and a burst at one instant is one row there. The log may hold an answer several times.
     """
     slot_key = [*SERIES_KEY, "slot"]
-    earliest = """min(IF(is_metadata, NULL, struct(fetched_at, response_id))) OVER (
-        PARTITION BY panel_id, series_id, slot ORDER BY fetched_at DESC, is_metadata
-        ROWS UNBOUNDED PRECEDING)"""
+    instant_key = [*slot_key, "fetched_at"]
+    touched = _in_slots(arrived).select(*slot_key).distinct()
+    nearby = _in_slots(answers).join(touched, slot_key, "left_semi")
+    earliest = f"""min(IF(candidate IS NULL, NULL, struct(fetched_at, candidate))) OVER (
+        PARTITION BY {listed(slot_key)} ORDER BY fetched_at DESC ROWS UNBOUNDED PRECEDING)"""
     wait = "unix_micros(earliest.fetched_at) - unix_micros(fetched_at)"
     in_time = f"{wait} <= {MAX_WAIT_SECONDS * MICROS_PER_SECOND}"
-    return (
-        _in_slots(answers)
-        .join(_in_slots(arrived).select(*slot_key).distinct(), slot_key, "left_semi")
-        .distinct()
+    partners = (
+        nearby.groupBy(*instant_key)
+        .agg(*named(candidate="min(response_id) FILTER (WHERE NOT is_metadata)"))
         .selectExpr("*", f"{earliest} AS earliest")
-        .where("is_metadata")
         .selectExpr(
-            *_ANSWER,
-            f"IF({in_time}, earliest.response_id, NULL) AS partner_id",
+            *instant_key,
+            f"IF({in_time}, earliest.candidate, NULL) AS partner_id",
             f"IF({in_time}, {wait}, NULL) AS wait_us",
         )
     )
+    asking = nearby.where("is_metadata").distinct()
+    return salted_join(asking, partners, instant_key, "response_id").select(*_PAIRS.columns)
 
 
 def _in_slots(answers: DataFrame) -> DataFrame:
