@@ -162,6 +162,14 @@ def _check(spark: SparkSession, args: argparse.Namespace) -> None:
         _show(report.where("n_violations > 0"), args)
 
 
+def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge the main tables' pending batches, and list the files that may now be expired."""
+    for table in map(_store(spark, args).table, schemas.MAIN_TABLES):
+        table.compact()
+        for path in table.superseded():
+            print(path)
+
+
 def _lookup(spark: SparkSession, args: argparse.Namespace) -> None:
     """Show the stored values of some series, of some dates, or both."""
     rows = extracts.lookup(_store(spark, args).observations.read(), args.series, _dates(args))
@@ -256,6 +264,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--every", help="such as '5 minutes'; by default, catch up and stop")
 
     command("check", _check, _store_argument).add_argument("--constraints", action="store_true")
+    command("compact", _compact, _store_argument)
     command("lookup", _lookup, _store_argument, _range_arguments).add_argument("series", nargs="*")
     pivot = command("pivot", _pivot, _store_argument)
     pivot.add_argument("series", nargs="*", default=RESEARCH_SERIES)

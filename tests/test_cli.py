@@ -34,6 +34,7 @@ def test_update_research_and_model_an_adopted_store(run, awkward_dir, tmp_path):
     run("adopt", store, awkward_dir)
     assert "quarantined" in run("update", store, f"{awkward_dir}/observation_feed.parquet")
     assert "Upserted" in run("features", store, "--full-refresh")
+    assert "/stored_features/" in run("compact", store)
     assert "dgs2" in run("pivot", store, "DGS10", "DGS2")
 
     statement = "SELECT username, (SELECT count(*) FROM monthly_wide) FROM user_usage_summary"
