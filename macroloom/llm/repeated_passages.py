@@ -87,7 +87,7 @@ def remove_repeated_passages(
     candidates = in_shards(
         shared_anchors,
         _Shard.candidates,
-        "fingerprint long, id long, reader int, place int, repeats boolean, continues boolean",
+        "fingerprint long, place int, id long, reader int, repeats boolean, continues boolean",
     )
     earliest = "OVER (PARTITION BY fingerprint ORDER BY id, reader, place ROWS UNBOUNDED PRECEDING)"
     recurring = (
@@ -138,13 +138,14 @@ class _Shard:
         is_shared = pc.is_in(self._anchors(hashes)[places], shared["anchor"])
         windows = {
             "fingerprint": different,
+            "place": places.astype(np.int32),
             "id": self._documents["id"].to_numpy()[document[first]],
             "reader": pa.repeat(self._number, len(places)),
-            "place": places.astype(np.int32),
             "repeats": counts > 1,
             "continues": continues,
         }
-        return pa.table(windows).filter((counts > 1) | is_shared.to_numpy(zero_copy_only=False))
+        # In the order of the text, little but the fingerprint is left of a compressed row.
+        return pa.table(windows).filter(pc.or_(is_shared, counts > 1)).sort_by("place")
 
     def passages(self, recurring: pa.Table) -> pa.Table:
         """Word the windows that stand here first, for the shards that hold them again.
