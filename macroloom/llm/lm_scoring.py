@@ -28,6 +28,7 @@ from macroloom.llm.arrays import (
 )
 from macroloom.llm.frames import (
     DOCUMENT_HASH,
+    evenly_grouped,
     flat_mapped,
     mapped,
     restored,
@@ -46,7 +47,7 @@ _PSEUDO_COUNT = 0.5
 # Changes are averaged in blocks of the weight table, at most this many trainers at a time.
 _WEIGHT_BLOCKS = 64
 _FAN_IN = 128
-_CHANGES = "trainer long, block int, visits binary, change binary"
+_CHANGES = "trainer int, block int, visits binary, change binary"
 
 
 @dataclass(frozen=True)
@@ -147,7 +148,7 @@ def fit_language_model(docs: DataFrame, settings: MaxEntSettings = MaxEntSetting
     for step in range(n_steps):
         share = texts.where(f"hash % {n_steps} = {step}").select(
             "hash",
-            F.expr(f"hash DIV {n_steps} % {n_trainers} AS trainer"),
+            F.expr(f"int(hash DIV {n_steps} % {n_trainers}) AS trainer"),
             mapped("text", slots.of_texts, "binary").alias("slots"),
         )
         context = _mixing_step(context, share, n_trainers, settings.learning_rate)
@@ -167,9 +168,9 @@ def score_texts(docs: DataFrame, model: MaxEntModel, shard_bytes: int = 1 << 24)
     """
     scorer = model.scorer
     dealt = sharded(docs, shard_bytes)
-    shards = dealt.groupBy("shard")
+    shards = evenly_grouped(dealt, "shard")
     counts = shards.applyInArrow(_wanted_keys, "shard int, key long").join(model.vocabulary, "key")
-    scored = shards.cogroup(counts.groupBy("shard")).applyInArrow(
+    scored = shards.cogroup(evenly_grouped(counts, "shard")).applyInArrow(
         lambda members, known: scorer.score_shard(members, known),
         row_and(dealt, "n_tokens long, n_known long, base_score double, score double"),
     )
@@ -206,10 +207,11 @@ def _wanted_keys(members: pa.Table) -> pa.Table:
 
 def _mixing_step(model: SlotModel, share: DataFrame, n_trainers: int, rate: float) -> SlotModel:
     """Train in parallel from ``model``, and average the changes in a tree of bounded groups."""
-    changes = share.groupBy("trainer").applyInArrow(lambda own: _train(model, own, rate), _CHANGES)
+    trainers = evenly_grouped(share, "trainer")
+    changes = trainers.applyInArrow(lambda texts: _train(model, texts, rate), _CHANGES)
     n_left = n_trainers
     while n_left > 1:
-        grouped = changes.withColumn("team", F.expr(f"trainer DIV {_FAN_IN}"))
+        grouped = changes.withColumn("team", F.expr(f"int(trainer DIV {_FAN_IN})"))
         changes = grouped.groupBy("team", "block").applyInArrow(_average, _CHANGES)
         n_left = math.ceil(n_left / _FAN_IN)
     mixed = changes.toArrow().sort_by("block")
