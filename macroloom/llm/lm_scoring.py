@@ -91,9 +91,14 @@ class _Scorer:
         scores = [self._score(texts[part], *known) for part in bounded_slices(texts)]
         return pa.concat_tables(scores).add_column(0, "row", members["row"])
 
-    def _score(self, texts: pa.ChunkedArray, known: np.ndarray, counts: np.ndarray) -> pa.Table:
+    def _score(
+        self, texts: pa.ChunkedArray, known: np.ndarray, known_counts: np.ndarray
+    ) -> pa.Table:
         keys, (tokens, offsets) = _tokens(texts)
-        counts, slots = look_up(known, counts, keys, 0), self.slots.of_keys(keys)
+        # Searching in order keeps the large table in the processor's cache.
+        order, counts = np.argsort(keys), np.empty_like(keys)
+        counts[order] = look_up(known, known_counts, keys[order], 0)
+        slots = self.slots.of_keys(keys)
         smoothed = counts + _PSEUDO_COUNT
         of_slot = self.context.log10_probabilities(Ragged(slots[tokens], offsets))
         in_slot = np.log10(smoothed / self.slot_masses[slots])
@@ -181,7 +186,7 @@ def _tokens(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, Ragged]:
     """The keys of the different tokens, and each text's tokens as indices of those."""
     words = Words.of(texts, lower=True)
     different, places = words.distinct()
-    data, bounds = Ragged.of_bytes(different)
+    data, bounds = different
     first, last = bounds[:-1], bounds[1:] - 2
 
     def hashed_pair(place: np.ndarray) -> np.ndarray:

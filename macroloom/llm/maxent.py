@@ -20,7 +20,9 @@ _FEATURES = ((1,), (1, 2), (2,), (3,))
 _REACH = max(map(max, _FEATURES))
 _BEFORE_TEXT = N_SLOTS
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
-_BATCH_TOKENS = 1024
+_ONES = np.ones(WIDTH, np.float32)
+_BATCH_CHOICES = 2048
+_HASHED_TOKENS = 4 * _BATCH_CHOICES
 # Steps shrink with the root of a row's visits, as if it had been visited this often before.
 _PRIOR_VISITS = 16
 # Keeps exponentials finite in single precision.
@@ -46,52 +48,69 @@ class SlotModel:
 
     def log10_probabilities(self, texts: Ragged) -> np.ndarray:
         """The probability of every slot of the texts, given those before it."""
-        parts = [np.zeros(0)]
+        chances = [np.ones(0)]
         for rows, softmax, outcome in self._batches(texts):
-            odds, totals = self._odds(rows, softmax)
-            chances = odds[np.arange(len(odds)), outcome] / totals.astype(np.float64)
-            parts.append(np.log10(chances.reshape(2, -1).prod(axis=0)))
-        return np.concatenate(parts)
+            odds = self._odds(rows, softmax)
+            chances.append(odds.take(outcome) / (odds @ _ONES).astype(np.float64))
+        logs = np.log10(np.concatenate(chances))
+        return logs[::2] + logs[1::2]
 
     def trained_on(self, texts: Ragged, learning_rate: float) -> "SlotModel":
         """The model after one pass of minibatch gradient ascent on the likelihood of the texts."""
-        model = SlotModel(self.biases, self.weights.copy(), self.visits.copy())
+        # An unpickled array has a type object of its own, for which np.add.at has no fast loop.
+        weights, visits = (table.view(np.float32).copy() for table in (self.weights, self.visits))
+        model = SlotModel(self.biases, weights, visits)
         # Adding two weights as one complex number halves the cost of the scattered additions.
-        cells, lanes = model.weights.view(np.complex64).ravel(), np.arange(WIDTH // 2)
+        cells, n_lanes = model.weights.view(np.complex64).ravel(), WIDTH // 2
+        lanes = np.tile(np.arange(n_lanes), _BATCH_CHOICES)
         for rows, softmax, outcome in model._batches(texts):
-            gradient, totals = model._odds(rows, softmax)
-            gradient /= -totals[:, None]
-            gradient[np.arange(len(gradient)), outcome] += 1
+            odds = model._odds(rows, softmax)
+            totals = odds @ _ONES
+            # This is the gradient times minus the totals, which the steps make up for.
+            excess = odds.ravel()
+            excess[outcome] -= totals
             np.add.at(model.visits, rows.ravel(), np.float32(1))
-            for own in rows:
-                steps = learning_rate / np.sqrt(model.visits[own] + _PRIOR_VISITS)
-                changes = (gradient * steps[:, None]).view(np.complex64)
-                np.add.at(cells, (own[:, None] * len(lanes) + lanes).ravel(), changes.ravel())
+            steps = -learning_rate / totals / np.sqrt(model.visits.take(rows) + _PRIOR_VISITS)
+            for first_cells, own_steps in zip(rows * n_lanes, steps, strict=True):
+                places, changes = first_cells.repeat(n_lanes), own_steps.repeat(WIDTH)
+                places += lanes[: len(places)]
+                changes *= excess
+                np.add.at(cells, places, changes.view(np.complex64))
         return model
 
     def _batches(self, texts: Ragged) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Two choices per token: their weight rows by feature, their softmax and their outcome."""
+        """Each token's two choices: weight rows by feature, softmax, and place among the odds."""
         slots = np.concatenate([np.zeros(_REACH, texts.values.dtype), texts.values])
         places = np.minimum(places_in_rows(texts.offsets), _REACH).astype(np.int8)
         shift = np.uint64(65 - len(self.weights).bit_length())
-        for start in range(0, len(places), _BATCH_TOKENS):
-            place = places[start : start + _BATCH_TOKENS]
-            window = slots[start : start + len(place) + _REACH].astype(np.int64)
-            contexts = np.zeros((len(_FEATURES), len(place)), np.int64)
-            for feature, distances in enumerate(_FEATURES):
-                for back in distances:
-                    slot = np.where(place < back, _BEFORE_TEXT, window[_REACH - back : -back])
-                    contexts[feature] = contexts[feature] * (N_SLOTS + 1) + slot
-                contexts[feature] = contexts[feature] * len(_FEATURES) + feature
-            classes, members = np.divmod(window[_REACH:], WIDTH)
-            softmax = np.concatenate([np.zeros_like(classes), classes + 1])
-            keys = (np.tile(contexts, 2) * (WIDTH + 1) + softmax).view(np.uint64)
-            rows = (keys * _MULTIPLIER >> shift).view(np.int64)
-            yield rows, softmax, np.concatenate([classes, members])
-
-    def _odds(self, rows: np.ndarray, softmax: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        firsts = np.arange(2 * _HASHED_TOKENS) % _BATCH_CHOICES * WIDTH
+        for start in range(0, len(places), _HASHED_TOKENS):
+            place = places[start : start + _HASHED_TOKENS]
+            window = slots[start : start + len(place) + _REACH].astype(np.int32)
+            classes, members = window[_REACH:] // WIDTH, window[_REACH:] & (WIDTH - 1)
+            softmax = np.column_stack([np.zeros(len(place), np.int64), classes + 1]).ravel()
+            outcome = np.column_stack([classes, members]).ravel() + firsts[: len(softmax)]
+            keys = (_contexts(window, place) * (WIDTH + 1)).repeat(2, axis=1) + softmax
+            hashes = keys.view(np.uint64)
+            hashes *= _MULTIPLIER
+            hashes >>= shift
+            for first in range(0, len(softmax), _BATCH_CHOICES):
+                batch = slice(first, first + _BATCH_CHOICES)
+                yield hashes[:, batch].view(np.int64), softmax[batch], outcome[batch]
+
+    def _odds(self, rows: np.ndarray, softmax: np.ndarray) -> np.ndarray:
         logits = self.biases.take(softmax, axis=0)
         for own in rows:
             logits += self.weights.take(own, axis=0)
-        odds = np.exp(logits.clip(-_MAX_LOGIT, _MAX_LOGIT, out=logits), out=logits)
-        return odds, np.einsum("ij->i", odds)
+        return np.exp(logits.clip(-_MAX_LOGIT, _MAX_LOGIT, out=logits), out=logits)
+
+
+def _contexts(window: np.ndarray, place: np.ndarray) -> np.ndarray:
+    """A number for each feature of each token. ``window`` also has the slots before them."""
+    contexts = np.zeros((len(_FEATURES), len(place)), np.int32)
+    for feature, distances in enumerate(_FEATURES):
+        for back in distances:
+            slot = np.where(place < back, _BEFORE_TEXT, window[_REACH - back : -back])
+            contexts[feature] = contexts[feature] * (N_SLOTS + 1) + slot
+        contexts[feature] = contexts[feature] * len(_FEATURES) + feature
+    return contexts

@@ -8,10 +8,12 @@ import numpy as np
 import pyarrow as pa
 from xxhash import xxh3_64_intdigest
 
-from macroloom.llm.arrays import Ragged
+from macroloom.llm.arrays import Ragged, scrambled
 
 SPACE = np.uint8(ord(" "))
 
+_SHORT_WORD = 64
+_LOW_BYTES = np.array([256**n_bytes - 1 for n_bytes in range(9)], np.uint64)
 # Some tens of megabytes of words and their ids.
 _CACHED_IDS = 1 << 21
 
@@ -40,24 +42,33 @@ class Words(NamedTuple):
         word_bounds = np.concatenate([[0], np.flatnonzero(data == SPACE) + 1])
         return cls(Ragged(data, word_bounds), offsets)
 
-    def distinct(self) -> tuple[pa.Array, np.ndarray]:
+    def distinct(self) -> tuple[Ragged, np.ndarray]:
         """The different words, and the place of every word among them."""
         coded = self.spelled.to_binary().dictionary_encode()
-        return coded.dictionary, coded.indices.to_numpy()
+        return Ragged.of_bytes(coded.dictionary), coded.indices.to_numpy()
 
     def hashes(self) -> np.ndarray:
-        """An unsigned 64-bit hash of every word."""
-        different, places = self.distinct()
-        return hashes_of(different)[places]
+        return hashes_of(self.spelled)
 
     def remaining(self) -> np.ndarray:
         """For every word, the number of words from it to the end of its text."""
         return np.repeat(self.offsets[1:], np.diff(self.offsets)) - np.arange(self.offsets[-1])
 
 
-def hashes_of(binaries: pa.Array) -> np.ndarray:
-    values = binaries.to_numpy(zero_copy_only=False)
-    return np.fromiter(map(xxh3_64_intdigest, values), np.uint64, len(values))
+def hashes_of(spelled: Ragged) -> np.ndarray:
+    """An unsigned 64-bit hash of every word. All but very long ones go eight bytes at a time."""
+    padded = np.append(spelled.values, np.zeros(8, np.uint8))
+    eights = np.ndarray(len(spelled.values), "<u8", padded, strides=(1,))
+    starts, lengths = spelled.offsets[:-1], spelled.lengths
+    hashes = scrambled(eights[starts] & _LOW_BYTES.take(lengths, mode="clip"))
+    rows = np.flatnonzero(lengths > 8)
+    for done in range(8, _SHORT_WORD, 8):
+        more = eights[starts[rows] + done] & _LOW_BYTES.take(lengths[rows] - done, mode="clip")
+        hashes[rows] = scrambled(hashes[rows] + more)
+        rows = rows[lengths[rows] > done + 8]
+    for row in rows:
+        hashes[row] = xxh3_64_intdigest(padded[starts[row] : starts[row] + lengths[row]])
+    return hashes
 
 
 class WordCache:
