@@ -71,7 +71,8 @@ def test_breaks_are_the_cheapest_cut_of_every_feature(spark, data_dir):
 def test_the_trace_test_equals_the_eigenvalue_problem(spark, data_dir):
     levels = """[dgs10, dgs2, fedfunds, 100 * ln(if(cpiaucsl > 0, cpiaucsl, NULL)), unrate,
                  100 * ln(if(indpro > 0, indpro, NULL))]"""
-    sql = f"SELECT panel_id, {MONTH_NO}, {levels} y FROM ({MONTHLY_WIDE}) WHERE list_count(y) = 6"
+    sql = f"""SELECT panel_id, {MONTH_NO}, {levels} AS y FROM ({MONTHLY_WIDE})
+              WHERE list_count(y) = 6 AND month_start >= DATE '1985-01-01'"""
     expected = []
     for panel, y in grouped(data_dir, sql).items():
         runs = np.array([[y[t - 2], y[t - 1], y[t]] for t in y if t - 1 in y and t - 2 in y])
