@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from macroloom.functions.parsing import parse_date, parse_number
 from macroloom.functions.sql import literal, once
 from macroloom.operators.ordering import first_rows
+from macroloom.operators.packed import spread
 from macroloom.operators.skew import never_broadcast, salted_join
 from macroloom.schemas import MAX_LENGTH, SERIES_KEY
 from macroloom.settings import METADATA_ENDPOINT, OBSERVATIONS_ENDPOINT, DateRange
@@ -106,7 +107,8 @@ def judge_series(
     A series is 'ok' if its newest responses of both endpoints are valid, no date repeats, and its
     rows have a catalog entry, either stored already or given by its own metadata.
     """
-    wanted = requests.select(*SERIES_KEY).distinct()
+    # Payloads compress so well that their bytes would ask for far too few tasks.
+    wanted = spread(requests.select(*SERIES_KEY).distinct(), *SERIES_KEY)
 
     def answers(endpoint: str) -> DataFrame:
         newest = never_broadcast(newest_responses(responses, endpoint))
