@@ -12,13 +12,22 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from macroloom.functions.sql import named
 from macroloom.llm.arrays import Ragged, offsets_of, owners_of, places_in_rows
 from macroloom.llm.byte_bpe import ByteBpe
-from macroloom.llm.frames import carried, flat_mapped, restored, row_and, staged, valid_text
+from macroloom.llm.frames import (
+    carried,
+    evenly_grouped,
+    flat_mapped,
+    restored,
+    row_and,
+    staged,
+    valid_text,
+)
 
 
 @dataclass(frozen=True)
@@ -27,7 +36,7 @@ class PackingSettings:
 
     capacity: int = 2048
     end_id: int = 0
-    lot_pieces: int = 1 << 14
+    lot_pieces: int = 1 << 13
 
 
 def token_pieces(
@@ -56,13 +65,10 @@ def pack_pieces(pieces: DataFrame, settings: PackingSettings = PackingSettings()
     """
     rows = staged(pieces.select("doc_id", "piece", "length", carried(pieces)), "pieces")
     n_lots = max(1, math.ceil(rows.count() / settings.lot_pieces))
-    placed = (
-        rows.selectExpr("*", f"pmod(xxhash64(doc_id, piece, length), {n_lots}) AS lot")
-        .groupBy("lot")
-        .applyInArrow(
-            lambda lot: _pack_lot(lot, settings.capacity),
-            row_and(rows, "sequence_id long, offset long"),
-        )
+    dealt = rows.selectExpr("*", f"int(pmod(xxhash64(doc_id, piece, length), {n_lots})) AS lot")
+    placed = evenly_grouped(dealt, "lot").applyInArrow(
+        lambda lot: _pack_lot(lot, settings.capacity),
+        row_and(rows, "sequence_id long, offset long"),
     )
     return restored(placed, pieces, ["sequence_id", "offset"])
 
@@ -130,8 +136,9 @@ def _cut(docs: pa.RecordBatch, tokenizer: ByteBpe, settings: PackingSettings) ->
 
 
 def _pack_lot(lot: pa.Table, capacity: int) -> pa.Table:
-    lot = lot.sort_by([("length", "descending"), ("doc_id", "ascending"), ("piece", "ascending")])
-    lengths = lot["length"].to_numpy()
+    longest_first = [("length", "descending"), ("doc_id", "ascending"), ("piece", "ascending")]
+    order = pc.sort_indices(lot, longest_first).to_numpy()
+    lengths = lot["length"].to_numpy()[order]
     if not 1 <= lengths[-1] <= lengths[0] <= capacity:
         raise ValueError(f"every piece must have from 1 to {capacity} tokens")
     bins = assign_bins(lengths.tolist(), capacity)
@@ -139,7 +146,7 @@ def _pack_lot(lot: pa.Table, capacity: int) -> pa.Table:
     index, before = owners_of(bounds), offsets_of(lengths[items])
     return pa.table(
         {
-            "row": lot["row"].take(items),
+            "row": lot["row"].take(order[items]),
             "sequence_id": (lot["lot"][0].as_py() << 32) + index,
             "offset": before[:-1] - before[bounds[index]],
         }
