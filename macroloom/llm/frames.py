@@ -8,8 +8,10 @@ from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from macroloom.functions.sql import quoted
+from macroloom.functions.sql import named, quoted
 from macroloom.llm.arrays import bounded_slices
+from macroloom.operators.ordering import first_rows
+from macroloom.operators.skew import salted_join
 from macroloom.sources.scratch import scratch_folder
 
 # Together these identify a document and order it, even where ids repeat. A null id comes last.
@@ -18,6 +20,8 @@ DOCUMENT_HASH = "shiftrightunsigned(xxhash64(CAST(doc_id AS long), text), 1)"
 DOCUMENT_KEY = f"named_struct('id', {DOCUMENT_ID}, 'hash', {DOCUMENT_HASH})"
 
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+# What a row takes in a shard even if its text is empty.
+_ROW_BYTES = 32
 
 
 def staged(rows: DataFrame, label: str) -> DataFrame:
@@ -28,6 +32,11 @@ def staged(rows: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def numbered(rows: DataFrame, label: str) -> DataFrame:
+    """Stage the rows with a ``number`` that tells even equal ones apart, and survives a retry."""
+    return staged(rows.withColumn("number", F.monotonically_increasing_id()), label)
+
+
 def bound_arrow_batches(spark: SparkSession) -> None:
     """Send long texts to Python in batches of 8 MB, unless the session has a limit of its own."""
     if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
@@ -64,22 +73,40 @@ def valid_text(name: str = "text") -> Column:
     return F.make_valid_utf8(F.coalesce(F.col(name), F.lit(""))).alias(name)
 
 
-def sharded(docs: DataFrame, shard_bytes: int) -> DataFrame:
-    """Deal documents into shards of about ``shard_bytes`` of text, whatever their source or id.
+def through_shards(
+    docs: DataFrame, shard_bytes: int, job: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Run ``job`` on shards of about ``shard_bytes`` of text, whatever the sources or ids.
 
-    The result has ``shard``, ``id``, ``hash``, ``text``, and the other columns inside ``row``. The
-    shard never falls as the hash rises, so orders that use it don't depend on the shard size.
+    The job gets ``shard``, ``id``, ``hash``, ``text`` and ``row``, and returns each ``row`` beside
+    its results. In the end, ``row`` holds the columns other than the text. The shard never falls as
+    the hash rises, so orders that use it don't depend on the shard size.
+
+    Rows that repeat both id and text share a shard. If such repeats would fill one, the job gets
+    each document once, and a salted join hands its results to all rows. The outcome is the same.
     """
-    n_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    n_tasks = docs.sparkSession.sparkContext.defaultParallelism
-    n_shards = max(2, n_tasks, math.ceil(n_bytes / shard_bytes))
     keyed = docs.select(
-        F.expr(DOCUMENT_ID).alias("id"),
-        F.expr(DOCUMENT_HASH).alias("hash"),
-        F.col("text").cast("string").alias("text"),
+        *named(id=DOCUMENT_ID, hash=DOCUMENT_HASH, text="CAST(text AS string)"),
         carried(docs, without="text"),
     )
-    return keyed.selectExpr(f"CAST(hash DIV {2**63 // n_shards + 1}L AS int) AS shard", "*")
+    size = f"coalesce(octet_length(text), 0) + {_ROW_BYTES}L"
+    n_bytes, n_crowds = (
+        keyed.groupBy("hash")
+        .agg(*named(total=f"sum({size})", single=f"max({size})"))
+        .selectExpr("coalesce(sum(total), 0)", f"count_if(total - single > {shard_bytes})")
+        .first()
+    )
+    n_tasks = docs.sparkSession.sparkContext.defaultParallelism
+    n_shards = max(2, n_tasks, math.ceil(n_bytes / shard_bytes))
+    shard = f"CAST(hash DIV {2**63 // n_shards + 1}L AS int) AS shard"
+    if not n_crowds:
+        return job(keyed.selectExpr(shard, "*"))
+
+    key = F.struct("id", "hash")
+    distinct = staged(first_rows(keyed.withColumn("row", key), ["id", "hash"], "id"), "documents")
+    results = job(distinct.selectExpr(shard, "*")).withColumnRenamed("row", "key")
+    rows = numbered(keyed.select(key.alias("key"), "row"), "repeated-rows")
+    return salted_join(rows, results, ["key"], "number").drop("key", "number")
 
 
 def evenly_grouped(rows: DataFrame, number: str) -> GroupedData:

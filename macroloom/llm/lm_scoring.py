@@ -11,6 +11,7 @@ their own share of the texts, and their changes are averaged. Every text is in e
 
 import math
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -33,8 +34,8 @@ from macroloom.llm.frames import (
     mapped,
     restored,
     row_and,
-    sharded,
     staged,
+    through_shards,
 )
 from macroloom.llm.maxent import N_SLOTS, WIDTH, SlotModel
 from macroloom.llm.words import Words, hashes_of
@@ -171,15 +172,18 @@ def score_texts(docs: DataFrame, model: MaxEntModel, shard_bytes: int = 1 << 24)
     Each shard of documents asks the vocabulary once for each of its tokens, so the commonest word
     costs the join one row per shard.
     """
+    scored = through_shards(docs, shard_bytes, partial(_scored, model=model))
+    return restored(scored, docs.drop("text"), ["n_tokens", "n_known", "base_score", "score"])
+
+
+def _scored(dealt: DataFrame, model: MaxEntModel) -> DataFrame:
     scorer = model.scorer
-    dealt = sharded(docs, shard_bytes)
     shards = evenly_grouped(dealt, "shard")
     counts = shards.applyInArrow(_wanted_keys, "shard int, key long").join(model.vocabulary, "key")
-    scored = shards.cogroup(evenly_grouped(counts, "shard")).applyInArrow(
+    return shards.cogroup(evenly_grouped(counts, "shard")).applyInArrow(
         lambda members, known: scorer.score_shard(members, known),
         row_and(dealt, "n_tokens long, n_known long, base_score double, score double"),
     )
-    return restored(scored, docs.drop("text"), ["n_tokens", "n_known", "base_score", "score"])
 
 
 def _tokens(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, Ragged]:

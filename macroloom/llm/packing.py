@@ -23,9 +23,9 @@ from macroloom.llm.frames import (
     carried,
     evenly_grouped,
     flat_mapped,
+    numbered,
     restored,
     row_and,
-    staged,
     valid_text,
 )
 
@@ -63,10 +63,8 @@ def pack_pieces(pieces: DataFrame, settings: PackingSettings = PackingSettings()
     Pieces need ``doc_id``, ``piece`` and a ``length`` from 1 to the capacity. All columns are kept
     but namesakes of the two new ones. Equal lengths are placed by id and piece, null ids last.
     """
-    rows = staged(pieces.select("doc_id", "piece", "length", carried(pieces)), "pieces")
-    n_lots = max(1, math.ceil(rows.count() / settings.lot_pieces))
-    dealt = rows.selectExpr("*", f"int(pmod(xxhash64(doc_id, piece, length), {n_lots})) AS lot")
-    placed = evenly_grouped(dealt, "lot").applyInArrow(
+    rows = numbered(pieces.select("doc_id", "piece", "length", carried(pieces)), "pieces")
+    placed = evenly_grouped(_in_lots(rows, settings.lot_pieces), "lot").applyInArrow(
         lambda lot: _pack_lot(lot, settings.capacity),
         row_and(rows, "sequence_id long, offset long"),
     )
@@ -107,6 +105,17 @@ def assign_bins(lengths: list[int], capacity: int) -> list[list[int]]:
     return bins
 
 
+def _in_lots(rows: DataFrame, lot_pieces: int) -> DataFrame:
+    """Deal by id, which no partitioning affects, unless null or repeated ids would crowd a lot."""
+    n_lots = max(1, math.ceil(rows.count() / lot_pieces))
+    by_id, by_number = (
+        F.expr(f"int(pmod(xxhash64({columns}), {n_lots}))")
+        for columns in ("doc_id, piece, length", "number")
+    )
+    is_even = rows.groupBy(by_id).count().where(f"count > {2 * lot_pieces}").isEmpty()
+    return rows.withColumn("lot", by_id if is_even else by_number).drop("number")
+
+
 def _match_large(lengths: list[int], capacity: int) -> list[list[int]]:
     unmatched = list(reversed(range(len(lengths))))
     bins = []

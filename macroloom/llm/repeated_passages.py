@@ -16,6 +16,7 @@ most documents makes no hot key.
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 from itertools import chain
 
 import ahocorasick
@@ -33,7 +34,7 @@ from macroloom.llm.arrays import (
     scrambled,
     slices_by_size,
 )
-from macroloom.llm.frames import restored, row_and, sharded
+from macroloom.llm.frames import restored, row_and, through_shards
 from macroloom.llm.words import Words, is_solid
 
 _WHITE_SPACE = b" \t\n\v\f\r"
@@ -69,8 +70,11 @@ def remove_repeated_passages(
     Text is only ever cut on a byte-for-byte match; a clash of 64-bit fingerprints could at worst
     leave a repeated window in place.
     """
-    window = settings.window
-    dealt = sharded(docs, settings.shard_bytes)
+    cleaned = through_shards(docs, settings.shard_bytes, partial(_cleaned, window=settings.window))
+    return restored(cleaned, docs, ["text", "n_words", "n_removed"])
+
+
+def _cleaned(dealt: DataFrame, window: int) -> DataFrame:
     shards = dealt.groupBy("shard")
 
     def in_shards(rows: DataFrame, step: Callable, schema: str | StructType) -> DataFrame:
@@ -99,8 +103,7 @@ def remove_repeated_passages(
     )
     passages = in_shards(recurring, _Shard.passages, "shard int, wording binary, spared int")
     schema = row_and(dealt, "text string, n_words long, n_removed long")
-    cleaned = in_shards(passages, _Shard.cleaned, schema)
-    return restored(cleaned, docs, ["text", "n_words", "n_removed"])
+    return in_shards(passages, _Shard.cleaned, schema)
 
 
 class _Shard:
