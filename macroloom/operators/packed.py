@@ -80,11 +80,14 @@ def pack(rows: DataFrame, key: Sequence[str], **arrays: str) -> DataFrame:
 def spread(rows: DataFrame, *key: str) -> DataFrame:
     """Partition for work that costs much more than its bytes suggest.
 
-    Adaptive execution merges partitions by their size, but leaves a stated number alone.
+    Adaptive execution merges partitions by their size, but leaves a stated number alone. This one
+    is the next multiple of the cores above the configured number. If the two were equal, Spark
+    would drop this shuffle after another on the same key, and then merge that one's partitions.
     """
     spark = rows.sparkSession
     configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(max(configured, spark.sparkContext.defaultParallelism), *key)
+    n_cores = spark.sparkContext.defaultParallelism
+    return rows.repartition(n_cores * (configured // n_cores + 1), *key)
 
 
 def map_chunks(

@@ -8,6 +8,7 @@ from macroloom.operators import skew
 from macroloom.operators.alignment import monthly_long
 from macroloom.operators.components import connected_components
 from macroloom.operators.ordering import ranked_descending, with_position
+from macroloom.operators.packed import spread
 from macroloom.operators.skew import lookup_join, with_group_totals, with_neighbours, with_next
 from macroloom.queries.feed import feed_validate
 from macroloom.queries.feed_sql import FEED_VALIDATE
@@ -117,6 +118,13 @@ def test_one_huge_panel_is_aligned_in_all_partitions(spark):
     assert largest_share(aligned) < 0.2
 
 
+def test_costly_work_stays_spread_after_an_aggregate_on_its_key(spark, skewed, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "true"})
+    groups = spread(skewed.groupBy("key").count(), "key")
+    placed = groups.selectExpr("explode(array(count))", "spark_partition_id() AS number")
+    assert len(set(rows_of(placed, "number"))) >= spark.sparkContext.defaultParallelism
+
+
 def test_components_of_a_chain_a_hub_and_loose_pairs(spark):
     nodes = random.Random(0).sample(range(-300, 300), 600)
     chain, hub, loose = nodes[:100], nodes[100:500], nodes[500:]
