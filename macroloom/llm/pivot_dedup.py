@@ -17,14 +17,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from macroloom.functions.sql import named
-from macroloom.llm.arrays import Ragged, numpy_columns
-from macroloom.llm.frames import mapped, staged
+from macroloom.llm.arrays import Ragged, numpy_columns, scrambled
+from macroloom.llm.frames import flat_mapped, mapped, staged
 from macroloom.llm.linking import compare_in_tiles, spanning_links, with_leaders
 from macroloom.llm.vectors import is_usable, matrix_of, unit, usual_dimension
 from macroloom.operators.skew import salted_join
 
 _MIN_PIVOTS = 256
 _TRIAL_PAIRS = 1024
+_PROBES = 1024
+_LINKS_PER_PROBE = 8
 _ROWS_AT_ONCE = 256
 
 
@@ -32,8 +34,9 @@ _ROWS_AT_ONCE = 256
 class PivotSettings:
     """Vectors link at ``min_cosine``. Candidates share ``min_shared`` of ``n_described`` pivots.
 
-    The pivots are a sample of at most ``max_pivots`` vectors. They are halved until trial pairs at
-    exactly ``min_cosine`` are retrieved with ``target_recall``; nearer pairs are found more often.
+    The pivots are a sample of at most ``max_pivots`` vectors. They are halved until
+    ``target_recall`` is reached on the true links of sampled rows, and on trial pairs at exactly
+    ``min_cosine``, which stand for links too rare to be sampled. The fewest pivots miss no pair.
     ``block_rows`` bounds what a task compares at once, and changes no result.
     """
 
@@ -85,6 +88,15 @@ def embedding_groups(rows: DataFrame, settings: PivotSettings = PivotSettings())
     )
 
 
+@dataclass(frozen=True)
+class _Pairs:
+    """Linked unit vectors. Each row of ``weights`` is one way to weigh the pairs in a recall."""
+
+    left: np.ndarray
+    right: np.ndarray
+    weights: np.ndarray
+
+
 @dataclass(frozen=True)
 class _Pivots:
     """The pivots, as unit rows."""
@@ -104,12 +116,14 @@ class _Pivots:
         random = np.random.default_rng(settings.seed)
         spare = unit(random.standard_normal((n_pivots, dimension)))
         drawn = unit(matrix_of(sample["embedding"])) if len(sample) else spare.copy()
-        # The order of pivots that are near copies of each other would be noise.
-        novel = np.flatnonzero(_nearest_earlier(drawn) < settings.min_cosine)
+        # The order of pivots that are near copies of one vector would be noise. Such copies lie up
+        # to twice the angle of a link apart.
+        novel = np.flatnonzero(_nearest_earlier(drawn) < 2 * settings.min_cosine**2 - 1)
         spare[novel] = drawn[novel]
         trials = _trial_pairs(np.resize(drawn, (_TRIAL_PAIRS, dimension)), settings, random)
+        samples = [trials, *_sampled_links(nodes, n_nodes, settings.min_cosine)]
         pivots = cls(spare, settings)
-        while n_pivots > settings.n_posted and pivots._recall(*trials) < settings.target_recall:
+        while n_pivots > settings.n_posted and not all(map(pivots._retrieves, samples)):
             n_pivots = max(n_pivots // 2, settings.n_posted)
             pivots = cls(spare[:n_pivots], settings)
         return pivots
@@ -129,10 +143,11 @@ class _Pivots:
             parts.append(np.take_along_axis(kept, order, axis=1))
         return np.concatenate(parts, dtype=np.int32)
 
-    def _recall(self, left: np.ndarray, right: np.ndarray) -> float:
-        same = self._nearest(left)[:, :, None] == self._nearest(right)[:, None, :]
+    def _retrieves(self, pairs: _Pairs) -> bool:
+        same = self._nearest(pairs.left)[:, :, None] == self._nearest(pairs.right)[:, None, :]
         n_lists = same[:, : self.settings.n_posted, : self.settings.n_posted].sum(axis=(1, 2))
-        return np.mean((n_lists >= 2) & (same.sum(axis=(1, 2)) >= self.settings.min_shared))
+        found = (n_lists >= 2) & (same.sum(axis=(1, 2)) >= self.settings.min_shared)
+        return min(pairs.weights @ found / pairs.weights.sum(axis=1)) >= self.settings.target_recall
 
 
 def _nearest_earlier(points: np.ndarray) -> np.ndarray:
@@ -146,16 +161,79 @@ def _nearest_earlier(points: np.ndarray) -> np.ndarray:
 
 def _trial_pairs(
     centres: np.ndarray, settings: PivotSettings, random: np.random.Generator
-) -> tuple[np.ndarray, np.ndarray]:
+) -> _Pairs:
     """Pairs at the least cosine that links, between sampled vectors but not on a pivot."""
+    weights = np.ones((1, len(centres)))
     if centres.shape[1] == 1:
-        return centres, centres
+        return _Pairs(centres, centres, weights)
     noise = unit(random.standard_normal(centres.shape))
     centres = unit(sum(random.permutation(centres) for _ in range(8)) + noise)
     aside = random.standard_normal(centres.shape)
     aside = unit(aside - (aside * centres).sum(axis=1, keepdims=True) * centres)
     cosine = settings.min_cosine
-    return centres, cosine * centres + math.sqrt(1 - cosine**2) * aside
+    return _Pairs(centres, cosine * centres + math.sqrt(1 - cosine**2) * aside, weights)
+
+
+def _sampled_links(nodes: DataFrame, n_nodes: int, min_cosine: float) -> list[_Pairs]:
+    """A bounded sample of true links, if any: probes are compared with all nodes of their label.
+
+    They are weighed by the links that they stand for, and again with all vectors alike, so that the
+    many easy links of a tight crowd can't hide what is lost elsewhere.
+    """
+    if n_nodes < 2:
+        return []
+    n_rows = nodes.agg(F.sum("weight")).first()[0]
+    hashes = named(label="xxhash64(label)", hash="xxhash64(content, 1)")
+    hashed = nodes.select("embedding", "weight", *hashes)
+    chance = f"least(1D, {_PROBES} * greatest(weight / {n_rows}, 1 / {n_nodes})) AS chance"
+    drawn = hashed.selectExpr("*", chance).where(f"shiftrightunsigned(hash, 11) < chance * {2**53}")
+    probes = drawn.toArrow().sort_by("hash")
+    if not len(probes):
+        return []
+    compare = partial(_links_of_probes, probes=probes, min_cosine=min_cosine)
+    schema = "slot long, n_links double, draw double, partner array<double>"
+    links = (
+        flat_mapped(hashed, "embedding", compare, schema)
+        .groupBy("slot")
+        .agg(*named(n_links="sum(n_links)", partner="min_by(partner, draw)"))
+        .toArrow()
+        .sort_by("slot")
+    )
+    if not len(links):
+        return []
+    slot, n_links = numpy_columns(links, "slot", "n_links")
+    weight, chances = numpy_columns(probes, "weight", "chance")
+    probe = slot // _LINKS_PER_PROBE
+    weights = np.stack([n_links * weight[probe], n_links / np.bincount(probe, n_links)[probe]])
+    left, right = unit(matrix_of(probes["embedding"]))[probe], matrix_of(links["partner"])
+    return [_Pairs(left, right, weights / chances[probe])]
+
+
+def _links_of_probes(nodes: pa.RecordBatch, probes: pa.Table, min_cosine: float) -> pa.RecordBatch:
+    """Deal each probe's links into its slots, count them, and draw one partner for each slot."""
+    label, hashes, weight = numpy_columns(nodes, "label", "hash", "weight")
+    probe_label, probe_hashes = numpy_columns(probes, "label", "hash")
+    vectors, points = unit(matrix_of(nodes["embedding"])), unit(matrix_of(probes["embedding"]))
+    blocks = np.split(vectors, range(_ROWS_AT_ONCE, len(vectors), _ROWS_AT_ONCE))
+    near = np.vstack([block @ points.T >= min_cosine for block in blocks])
+    near &= (label[:, None] == probe_label) & (hashes[:, None] != probe_hashes)
+    partner, probe = np.nonzero(near)
+    bits = scrambled(hashes.view(np.uint64)[partner] + scrambled(probe.astype(np.uint64)))
+    slot = probe * _LINKS_PER_PROBE + (bits % _LINKS_PER_PROBE).astype(np.int64)
+    # The least of exponential draws picks a partner in proportion to its weight.
+    draw = -np.log1p((bits >> 11) / -(2.0**53)) / weight[partner]
+    least = np.full(len(probes) * _LINKS_PER_PROBE, np.inf)
+    np.minimum.at(least, slot, draw)
+    won = np.flatnonzero(draw == least[slot])
+    partners = Ragged(vectors[partner[won]].ravel(), np.arange(len(won) + 1) * vectors.shape[1])
+    return pa.record_batch(
+        {
+            "slot": slot[won],
+            "n_links": np.bincount(slot, weight[partner])[slot[won]].astype(np.float64),
+            "draw": draw[won],
+            "partner": partners.to_lists(),
+        }
+    )
 
 
 def _verified(nodes: DataFrame, pivots: _Pivots) -> DataFrame:

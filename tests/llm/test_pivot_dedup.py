@@ -56,6 +56,34 @@ def test_a_crowd_of_near_and_exact_copies_counts_every_link_once(spark, block_ro
     assert records(result, "vec_id") == expected_rows(range(900), vectors, labels)
 
 
+def link_counts(spark, vectors):
+    """The found and the true number of links of each vector."""
+    vectors = vectors.astype(np.float32)
+    rows = records(embedding_groups(embeddings(spark, vectors)), "vec_id")
+    found = np.array([row["n_links"] for row in rows])
+    return found, cosine_links(vectors, [0] * len(vectors)).sum(axis=1)
+
+
+def test_links_inside_a_large_loose_group_are_found(spark):
+    draw = np.random.default_rng(1)
+    others = draw.normal(size=(6000, 64))
+    group = partners(others[:1].repeat(3000, axis=0), np.full(3000, 0.94), draw)
+    found, true = link_counts(spark, np.vstack([others, group]))
+    assert np.all(found <= true)
+    assert found.sum() / true.sum() >= PivotSettings().target_recall
+
+
+def test_a_tight_crowd_does_not_hide_the_links_inside_a_wide_cluster(spark):
+    draw = np.random.default_rng(2)
+    others = draw.normal(size=(3000, 64))
+    cluster = partners(others[:1].repeat(1000, axis=0), np.full(1000, 0.78), draw)
+    near = partners(cluster, np.full(1000, 0.931), draw)
+    crowd = partners(others[1:2].repeat(600, axis=0), np.full(600, 0.999), draw)
+    found, true = link_counts(spark, np.vstack([cluster, near, crowd, others]))
+    assert np.all(found <= true)
+    assert found[:2000].sum() / true[:2000].sum() >= 0.97
+
+
 def test_unusable_rows_stand_alone_and_repeated_rows_link(spark):
     unusable = [None, None, [], [0, 0], [0, 0], [1, None], [np.nan, 1], [np.inf, 1], [1, 1, 0]]
     vectors = [[1, 1], [1, 1], [3e30, 3e30], [1, 1], [1, 1], [1, 1], *unusable, [1, 1]]
