@@ -31,12 +31,15 @@ DISCOVERED = "identifier"
 # The places of a pattern's words, counted from the mention.
 _TEMPLATES = ((-1,), (-2, -1), (-1, 1), (1, 2))
 _REACH = 2
+_WINDOW = tuple(range(-_REACH, _REACH + 1))
 _TELLTALE = "[0-9@]"
 _WORD = re.compile(r"[^ \t-\r]+")
 _FROM_TELLTALE = re.compile(rf"{_TELLTALE}[^ \t-\r]*")
 _OPENING_MARKS = string.punctuation.replace("@", "").replace("+", "")
 # A bit table of 4 MB tells the tasks which contexts are worth counting. It never hides one.
 _FILTER_WORDS = 1 << 19
+# One in so many windows is enough to rule out most patterns. The others then get a full count.
+_SCREENING_STRIDE = 64
 
 _MENTIONS = pa.schema(
     {
@@ -54,7 +57,8 @@ class BootstrapSettings:
     """A pattern is trusted with ``min_support`` different known fillers and ``min_confidence``.
 
     Its confidence is the share of the known among its fillers. An ordinary word counts in full
-    against it, and a candidate that is not yet known by ``unknown_weight``.
+    against it, once for each different window of five words that it is the middle of, and a
+    candidate that is not yet known by ``unknown_weight``.
     """
 
     passes: int = 3
@@ -115,7 +119,8 @@ def redacted(text: str = "text", spans: str = "spans") -> Column:
 def bootstrap(docs: DataFrame, settings: BootstrapSettings = BootstrapSettings()) -> Extraction:
     """Score patterns and instances in turns, until a pass finds nothing or the passes are over.
 
-    An instance counts once for a pattern, so copies of a document can't vouch for it.
+    An instance counts once for a pattern, and an ordinary word once in the same surroundings, so
+    copies of a document or of a passage can neither vouch for a pattern nor veto it.
     """
     mentions = staged(_mentions(docs, settings), "mentions")
     graph = staged(_graph(docs, mentions, settings), "pattern-graph")
@@ -153,6 +158,17 @@ def _graph(docs: DataFrame, mentions: DataFrame, settings: BootstrapSettings) ->
     )
     totals = edges.groupBy("pattern").agg(*named(n_instances="count(*)"))
     totals = staged(totals.where(f"n_instances >= {settings.min_support}"), "patterns")
+    # A part of the windows gives a lower bound, so what it rules out could never be trusted.
+    is_viable = f"n_instances / (n_instances + n_ordinary + 1) >= {settings.min_confidence}"
+    for stride in (_SCREENING_STRIDE, 1):
+        totals = staged(_with_ordinary_fillers(totals, docs, stride).where(is_viable), "patterns")
+    return salted_join(edges, totals, ["pattern"], "instance")
+
+
+def _with_ordinary_fillers(totals: DataFrame, docs: DataFrame, stride: int) -> DataFrame:
+    """Set ``n_ordinary``: a pattern's different windows whose hash is a multiple of ``stride``."""
+    if totals.isEmpty():
+        return totals.withColumn("n_ordinary", F.lit(0).cast("long"))
     set_bits = (
         totals.groupBy(F.expr(f"pmod(shiftright(pattern, 6), {_FILTER_WORDS}) AS word"))
         .agg(*named(bits="bit_or(shiftleft(1L, CAST(pattern & 63 AS int)))"))
@@ -160,14 +176,14 @@ def _graph(docs: DataFrame, mentions: DataFrame, settings: BootstrapSettings) ->
     )
     wanted = np.zeros(_FILTER_WORDS, np.int64)
     np.put(wanted, *numpy_columns(set_bits, "word", "bits"))
-    count = partial(_count_ordinary_fillers, wanted=wanted)
+    find = partial(_ordinary_windows, wanted=wanted, stride=stride)
     ordinary = (
-        flat_mapped(docs.select(valid_text()), "text", count, "pattern long, n long")
+        flat_mapped(docs.select(valid_text()), "text", find, "pattern long, window long")
+        .distinct()
         .groupBy("pattern")
-        .agg(*named(n_ordinary="sum(n)"))
+        .agg(*named(n_ordinary="count(*)"))
     )
-    totals = totals.join(ordinary, "pattern", "left").fillna(0, "n_ordinary")
-    return salted_join(edges, totals, ["pattern"], "instance")
+    return totals.drop("n_ordinary").join(ordinary, "pattern", "left").fillna(0, "n_ordinary")
 
 
 def _trusted_patterns(
@@ -193,7 +209,8 @@ def _find_mentions(docs: pa.RecordBatch, min_length: int) -> pa.RecordBatch:
             places.append((index, first, last))
     owner, first, last = np.array(places, np.int64).reshape(-1, 3).T
     before = words.offsets[owner]
-    patterns = np.stack(list(_patterns(words, before + first, before + last)), axis=1)
+    spaced, at = _spaced_hashes(words)
+    patterns = np.stack(list(_patterns(spaced, at[before + first], at[before + last])), axis=1)
     return (
         pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(_MENTIONS)))
         .append_column("patterns", pa.array(patterns.tolist(), pa.list_(pa.int64())))
@@ -236,34 +253,44 @@ def _wordings(words: list[re.Match], first: int, last: int) -> list[str]:
     ]
 
 
-def _patterns(words: Words, first: np.ndarray, last: np.ndarray) -> Iterator[np.ndarray]:
-    """For each template, the hash of its words around the fillers from ``first`` to ``last``."""
+def _spaced_hashes(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of the words of all texts in one row, and each word's place there."""
     # Empty places between the texts keep a pattern from reaching into a neighbour.
     places = np.arange(words.offsets[-1]) + _REACH * (owners_of(words.offsets) + 1)
     spaced = np.zeros(len(places) + _REACH * len(words.offsets), np.uint64)
     spaced[places] = words.hashes()
-    first, last = places[first], places[last]
-    for number, template in enumerate(_TEMPLATES, start=1):
+    return spaced, places
+
+
+def _patterns(
+    spaced: np.ndarray, first: np.ndarray, last: np.ndarray, templates: tuple = _TEMPLATES
+) -> Iterator[np.ndarray]:
+    """For each template, the hash of its words around the fillers from ``first`` to ``last``."""
+    for number, template in enumerate(templates, start=1):
         hashes = np.uint64(number)
         for offset in template:
             hashes = scrambled(hashes + spaced[(first if offset < 0 else last) + offset])
         yield hashes.view(np.int64)
 
 
-def _count_ordinary_fillers(docs: pa.RecordBatch, wanted: np.ndarray) -> pa.RecordBatch:
-    """How often the wanted patterns hold a word that has neither a digit nor an @."""
+def _ordinary_windows(docs: pa.RecordBatch, wanted: np.ndarray, stride: int) -> pa.RecordBatch:
+    """The different windows in which wanted patterns hold a word with neither a digit nor an @."""
     words = Words.of(docs["text"], lower=True)
     data, bounds = words.spelled
     telltales = np.flatnonzero((data - np.uint8(ord("0")) < 10) | (data == ord("@")))
     is_ordinary = np.ones(words.spelled.n_rows, bool)
     is_ordinary[np.searchsorted(bounds, telltales, "right") - 1] = False
-    fillers = np.flatnonzero(is_ordinary)
-    hits = [
-        hashes[wanted[hashes >> 6 & (_FILTER_WORDS - 1)] >> (hashes & 63) & 1 == 1]
-        for hashes in _patterns(words, fillers, fillers)
-    ]
-    patterns, counts = np.unique(np.concatenate(hits), return_counts=True)
-    return pa.record_batch({"pattern": patterns, "n": counts})
+    spaced, places = _spaced_hashes(words)
+    fillers = places[is_ordinary]
+    (windows,) = _patterns(spaced, fillers, fillers, (_WINDOW,))
+    is_taken = windows % stride == 0
+    fillers, windows = fillers[is_taken], windows[is_taken]
+    found = []
+    for hashes in _patterns(spaced, fillers, fillers):
+        hits = np.flatnonzero(wanted[hashes >> 6 & (_FILTER_WORDS - 1)] >> (hashes & 63) & 1)
+        different, firsts = np.unique(windows[hits], return_index=True)
+        found.append((hashes[hits[firsts]], different))
+    return pa.record_batch(list(np.hstack(found)), ["pattern", "window"])
 
 
 def _redact(text: str | None, spans: list[dict] | None) -> str | None:

@@ -3,6 +3,7 @@
 All addresses, numbers and user names here are made up for the tests.
 """
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -69,6 +70,22 @@ def test_patterns_discover_identifiers_which_then_vouch_for_new_patterns(spark):
     assert not {"see the _", "ring up _"} & trusted
 
 
+def test_copies_of_a_clean_text_or_passage_count_once_against_a_pattern(spark):
+    seeded = [f"{prose(n, 3)} write to user{n}@example.com {prose(n, 2)}" for n in range(30)]
+    copies = ["write to me"] * 500
+    quoting = [f"{prose(n, 4)} write to us at once {prose(-n, 4, 'bb')}" for n in range(500)]
+    different = [f"write to me {'o' * n}" for n in range(1, 6)]
+    weak = [f"see the 10.0.0.{n} {prose(n, 2, 'cc')}" for n in range(30)]
+    ordinary = [f"see the garden {prose(n, 2)}" for n in range(3000)]
+    texts = ["write to jo_1977", "see the 1987-edition", *seeded, *copies, *quoting, *different]
+    docs = documents(spark, [*texts, *weak, *ordinary])
+
+    assert redactions(docs)[:2] == ["write to [IDENTIFIER]", "see the 1987-edition"]
+    pattern = bootstrap(docs).patterns.where("wording = 'write to _'").first()
+    assert pattern.n_ordinary == 7
+    assert pattern.confidence == pytest.approx(0.79, abs=0.01)
+
+
 def test_odd_long_and_overlapping_spans_with_clashing_columns(spark):
     filler = f"{'a' * 300_000} {'7' * 300_000} {prose(1, 300_000)}"
     texts = [*ODD_TEXTS, "😀é a@b.cd.", "1.2.3.4@x.yz +4111 1111 1111 1111", f"{filler} 9.9.9.9"]
