@@ -8,6 +8,9 @@ little importance are the site's template, and are removed from every page.
 Adverts and comments vary as much as articles do, and a host's only page has nothing to be compared
 with. So a branch whose markup declares it furniture has no importance, and neither has linked text.
 
+Copies of a page would make its article look like a template, so they share the weight of one page.
+Pages that differ only around their article, as in adverts, are known for copies after one pruning.
+
 The tree exists only as rows keyed by path, which are aggregated, so no host ever meets in one task.
 """
 
@@ -35,7 +38,7 @@ from macroloom.llm.page_outline import (
     Element,
     outline,
 )
-from macroloom.operators.skew import salted_join
+from macroloom.operators.skew import lookup_join, salted_join, with_group_totals
 
 _HOST = "lower(regexp_extract(coalesce(url, ''), '^(?:[^/?#]*//)?(?:[^/?#@]*@)?([^/?#:]*)'))"
 
@@ -53,6 +56,7 @@ _NODE = pa.struct(
 _PAGE = pa.schema(
     {
         "layout": pa.int64(),
+        "fingerprint": pa.int64(),
         "nodes": pa.list_(_NODE),
         "blocks": pa.list_(pa.struct({"node": pa.int32(), "text": pa.string()})),
     }
@@ -78,50 +82,68 @@ def extract_main_text(pages: DataFrame, min_importance: float = 0.4) -> DataFram
     their article. Of equally heavy branches the first is the main one. Other columns are ignored.
     """
     source = pages.select("page_id", "url", *named(site=f"xxhash64({_HOST})"), valid_text("html"))
-    schema = StructType([*source.schema[:2], *from_arrow_schema(_PAGE)])
+    schema = StructType([*source.schema[:3], *from_arrow_schema(_PAGE)])
     parsed = staged(flat_mapped(source, "html", _parse, schema), "outlines")
-    verdicts = staged(_verdicts(parsed, site_style_tree(parsed), min_importance), "verdicts")
+    identical = parsed.groupBy("fingerprint").agg(*named(n_copies="count(*)"))
+    articles = _articles(parsed, staged(identical.where("n_copies > 1"), "copies"), min_importance)
+    article = named(article="IF(text = '', fingerprint, xxhash64(site, text))")
+    versions = staged(articles.groupBy("fingerprint", *article).count(), "versions")
+    alike = with_group_totals(versions, ["article"], "fingerprint", n_copies=("sum", "count"))
+    copies = staged(alike.where("n_copies > 1"), "copies")
+    if not copies.where("n_copies > count").isEmpty():
+        articles = _articles(parsed, copies.select("fingerprint", "n_copies"), min_importance)
+    return articles.select("page_id", "url", "text")
+
+
+def _articles(parsed: DataFrame, copies: DataFrame, min_importance: float) -> DataFrame:
+    """Add each page's ``text``. ``copies`` has ``n_copies`` by ``fingerprint``, where over one."""
+    counted = lookup_join(parsed, copies, ["fingerprint"], "page_id, url", "left")
+    tree = site_style_tree(counted.selectExpr("nodes", "1 / coalesce(n_copies, 1) AS share"))
+    verdicts = staged(_verdicts(parsed, tree, min_importance), "verdicts")
     n_bytes = verdicts.agg(F.sum(F.size("kept") + _BYTES_PER_LAYOUT)).first()[0] or 0
     if n_bytes <= _BROADCAST_BYTES:
         judged = parsed.join(F.broadcast(verdicts), "layout")
     else:
         judged = salted_join(parsed, verdicts, ["layout"], "page_id, url")
     text = r"array_join(filter(blocks, block -> kept[block.node]).text, '\n') AS text"
-    return judged.selectExpr("page_id", "url", text)
+    return judged.selectExpr("*", text)
 
 
 def site_style_tree(parsed: DataFrame) -> DataFrame:
     """One row per ``path``: the importance of its ``presentation`` and ``content``, from 0 to 1.
 
     Entropies are scaled by that of one more page than the node has, so a few pages prove little.
+    Each row counts as its ``share`` of a page.
     """
-    nodes = parsed.selectExpr("inline(nodes)")
+    nodes = parsed.selectExpr("share", "inline(nodes)")
     styles = (
         nodes.groupBy("path", "style")
-        .agg(*named(n="count(*)", n_linked="sum(n_linked)"))
+        .agg(*named(n="sum(share)", n_linked="sum(share * n_linked)"))
         .groupBy("path")
         .agg(
             *named(
                 n_pages="sum(n)",
                 n_linked="sum(n_linked)",
-                style_entropy="ln(sum(n)) - sum(n * ln(n)) / sum(n)",
+                style_entropy="ln(greatest(sum(n), 1)) - sum(n * ln(greatest(n, 1))) / sum(n)",
             )
         )
     )
     # A text that stands on n pages has an entropy of ln(n) over them.
+    text_entropy = "sum(n_chars * ln(greatest(n, 1))) / sum(n_chars)"
     contents = (
-        nodes.selectExpr("path", "inline(contents)")
+        nodes.selectExpr("path", "share", "inline(contents)")
         .groupBy("path", "feature")
-        .agg(*named(n="count(*)", n_chars="sum(n_chars)"))
+        .agg(*named(n="sum(share)", n_chars="sum(share * n_chars)"))
         .groupBy("path")
-        .agg(*named(total_chars="sum(n_chars)", text_entropy="sum(n_chars * ln(n)) / sum(n_chars)"))
+        .agg(*named(total_chars="sum(n_chars)", text_entropy=text_entropy))
     )
+    # Rounding keeps the order in which shares were added from breaking ties.
     return styles.join(contents, "path", "left").selectExpr(
         "path",
-        "style_entropy / ln(n_pages + 1) AS presentation",
-        "coalesce(1 - text_entropy / ln(n_pages + 1), 0) AS content",
-        "coalesce(total_chars, 0) / n_pages AS n_chars",
-        "n_linked / n_pages AS n_linked",
+        "round(style_entropy / ln(n_pages + 1), 6) AS presentation",
+        "round(coalesce(1 - text_entropy / ln(n_pages + 1), 0), 6) AS content",
+        "round(coalesce(total_chars, 0) / n_pages, 6) AS n_chars",
+        "round(n_linked / n_pages, 6) AS n_linked",
     )
 
 
@@ -145,8 +167,8 @@ def _verdicts(parsed: DataFrame, tree: DataFrame, min_importance: float) -> Data
 def _parse(pages: pa.RecordBatch) -> pa.RecordBatch:
     rows = map(_style_nodes, pages["html"].to_pylist(), pages["site"].to_pylist())
     parsed = pa.array(list(rows), pa.struct(_PAGE)).flatten()
-    names = ["page_id", "url", *_PAGE.names]
-    return pa.record_batch([*pages.columns[:2], *parsed], names)
+    names = ["page_id", "url", "site", *_PAGE.names]
+    return pa.record_batch([*pages.columns[:3], *parsed], names)
 
 
 def _style_nodes(html: str, site: int) -> tuple:
@@ -176,7 +198,9 @@ def _style_nodes(html: str, site: int) -> tuple:
     for node in nodes:
         node["contents"] = list(node["contents"].items())
     layout = _hash(repr(list(places)).encode())
-    return layout, nodes, [(places[paths[block.element]], block.text) for block in blocks]
+    placed = [(places[paths[block.element]], block.text) for block in blocks]
+    lines = "".join(f"\n{place} {text}" for place, text in placed)
+    return layout, _hash(f"{layout}{lines}".encode()), nodes, placed
 
 
 def _paths(elements: list[Element], site: int) -> list[int]:

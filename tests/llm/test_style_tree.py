@@ -99,6 +99,25 @@ def test_pages_with_nothing_to_compare_keep_their_article(spark, n_per_site):
     assert all(article in text for article, text in zip(articles, texts, strict=True))
 
 
+def test_copies_of_a_page_keep_the_classed_blocks_of_their_article(spark):
+    template = """<div>{advert}</div><article><h1>{title}</h1><p>{body}</p>{classed}
+        <div class="z">Send this page to a friend</div></article>"""
+    classed = """<p class="lead">In short</p><table class="data"><tr><td>A cell</table>
+        <pre class="code">x = y</pre>"""
+    rows, articles = [], []
+    for host, (n_copies, n_adverts) in enumerate([(3, 1), (40, 1), (40, 40)]):
+        for number, seed in enumerate([*range(1, 9), *[0] * n_copies]):
+            title, body = prose(seed, 6), prose(100 + seed, 80)
+            advert = prose(number % n_adverts, 8, "cc")
+            page = template.format(
+                advert=advert, title=title, body=body, classed="" if seed else classed
+            )
+            rows.append((len(rows), f"https://site{host}.example/{number}", page))
+            articles.append(f"{title}\n{body}" + ("" if seed else "\nIn short\nA cell\nx = y"))
+    texts = extracted(spark, rows)
+    assert sum(text != article for text, article in zip(texts, articles, strict=True)) == 0
+
+
 def test_odd_long_and_repeated_pages(spark):
     book = [prose(seed, 40) for seed in range(10_000)]
     cases = [
