@@ -25,14 +25,18 @@ from macroloom.llm.frames import (
     flat_mapped,
     numbered,
     restored,
-    row_and,
+    staged,
     valid_text,
 )
 
+_PIECE = ["number", "doc_id", "piece", "length"]
+# ``load`` is the number of tokens in the piece's sequence.
+_PLACE = ["sequence_id", "offset", "load"]
+
 
 @dataclass(frozen=True)
 class PackingSettings:
-    """A task packs a random lot of about ``lot_pieces`` pieces, and may leave a sequence short."""
+    """A task packs a lot of about ``lot_pieces`` pieces. What lots leave short is repacked."""
 
     capacity: int = 2048
     end_id: int = 0
@@ -64,10 +68,9 @@ def pack_pieces(pieces: DataFrame, settings: PackingSettings = PackingSettings()
     but namesakes of the two new ones. Equal lengths are placed by id and piece, null ids last.
     """
     rows = numbered(pieces.select("doc_id", "piece", "length", carried(pieces)), "pieces")
-    placed = evenly_grouped(_in_lots(rows, settings.lot_pieces), "lot").applyInArrow(
-        lambda lot: _pack_lot(lot, settings.capacity),
-        row_and(rows, "sequence_id long, offset long"),
-    )
+    n_lots = max(1, math.ceil(rows.count() / settings.lot_pieces))
+    places = _packed(_in_lots(rows.drop("row"), n_lots, settings.lot_pieces), settings.capacity)
+    placed = rows.select("number", "row").join(_repacked(places, n_lots, settings), "number")
     return restored(placed, pieces, ["sequence_id", "offset"])
 
 
@@ -105,15 +108,42 @@ def assign_bins(lengths: list[int], capacity: int) -> list[list[int]]:
     return bins
 
 
-def _in_lots(rows: DataFrame, lot_pieces: int) -> DataFrame:
+def _in_lots(rows: DataFrame, n_lots: int, lot_pieces: int) -> DataFrame:
     """Deal by id, which no partitioning affects, unless null or repeated ids would crowd a lot."""
-    n_lots = max(1, math.ceil(rows.count() / lot_pieces))
     by_id, by_number = (
         F.expr(f"int(pmod(xxhash64({columns}), {n_lots}))")
         for columns in ("doc_id, piece, length", "number")
     )
     is_even = rows.groupBy(by_id).count().where(f"count > {2 * lot_pieces}").isEmpty()
-    return rows.withColumn("lot", by_id if is_even else by_number).drop("number")
+    return rows.withColumn("lot", by_id if is_even else by_number)
+
+
+def _packed(lots: DataFrame, capacity: int) -> DataFrame:
+    schema = lots.selectExpr(*_PIECE, *(f"bigint(NULL) AS {name}" for name in _PLACE)).schema
+    places = evenly_grouped(lots, "lot").applyInArrow(lambda lot: _pack_lot(lot, capacity), schema)
+    return staged(places, "places")
+
+
+def _repacked(places: DataFrame, n_lots: int, settings: PackingSettings) -> DataFrame:
+    """Deal all sequences with room left into new lots, and do so again while that halves the lots.
+
+    They are dealt whole and in order of their load, so that the emptiest meet each other.
+    """
+    first_lot, n_before = n_lots, math.inf
+    while 1 < n_lots <= n_before / 2:
+        short = places.where(f"load < {settings.capacity}")
+        loads = short.groupBy("load").count().toArrow().sort_by("load")
+        if not len(loads):
+            break
+        bounds = offsets_of(loads["count"].to_numpy())
+        ranks = places.sparkSession.createDataFrame(loads.append_column("rank", [bounds[:-1]]))
+        lot = f"(rank + pmod(xxhash64(sequence_id), count)) DIV {settings.lot_pieces} + {first_lot}"
+        lots = short.join(F.broadcast(ranks), "load").selectExpr("*", f"int({lot}) AS lot")
+        full = places.where(f"load = {settings.capacity}")
+        places = full.unionByName(_packed(lots, settings.capacity))
+        n_before, n_lots = n_lots, math.ceil(bounds[-1] / settings.lot_pieces)
+        first_lot += n_lots
+    return places
 
 
 def _match_large(lengths: list[int], capacity: int) -> list[list[int]]:
@@ -151,12 +181,15 @@ def _pack_lot(lot: pa.Table, capacity: int) -> pa.Table:
     if not 1 <= lengths[-1] <= lengths[0] <= capacity:
         raise ValueError(f"every piece must have from 1 to {capacity} tokens")
     bins = assign_bins(lengths.tolist(), capacity)
+    if "sequence_id" in lot.column_names and len(lot["sequence_id"].unique()) <= len(bins):
+        return lot.select([*_PIECE, *_PLACE])
     items, bounds = np.concatenate(bins), offsets_of([len(items) for items in bins])
     index, before = owners_of(bounds), offsets_of(lengths[items])
     return pa.table(
         {
-            "row": lot["row"].take(order[items]),
+            **{name: lot[name].take(order[items]) for name in _PIECE},
             "sequence_id": (lot["lot"][0].as_py() << 32) + index,
             "offset": before[:-1] - before[bounds[index]],
+            "load": np.diff(before[bounds])[index],
         }
     )

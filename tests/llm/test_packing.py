@@ -109,5 +109,18 @@ def test_sequences_hold_the_ids_of_odd_repeated_and_long_rows(spark, tokenizer):
         assert sequences[row.sequence_id][4 * row.offset :].startswith(row.token_ids)
 
 
+@pytest.mark.parametrize(("length", "fewest"), [(512, 750), (600, 1000)])
+def test_sequences_that_lots_leave_short_are_repacked(spark, length, fewest):
+    pieces = spark.range(3000).selectExpr("id AS doc_id", "0 AS piece", f"{length}L AS length")
+    rows = records(packing.pack_pieces(pieces, packing.PackingSettings(lot_pieces=100)), "offset")
+    assert sorted(row["doc_id"] for row in rows) == list(range(3000))
+    filled = defaultdict(int)
+    for row in rows:
+        assert row["offset"] == filled[row["sequence_id"]]
+        filled[row["sequence_id"]] += length
+    assert max(filled.values()) <= 2048
+    assert len(filled) == fewest
+
+
 def test_an_empty_table_has_no_pieces(spark, tokenizer):
     assert packing.pack_pieces(packing.token_pieces(documents(spark, []), tokenizer)).count() == 0
