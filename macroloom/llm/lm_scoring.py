@@ -24,8 +24,10 @@ from macroloom.llm.arrays import (
     bounded_slices,
     look_up,
     numpy_columns,
+    offsets_of,
     run_offsets,
     scrambled,
+    slices_by_size,
 )
 from macroloom.llm.frames import (
     DOCUMENT_HASH,
@@ -38,13 +40,19 @@ from macroloom.llm.frames import (
     through_shards,
 )
 from macroloom.llm.maxent import N_SLOTS, WIDTH, SlotModel
-from macroloom.llm.words import Words, hashes_of
+from macroloom.llm.words import SPACE, hashes_at
 
 # A token's key is a 64-bit hash whose lowest bits are its shared slot.
 _SHARED_SLOTS = N_SLOTS // 2
 _END_KEY = 0
 _PSEUDO_COUNT = 0.5
 
+# Lowers A to Z, and turns all white space into spaces.
+_FOLDED = bytes.maketrans(b"\t\n\v\f\r", b" " * 5).lower()
+_PAIR_HASHES = scrambled(np.arange(1 << 16, dtype=np.uint64)).astype(np.uint8)
+# The working arrays for this much text fit in the processor's cache.
+_CACHED_BYTES = 1 << 17
+
 # Changes are averaged in blocks of the weight table, at most this many trainers at a time.
 _WEIGHT_BLOCKS = 64
 _FAN_IN = 128
@@ -69,12 +77,22 @@ class _Slots:
     slots: np.ndarray
 
     def of_keys(self, keys: np.ndarray) -> np.ndarray:
-        own = look_up(self.keys, self.slots, keys, -1)
-        return np.where(own < 0, keys % _SHARED_SLOTS, own).astype(np.int16)
+        slots = (keys & (_SHARED_SLOTS - 1)).astype(np.int16)
+        # The lowest 16 bits rule out nearly all other tokens, and name the one that a key can be.
+        by_low_bits = np.full(1 << 16, -1, np.int16)
+        by_low_bits[self.keys.astype(np.uint16)] = np.arange(len(self.keys))
+        guesses = by_low_bits.take(keys.astype(np.uint16))
+        likely = np.flatnonzero(guesses >= 0)
+        guesses = guesses.take(likely)
+        unclear = likely[self.keys.take(guesses) != keys.take(likely)]
+        own = look_up(self.keys, self.slots, keys[unclear], -1)
+        slots[likely] = self.slots.take(guesses)
+        slots[unclear] = np.where(own < 0, keys[unclear] % _SHARED_SLOTS, own)
+        return slots
 
     def of_texts(self, texts: pa.Array) -> pa.Array:
-        keys, tokens = _tokens(texts)
-        return Ragged(self.of_keys(keys)[tokens.values], tokens.offsets).to_binary()
+        keys, offsets = _token_keys(texts)
+        return Ragged(self.of_keys(keys), offsets).to_binary()
 
 
 @dataclass(frozen=True)
@@ -186,31 +204,49 @@ def _scored(dealt: DataFrame, model: MaxEntModel) -> DataFrame:
     )
 
 
+def _token_keys(texts: pa.Array | pa.ChunkedArray) -> Ragged:
+    """The key of every token of each text."""
+    sizes = Ragged.of_bytes(texts).lengths
+    parts = [_keys_in_cache(texts[part]) for part in slices_by_size(sizes, _CACHED_BYTES)]
+    lengths = np.concatenate([part.lengths for part in parts])
+    return Ragged(np.concatenate([part.values for part in parts]), offsets_of(lengths))
+
+
+def _keys_in_cache(texts: pa.Array | pa.ChunkedArray) -> Ragged:
+    """Words are hashed where they stand, each with one space, and are never copied."""
+    raw, bounds = Ragged.of_bytes(texts).ended_with(SPACE)
+    data = np.frombuffer(raw.tobytes().translate(_FOLDED), np.uint8)
+    edges = np.flatnonzero(np.diff(data != SPACE, prepend=False))
+    starts, ends = edges[::2].copy(), edges[1::2].copy()
+    pairs = data[:-1].astype(np.uint16) << 8 | data[1:]
+    ending = _PAIR_HASHES.take(pairs.take(np.maximum(starts, ends - 2)))
+    beginning = _PAIR_HASHES.take(pairs.take(starts))
+    slot = (ending & (_SHARED_SLOTS // WIDTH - 1)) * np.uint16(WIDTH) + (beginning & (WIDTH - 1))
+    keys = (hashes_at(data, starts, ends - starts + 1) * _SHARED_SLOTS + slot).view(np.int64)
+    return Ragged(keys, np.searchsorted(starts, bounds)).ended_with(_END_KEY)
+
+
 def _tokens(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, Ragged]:
     """The keys of the different tokens, and each text's tokens as indices of those."""
-    words = Words.of(texts, lower=True)
-    different, places = words.distinct()
-    data, bounds = different
-    first, last = bounds[:-1], bounds[1:] - 2
+    keys, offsets = _token_keys(texts)
+    coded = pa.array(keys).dictionary_encode()
+    return coded.dictionary.to_numpy(), Ragged(coded.indices.to_numpy().astype(np.intp), offsets)
 
-    def hashed_pair(place: np.ndarray) -> np.ndarray:
-        return scrambled(data[place].astype(np.uint64) << 8 | data[place + 1])
 
-    ending = hashed_pair(np.maximum(first, last - 1)) % (_SHARED_SLOTS // WIDTH)
-    slot = ending * WIDTH + hashed_pair(first) % WIDTH
-    keys = (hashes_of(different) * _SHARED_SLOTS + slot).view(np.int64)
-    return np.append(keys, _END_KEY), Ragged(places, words.offsets).ended_with(len(keys))
+def _counted(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    keys = np.sort(keys)
+    runs = run_offsets(keys)
+    return keys[runs[:-1]], np.diff(runs)
 
 
 def _count_tokens(batch: pa.RecordBatch) -> pa.RecordBatch:
-    keys, tokens = _tokens(batch["text"])
-    return pa.record_batch({"key": keys, "n": np.bincount(tokens.values)})
+    return pa.record_batch(list(_counted(_token_keys(batch["text"]).values)), ["key", "n"])
 
 
 def _wanted_keys(members: pa.Table) -> pa.Table:
     texts = members["text"]
-    keys = np.sort(np.concatenate([_tokens(texts[part])[0] for part in bounded_slices(texts)]))
-    keys = keys[run_offsets(keys)[:-1]]
+    parts = [_counted(_token_keys(texts[part]).values)[0] for part in bounded_slices(texts)]
+    keys, _ = _counted(np.concatenate(parts))
     return pa.table({"shard": pa.repeat(members["shard"][0], len(keys)), "key": keys})
 
 

@@ -6,7 +6,7 @@ sum is a hash of the slots that came before: a bigram, a trigram and two skip fe
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 
@@ -23,6 +23,10 @@ _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _ONES = np.ones(WIDTH, np.float32)
 _BATCH_CHOICES = 2048
 _HASHED_TOKENS = 4 * _BATCH_CHOICES
+_WHOLE_ROW = f"V{4 * WIDTH}"
+_TURNS = np.arange(_BATCH_CHOICES, dtype=np.int16)
+_N_LANES = WIDTH // 2
+_LANES = np.tile(np.arange(_N_LANES), _BATCH_CHOICES)
 # Steps shrink with the root of a row's visits, as if it had been visited this often before.
 _PRIOR_VISITS = 16
 # Keeps exponentials finite in single precision.
@@ -48,9 +52,10 @@ class SlotModel:
 
     def log10_probabilities(self, texts: Ragged) -> np.ndarray:
         """The probability of every slot of the texts, given those before it."""
-        chances = [np.ones(0)]
+        model = replace(self, weights=_aligned(self.weights))
+        chances, room = [np.ones(0)], _room_for_batch()
         for rows, softmax, outcome in self._batches(texts):
-            odds = self._odds(rows, softmax)
+            odds = model._odds(rows, softmax, room)
             chances.append(odds.take(outcome) / (odds @ _ONES).astype(np.float64))
         logs = np.log10(np.concatenate(chances))
         return logs[::2] + logs[1::2]
@@ -58,24 +63,22 @@ class SlotModel:
     def trained_on(self, texts: Ragged, learning_rate: float) -> "SlotModel":
         """The model after one pass of minibatch gradient ascent on the likelihood of the texts."""
         # An unpickled array has a type object of its own, for which np.add.at has no fast loop.
-        weights, visits = (table.view(np.float32).copy() for table in (self.weights, self.visits))
+        weights, visits = _aligned(self.weights), self.visits.view(np.float32).copy()
         model = SlotModel(self.biases, weights, visits)
-        # Adding two weights as one complex number halves the cost of the scattered additions.
-        cells, n_lanes = model.weights.view(np.complex64).ravel(), WIDTH // 2
-        lanes = np.tile(np.arange(n_lanes), _BATCH_CHOICES)
+        room, room_for_changes = _room_for_batch(), _room_for_batch()
+        writers = np.empty(len(weights), np.int16)
         for rows, softmax, outcome in model._batches(texts):
-            odds = model._odds(rows, softmax)
-            totals = odds @ _ONES
+            excess = model._odds(rows, softmax, room)
+            totals = excess @ _ONES
             # This is the gradient times minus the totals, which the steps make up for.
-            excess = odds.ravel()
-            excess[outcome] -= totals
-            np.add.at(model.visits, rows.ravel(), np.float32(1))
-            steps = -learning_rate / totals / np.sqrt(model.visits.take(rows) + _PRIOR_VISITS)
-            for first_cells, own_steps in zip(rows * n_lanes, steps, strict=True):
-                places, changes = first_cells.repeat(n_lanes), own_steps.repeat(WIDTH)
-                places += lanes[: len(places)]
-                changes *= excess
-                np.add.at(cells, places, changes.view(np.complex64))
+            excess.ravel()[outcome] -= totals
+            np.add.at(visits, rows.ravel(), np.float32(1))
+            steps = -learning_rate / totals / np.sqrt(visits.take(rows) + _PRIOR_VISITS)
+            changes = room_for_changes[: len(softmax)]
+            # Reversed, so that the sums are rounded in the order of the text.
+            for own_rows, own_steps in zip(rows[:, ::-1].copy(), steps[:, ::-1], strict=True):
+                np.einsum("c,cw->cw", own_steps, excess[::-1], out=changes)
+                _add_to_rows(weights, own_rows, changes, room[: len(softmax)], writers)
         return model
 
     def _batches(self, texts: Ragged) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -98,13 +101,46 @@ class SlotModel:
                 batch = slice(first, first + _BATCH_CHOICES)
                 yield hashes[:, batch].view(np.int64), softmax[batch], outcome[batch]
 
-    def _odds(self, rows: np.ndarray, softmax: np.ndarray) -> np.ndarray:
+    def _odds(self, rows: np.ndarray, softmax: np.ndarray, room: np.ndarray) -> np.ndarray:
         logits = self.biases.take(softmax, axis=0)
         for own in rows:
-            logits += self.weights.take(own, axis=0)
+            logits += self.weights.take(own, axis=0, out=room[: len(own)], mode="clip")
         return np.exp(logits.clip(-_MAX_LOGIT, _MAX_LOGIT, out=logits), out=logits)
 
 
+def _aligned(table: np.ndarray) -> np.ndarray:
+    """A copy whose rows start at cache lines, so that each takes two of them and not three."""
+    spacious = np.empty(table.size + WIDTH, np.float32)
+    start = -spacious.ctypes.data // spacious.itemsize % WIDTH
+    copy = spacious[start : start + table.size].reshape(table.shape)
+    copy[:] = table
+    return copy
+
+
+def _room_for_batch() -> np.ndarray:
+    return _aligned(np.zeros((_BATCH_CHOICES, WIDTH), np.float32))
+
+
+def _add_to_rows(
+    table: np.ndarray, rows: np.ndarray, changes: np.ndarray, room: np.ndarray, writers: np.ndarray
+) -> None:
+    """Add the changes, last first. ``np.add.at`` goes cell by cell, so one per row goes in whole.
+
+    ``room`` is as large as the changes, and ``writers`` as long as the table. Both are overwritten.
+    """
+    table.take(rows, axis=0, out=room, mode="clip")
+    room += changes
+    table.view(_WHOLE_ROW).put(rows, room.view(_WHOLE_ROW))
+    turns = _TURNS[: len(rows)]
+    writers.put(rows, turns)
+    overwritten = np.flatnonzero(writers.take(rows) != turns)[::-1]
+    # Adding two weights as one complex number halves the cost of the scattered additions.
+    places = (rows.take(overwritten) * _N_LANES).repeat(_N_LANES)
+    places += _LANES[: len(places)]
+    left = changes.take(overwritten, axis=0).view(np.complex64)
+    np.add.at(table.view(np.complex64).ravel(), places, left.ravel())
+
+
 def _contexts(window: np.ndarray, place: np.ndarray) -> np.ndarray:
     """A number for each feature of each token. ``window`` also has the slots before them."""
     contexts = np.zeros((len(_FEATURES), len(place)), np.int32)

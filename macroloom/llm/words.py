@@ -56,10 +56,14 @@ class Words(NamedTuple):
 
 
 def hashes_of(spelled: Ragged) -> np.ndarray:
-    """An unsigned 64-bit hash of every word. All but very long ones go eight bytes at a time."""
-    padded = np.append(spelled.values, np.zeros(8, np.uint8))
-    eights = np.ndarray(len(spelled.values), "<u8", padded, strides=(1,))
-    starts, lengths = spelled.offsets[:-1], spelled.lengths
+    """An unsigned 64-bit hash of every word."""
+    return hashes_at(spelled.values, spelled.offsets[:-1], spelled.lengths)
+
+
+def hashes_at(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The hashes of some stretches of bytes. All but very long ones go eight bytes at a time."""
+    padded = np.append(data, np.zeros(8, np.uint8))
+    eights = np.ndarray(len(data), "<u8", padded, strides=(1,))
     hashes = scrambled(eights[starts] & _LOW_BYTES.take(lengths, mode="clip"))
     rows = np.flatnonzero(lengths > 8)
     for done in range(8, _SHORT_WORD, 8):

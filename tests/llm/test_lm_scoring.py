@@ -5,12 +5,14 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from macroloom.llm import lm_scoring, queries
+from macroloom.llm import lm_scoring, maxent, queries
 from macroloom.llm.arrays import Ragged
 from macroloom.llm.lm_scoring import MaxEntSettings, fit_language_model, score_texts
 from macroloom.llm.maxent import N_SLOTS, SlotModel
+from macroloom.llm.words import Words
 from tests.llm.brute_force import unigram_scores
 from tests.llm.corpus import (
     ODD_TEXTS,
@@ -87,3 +89,26 @@ def test_a_model_of_an_empty_table_is_uniform(spark):
     (row,) = records(score_texts(documents(spark, ["word"]), model))
     assert (model.n_tokens, row["n_known"], row["base_score"]) == (0, 0, 0)
     assert row["score"] == pytest.approx(-2 * math.log10(N_SLOTS))
+
+
+def test_writing_whole_rows_loses_no_change_to_a_repeated_row():
+    draw = np.random.default_rng(0)
+    table, changes = (draw.integers(-9, 9, (n, maxent.WIDTH)).astype("f4") for n in (900, 2000))
+    rows, expected = draw.zipf(1.2, len(changes)) % len(table), table.copy()
+    np.add.at(expected, rows, changes)
+    maxent._add_to_rows(table, rows, changes, np.empty_like(changes), np.empty(900, np.int16))
+    assert np.array_equal(table, expected)
+
+
+def test_words_hashed_in_place_have_the_hashes_of_split_words():
+    texts = pa.array([*ODD_TEXTS, prose(1, 60_000), "A\tb\vCD\r\n", None, "Long" * 40, "Àé Z"])
+    words, keys = Words.of(texts, lower=True), lm_scoring._token_keys(texts)
+    expected = Ragged(words.hashes() << 9, words.offsets).ended_with(0)
+    assert np.array_equal(keys.offsets, expected.offsets)
+    assert np.array_equal(keys.values.view(np.uint64) >> 9 << 9, expected.values)
+
+
+def test_tokens_with_equal_low_bits_keep_their_own_slots():
+    own = np.array([7 - (1 << 20), 7, 7 + (1 << 20)])
+    slots = lm_scoring._Slots(own, np.array([600, 601, 602]))
+    assert slots.of_keys(np.array([*own, 7 + (2 << 20), -1])).tolist() == [600, 601, 602, 7, 511]
