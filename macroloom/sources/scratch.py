@@ -11,6 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from macroloom.sources.folders import Folder
 
 _SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_TASK_SIZE_SETTINGS = (
+    "spark.sql.files.maxPartitionBytes",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes",
+)
+_SMALL_TASK_BYTES = 16 << 20
 
 
 def scratch_folder(spark: SparkSession, label: str) -> Folder:
@@ -33,6 +38,25 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         frame.unpersist()
 
 
+@contextmanager
+def small_tasks(spark: SparkSession) -> Iterator[None]:
+    """Give each task at most 16 MB of files or of a shuffle, for the actions of one block.
+
+    Series compress to a few bytes a row. At Spark's default sizes a task gets tens of millions of
+    them, and spills when it sorts them for the next shuffle.
+    """
+    as_bytes = getattr(spark._jvm, "org.apache.spark.network.util.JavaUtils").byteStringAsBytes
+    sizes = {name: spark.conf.get(name) for name in _TASK_SIZE_SETTINGS}
+    larger = {name: size for name, size in sizes.items() if as_bytes(size) > _SMALL_TASK_BYTES}
+    try:
+        for name in larger:
+            spark.conf.set(name, _SMALL_TASK_BYTES)
+        yield
+    finally:
+        for name, size in larger.items():
+            spark.conf.set(name, size)
+
+
 def _shared_folder(spark: SparkSession) -> str:
     """Find the shared folder, and make sure that the context checkpoints into it."""
     context = spark.sparkContext

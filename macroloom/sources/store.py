@@ -27,12 +27,14 @@ from macroloom.schemas import (
 from macroloom.sources.buckets import by_bucket, read_buckets, write_buckets
 from macroloom.sources.files import publish_parquet, read_folders, table_path
 from macroloom.sources.folders import Edition, Editions, Folder, current_content
-from macroloom.sources.scratch import cached
+from macroloom.sources.scratch import cached, small_tasks
 from macroloom.sources.watching import announce
 
 _log = logging.getLogger(__name__)
 
-# A table is dealt into buckets of this size, and again when they have grown fourfold.
+# A table is dealt into buckets within both of these sizes, and again when they have grown fourfold.
+# A task sorts a whole bucket, and a row takes a hundred bytes or more there, however few in a file.
+_BUCKET_ROWS = 1_000_000
 _BUCKET_BYTES = 32 << 20
 _BUCKET_GROWTH = 4
 _MAX_BUCKETS = 100_000
@@ -47,12 +49,16 @@ _SCHEMA_FILE = "_schema.sql"
 
 @dataclass(frozen=True)
 class _Contents:
-    """What a commit notes: the adopted path, or else the files in force with their sizes."""
+    """What a commit notes: the adopted path, or else the files in force with their sizes.
+
+    ``n_rows`` counts every version in those files. It is None where nobody has counted them.
+    """
 
     adopted: str | None = None
     files: dict[str, int] = field(default_factory=dict)
     n_buckets: int = 0
     last_id: int = 0
+    n_rows: int | None = None
 
 
 class StoredTable:
@@ -87,7 +93,7 @@ class StoredTable:
         """The table as it is now, one row per key. Later upserts don't change the frame."""
         spark, contents = self.folder.spark, self._contents()
         if contents.adopted:
-            return read_folders(spark, [Folder(spark, contents.adopted)], self.spec.ddl)
+            return self._unmerged(contents)
         buckets = by_bucket(contents.files)
         settled = [self.folder / files[0] for files in buckets if len(files) == 1]
         rows = read_folders(spark, settled, self.spec.ddl)
@@ -101,10 +107,11 @@ class StoredTable:
         A null or overlong value where none may be, a repeated key, or a row that the referenced
         table doesn't know fails the batch with the name of that constraint.
         """
-        with cached(constraints.conforming(rows, self.spec)) as batch:
+        conforming = constraints.conforming(rows, self.spec)
+        with small_tasks(self.folder.spark), cached(conforming) as batch:
             n_rows = constraints.count_referencing(batch, self.spec, self._referenced())
             if n_rows:
-                self._commit(batch)
+                self._commit(batch, n_rows)
         _log.info("upserted %d rows into %s", n_rows, self.spec.name)
         if n_rows:
             self._compact(self._is_worth_compacting)
@@ -126,9 +133,10 @@ class StoredTable:
         written = chain.from_iterable(map(_files_of, self._editions.newest_first()))
         return [(self.folder / path).path for path in written if path not in in_force]
 
-    def _commit(self, batch: DataFrame) -> None:
+    def _commit(self, batch: DataFrame, n_incoming: int) -> None:
         before, id_column = self._contents(), self.spec.surrogate_id
-        n_buckets = self._n_buckets(before)
+        n_stored = before.n_rows or self._unmerged(before).count()
+        n_buckets = self._n_buckets(before, n_stored + n_incoming)
         is_dealt_anew = n_buckets != before.n_buckets
         with self._editions.publish("snapshot" if is_dealt_anew else "changes") as edition:
             versions = merging.as_versions(batch, self.spec, edition.number)
@@ -136,18 +144,18 @@ class StoredTable:
                 versions = versions.union(merging.as_versions(self.read(), self.spec, 0))
             versions = versions.repartition(n_buckets, merging.CLUSTER)
             merged = merging.merge(versions, self.spec, incoming=edition.number)
-            greatest_id = f"greatest(max({id_column}), {before.last_id}L)"
+            greatest_id = f"greatest(max({id_column or 0}), {before.last_id}L)"
             if id_column:
                 last_id = F.lit(before.last_id)
                 if before.adopted:
                     last_id = self.read().selectExpr(greatest_id).scalar()
                 merged = merging.with_surrogate_ids(merged, self.spec, last_id, n_buckets)
             files = self._write(merged, edition, n_buckets)
-            after = _Contents(None, files if is_dealt_anew else before.files | files, n_buckets)
-            if id_column:
-                written = read_folders(self.folder.spark, [edition.folder], self.spec.ddl)
-                after = replace(after, last_id=written.selectExpr(greatest_id).first()[0])
-            _note(edition, after)
+            written = read_folders(self.folder.spark, [edition.folder], self.spec.ddl)
+            last_id, n_rows = written.selectExpr(greatest_id, "count(*)").first()
+            if not is_dealt_anew:
+                files, n_rows = before.files | files, n_stored + n_rows
+            _note(edition, _Contents(None, files, n_buckets, last_id, n_rows))
 
     def _compact(self, is_due: Callable[[list[int]], bool]) -> None:
         contents = self._contents()
@@ -157,7 +165,7 @@ class StoredTable:
             kept = {path: size for path, size in contents.files.items() if path not in folded}
             with self._editions.publish("compaction") as edition:
                 files = self._write(self._merged(contents, due), edition, contents.n_buckets)
-                _note(edition, replace(contents, files=kept | files))
+                _note(edition, replace(contents, files=kept | files, n_rows=None))
             _log.info("rewrote %d buckets of %s", len(due), self.spec.name)
 
     def _is_worth_compacting(self, sizes: list[int]) -> bool:
@@ -165,12 +173,12 @@ class StoredTable:
         is_heavy = sum(later) >= _COMPACTION_SHARE * first or len(later) >= _MAX_PENDING_FILES
         return is_heavy and len(later) >= self._compact_after
 
-    def _n_buckets(self, contents: _Contents) -> int:
+    def _n_buckets(self, contents: _Contents, n_rows: int) -> int:
         spark = self.folder.spark
         n_bytes = sum(contents.files.values())
         if contents.adopted:
             n_bytes = Folder(spark, contents.adopted).n_bytes()
-        needed = min(math.ceil(n_bytes / _BUCKET_BYTES), _MAX_BUCKETS)
+        needed = min(math.ceil(max(n_bytes / _BUCKET_BYTES, n_rows / _BUCKET_ROWS)), _MAX_BUCKETS)
         if needed < _BUCKET_GROWTH * contents.n_buckets:
             return contents.n_buckets
         return max(needed, spark.sparkContext.defaultParallelism)
@@ -182,6 +190,12 @@ class StoredTable:
     def _referenced(self) -> DataFrame | None:
         return self._parent and self._parent.read()
 
+    def _unmerged(self, contents: _Contents) -> DataFrame:
+        spark, paths = self.folder.spark, [self.folder / path for path in contents.files]
+        if contents.adopted:
+            paths = [Folder(spark, contents.adopted)]
+        return read_folders(spark, paths, self.spec.ddl)
+
     def _merged(self, contents: _Contents, buckets: list[list[str]]) -> DataFrame:
         files, schema = chain.from_iterable(buckets), merging.version_schema(self.spec)
         versions = read_buckets(self.folder, files, schema, merging.CLUSTER, contents.n_buckets)

@@ -3,13 +3,14 @@
 import re
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 
-from macroloom.schemas import OBSERVATIONS
+from macroloom.schemas import OBSERVATIONS, KeyedTable
 from macroloom.sources.files import export_csv, read_csv_export
 from macroloom.sources.folders import Editions
-from macroloom.sources.scratch import scratch_folder
+from macroloom.sources.scratch import scratch_folder, small_tasks
 from macroloom.sources.store import Store
 from tests.helpers import (
     EARLIER,
@@ -24,6 +25,8 @@ from tests.helpers import (
     rows_of,
 )
 
+NUMBERS = KeyedTable("numbers", {"id": "bigint", "value": "int"}, key=["id"])
+
 
 def batch(spark, values, created_at=NOW, fetched_at=at(0), panel=1):
     rows = [
@@ -38,6 +41,20 @@ def files_under(folder):
     return sorted(Path(folder.path).rglob("*"))
 
 
+def numbered_rows(spark, n_rows):
+    return spark.range(n_rows).selectExpr("id", "1 AS value")
+
+
+def fullest_file(table):
+    return max(pq.read_metadata(path).num_rows for path in table.read().inputFiles())
+
+
+@pytest.fixture
+def small_buckets(monkeypatch):
+    monkeypatch.setattr("macroloom.sources.store._BUCKET_ROWS", 500)
+    return 500
+
+
 @pytest.fixture(params=["compacted", "merged-on-reading"])
 def table(request, spark, folder):
     observations(spark, monthly(1, "A", [1, 2, 3])).write.parquet(
@@ -209,6 +226,31 @@ def test_a_table_that_outgrows_its_buckets_is_dealt_again(spark, large, monkeypa
     assert tuple(table.read().selectExpr(*counts).first()) == (400_001, 400_001, 2)
 
 
+def test_adopted_rows_are_dealt_by_their_number_however_small_their_files(
+    spark, folder, store, small_buckets
+):
+    rows = numbered_rows(spark, 6 * small_buckets * spark.sparkContext.defaultParallelism)
+    rows.write.parquet((folder / "rows").path)
+    table = store.table(NUMBERS)
+    table.adopt(folder / "rows")
+    table.upsert(numbered_rows(spark, 1))
+    assert rows_of(table.read()) == rows_of(rows)
+    assert fullest_file(table) < 2 * small_buckets
+
+
+def test_small_tasks_keep_smaller_sizes_and_restore_larger_ones(spark, configure):
+    split, advisory = (
+        "spark.sql.files.maxPartitionBytes",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes",
+    )
+    configure({split: "1g", advisory: "1m"})
+    with pytest.raises(KeyboardInterrupt), small_tasks(spark):
+        inside = spark.conf.get(split), spark.conf.get(advisory)
+        raise KeyboardInterrupt
+    assert inside == (str(16 << 20), "1m")
+    assert (spark.conf.get(split), spark.conf.get(advisory)) == ("1g", "1m")
+
+
 def test_csv_export_round_trips_and_replaces_the_last_one(spark, folder):
     schema = "panel_id bigint, month_start date, value double, note string"
     rows = [
