@@ -2,11 +2,12 @@
 
 from pyspark.sql import DataFrame
 
+from macroloom.functions.dates import month_no
 from macroloom.functions.numeric import binary_flag, finite, percent_change
 from macroloom.functions.sql import named
 from macroloom.operators.alignment import ALONG_PANEL, month_bounds, month_calendar, monthly_wide
 from macroloom.operators.extracts import date_pivot, only_series
-from macroloom.operators.skew import narrowed, never_broadcast
+from macroloom.operators.skew import narrowed, never_broadcast, sieved
 from macroloom.schemas import MONTH_KEY, NUMERIC_FEATURES
 from macroloom.sources.scratch import checkpointed
 
@@ -53,6 +54,25 @@ def months_reached(observations: DataFrame) -> DataFrame:
     )
 
 
+def features_of_months(observations: DataFrame, months: DataFrame) -> DataFrame:
+    """The rows of `macro_features` for some ``months`` of the panels' calendars.
+
+    Only the observations of those months, and of those a year earlier, are pivoted. Each panel's
+    first and last such month enter the pivot as two rows of no series.
+    """
+    months = checkpointed(months.select(*MONTH_KEY))
+    inputs = months.selectExpr(
+        "panel_id", "explode(array(add_months(month_start, -12), month_start)) AS obs_date"
+    )
+    bounds = month_bounds(inputs).selectExpr(
+        "panel_id", "explode(array(first_month, last_month)) AS obs_date"
+    )
+    needed = sieved(only_series(observations, FEATURE_INPUTS), inputs, _panel_month("obs_date"))
+    features = macro_features(needed.unionByName(bounds, allowMissingColumns=True))
+    likely = sieved(features, months, _panel_month("month_start"))
+    return likely.join(never_broadcast(months), MONTH_KEY, "left_semi")
+
+
 def stored_as_doubles(stored: DataFrame, *kept: str) -> DataFrame:
     """The stored features with their decimals read as doubles, and the columns in ``kept``."""
     doubles = {name: f"double({name})" for name in NUMERIC_FEATURES}
@@ -168,6 +188,11 @@ def spread_reconciliation(observations: DataFrame, tolerance: float = 0.015) ->
     )
 
 
+def _panel_month(day: str) -> str:
+    """A number that a panel's months run through one by one."""
+    return f"(bigint(hash(bigint(panel_id))) + {month_no(day)})"
+
+
 def _yearly_change(column: str) -> str:
     """Twelve rows back is twelve months back, because the calendar is dense."""
     return percent_change(column, f"lag({column}, 12) {ALONG_PANEL}")

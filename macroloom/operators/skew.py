@@ -74,6 +74,14 @@ def narrowed(rows: DataFrame, wanted: DataFrame, key: str, since: str | None = N
     return rows.join(F.broadcast(slots), F.expr(matches), "left_semi")
 
 
+def sieved(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Like `narrowed`, for many more keys: each slot tells 64 consecutive ones apart."""
+    slot, bit = f"pmod(shiftright({key}, 6), {_SLOTS})", f"shiftleft(1L, int(({key}) & 63))"
+    slots = wanted.groupBy(*named(_slot=slot)).agg(*named(_bits=f"bit_or({bit})"))
+    matches = f"{slot} = _slot AND (_bits & {bit}) != 0"
+    return rows.join(F.broadcast(slots), F.expr(matches), "left_semi")
+
+
 def never_broadcast(rows: DataFrame) -> DataFrame:
     """Mark the side of a join that grows with the observations.
 

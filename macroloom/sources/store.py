@@ -101,6 +101,10 @@ class StoredTable:
             rows = rows.union(self._merged(contents, unsettled).select(*self.spec.columns))
         return rows
 
+    def read_keys(self) -> DataFrame:
+        """The table's keys by a plain scan. One that pending batches wrote again is repeated."""
+        return self._unmerged(self._contents()).select(*self.spec.key)
+
     def upsert(self, rows: DataFrame) -> int:
         """Commit ``rows``, all or nothing, and count them. No rows, no commit.
 

@@ -6,7 +6,8 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from macroloom.operators.features import macro_features, months_reached
+from macroloom.operators.alignment import month_calendar
+from macroloom.operators.features import features_of_months, months_reached
 from macroloom.operators.feed import ACCEPTED, parse_feed
 from macroloom.operators.skew import narrowed, never_broadcast
 from macroloom.plans.intake import merge_feed, merge_responses
@@ -68,11 +69,12 @@ def _outdated_features(store: Store, batch: DataFrame, dates: DateRange) -> Data
     """Fresh features of a batch's panels, for the months that it reaches or that aren't stored."""
     arrived = parse_feed(batch, dates).where(ACCEPTED)
     panels = arrived.select("panel_id").distinct()
-    observations = narrowed(store.observations.read(), panels, "panel_id")
-    stored = narrowed(store.features.read(), panels, "panel_id").select(*MONTH_KEY)
+    observed = narrowed(store.observations.read_keys(), panels, "panel_id")
+    stored = narrowed(store.features.read_keys(), panels, "panel_id")
     current = stored.join(months_reached(arrived), MONTH_KEY, "left_anti")
-    return (
-        macro_features(observations)
-        .join(never_broadcast(current), MONTH_KEY, "left_anti")
+    outdated = (
+        month_calendar(observed)
         .join(panels, "panel_id")
+        .join(never_broadcast(current), MONTH_KEY, "left_anti")
     )
+    return features_of_months(store.observations.read(), outdated)

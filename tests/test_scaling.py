@@ -7,6 +7,7 @@ import pytest
 from macroloom.operators import skew
 from macroloom.operators.alignment import monthly_long
 from macroloom.operators.components import connected_components
+from macroloom.operators.features import features_of_months, macro_features
 from macroloom.operators.ordering import ranked_descending, with_position
 from macroloom.operators.packed import spread
 from macroloom.operators.skew import lookup_join, with_group_totals, with_neighbours, with_next
@@ -134,3 +135,23 @@ def test_components_of_a_chain_a_hub_and_loose_pairs(spark):
     assert sorted(rows_of(roots)) == sorted(
         (node, min(group)) for group in [chain, hub, *pairs] for node in group if node != min(group)
     )
+
+
+def test_a_sieve_tells_neighbouring_keys_apart(spark):
+    rows = spark.range(-500, 500)
+    wanted = rows.where("id % 7 = 0")
+    assert rows_of(skew.sieved(rows, wanted, "id")) == rows_of(wanted)
+
+
+@pytest.mark.parametrize("n_slots", [1, 1_048_573], ids=["crowded", "roomy"])
+def test_features_of_some_months_equal_those_of_all(spark, monkeypatch, n_slots):
+    monkeypatch.setattr(skew, "_SLOTS", n_slots)
+    rows = spark.range(600).selectExpr(
+        "id % 5 AS panel_id",
+        "IF(id % 2 = 0, 'CPIAUCSL', 'DGS10') AS series_id",
+        "add_months(DATE'1968-01-09', int(id DIV 10)) AS obs_date",
+        "100D + id AS obs_value",
+    )
+    rows = rows.where("month(obs_date) != 5 AND obs_value % 11 != 0")
+    expected = macro_features(rows).where("hash(panel_id, month_start) % 4 = 0")
+    assert rows_of(features_of_months(rows, expected)) == rows_of(expected)
