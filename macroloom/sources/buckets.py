@@ -14,8 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from macroloom.functions.sql import listed, literal, named
 from macroloom.sources.folders import Folder
 
-# Filters skip whole pages, and the default of 20,000 rows would mix too many series in each.
-_PAGE_ROWS = 4096
+_FILE_FORMAT = {
+    # Filters skip whole pages, and the default of 20,000 rows would mix too many series in each.
+    "parquet.page.row.count.limit": 4096,
+    "compression": "zstd",
+}
 
 
 def write_buckets(
@@ -25,9 +28,8 @@ def write_buckets(
     keys = {key if key in rows.columns else f"_order_{n}": key for n, key in enumerate(order)}
     computed = {name: key for name, key in keys.items() if name != key}
     writer = rows.select("*", *named(**computed)).write.bucketBy(n_buckets, column).sortBy(*keys)
-    options = {"path": folder.absolute(), "parquet.page.row.count.limit": _PAGE_ROWS}
     with _passing_name(rows.sparkSession) as name:
-        writer.saveAsTable(name, "parquet", **options)
+        writer.saveAsTable(name, "parquet", path=folder.absolute(), **_FILE_FORMAT)
 
 
 def read_buckets(

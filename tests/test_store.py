@@ -251,6 +251,13 @@ def test_small_tasks_keep_smaller_sizes_and_restore_larger_ones(spark, configure
     assert (spark.conf.get(split), spark.conf.get(advisory)) == ("1g", "1m")
 
 
+def test_buckets_are_written_with_zstd(spark, store):
+    table = store.table(NUMBERS)
+    table.upsert(numbered_rows(spark, 100))
+    files = map(pq.read_metadata, table.read().inputFiles())
+    assert {file.row_group(0).column(0).compression for file in files} == {"ZSTD"}
+
+
 def test_csv_export_round_trips_and_replaces_the_last_one(spark, folder):
     schema = "panel_id bigint, month_start date, value double, note string"
     rows = [
