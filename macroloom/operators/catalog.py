@@ -7,7 +7,7 @@ functions never multiplies rows.
 from pyspark.sql import DataFrame
 
 from macroloom.operators.ordering import first_rows
-from macroloom.operators.skew import lookup_join
+from macroloom.operators.skew import with_presence
 from macroloom.schemas import SERIES_KEY
 
 
@@ -18,7 +18,4 @@ def current_entries(catalog: DataFrame) -> DataFrame:
 
 def with_catalogued(rows: DataFrame, catalog: DataFrame, spread_by: str) -> DataFrame:
     """Add ``catalogued``: whether the catalog has the row's series, matched exactly."""
-    known = catalog.selectExpr(*SERIES_KEY, "true AS _known")
-    return lookup_join(rows, known, SERIES_KEY, spread_by, "left").selectExpr(
-        *rows.columns, "_known IS NOT NULL AS catalogued"
-    )
+    return with_presence(rows, catalog, SERIES_KEY, spread_by, "catalogued")

@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from macroloom.functions.sql import listed, named
+from macroloom.functions.sql import listed, named, quoted
+from macroloom.sources.scratch import checkpointed
 
 # A group is spread over one salt per shuffle partition, or this many. Only salts that hold rows
 # ever exist, so small groups pay nothing for a large number.
@@ -61,6 +62,22 @@ def lookup_join(
     return salted_join(rows, lookup.distinct(), key, spread_by, how)
 
 
+def with_presence(
+    rows: DataFrame, lookup: DataFrame, key: Sequence[str], spread_by: str, name: str
+) -> DataFrame:
+    """Add the column ``name``: whether ``lookup`` has the row's key. A null matches nothing.
+
+    A large table is first asked for the different keys of the rows. If it lacks few of them, those
+    are broadcast, and the rows are still not shuffled.
+    """
+    keys, is_present = lookup.select(*key), "_listed IS NOT NULL"
+    if keys.count() > _BROADCAST_ROWS:
+        keys = checkpointed(rows.select(*key).distinct().join(keys, list(key), "left_anti"))
+        is_present = " AND ".join(["_listed IS NULL", *(f"{part} IS NOT NULL" for part in key)])
+    marked = lookup_join(rows, keys.selectExpr("*", "true AS _listed"), key, spread_by, "left")
+    return marked.selectExpr(*map(quoted, rows.columns), f"{is_present} AS {name}")
+
+
 def narrowed(rows: DataFrame, wanted: DataFrame, key: str, since: str | None = None) -> DataFrame:
     """Drop, without a shuffle, nearly all rows whose integer ``key`` is not among the ``wanted``.
 

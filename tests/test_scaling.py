@@ -6,6 +6,7 @@ import pytest
 
 from macroloom.operators import skew
 from macroloom.operators.alignment import monthly_long
+from macroloom.operators.catalog import with_catalogued
 from macroloom.operators.components import connected_components
 from macroloom.operators.features import features_of_months, macro_features
 from macroloom.operators.ordering import ranked_descending, with_position
@@ -15,7 +16,7 @@ from macroloom.queries.feed import feed_validate
 from macroloom.queries.feed_sql import FEED_VALIDATE
 from macroloom.queries.usage import user_query_usage
 from macroloom.queries.usage_sql import USER_QUERY_USAGE
-from tests.helpers import assert_matches_sql, rows_of
+from tests.helpers import assert_matches_sql, executed_plan, rows_of
 
 
 @pytest.fixture(autouse=True)
@@ -155,3 +156,15 @@ def test_features_of_some_months_equal_those_of_all(spark, monkeypatch, n_slots)
     rows = rows.where("month(obs_date) != 5 AND obs_value % 11 != 0")
     expected = macro_features(rows).where("hash(panel_id, month_start) % 4 = 0")
     assert rows_of(features_of_months(rows, expected)) == rows_of(expected)
+
+
+def test_rows_are_not_shuffled_to_meet_a_large_catalog(spark, monkeypatch, capsys):
+    monkeypatch.setattr(skew, "_BROADCAST_ROWS", 10)
+    entries = spark.range(97).selectExpr("1L AS panel_id", "string(id) AS series_id")
+    rows = spark.range(1000).selectExpr(
+        "id", "1L AS panel_id", "string(nullif(id % 100, 5)) AS series_id"
+    )
+    marked = with_catalogued(rows, entries.union(entries), "id")
+    assert "_salt" not in executed_plan(marked, capsys)
+    expected = {n: n % 100 < 97 and n % 100 != 5 for n in range(1000)}
+    assert sorted(rows_of(marked, "id", "catalogued")) == list(expected.items())
