@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 
 from macroloom.functions.sql import listed, literal, named
-from macroloom.operators.skew import lookup_join
+from macroloom.operators.skew import with_presence
 from macroloom.schemas import CATALOG, MAX_LENGTH, OBSERVATIONS, STORED_FEATURES, KeyedTable
 
 KEY_UNIQUE = "key_unique"
@@ -53,9 +53,8 @@ def broken_by_batch(
     checks = {name: sql for column in given for name, sql in _column_checks(table, column).items()}
     if referenced is not None:
         key = table.references.key
-        known = referenced.selectExpr(*key, "true AS _known")
-        rows = lookup_join(rows, known, key, listed([batch, *table.key]), "left")
-        checks[FOREIGN_KEY] = f"_known IS NULL AND ({' OR '.join(checks.values())}) IS NOT TRUE"
+        rows = with_presence(rows, referenced, key, listed([batch, *table.key]), "_known")
+        checks[FOREIGN_KEY] = f"NOT _known AND ({' OR '.join(checks.values())}) IS NOT TRUE"
     per_key = rows.groupBy(batch, *table.key).agg(
         *named(**{name: f"count_if({sql}) > 0" for name, sql in checks.items()}, _n="count(*)")
     )

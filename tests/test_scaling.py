@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from macroloom.operators import skew
+from macroloom.operators import constraints, skew
 from macroloom.operators.alignment import monthly_long
 from macroloom.operators.catalog import with_catalogued
 from macroloom.operators.components import connected_components
@@ -16,6 +16,7 @@ from macroloom.queries.feed import feed_validate
 from macroloom.queries.feed_sql import FEED_VALIDATE
 from macroloom.queries.usage import user_query_usage
 from macroloom.queries.usage_sql import USER_QUERY_USAGE
+from macroloom.schemas import OBSERVATIONS
 from tests.helpers import assert_matches_sql, executed_plan, rows_of
 
 
@@ -168,3 +169,18 @@ def test_rows_are_not_shuffled_to_meet_a_large_catalog(spark, monkeypatch, capsy
     assert "_salt" not in executed_plan(marked, capsys)
     expected = {n: n % 100 < 97 and n % 100 != 5 for n in range(1000)}
     assert sorted(rows_of(marked, "id", "catalogued")) == list(expected.items())
+
+
+def test_batches_are_not_shuffled_to_meet_a_large_catalog(spark, monkeypatch, capsys):
+    monkeypatch.setattr(skew, "_BROADCAST_ROWS", 10)
+    entries = spark.range(99).selectExpr("1L AS panel_id", "string(id) AS series_id")
+    rows = spark.range(100).selectExpr(
+        "id DIV 10 AS batch_id",
+        "1L AS panel_id",
+        "string(nullif(id, 5)) AS series_id",
+        "DATE'2000-01-01' AS obs_date",
+        "now() AS created_at",
+    )
+    broken = constraints.broken_by_batch(rows, OBSERVATIONS, entries, "batch_id")
+    assert "_salt" not in executed_plan(broken, capsys)
+    assert rows_of(broken) == [(0, ["series_id_not_null"]), (9, ["series_catalogued"])]
