@@ -238,6 +238,12 @@ def test_adopted_rows_are_dealt_by_their_number_however_small_their_files(
     assert fullest_file(table) < 2 * small_buckets
 
 
+def test_an_empty_table_gets_buckets_for_its_first_batch(spark, store, small_buckets):
+    table, n_rows = store.table(NUMBERS), 3 * small_buckets * spark.sparkContext.defaultParallelism
+    assert table.upsert(numbered_rows(spark, n_rows)) == table.read().count() == n_rows
+    assert fullest_file(table) < 2 * small_buckets
+
+
 def test_small_tasks_keep_smaller_sizes_and_restore_larger_ones(spark, configure):
     split, advisory = (
         "spark.sql.files.maxPartitionBytes",
