@@ -8,10 +8,13 @@ from macroloom.functions.numeric import finite
 from macroloom.functions.sql import listed, literal, named
 from macroloom.operators.alignment import ALONG_PANEL
 from macroloom.operators.features import LOOKBACK_MONTHS, macro_features
-from macroloom.operators.skew import never_broadcast, with_neighbours
+from macroloom.operators.skew import never_broadcast, with_neighbours, with_presence
 from macroloom.schemas import FEATURES, MONTH_KEY, OBSERVATION_KEY, SERIES_KEY
 from macroloom.sources.scratch import checkpointed
 
+# An observation with more deliveries than this is ordered by several tasks.
+_BURST_ROWS = 10_000
+
 
 def revision_report(observations: DataFrame, winners: DataFrame) -> DataFrame:
     """Per series, how many winning feed rows are new, unchanged, revised, filled or nulled."""
@@ -52,28 +55,15 @@ def revision_history(observations: DataFrame, accepted: DataFrame) -> DataFrame:
     stored = observations.selectExpr(
         *OBSERVATION_KEY, f"{finite('obs_value')} AS obs_value", "created_at"
     )
-    delivered = deliveries.select(*OBSERVATION_KEY).distinct()
-
     # A stored row has no fetching time, which puts it before all deliveries.
-    entries = stored.join(delivered, OBSERVATION_KEY, "left_semi").unionByName(
-        deliveries, allowMissingColumns=True
-    )
-    changes = (
-        _in_fetch_order(entries)
-        .where("previous IS NULL OR obs_value IS DISTINCT FROM previous.obs_value")
-        .select(*entries.columns)
-    )
-    versions = _in_fetch_order(changes).selectExpr(
-        *OBSERVATION_KEY,
-        "int(place) AS version_no",
-        "obs_value",
-        "coalesce(fetched_at, created_at) AS valid_from",
-        "next.fetched_at AS valid_to",
-    )
-    untouched = stored.join(delivered, OBSERVATION_KEY, "left_anti").selectExpr(
-        *OBSERVATION_KEY, "1 AS version_no", "obs_value", "created_at AS valid_from"
-    )
-    return versions.unionByName(untouched, allowMissingColumns=True)
+    delivered = deliveries.selectExpr("*", "true AS delivered")
+    entries = stored.unionByName(delivered, allowMissingColumns=True)
+    sizes = deliveries.groupBy(*OBSERVATION_KEY).count()
+    bursts = checkpointed(sizes.where(f"count > {_BURST_ROWS}").drop("count"))
+    if bursts.isEmpty():
+        return _versions(entries)
+    marked = with_presence(entries, bursts, OBSERVATION_KEY, "feed_id", "in_burst")
+    return _versions(marked.where("NOT in_burst")).union(_burst_versions(marked.where("in_burst")))
 
 
 def as_known_at(observations: DataFrame, accepted: DataFrame, instant: datetime) -> DataFrame:
@@ -118,6 +108,40 @@ def missed_feature_revisions(
     )
 
 
+def _versions(entries: DataFrame) -> DataFrame:
+    """One shuffle, and a sort per observation. Rows that nothing was delivered for all stay."""
+    along = f"PARTITION BY {listed(OBSERVATION_KEY)} ORDER BY fetched_at, feed_id"
+    whole = f"{along} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+    repeats = f"obs_value <=> lag(obs_value) OVER ({along}) AND lag(true, 1, false) OVER ({along})"
+    return (
+        entries.select("*", *named(revised=f"max(delivered) OVER ({whole})", is_repeat=repeats))
+        .where("revised IS NULL OR NOT is_repeat")
+        .selectExpr(
+            *OBSERVATION_KEY,
+            f"IF(revised, row_number() OVER ({along}), 1) AS version_no",
+            "obs_value",
+            "coalesce(fetched_at, created_at) AS valid_from",
+            f"lead(fetched_at) OVER ({along}) AS valid_to",
+        )
+    )
+
+
+def _burst_versions(entries: DataFrame) -> DataFrame:
+    """The same for observations that were delivered too often for one task."""
+    changes = (
+        _in_fetch_order(entries)
+        .where("previous IS NULL OR obs_value IS DISTINCT FROM previous.obs_value")
+        .select(*entries.columns)
+    )
+    return _in_fetch_order(changes).selectExpr(
+        *OBSERVATION_KEY,
+        "int(place) AS version_no",
+        "obs_value",
+        "coalesce(fetched_at, created_at) AS valid_from",
+        "next.fetched_at AS valid_to",
+    )
+
+
 def _in_fetch_order(entries: DataFrame) -> DataFrame:
     """The slots are sampled ranges of equal size, which divide even a burst of one observation."""
     order = ["fetched_at", "feed_id"]

@@ -23,7 +23,7 @@ from macroloom.queries.inputs import (
 )
 from macroloom.schemas import OBSERVATION_KEY
 from macroloom.sources.files import publish_parquet
-from macroloom.sources.scratch import scratch_folder
+from macroloom.sources.scratch import scratch_folder, small_tasks
 
 # The middle of the quarter that the standard run closes.
 VINTAGE_TIME = datetime(2025, 2, 15, tzinfo=UTC)
@@ -80,7 +80,8 @@ def revision_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The written history table: every version of every observation, with the time it held."""
     history = revisions.revision_history(*_stored_and_accepted(spark, data_dir))
-    return publish_parquet(history, scratch_folder(spark, "history"))
+    with small_tasks(spark):
+        return publish_parquet(history, scratch_folder(spark, "history"))
 
 
 def observations_as_known(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,10 +1,11 @@
 """The operators that keep hot groups apart give the results of the plain ones."""
 
 import random
+from collections import Counter
 
 import pytest
 
-from macroloom.operators import constraints, skew
+from macroloom.operators import constraints, revisions, skew
 from macroloom.operators.alignment import monthly_long
 from macroloom.operators.catalog import with_catalogued
 from macroloom.operators.components import connected_components
@@ -184,3 +185,27 @@ def test_batches_are_not_shuffled_to_meet_a_large_catalog(spark, monkeypatch, ca
     broken = constraints.broken_by_batch(rows, OBSERVATIONS, entries, "batch_id")
     assert "_salt" not in executed_plan(broken, capsys)
     assert rows_of(broken) == [(0, ["series_id_not_null"]), (9, ["series_catalogued"])]
+
+
+@pytest.fixture
+def stored_and_delivered(spark, tmp_path):
+    """Every stored row stands twice, and half of the deliveries are for one observation."""
+    key = ["'A' AS series_id", "DATE'2000-01-01' AS obs_date"]
+    value, time = "double(nullif(pmod(hash(id), 3), 0)) AS obs_value", "timestamp_seconds(id DIV 9)"
+    stored = spark.range(-20, 20).selectExpr("id AS panel_id", *key, value, f"{time} AS created_at")
+    stored.union(stored).write.parquet(str(tmp_path / "stored"))
+    delivered = spark.range(400).selectExpr(
+        "id % 2 * (id % 41) AS panel_id", *key, value, f"{time} AS fetched_at", "id AS feed_id"
+    )
+    return spark.read.parquet(str(tmp_path / "stored")), delivered
+
+
+def test_the_history_takes_a_single_shuffle(stored_and_delivered, capsys):
+    plan = executed_plan(revisions.revision_history(*stored_and_delivered), capsys)
+    assert plan.count("Exchange") == 1
+
+
+def test_a_burst_has_the_same_history_in_several_tasks(stored_and_delivered, monkeypatch):
+    expected = Counter(rows_of(revisions.revision_history(*stored_and_delivered)))
+    monkeypatch.setattr(revisions, "_BURST_ROWS", 4)
+    assert Counter(rows_of(revisions.revision_history(*stored_and_delivered))) == expected
