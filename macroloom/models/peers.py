@@ -131,12 +131,37 @@ def _vectors(changes: DataFrame, min_months: int) -> DataFrame:
 
 def _pack_block(panels: pa.Table) -> pa.Table:
     """One row with the centred panels by the months from ``first`` to ``last``, NaN if absent."""
-    month, value = (Ragged.from_arrow(panels[name].combine_chunks()) for name in ("month", "value"))
-    first, last = month.values.min(keepdims=True), month.values.max(keepdims=True)
-    matrix = _dense(month, value, np.arange(first[0], last[0] + 1))
-    matrix -= np.nanmean(matrix, axis=1, keepdims=True)
-    packed = {"ids": [panels["panel_id"].to_numpy().tobytes()], "matrix": [matrix.tobytes()]}
-    return pa.table({"block": panels["block"][:1], "first": first, "last": last, **packed})
+    first, last = pc.min_max(pc.list_flatten(panels["month"])).values()
+    calendar = np.arange(first.as_py(), last.as_py() + 1)
+    matrix = np.empty((len(panels), len(calendar)))
+    # Slice by slice, since the working arrays are several times as large as what they fill.
+    for part in _slices(len(panels)):
+        month, value = (
+            Ragged.from_arrow(panels[name][part].combine_chunks()) for name in ("month", "value")
+        )
+        dense = _dense(month, value, calendar)
+        matrix[part] = dense - np.nanmean(dense, axis=1, keepdims=True)
+    packed = {"ids": _as_binary(panels["panel_id"].to_numpy()), "matrix": _as_binary(matrix)}
+    return pa.table({"block": panels["block"][:1], "first": [first], "last": [last], **packed})
+
+
+def _as_binary(values: np.ndarray) -> pa.Array:
+    """The bytes of an array as one value, without a copy."""
+    bounds = np.array([0, values.nbytes], np.int32)
+    return pa.Array.from_buffers(pa.binary(), 1, [None, pa.py_buffer(bounds), pa.py_buffer(values)])
+
+
+def _unpacked(tile: pa.Table, row: int) -> dict:
+    """A block whose bytes stay where Arrow holds them."""
+    months = {name: tile[name][row].as_py() for name in ("first", "last")}
+    return months | {name: _bytes_of(tile[name][row : row + 1]) for name in ("ids", "matrix")}
+
+
+def _bytes_of(single: pa.ChunkedArray) -> pa.Buffer:
+    (chunk,) = filter(len, single.cast(pa.large_binary()).chunks)
+    _, bounds, data = chunk.buffers()
+    start, end = np.frombuffer(bounds, np.int64, 2, 8 * chunk.offset).tolist()
+    return data[start:end]
 
 
 def _tiles_that_overlap(blocks: DataFrame, min_months: int) -> DataFrame:
@@ -168,7 +193,7 @@ def _dense(month: Ragged, value: Ragged, calendar: np.ndarray) -> np.ndarray:
 
 def _link_tile(tile: pa.Table, threshold: float, min_months: int) -> pa.Table:
     """Compare a block with itself or with a younger one, slice by slice."""
-    blocks = tile.sort_by("block").to_pylist()
+    blocks = [_unpacked(tile, row) for row in pc.sort_indices(tile["block"]).to_pylist()]
     start, end = blocks[-1]["first"], min(block["last"] for block in blocks) + 1
     ids = np.concatenate([np.frombuffer(block["ids"], np.int64) for block in blocks])
 

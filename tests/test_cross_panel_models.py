@@ -1,9 +1,11 @@
 """The models of all panels, by their optimality conditions and against brute force."""
 
+import tracemalloc
 from collections import Counter, defaultdict
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from macroloom.models import clusters, outlook, peers
@@ -229,3 +231,23 @@ def test_hashing_finds_nearly_all_similar_panels_once(spark, many_panels):
     expected = pairs_by_brute_force(many_panels)
     assert len({row[:2] for row in found}) == len(found) >= 0.97 * len(expected)
     assert all(similarity == pytest.approx(expected[a, b]) for a, b, similarity in found)
+
+
+def test_blocks_are_packed_and_compared_without_copies(monkeypatch):
+    monkeypatch.setattr(peers, "SLICE_PANELS", 32)
+    values = np.random.default_rng(0).standard_normal((1024, 600))
+    values[-1] = values[0]
+    columns = {"month": [np.arange(600, dtype=np.int32)] * 1024, "value": list(values)}
+    panels = pa.table({"block": [0] * 1024, "panel_id": range(1024), **columns})
+
+    def with_peak(work):
+        tracemalloc.start()
+        try:
+            return work(), tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+
+    block, packing = with_peak(lambda: peers._pack_block(panels))
+    linked, comparing = with_peak(lambda: peers._link_tile(block, 0.7, 60))
+    assert rows_of(linked) == [(0, 0, 1), (1023, 0, 1)]
+    assert packing < 1.5 * values.nbytes and comparing < 0.75 * values.nbytes
