@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 
+from macroloom.plans.refresh import refresh_features
 from macroloom.schemas import OBSERVATIONS, KeyedTable
 from macroloom.sources.files import export_csv, read_csv_export
 from macroloom.sources.folders import Editions
@@ -300,3 +301,14 @@ def test_scratch_folders_are_new_and_lie_in_the_shared_folder(spark):
     first, second = (scratch_folder(spark, "test").path for _ in range(2))
     assert first != second
     assert Path(first).parent == Path(spark.conf.get("spark.checkpoint.dir"))
+
+
+def test_a_full_refresh_gets_buckets_for_the_months_it_computes(
+    spark, folder, store, small_buckets
+):
+    n_panels = 3 * small_buckets * spark.sparkContext.defaultParallelism // 10
+    ends = [(panel, "DGS10", month(n), 1) for panel in range(n_panels) for n in (0, 9)]
+    observations(spark, ends).write.parquet((folder / "ends").path)
+    store.observations.adopt(folder / "ends")
+    assert refresh_features(store, NOW, full_refresh=True) == 10 * n_panels
+    assert fullest_file(store.features) < 2 * small_buckets
