@@ -245,6 +245,15 @@ def test_an_empty_table_gets_buckets_for_its_first_batch(spark, store, small_buc
     assert fullest_file(table) < 2 * small_buckets
 
 
+def test_a_table_is_dealt_again_once_its_batches_add_up(spark, folder, small_buckets):
+    table = Store(folder / "store", compact_after=99).table(NUMBERS)
+    n_rows = small_buckets * spark.sparkContext.defaultParallelism
+    for turn in range(4):
+        table.upsert(numbered_rows(spark, 4 * n_rows).where(f"id % 4 = {turn}"))
+    assert table.superseded() and table.read().count() == 4 * n_rows
+    assert fullest_file(table) < 2 * small_buckets
+
+
 def test_small_tasks_keep_smaller_sizes_and_restore_larger_ones(spark, configure):
     split, advisory = (
         "spark.sql.files.maxPartitionBytes",
