@@ -1,5 +1,6 @@
 """The constraints that a database would enforce and Parquet can't."""
 
+import math
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -11,6 +12,9 @@ from macroloom.schemas import CATALOG, MAX_LENGTH, OBSERVATIONS, STORED_FEATURES
 KEY_UNIQUE = "key_unique"
 FOREIGN_KEY = "series_catalogued"
 
+# A hash table of this many keys takes some hundreds of megabytes.
+_TASK_KEYS = 2_000_000
+
 
 def breach(table: KeyedTable, constraint: str) -> str:
     """SQL that fails the query with the name of a constraint."""
@@ -88,20 +92,25 @@ def constraint_report(
 
 
 def table_violations(rows: DataFrame, table: KeyedTable) -> DataFrame:
-    """One row per not-null, length and uniqueness constraint of a table, with its violations."""
-    per_key = {
-        name: f"count_if({broken})"
+    """One row per not-null, length and uniqueness constraint of a table, with its violations.
+
+    The rows are counted at once, so that each task gets only as many keys as it can hold.
+    """
+    per_row = {
+        name: f"int({broken})"
         for column in table.columns
         for name, broken in _column_checks(table, column).items()
     }
-    groupings = [(table.key, per_key | {KEY_UNIQUE: "count(*) - 1"})]
+    reports = [_totals(rows.select(*named(**per_row)), table, list(per_row))]
+    unique = {KEY_UNIQUE: rows.select(*table.key)}
     if id_column := table.surrogate_id:
-        surplus = f"greatest(count({id_column}) - 1, 0)"
-        groupings.append(([id_column], {f"{id_column}_unique": surplus}))
-    reports = (
-        _totals(rows.groupBy(*key).agg(*named(**counts)), table, list(counts))
-        for key, counts in groupings
-    )
+        unique[f"{id_column}_unique"] = rows.select(id_column).dropna()
+    n_cores = rows.sparkSession.sparkContext.defaultParallelism
+    n_tasks = max(n_cores, math.ceil(rows.count() / _TASK_KEYS))
+    for name, keys in unique.items():
+        # Keys that should be unique don't shrink in a partial aggregate, which would only spill.
+        groups = keys.repartition(n_tasks, *keys.columns).groupBy(*keys.columns)
+        reports.append(_totals(groups.agg(*named(**{name: "count(*) - 1"})), table, [name]))
     return reduce(lambda first, second: first.union(second), reports)
 
 

@@ -1,6 +1,7 @@
 """The operators that keep hot groups apart give the results of the plain ones."""
 
 import random
+import re
 from collections import Counter
 
 import pytest
@@ -17,7 +18,7 @@ from macroloom.queries.feed import feed_validate
 from macroloom.queries.feed_sql import FEED_VALIDATE
 from macroloom.queries.usage import user_query_usage
 from macroloom.queries.usage_sql import USER_QUERY_USAGE
-from macroloom.schemas import OBSERVATIONS
+from macroloom.schemas import OBSERVATIONS, KeyedTable
 from tests.helpers import assert_matches_sql, executed_plan, rows_of
 
 
@@ -209,3 +210,13 @@ def test_a_burst_has_the_same_history_in_several_tasks(stored_and_delivered, mon
     expected = Counter(rows_of(revisions.revision_history(*stored_and_delivered)))
     monkeypatch.setattr(revisions, "_BURST_ROWS", 4)
     assert Counter(rows_of(revisions.revision_history(*stored_and_delivered))) == expected
+
+
+def test_keys_are_checked_in_tasks_that_grow_in_number_with_the_rows(skewed, monkeypatch, capsys):
+    monkeypatch.setattr(constraints, "_TASK_KEYS", 100)
+    table = KeyedTable("made_up", {"id": "bigint", "value": "int"}, ["id"], required=("value",))
+    report = constraints.table_violations(skewed.union(skewed.where("id < 100")), table)
+    assert re.search(r"hashpartitioning\(id#\w+, 201\)", executed_plan(report, capsys))
+    n_null = sum(1 + (n < 100) for n, value in rows_of(skewed, "id", "value") if value is None)
+    found = dict(rows_of(report, "constraint_name", "n_violations"))
+    assert found == {"id_not_null": 0, "value_not_null": n_null, "key_unique": 100}
