@@ -10,11 +10,13 @@ Calendars are never joined to series. Each observed month generates the months u
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from macroloom.functions.dates import month_no, month_start
 from macroloom.functions.numeric import finite
-from macroloom.functions.sql import literal, named, quoted
+from macroloom.functions.sql import listed, literal, named, quoted
 from macroloom.operators.catalog import current_entries
+from macroloom.operators.merging import CLUSTER
 from macroloom.operators.skew import never_broadcast, with_group_totals
 from macroloom.schemas import SERIES_KEY
 from macroloom.settings import CARRY_MONTHS, LISTED_SERIES
@@ -62,10 +64,24 @@ def monthly_last(observations: DataFrame) -> DataFrame:
     )
 
 
-def monthly_long(observations: DataFrame, carry: Mapping[str, int] = CARRY_MONTHS) -> DataFrame:
-    """One row per panel, calendar month and series. Only the series in ``carry`` are filled."""
-    series = _series_calendars(observations).selectExpr("*", f"{_reach(carry)} AS reach")
-    return _align(observations, series).drop("source_date")
+def monthly_long(
+    observations: DataFrame, carry: Mapping[str, int] = CARRY_MONTHS, keys: DataFrame | None = None
+) -> DataFrame:
+    """One row per panel, calendar month and series. Only the series in ``carry`` are filled.
+
+    Given the rows and ``keys`` of `StoredTable.read_clustered`, it aligns the rows where they lie.
+    Only the calendars are shuffled then, one row per cluster.
+    """
+    if keys is None:
+        closing = _closing_rows(observations).join(_calendars(observations), SERIES_KEY)
+    else:
+        names = {CLUSTER: "of_cluster", "panel_id": "of_panel"}
+        calendars = _calendars(keys, CLUSTER).withColumnsRenamed(names)
+        # Panels can share a hash. As an equality, their test would make Spark shuffle by both.
+        matches = F.expr(f"{CLUSTER} = of_cluster AND (panel_id ^ of_panel) = 0")
+        closing = _closing_rows(observations, CLUSTER).join(calendars, matches)
+        closing = closing.where("series_id IS NOT NULL")
+    return _align(closing.selectExpr("*", f"{_reach(carry)} AS reach")).drop("source_date")
 
 
 def carry_by_frequency(
@@ -80,11 +96,11 @@ def carry_by_frequency(
         for word, months in CARRY_BY_FREQUENCY.items()
     )
     series = (
-        _series_calendars(observations)
+        _calendars(observations)
         .join(current_entries(catalog).select(*SERIES_KEY, "frequency"), SERIES_KEY, "left")
         .selectExpr("*", f"{_reach(carry, f'CASE {by_frequency} ELSE 1 END')} AS reach")
     )
-    return _align(observations, series)
+    return _align(_closing_rows(observations).join(series, SERIES_KEY))
 
 
 def monthly_wide(
@@ -145,44 +161,64 @@ def _reach(carry: Mapping[str, int], otherwise: str = "1") -> str:
     return f"CASE series_id {cases} ELSE {otherwise} END" if cases else otherwise
 
 
-def _series_calendars(observations: DataFrame) -> DataFrame:
-    """Per series, the numbers of its own first month and of its panel's first and last."""
+def _calendars(observations: DataFrame, part: str = "series_id") -> DataFrame:
+    """Per panel and value of ``part``, the numbers of the whole panel's first and last month."""
     # The join infers this filter for one of the two uses. Stating it lets both share one scan.
     named_rows = observations.where("series_id IS NOT NULL")
-    spans = named_rows.groupBy(*SERIES_KEY).agg(
-        *named(series_first=month_no("min(obs_date)"), series_last=month_no("max(obs_date)"))
+    spans = named_rows.groupBy("panel_id", part).agg(
+        *named(part_first=month_no("min(obs_date)"), part_last=month_no("max(obs_date)"))
     )
     return with_group_totals(
         spans,
         ["panel_id"],
-        spread_by="series_id",
-        panel_first=("min", "series_first"),
-        panel_last=("max", "series_last"),
+        spread_by=part,
+        panel_first=("min", "part_first"),
+        panel_last=("max", "part_last"),
+    ).selectExpr(
+        "panel_id",
+        part,
+        # A part's own span never widens its panel's. Reading it keeps the two uses alike, too.
+        "least(part_first, panel_first) AS panel_first",
+        "greatest(part_last, panel_last) AS panel_last",
     )
 
 
-def _align(observations: DataFrame, series: DataFrame) -> DataFrame:
-    """Densify in one shuffle by series, a partitioning that per-series work can then reuse."""
-    next_date = "lead(obs_date) OVER (PARTITION BY panel_id, series_id ORDER BY obs_date)"
-    months = (
-        "sequence(IF(observed = series_first, panel_first, observed),"
-        " IF(observed = series_last, panel_last, next_observed - 1))"
-    )
-    holds = "month_no - observed BETWEEN 0 AND reach - 1"
+def _closing_rows(observations: DataFrame, *cluster: str) -> DataFrame:
+    """Each series' last row of every month, with the numbers of its first and its next month.
+
+    This takes one shuffle by series, a partitioning that per-series work can then reuse, or none
+    for rows that are partitioned by ``cluster``.
+    """
+    key = [*cluster, *SERIES_KEY]
+    along = f"PARTITION BY {listed(key)} ORDER BY obs_date"
     return (
-        observations.selectExpr(*SERIES_KEY, "obs_date", "obs_value", f"{next_date} AS next_date")
+        observations.selectExpr(
+            *key,
+            "obs_date",
+            "obs_value",
+            f"lead(obs_date) OVER ({along}) AS next_date",
+            f"min(obs_date) OVER ({along} ROWS UNBOUNDED PRECEDING) AS first_date",
+        )
         .selectExpr(
             "*", f"{month_no('obs_date')} AS observed", f"{month_no('next_date')} AS next_observed"
         )
         .where("observed IS DISTINCT FROM next_observed")
+        .selectExpr("*", f"{month_no('first_date')} AS series_first")
         .transform(never_broadcast)
-        .join(series, SERIES_KEY)
-        .selectExpr("*", f"explode({months}) AS month_no")
-        .selectExpr(
-            "panel_id",
-            f"{month_start('month_no')} AS month_start",
-            "series_id",
-            f"IF({holds}, obs_date, NULL) AS source_date",
-            f"IF({holds}, {finite('obs_value')}, NULL) AS obs_value",
-        )
+    )
+
+
+def _align(closing: DataFrame) -> DataFrame:
+    """Densify closing rows that have their panel's calendar and their series' ``reach``."""
+    months = (
+        "sequence(IF(observed = series_first, panel_first, observed),"
+        " coalesce(next_observed - 1, panel_last))"
+    )
+    holds = "month_no - observed BETWEEN 0 AND reach - 1"
+    return closing.selectExpr("*", f"explode({months}) AS month_no").selectExpr(
+        "panel_id",
+        f"{month_start('month_no')} AS month_start",
+        "series_id",
+        f"IF({holds}, obs_date, NULL) AS source_date",
+        f"IF({holds}, {finite('obs_value')}, NULL) AS obs_value",
     )

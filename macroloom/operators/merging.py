@@ -20,8 +20,17 @@ def version_schema(table: KeyedTable) -> str:
 
 
 def as_versions(rows: DataFrame, table: KeyedTable, batch_no: int) -> DataFrame:
-    cluster = f"hash({listed(table.clustered_by or table.key)})"
-    return rows.selectExpr(*table.columns, f"{batch_no} AS {BATCH_NO}", f"{cluster} AS {CLUSTER}")
+    numbered = rows.selectExpr(*table.columns, f"{batch_no} AS {BATCH_NO}")
+    return numbered.withColumn(CLUSTER, cluster_of(table))
+
+
+def cluster_of(table: KeyedTable) -> Column:
+    return F.expr(f"hash({listed(table.clustered_by or table.key)})")
+
+
+def dealt(rows: DataFrame, table: KeyedTable, n_buckets: int) -> DataFrame:
+    """Partition by cluster. Its column is added after the shuffle, so it is never sent."""
+    return rows.repartition(n_buckets, cluster_of(table)).withColumn(CLUSTER, cluster_of(table))
 
 
 def merge(versions: DataFrame, table: KeyedTable, incoming: int | None = None) -> DataFrame:

@@ -26,11 +26,7 @@ def keep_published(
 
     A frame is bound to the files it was made from, so each commit defines the view anew.
     """
-
-    def publish() -> None:
-        define(*(table.read() for table in tables)).createOrReplaceTempView(name)
-
-    watch((tables[0].folder.spark, name), [table.folder for table in tables], publish)
+    _follow(name, lambda: define(*(table.read() for table in tables)), *tables)
 
 
 def publish_research_views(store: Store) -> None:
@@ -38,7 +34,12 @@ def publish_research_views(store: Store) -> None:
 
     The views follow every later upsert into the store's folder, with no action by their readers.
     """
-    keep_published("monthly_long", monthly_long, store.observations)
+
+    def aligned() -> DataFrame:
+        rows, keys = store.observations.read_clustered()
+        return monthly_long(rows, keys=keys)
+
+    _follow("monthly_long", aligned, store.observations)
     keep_published("monthly_wide", monthly_wide, store.observations)
     keep_published(
         "monthly_features_view",
@@ -61,3 +62,12 @@ def publish_usage_views(statements: DataFrame) -> None:
     """
     published(user_query_usage(statements), "user_query_usage")
     published(user_usage_summary(statements), "user_usage_summary")
+
+
+def _follow(
+    name: str, define: Callable[[], DataFrame], *tables: StoredTable | ReplacedTable
+) -> None:
+    def publish() -> None:
+        define().createOrReplaceTempView(name)
+
+    watch((tables[0].folder.spark, name), [table.folder for table in tables], publish)

@@ -105,6 +105,22 @@ class StoredTable:
         """The table's keys by a plain scan. One that pending batches wrote again is repeated."""
         return self._unmerged(self._contents()).select(*self.spec.key)
 
+    def read_clustered(self) -> tuple[DataFrame, DataFrame]:
+        """`read` and `read_keys` of one commit, each with its cluster as a further column.
+
+        The rows are partitioned by it, a bucket to a task. Only adopted data takes a shuffle.
+        """
+        contents = self._contents()
+        unmerged, buckets = self._unmerged(contents), by_bucket(contents.files)
+        if not buckets:
+            rows = merging.dealt(unmerged, self.spec, self._n_buckets(contents, unmerged.count()))
+        elif any(len(files) > 1 for files in buckets):
+            rows = self._merged(contents, buckets)
+        else:
+            rows = self._versions(contents, buckets)
+        keys = unmerged.select(*self.spec.key, merging.cluster_of(self.spec).alias(merging.CLUSTER))
+        return rows.select(*self.spec.columns, merging.CLUSTER), keys
+
     def upsert(self, rows: DataFrame) -> int:
         """Commit ``rows``, all or nothing, and count them. No rows, no commit.
 
@@ -201,9 +217,11 @@ class StoredTable:
         return read_folders(spark, paths, self.spec.ddl)
 
     def _merged(self, contents: _Contents, buckets: list[list[str]]) -> DataFrame:
+        return merging.merge(self._versions(contents, buckets), self.spec)
+
+    def _versions(self, contents: _Contents, buckets: list[list[str]]) -> DataFrame:
         files, schema = chain.from_iterable(buckets), merging.version_schema(self.spec)
-        versions = read_buckets(self.folder, files, schema, merging.CLUSTER, contents.n_buckets)
-        return merging.merge(versions, self.spec)
+        return read_buckets(self.folder, files, schema, merging.CLUSTER, contents.n_buckets)
 
     def _write(self, versions: DataFrame, edition: Edition, n_buckets: int) -> dict[str, int]:
         order = self.spec.sorted_by or self.spec.key
