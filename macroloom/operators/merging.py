@@ -20,8 +20,7 @@ def version_schema(table: KeyedTable) -> str:
 
 
 def as_versions(rows: DataFrame, table: KeyedTable, batch_no: int) -> DataFrame:
-    numbered = rows.selectExpr(*table.columns, f"{batch_no} AS {BATCH_NO}")
-    return numbered.withColumn(CLUSTER, cluster_of(table))
+    return rows.selectExpr(*table.columns, f"{batch_no} AS {BATCH_NO}")
 
 
 def cluster_of(table: KeyedTable) -> Column:

@@ -162,7 +162,7 @@ class StoredTable:
             versions = merging.as_versions(batch, self.spec, edition.number)
             if is_dealt_anew:
                 versions = versions.union(merging.as_versions(self.read(), self.spec, 0))
-            versions = versions.repartition(n_buckets, merging.CLUSTER)
+            versions = merging.dealt(versions, self.spec, n_buckets)
             merged = merging.merge(versions, self.spec, incoming=edition.number)
             greatest_id = f"greatest(max({id_column or 0}), {before.last_id}L)"
             if id_column:

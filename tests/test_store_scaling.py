@@ -6,9 +6,12 @@ import pytest
 
 from macroloom.operators.alignment import monthly_long
 from macroloom.operators.merging import CLUSTER
+from macroloom.plans.intake import MergeCounts, merge_feed
 from macroloom.plans.views import publish_research_views
+from macroloom.schemas import OBSERVATION_FEED
+from macroloom.settings import DateRange
 from macroloom.sources.store import Store
-from tests.helpers import catalog, executed_plan, monthly, observations, rows_of
+from tests.helpers import NOW, at, catalog, executed_plan, monthly, observations, rows_of
 
 
 @pytest.fixture(autouse=True)
@@ -36,6 +39,18 @@ def uneven(spark):
     return observations(spark, rows)
 
 
+def look_at_batches(monkeypatch, table, look):
+    """A list that gets what ``look`` says of each batch, as the table is about to upsert it."""
+    seen, upsert = [], table.upsert
+
+    def looking(rows):
+        seen.append(look(rows))
+        return upsert(rows)
+
+    monkeypatch.setattr(table, "upsert", looking)
+    return seen
+
+
 @pytest.mark.parametrize("is_pending", [False, True], ids=["settled", "pending"])
 def test_the_long_view_aligns_stored_rows_in_their_buckets(
     spark, folder, uneven, capsys, is_pending
@@ -67,3 +82,15 @@ def test_the_long_view_deals_adopted_rows_by_their_number(spark, folder, store,
 def test_panels_that_share_a_cluster_keep_their_own_calendars(uneven):
     crowded = uneven.selectExpr("*", f"int(panel_id DIV 10) AS {CLUSTER}")
     assert rows_of(monthly_long(crowded, keys=crowded)) == rows_of(monthly_long(uneven))
+
+
+def test_accepted_feed_rows_reach_the_table_in_one_shuffle(spark, store, monkeypatch, capsys):
+    store.catalog.upsert(catalog(spark, [(1, "A")]))
+    dates = ["2000-01-01", "2000-01-01", "2000-02-01", "1900-01-01"]
+    rows = [(n, 1, 1, "A", text, str(n), at(n), at(n)) for n, text in enumerate(dates)]
+    feed = spark.createDataFrame(rows * 3, OBSERVATION_FEED.ddl)
+    plans = look_at_batches(monkeypatch, store.observations, lambda x: executed_plan(x, capsys))
+    assert merge_feed(store, feed, DateRange(), NOW) == MergeCounts(2, 1)
+    assert rows_of(store.observations.read(), "obs_value") == [(1.0,), (2.0,)]
+    assert "hashpartitioning" in plans[0]
+    assert not re.search(r"hashpartitioning\([^)]*feed_id", plans[0])
