@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from macroloom.functions.sql import listed, literal, named
 from macroloom.operators.catalog import current_entries
 from macroloom.operators.ordering import top_rows, with_position
-from macroloom.operators.skew import narrowed
+from macroloom.operators.skew import sieved
 from macroloom.schemas import OBSERVATION_KEY, SERIES_KEY
 from macroloom.settings import HISTORY_START, RESEARCH_SERIES, DateRange
 
@@ -71,7 +71,7 @@ def preview(pivot: DataFrame, n_dates: int = 5) -> DataFrame:
 def requested_series(observations: DataFrame, requests: DataFrame) -> DataFrame:
     """The values of the series that a table lists. Nearly all others go before the shuffle."""
     hashed = f"xxhash64({listed(SERIES_KEY)})"
-    likely = narrowed(lookup(observations), requests, hashed)
+    likely = sieved(lookup(observations), requests, hashed)
     return likely.join(requests.select(*SERIES_KEY).distinct(), SERIES_KEY, "left_semi")
 
 

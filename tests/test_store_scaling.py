@@ -5,6 +5,7 @@ import re
 import pytest
 
 from macroloom.operators.alignment import monthly_long
+from macroloom.operators.extracts import requested_series
 from macroloom.operators.merging import CLUSTER
 from macroloom.plans.intake import MergeCounts, merge_feed
 from macroloom.plans.views import publish_research_views
@@ -94,3 +95,19 @@ def test_accepted_feed_rows_reach_the_table_in_one_shuffle(spark, store, monkeyp
     assert rows_of(store.observations.read(), "obs_value") == [(1.0,), (2.0,)]
     assert "hashpartitioning" in plans[0]
     assert not re.search(r"hashpartitioning\([^)]*feed_id", plans[0])
+
+
+def test_many_requests_still_keep_other_series_out_of_the_shuffle(spark, monkeypatch, capsys):
+    monkeypatch.setattr("macroloom.operators.skew._SLOTS", 53)
+    rows = spark.range(900).selectExpr(
+        "id % 7 AS panel_id",
+        "string(id) AS series_id",
+        "DATE'2000-01-01' AS obs_date",
+        "double(id) AS obs_value",
+    )
+    wanted = rows.where("obs_value < 100")
+    found = requested_series(rows, wanted.select("panel_id", "series_id"))
+    assert rows_of(found) == rows_of(wanted)
+    found.explain("formatted")
+    shuffled = re.findall(r"ShuffleQueryStage.*rowCount=([\d.E+]+)", capsys.readouterr().out)
+    assert 100 <= max(map(float, shuffled)) < 150
