@@ -4,6 +4,9 @@ A payload is valid or rejected as a whole, so its observations stay one array pe
 that is decided. A bad payload gets a status; it never fails the job.
 """
 
+import math
+from contextlib import AbstractContextManager
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +17,7 @@ from macroloom.operators.packed import spread
 from macroloom.operators.skew import never_broadcast, salted_join
 from macroloom.schemas import MAX_LENGTH, SERIES_KEY
 from macroloom.settings import METADATA_ENDPOINT, OBSERVATIONS_ENDPOINT, DateRange
+from macroloom.sources.scratch import small_tasks
 
 # The members of the two payloads that are read. The service does spell its list "seriess".
 METADATA_PAYLOAD = "seriess: array<struct<id:string, title:string, frequency:string, units:string>>"
@@ -23,6 +27,15 @@ SOURCE_NAME = "API"
 HTTP_FAILED = "(http_status IS NULL OR http_status >= 400)"
 NEWEST_FIRST = "fetched_at DESC, response_id DESC"
 
+# About a million points, which one task can sort.
+_TASK_PAYLOAD_BYTES = 32 << 20
+
+
+def decoding_tasks(responses: DataFrame) -> AbstractContextManager[None]:
+    """Size the tasks of one block by the text of the payloads, which is measured at once."""
+    n_bytes = responses.selectExpr("sum(octet_length(payload))").first()[0] or 0
+    return small_tasks(responses.sparkSession, math.ceil(n_bytes / _TASK_PAYLOAD_BYTES))
+
 
 def of_endpoint(responses: DataFrame, endpoint: str) -> DataFrame:
     return responses.where(f"endpoint = {literal(endpoint)}")

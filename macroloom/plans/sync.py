@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from macroloom.functions.sql import literal, named
 from macroloom.operators.ordering import first_rows
-from macroloom.operators.payloads import judge_series, load_report, observation_rows
+from macroloom.operators.payloads import decoding_tasks, judge_series, load_report, observation_rows
 from macroloom.operators.skew import with_group_totals
 from macroloom.schemas import SERIES_KEY, SYNC_REQUESTS
 from macroloom.settings import LISTED_SERIES, DateRange
@@ -50,8 +50,9 @@ class SyncRun:
         store.create_tables()
         with Editions(store.folder / "sync_runs").publish("run") as edition:
             run = cls(store, edition.folder)
-            judged = judge_series(requests, responses, store.catalog.read(), dates)
-            judged.write.parquet((edition.folder / "series").path)
+            with decoding_tasks(responses):
+                judged = judge_series(requests, responses, store.catalog.read(), dates)
+                judged.write.parquet((edition.folder / "series").path)
             load_report(requests, run._series()).write.parquet((edition.folder / "report").path)
         return run
 

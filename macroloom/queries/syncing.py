@@ -12,7 +12,7 @@ from macroloom.queries.inputs import RUN_DATES, RUN_TIME, read_catalog, working_
 from macroloom.schemas import API_RESPONSES, OBSERVATION_KEY, SERIES_KEY, SYNC_REQUESTS
 from macroloom.settings import METADATA_ENDPOINT
 from macroloom.sources.files import read_table
-from macroloom.sources.scratch import scratch_folder
+from macroloom.sources.scratch import checkpointed, scratch_folder
 from macroloom.sources.service import FetchSettings, RecordedService, fetch_series
 from macroloom.sources.store import Store
 
@@ -45,8 +45,10 @@ def decode_observations(spark: SparkSession, data_dir: str) -> DataFrame:
 def sync_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every request, whether its series would sync and how many rows it would submit."""
     requests, responses = _requests_and_responses(spark, data_dir)
-    judged = payloads.judge_series(requests, responses, read_catalog(spark, data_dir), RUN_DATES)
-    return payloads.load_report(requests, judged).drop("reason")
+    catalog = read_catalog(spark, data_dir)
+    with payloads.decoding_tasks(responses):
+        judged = payloads.judge_series(requests, responses, catalog, RUN_DATES)
+        return checkpointed(payloads.load_report(requests, judged).drop("reason"))
 
 
 def sync_observations(spark: SparkSession, data_dir: str) -> DataFrame:

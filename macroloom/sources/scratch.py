@@ -16,6 +16,7 @@ _TASK_SIZE_SETTINGS = (
     "spark.sql.adaptive.advisoryPartitionSizeInBytes",
 )
 _SMALL_TASK_BYTES = 16 << 20
+_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
 
 def scratch_folder(spark: SparkSession, label: str) -> Folder:
@@ -39,22 +40,26 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
 
 
 @contextmanager
-def small_tasks(spark: SparkSession) -> Iterator[None]:
+def small_tasks(spark: SparkSession, n_partitions: int = 1) -> Iterator[None]:
     """Give each task at most 16 MB of files or of a shuffle, for the actions of one block.
 
     Series compress to a few bytes a row. At Spark's default sizes a task gets tens of millions of
-    them, and spills when it sorts them for the next shuffle.
+    them, and spills when it sorts them for the next shuffle. Spark merges small partitions of a
+    shuffle but seldom splits large ones, so a caller that knows its size asks for ``n_partitions``.
     """
     as_bytes = getattr(spark._jvm, "org.apache.spark.network.util.JavaUtils").byteStringAsBytes
-    sizes = {name: spark.conf.get(name) for name in _TASK_SIZE_SETTINGS}
-    larger = {name: size for name, size in sizes.items() if as_bytes(size) > _SMALL_TASK_BYTES}
+    before = {name: spark.conf.get(name) for name in (*_TASK_SIZE_SETTINGS, _PARTITIONS_SETTING)}
+    larger = [name for name in _TASK_SIZE_SETTINGS if as_bytes(before[name]) > _SMALL_TASK_BYTES]
+    changes = dict.fromkeys(larger, _SMALL_TASK_BYTES)
+    if n_partitions > int(before[_PARTITIONS_SETTING]):
+        changes[_PARTITIONS_SETTING] = n_partitions
     try:
-        for name in larger:
-            spark.conf.set(name, _SMALL_TASK_BYTES)
+        for name, value in changes.items():
+            spark.conf.set(name, value)
         yield
     finally:
-        for name, size in larger.items():
-            spark.conf.set(name, size)
+        for name in changes:
+            spark.conf.set(name, before[name])
 
 
 def _shared_folder(spark: SparkSession) -> str:

@@ -1,5 +1,6 @@
 """The store's jobs shuffle no more than they must, and their tasks don't grow with the data."""
 
+import json
 import re
 
 import pytest
@@ -8,11 +9,13 @@ from macroloom.operators.alignment import monthly_long
 from macroloom.operators.extracts import requested_series
 from macroloom.operators.merging import CLUSTER
 from macroloom.plans.intake import MergeCounts, merge_feed
+from macroloom.plans.sync import SyncRun
 from macroloom.plans.views import publish_research_views
-from macroloom.schemas import OBSERVATION_FEED
-from macroloom.settings import DateRange
+from macroloom.schemas import API_RESPONSES, OBSERVATION_FEED, SYNC_REQUESTS
+from macroloom.settings import METADATA_ENDPOINT, OBSERVATIONS_ENDPOINT, DateRange
+from macroloom.sources.folders import Editions
 from macroloom.sources.store import Store
-from tests.helpers import NOW, at, catalog, executed_plan, monthly, observations, rows_of
+from tests.helpers import NOW, at, catalog, executed_plan, month, monthly, observations, rows_of
 
 
 @pytest.fixture(autouse=True)
@@ -40,6 +43,26 @@ def uneven(spark):
     return observations(spark, rows)
 
 
+@pytest.fixture
+def answered(spark):
+    """Requests for 400 series, and answers of ten months each that are made up for the test."""
+    points = {"observations": [{"date": str(month(n)), "value": str(n)} for n in range(10)]}
+    answers = [
+        (2 * n + place, 1, f"S{n}", endpoint, at(0), 200, json.dumps(body))
+        for n in range(400)
+        for place, (endpoint, body) in enumerate(
+            [(METADATA_ENDPOINT, {"seriess": [{"id": f"S{n}"}]}), (OBSERVATIONS_ENDPOINT, points)]
+        )
+    ]
+    requests = spark.createDataFrame([(n, 1, f"S{n}") for n in range(400)], SYNC_REQUESTS.ddl)
+    return requests, spark.createDataFrame(answers, API_RESPONSES.ddl)
+
+
+@pytest.fixture
+def short_payload_tasks(monkeypatch):
+    monkeypatch.setattr("macroloom.operators.payloads._TASK_PAYLOAD_BYTES", 4000)
+
+
 def look_at_batches(monkeypatch, table, look):
     """A list that gets what ``look`` says of each batch, as the table is about to upsert it."""
     seen, upsert = [], table.upsert
@@ -111,3 +134,13 @@ def test_many_requests_still_keep_other_series_out_of_the_shuffle(spark, monkeyp
     found.explain("formatted")
     shuffled = re.findall(r"ShuffleQueryStage.*rowCount=([\d.E+]+)", capsys.readouterr().out)
     assert 100 <= max(map(float, shuffled)) < 150
+
+
+def test_a_sync_decodes_in_tasks_that_grow_in_number_with_the_payloads(
+    spark, store, answered, short_payload_tasks
+):
+    configured = spark.conf.get("spark.sql.shuffle.partitions")
+    run = SyncRun.prepare(store, *answered, DateRange())
+    assert rows_of(run.report(), "status", "n_submitted") == [("ok", 10)] * 400
+    assert len((Editions(store.folder / "sync_runs").current() / "series").names("part-*")) >= 40
+    assert spark.conf.get("spark.sql.shuffle.partitions") == configured
