@@ -20,6 +20,7 @@ from macroloom.schemas import SERIES_KEY, SYNC_REQUESTS
 from macroloom.settings import LISTED_SERIES, DateRange
 from macroloom.sources.files import read_folders, write_parquet
 from macroloom.sources.folders import Editions, Folder
+from macroloom.sources.scratch import small_tasks
 from macroloom.sources.store import Store
 
 _SERIES_PLAN = """panel_id bigint, series_id string, status string, reason string,
@@ -80,8 +81,7 @@ class SyncRun:
             due = due.selectExpr("request_id", *SERIES_KEY, f"{number} AS committed_in")
             series = self._series_of(write_parquet(due, attempt.folder))
             self._upsert_catalog(series, run_time)
-            stamps = named(delivery_id="response_id", created_at=literal(run_time))
-            self._store.observations.upsert(observation_rows(series).select("*", *stamps))
+            self._upsert_observations(series, run_time)
 
     def commit_catalog(self, run_time: datetime) -> None:
         """Write only the catalog entries of the valid requests. A `commit` may still follow."""
@@ -114,6 +114,14 @@ class SyncRun:
         entries = series.selectExpr("request_id", "panel_id", "metadata.*", created)
         self._store.catalog.upsert(first_rows(entries, SERIES_KEY, "request_id DESC"))
 
+    def _upsert_observations(self, series: DataFrame, run_time: datetime) -> None:
+        """A series is one row until it is unpacked, so its tasks are sized by the points."""
+        table = self._store.observations
+        n_points = self._series().selectExpr("sum(n_submitted)").first()[0] or 0
+        stamps = named(delivery_id="response_id", created_at=literal(run_time))
+        with small_tasks(self._store.spark, table.n_tasks(n_points)):
+            table.upsert(observation_rows(series).select("*", *stamps))
+
     def _series(self) -> DataFrame:
         return self._read("series", _SERIES_PLAN)
 

@@ -138,6 +138,10 @@ class StoredTable:
             announce(self.folder)
         return n_rows
 
+    def n_tasks(self, n_rows: int) -> int:
+        """How many tasks it takes to sort so many of the table's rows without spilling."""
+        return math.ceil(n_rows / _BUCKET_ROWS)
+
     def refusals(self, rows: DataFrame, batch: str) -> DataFrame:
         """The values of the column ``batch`` whose rows `upsert` would refuse, and for what."""
         return constraints.broken_by_batch(rows, self.spec, self._referenced(), batch)
@@ -198,7 +202,7 @@ class StoredTable:
         n_bytes = sum(contents.files.values())
         if contents.adopted:
             n_bytes = Folder(spark, contents.adopted).n_bytes()
-        needed = min(math.ceil(max(n_bytes / _BUCKET_BYTES, n_rows / _BUCKET_ROWS)), _MAX_BUCKETS)
+        needed = min(max(math.ceil(n_bytes / _BUCKET_BYTES), self.n_tasks(n_rows)), _MAX_BUCKETS)
         if needed < _BUCKET_GROWTH * contents.n_buckets:
             return contents.n_buckets
         return max(needed, spark.sparkContext.defaultParallelism)

@@ -2,6 +2,7 @@
 
 import json
 import re
+from collections import Counter
 
 import pytest
 
@@ -9,6 +10,7 @@ from macroloom.operators.alignment import monthly_long
 from macroloom.operators.extracts import requested_series
 from macroloom.operators.merging import CLUSTER
 from macroloom.plans.intake import MergeCounts, merge_feed
+from macroloom.plans.routines import bootstrap
 from macroloom.plans.sync import SyncRun
 from macroloom.plans.views import publish_research_views
 from macroloom.schemas import API_RESPONSES, OBSERVATION_FEED, SYNC_REQUESTS
@@ -63,6 +65,10 @@ def short_payload_tasks(monkeypatch):
     monkeypatch.setattr("macroloom.operators.payloads._TASK_PAYLOAD_BYTES", 4000)
 
 
+def fullest_task(rows):
+    return max(Counter(rows_of(rows.selectExpr("*", "spark_partition_id() AS n"), "n")).values())
+
+
 def look_at_batches(monkeypatch, table, look):
     """A list that gets what ``look`` says of each batch, as the table is about to upsert it."""
     seen, upsert = [], table.upsert
@@ -144,3 +150,11 @@ def test_a_sync_decodes_in_tasks_that_grow_in_number_with_the_payloads(
     assert rows_of(run.report(), "status", "n_submitted") == [("ok", 10)] * 400
     assert len((Editions(store.folder / "sync_runs").current() / "series").names("part-*")) >= 40
     assert spark.conf.get("spark.sql.shuffle.partitions") == configured
+
+
+def test_a_bootstrap_unpacks_about_a_bucket_of_points_in_a_task(store, answered, monkeypatch):
+    monkeypatch.setattr("macroloom.sources.store._BUCKET_ROWS", 100)
+    sizes = look_at_batches(monkeypatch, store.observations, fullest_task)
+    bootstrap(store, *answered, DateRange(), NOW)
+    assert store.observations.read().count() == 4000
+    assert max(sizes) < 250
