@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from macroloom.functions.sql import literal, named
 from macroloom.operators.features import incremental_features, macro_features
 from macroloom.schemas import FEATURE_DECIMAL, MONTH_KEY, NUMERIC_FEATURES
+from macroloom.sources.scratch import small_tasks
 from macroloom.sources.store import Store
 
 
@@ -18,11 +19,12 @@ def refresh_features(store: Store, run_time: datetime, full_refresh: bool = Fals
     """
     store.features.create()
     observations = store.observations.read()
-    if full_refresh:
-        features = macro_features(observations)
-    else:
+    if not full_refresh:
         features = incremental_features(observations, store.features.read())
-    return store_features(store, features, run_time)
+        return store_features(store, features, run_time)
+    n_rows = store.observations.read_keys().count()
+    with small_tasks(store.spark, store.observations.n_tasks(n_rows)):
+        return store_features(store, macro_features(observations), run_time)
 
 
 def store_features(store: Store, features: DataFrame, run_time: datetime) -> int:

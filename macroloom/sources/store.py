@@ -39,6 +39,9 @@ _BUCKET_BYTES = 32 << 20
 _BUCKET_GROWTH = 4
 _MAX_BUCKETS = 100_000
 
+# Those rows have up to this many columns, a decimal counting as three. Of wider ones, fewer fit.
+_ROW_WIDTH = 8
+
 # A bucket is rewritten when its later files reach this share of its first, or this number. That
 # bounds what a table rewrites to a fixed multiple of what it receives.
 _COMPACTION_SHARE = 0.1
@@ -140,7 +143,8 @@ class StoredTable:
 
     def n_tasks(self, n_rows: int) -> int:
         """How many tasks it takes to sort so many of the table's rows without spilling."""
-        return math.ceil(n_rows / _BUCKET_ROWS)
+        width = sum(3 if kind.startswith("decimal") else 1 for kind in self.spec.columns.values())
+        return math.ceil(n_rows * max(1, width / _ROW_WIDTH) / _BUCKET_ROWS)
 
     def refusals(self, rows: DataFrame, batch: str) -> DataFrame:
         """The values of the column ``batch`` whose rows `upsert` would refuse, and for what."""

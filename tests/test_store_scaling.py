@@ -4,12 +4,14 @@ import json
 import re
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 
 from macroloom.operators.alignment import monthly_long
 from macroloom.operators.extracts import requested_series
 from macroloom.operators.merging import CLUSTER
 from macroloom.plans.intake import MergeCounts, merge_feed
+from macroloom.plans.refresh import refresh_features
 from macroloom.plans.routines import bootstrap
 from macroloom.plans.sync import SyncRun
 from macroloom.plans.views import publish_research_views
@@ -158,3 +160,16 @@ def test_a_bootstrap_unpacks_about_a_bucket_of_points_in_a_task(store, answered,
     bootstrap(store, *answered, DateRange(), NOW)
     assert store.observations.read().count() == 4000
     assert max(sizes) < 250
+
+
+def test_a_full_refresh_computes_and_merges_its_wide_rows_in_small_tasks(
+    spark, folder, store, monkeypatch
+):
+    monkeypatch.setattr("macroloom.sources.store._BUCKET_ROWS", 200)
+    rows = [row for panel in range(2000) for row in monthly(panel, "DGS10", [1, 2])]
+    observations(spark, rows).write.parquet((folder / "rows").path)
+    store.observations.adopt(folder / "rows")
+    sizes = look_at_batches(monkeypatch, store.features, fullest_task)
+    assert refresh_features(store, NOW, full_refresh=True) == store.features.read().count() == 4000
+    assert max(sizes) < 300
+    assert max(pq.read_metadata(path).num_rows for path in store.features.read().inputFiles()) < 120
