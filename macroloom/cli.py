@@ -25,6 +25,7 @@ from macroloom.settings import HISTORY_START, RESEARCH_DATABASE, RESEARCH_SERIES
 from macroloom.sources.database import DatabaseSource, import_table
 from macroloom.sources.files import export_csv, publish_parquet, read_table
 from macroloom.sources.folders import Editions, Folder, current_content
+from macroloom.sources.scratch import small_tasks
 from macroloom.sources.service import FetchSettings, HttpService, fetch_series
 from macroloom.sources.store import Store
 from macroloom.streaming import activity, feed_monitors, loads, pairing
@@ -145,10 +146,11 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     # A stream outlives the day on which it starts, so its range is open unless an end is given.
     dates = DateRange(args.start, args.end or date.max)
     writer = job(stream, store, dates) if is_dated else job(stream, store)
-    if args.every:
-        writer.trigger(processingTime=args.every).start().awaitTermination()
-    else:
-        run_available(writer)
+    with small_tasks(spark):
+        if args.every:
+            writer.trigger(processingTime=args.every).start().awaitTermination()
+        else:
+            run_available(writer)
 
 
 def _check(spark: SparkSession, args: argparse.Namespace) -> None:

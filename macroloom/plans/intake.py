@@ -18,6 +18,7 @@ from macroloom.operators.feed import (
 from macroloom.operators.payloads import (
     SOURCE_NAME,
     decode_observations,
+    decoding_tasks,
     observation_rows,
     of_endpoint,
     reject_repeated_dates,
@@ -117,7 +118,8 @@ def load_batches(store: Store, feed: DataFrame, dates: DateRange) -> MergeCounts
 
 def decode_responses(store: Store, responses: DataFrame, dates: DateRange) -> DataFrame:
     """The typed rows of all well-formed observation responses. The others are quarantined."""
-    decoded = checkpointed(_without_used_payloads(_decoded(responses, dates)))
+    with decoding_tasks(responses):
+        decoded = checkpointed(_without_used_payloads(_decoded(responses, dates)))
     _quarantine_responses(store, decoded)
     return observation_rows(decoded)
 
@@ -130,7 +132,7 @@ def merge_responses(
     No series is turned away. One that the catalog lacks is entered there, with its id as its title.
     """
     judged = reject_repeated_dates(_decoded(responses, dates))
-    with cached(_without_used_payloads(judged)) as decoded:
+    with decoding_tasks(responses), cached(_without_used_payloads(judged)) as decoded:
         n_quarantined = _quarantine_responses(store, decoded)
         _catalogue_new_series(store, decoded.where("status = 'ok' AND size(points) > 0"), run_time)
         winners = winning_rows(observation_rows(decoded), "response_id")

@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from macroloom.schemas import KeyedTable
 from macroloom.sources.folders import Folder
-from macroloom.sources.scratch import scratch_folder
+from macroloom.sources.scratch import scratch_folder, small_tasks
 from macroloom.sources.store import Store
 
 #: How many micro-batches a store should collect before it rewrites a table.
@@ -56,10 +56,11 @@ def replay(archive: DataFrame, deal_by: str, job: Job, n_deliveries: int = 3) ->
     scratch = scratch_folder(archive.sparkSession, "replay")
     waiting, inbox = scratch / "waiting", scratch / "inbox"
     dealt = archive.selectExpr("*", f"pmod(xxhash64({deal_by}), {n_deliveries}) AS delivery")
-    dealt.write.partitionBy("delivery").parquet(waiting.path)
-    inbox.create()
-    for number in range(n_deliveries):
-        delivery = waiting / f"delivery={number}"
-        if delivery.exists():
-            delivery.move_to(inbox / str(number))
-            run_available(job(read_inbox(inbox, archive.schema)))
+    with small_tasks(archive.sparkSession):
+        dealt.write.partitionBy("delivery").parquet(waiting.path)
+        inbox.create()
+        for number in range(n_deliveries):
+            delivery = waiting / f"delivery={number}"
+            if delivery.exists():
+                delivery.move_to(inbox / str(number))
+                run_available(job(read_inbox(inbox, archive.schema)))

@@ -19,6 +19,8 @@ from macroloom.schemas import API_RESPONSES, OBSERVATION_FEED, SYNC_REQUESTS
 from macroloom.settings import METADATA_ENDPOINT, OBSERVATIONS_ENDPOINT, DateRange
 from macroloom.sources.folders import Editions
 from macroloom.sources.store import Store
+from macroloom.streaming.loads import load_responses
+from macroloom.streaming.runner import replay
 from tests.helpers import NOW, at, catalog, executed_plan, month, monthly, observations, rows_of
 
 
@@ -173,3 +175,16 @@ def test_a_full_refresh_computes_and_merges_its_wide_rows_in_small_tasks(
     assert refresh_features(store, NOW, full_refresh=True) == store.features.read().count() == 4000
     assert max(sizes) < 300
     assert max(pq.read_metadata(path).num_rows for path in store.features.read().inputFiles()) < 120
+
+
+def test_streamed_responses_are_read_and_decoded_in_small_tasks(
+    spark, store, answered, short_payload_tasks, monkeypatch
+):
+    def sizes(rows):
+        return fullest_task(rows), rows.sparkSession.conf.get("spark.sql.files.maxPartitionBytes")
+
+    seen = look_at_batches(monkeypatch, store.observations, sizes)
+    replay(answered[1], "response_id", lambda x: load_responses(x, store, DateRange()), 1)
+    assert store.observations.read().count() == 4000
+    ((n_rows, split),) = seen
+    assert n_rows < 250 and split == str(16 << 20)
